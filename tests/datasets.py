@@ -15,12 +15,13 @@ Tables = dict[str, list[tuple]]
 
 
 def add_file(data_dir: Path | str, table: str, rows: list[tuple]) -> None:
-    """Add one more file of rows to a table's folder."""
+    """Add one more file of rows to a table's folder. It appears all at once, as a stream requires."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(SCHEMAS[table])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir: Path, tables: Tables, files: int = 1) -> str:

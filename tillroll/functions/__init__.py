@@ -12,7 +12,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.functions.lists import filled_item_count, item_count, list_items, listed_ids, token_id
 from tillroll.functions.numbers import draw_int, exact_mean, money, whole_percent
-from tillroll.functions.text import is_blank, ordered_concat
+from tillroll.functions.text import is_blank, ordered_concat, ordered_list
 
 __all__ = [
     "draw_int",
@@ -29,6 +29,7 @@ __all__ = [
     "month_index",
     "month_start",
     "ordered_concat",
+    "ordered_list",
     "sunday_week",
     "token_id",
     "weekday_label",

@@ -14,12 +14,14 @@ def is_blank(text: ColumnOrName) -> Column:
     return text.isNull() | (text == "")
 
 
+def ordered_list(value: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:
+    """Aggregate: all values of a group as an array, by ascending `order`. Only for groups of bounded size."""
+    return F.sort_array(F.collect_list(F.struct(*order, as_column(value).alias("_listed"))))["_listed"]
+
+
 def ordered_concat(value: ColumnOrName, order: Sequence[ColumnOrName], sep: str = ",") -> Column:
     """Aggregate: the non-null values joined by ascending `order`, repeats kept; null if there are none.
 
     One task sorts each group. For groups that may be long, use `OrderedGroups.concatenated`.
     """
-    value = as_column(value)
-    entry = F.when(value.isNotNull(), F.struct(F.struct(*order).alias("position"), value.alias("value")))
-    values = F.sort_array(F.collect_list(entry))["value"]
-    return F.when(F.count(value) > 0, F.array_join(values, sep))
+    return F.when(F.count(value) > 0, F.array_join(ordered_list(value, order), sep))

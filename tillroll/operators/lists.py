@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import list_items, token_id
+from tillroll.functions import list_items, ordered_list, token_id
 from tillroll.operators.constants import constant_rows
 from tillroll.operators.skew import join_skewed
 
@@ -46,10 +46,11 @@ def lookup_arrays(
 ) -> DataFrame:
     """Add, for each named array of ids, the array of their values in `lookup`, whose `key` is unique.
 
-    Order and repeats are kept, and unknown ids are left out. A lookup table that proves small is put into
+    Order and repeats are kept, and ids without a value are left out. A lookup table that proves small is put into
     the expression, so the rows aren't shuffled. A larger one is joined, once per distinct array.
     """
-    entries = lookup.select(F.col(key).alias("_id"), value.alias("_value")).where(F.col("_id").isNotNull())
+    entries = lookup.select(F.col(key).alias("_id"), value.alias("_value"))
+    entries = entries.where(F.col("_id").isNotNull() & F.col("_value").isNotNull())
     constant = constant_rows(entries, MAX_INLINE_LOOKUP_ROWS)
     for name, ids in arrays.items():
         if constant is None:
@@ -71,7 +72,8 @@ def _lookup_by_join(rows: DataFrame, name: str, ids: Column, entries: DataFrame)
         .select("_ids", F.posexplode("_ids").alias("_position", "_id"))
         .join(entries, "_id")
         .groupBy("_ids")
-        .agg(F.sort_array(F.collect_list(F.struct("_position", "_value")))["_value"].alias(name))
+        .agg(ordered_list("_value", ["_position"]).alias(name))
     )
     joined = join_skewed(keyed, resolved, "_ids", "left")
-    return joined.select(*rows.columns, F.coalesce(name, F.array()).alias(name))
+    values = F.when(F.col("_ids").isNotNull(), F.coalesce(name, F.array()))
+    return joined.select(*rows.columns, values.alias(name))

@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions import ordered_concat
+from tillroll.functions import ordered_concat, ordered_list
 from tillroll.operators.constants import constant_rows
 from tillroll.operators.skew import SAMPLE_SEED, find_hot_keys
 from tillroll.session import shuffle_width
@@ -80,21 +80,23 @@ class OrderedGroups:
         return self._add_neighbour(column, name, shift=F.lead, edge=F.min_by)
 
     def concatenated(self, column: str, sep: str) -> DataFrame:
-        """One row per group: the keys, the column's `first` and `last` value, and all values as `joined`.
+        """One row per group: the keys, and a non-null column's `first` value, `last` value and all `joined`.
 
         Slices are joined in parallel, so the task that finishes a hot group handles only its result.
         """
-
-        def summarise(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-            return rows.groupBy(*keys).agg(
-                F.min_by("first", F.struct(*order)).alias("first"),
-                F.max_by("last", F.struct(*order)).alias("last"),
-                ordered_concat("joined", order, sep).alias("joined"),
-            )
-
-        values = self.sliced.withColumns(dict.fromkeys(["first", "last", "joined"], F.col(column)))
-        pieces = summarise(values, self._slice_keys(), self.order)
-        return summarise(pieces, self.keys, [_SLICE]) if self.has_slices else pieces
+        values = ordered_list(column, self.order)
+        pieces = self.sliced.groupBy(*self._slice_keys()).agg(
+            F.element_at(values, 1).alias("first"),
+            F.element_at(values, -1).alias("last"),
+            F.array_join(values, sep).alias("joined"),
+        )
+        if not self.has_slices:
+            return pieces
+        return pieces.groupBy(*self.keys).agg(
+            F.min_by("first", F.struct(_SLICE)).alias("first"),
+            F.max_by("last", F.struct(_SLICE)).alias("last"),
+            ordered_concat("joined", [_SLICE], sep).alias("joined"),
+        )
 
     def _slice_keys(self) -> list[str]:
         return [*self.keys, _SLICE] if self.has_slices else [*self.keys]

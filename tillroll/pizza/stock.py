@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import listed_ids
@@ -20,7 +20,7 @@ def topping_quantities(
     counted before recipes are expanded, so only a line's changes ever become rows, and only once.
     """
 
-    def marked(role: str, ids) -> object:
+    def marked(role: str, ids: Column) -> Column:
         return F.struct(F.lit(role).alias("role"), ids.alias("ids"))
 
     roles = F.array(

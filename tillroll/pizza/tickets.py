@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import listed_ids
+from tillroll.functions import is_blank, listed_ids
 from tillroll.operators.lists import explode_list, lookup_arrays
+from tillroll.operators.skew import join_skewed
 from tillroll.pizza.facts import MEAT_PIZZA_ID
 from tillroll.pizza.recipes import recipe_toppings
 
@@ -104,22 +105,40 @@ def ingredient_lists_as_asked(
 ) -> DataFrame:
     """Every line with `ingredients`, such as '<pizza>: 2xBacon, Beef': recipe less exclusions plus extras.
 
-    Toppings come in name order, and an unknown pizza has no list. Each line is worked out on its own.
+    Toppings come in name order, and an unknown pizza has no list. Each line is worked out on its own, except
+    that the many lines without changes share their recipe's text.
     """
-    recipes = pizza_recipes.select("pizza_id", listed_ids("toppings").alias("recipe"))
-    lines = customer_orders.join(pizza_names.join(recipes, "pizza_id", "left"), "pizza_id", "left")
-    lines = lines.withColumn("excluded", listed_ids("exclusions"))
+    recipes = pizza_names.join(pizza_recipes, "pizza_id", "left").select(
+        "pizza_id", "pizza_name", listed_ids("toppings").alias("recipe")
+    )
+    recipes = _with_topping_text(recipes, "recipe", pizza_toppings, "recipe_text")
 
+    changed = ~(is_blank("exclusions") & is_blank("extras"))
     kept = F.filter("recipe", lambda topping: ~F.array_contains("excluded", topping).eqNullSafe(True))
-    used_ids = F.concat(F.coalesce(kept, F.array()), listed_ids("extras"))
+    lines = (
+        join_skewed(customer_orders, recipes, "pizza_id", "left")
+        .withColumn("excluded", listed_ids("exclusions"))
+        .withColumn("kept", F.when(F.size("excluded") > 0, kept).otherwise(F.col("recipe")))
+        .withColumn("used", F.when(changed, F.concat("kept", listed_ids("extras"))))
+    )
+    lines = _with_topping_text(lines, "used", pizza_toppings, "own_text")
+    text = F.when(changed, F.col("own_text")).otherwise(F.col("recipe_text"))
+    return lines.select(*customer_orders.columns, F.concat("pizza_name", F.lit(": "), text).alias("ingredients"))
+
+
+def _with_topping_text(rows: DataFrame, ids: str, pizza_toppings: DataFrame, name: str) -> DataFrame:
+    """Add the names of the known toppings in the array `ids`, sorted, with repeats folded into 'Nx'."""
     by_name = F.struct("topping_name", "topping_id")
-    lines = lookup_arrays(lines, {"used": used_ids}, pizza_toppings, "topping_id", by_name)
+    rows = lookup_arrays(rows, {"_named": F.col(ids)}, pizza_toppings, "topping_id", by_name)
 
-    def entry(topping: Column) -> Column:
-        quantity = F.size("used") - F.size(F.array_remove("used", topping))
-        prefix = F.when(quantity > 1, F.concat(quantity.cast("string"), F.lit("x")))
-        return F.concat_ws("", prefix, topping["topping_name"])
+    def entry(topping: Column, index: Column) -> Column:
+        is_repeat = F.get("_sorted", index - 1)["topping_id"].eqNullSafe(topping["topping_id"])
+        quantity = F.size(ids) - F.size(F.array_remove(ids, topping["topping_id"]))
+        multiple = F.concat(quantity.cast("string"), F.lit("x"), topping["topping_name"])
+        return F.when(is_repeat, None).when(quantity > 1, multiple).otherwise(topping["topping_name"])
 
-    entries = F.transform(F.sort_array(F.array_distinct("used")), entry)
-    text = F.concat("pizza_name", F.lit(": "), F.array_join(entries, ", "))
-    return lines.select(*customer_orders.columns, text.alias("ingredients"))
+    return (
+        rows.withColumn("_sorted", F.sort_array("_named"))
+        .withColumn(name, F.array_join(F.transform("_sorted", entry), ", "))
+        .drop("_named", "_sorted")
+    )

@@ -100,7 +100,9 @@ def _fit_weights(baskets: DataFrame, blocks: Callable, size: int) -> np.ndarray:
 
     # A penalty that grows with the data keeps the model's character the same at any scale.
     penalty = max(gram.diagonal().mean(), 1.0)
-    inverse = np.linalg.inv(gram + penalty * np.eye(size))
+    # Not `linalg.inv`: in some OpenBLAS builds it deadlocks after a fork, such as the one that starts the JVM.
+    eigenvalues, eigenvectors = np.linalg.eigh(gram)
+    inverse = (eigenvectors / (eigenvalues + penalty)) @ eigenvectors.T
     return np.eye(size) - inverse / inverse.diagonal()
 
 

@@ -26,7 +26,7 @@ def unique_name(prefix: str) -> str:
 
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system for the path, and the fully qualified path on it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(hadoop_path)
 
@@ -43,6 +43,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file, or the list of files in the folder, last changed, in milliseconds."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        raise FileNotFoundError(path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to `folder`, that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, child(folder, pattern))

@@ -4,10 +4,11 @@ A table is `<data_dir>/<name>.parquet`: one Parquet file, or a folder of them.
 """
 
 import re
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import child
+from tillroll.sources.folders import child, modified_at
 from tillroll.sources.schemas import SCHEMAS, check_schema
 
 # The most input that one micro-batch takes on, so that a long backlog is committed in steps.
@@ -21,12 +22,22 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise `SchemaMismatch` unless the stored table has its declared columns in their declared types."""
+    path = table_path(data_dir, name)
+    _check_version(spark, name, path, modified_at(spark, path))
+
+
+@lru_cache(maxsize=256)
+def _check_version(spark: SparkSession, name: str, path: str, modified: int) -> None:
+    """Reading a stored schema takes a Spark job, so a table that passed is checked again only once it changes."""
+    check_schema(name, spark.read.parquet(path).schema)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's declared columns, after checking them. No row is dropped or altered."""
-    table = spark.read.parquet(table_path(data_dir, name))
-    check_schema(name, table.schema)
-    declared = SCHEMAS[name].names
-    return table if table.columns == declared else table.select(*declared)
+    check_table(spark, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,7 +52,7 @@ def stream_table(
 
     The files present at the start are checked like a batch table.
     """
-    load_table(spark, data_dir, name)
+    check_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
