@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, assert_rows, plan_of, rows_of, settings
 from tillroll.operators.sequences import OrderedGroups
+from tillroll.operators.sizes import fits_broadcast, use_idle_cores
 from tillroll.operators.skew import find_hot_keys, join_skewed
 
 ROWS = 120_000
@@ -31,7 +32,7 @@ def largest_task_share(rows):
 
 def test_hot_keys_are_found(facts):
     hot = find_hot_keys(facts, ["key"])
-    assert_rows(facts.where(hot.contain("key")).select("key").distinct(), [(7,), (None,)])
+    assert_rows(facts.where(hot.holds_row()).select("key").distinct(), [(7,), (None,)])
     assert hot.estimated_rows == pytest.approx(ROWS * 2 / 3, rel=0.2)
     assert not find_hot_keys(facts, ["id"])
 
@@ -57,6 +58,18 @@ def test_a_small_lookup_is_broadcast_instead(spark, facts):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_a_join_of_small_tables_is_measured_before_it_is_broadcast(spark):
+    joined = spark.range(3_000).join(spark.range(3_000), "id")
+    assert fits_broadcast(joined)
+    assert not fits_broadcast(joined.withColumn("text", F.repeat(F.col("id").cast("string"), 2_000)))
+    assert not fits_broadcast(spark.range(10**12))
+
+
+def test_only_small_tables_are_dealt_out(spark):
+    assert "Exchange" in plan_of(use_idle_cores(spark.range(10, numPartitions=1)))
+    assert "Exchange" not in plan_of(use_idle_cores(spark.range(10**12)))
+
+
 def test_joins_that_salting_would_break_are_refused(facts):
     with pytest.raises(ValueError):
         join_skewed(facts, facts, "key", "full")

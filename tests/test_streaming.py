@@ -1,5 +1,6 @@
 """Live views equal the batch answer however their rows arrive and wherever they are stopped."""
 
+import os
 import random
 
 import pytest
@@ -71,6 +72,15 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path, late):
     assert_rows(matches, [(1, 11, 1), (2, 20, 2), (3, 15, 1)])
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", WORKED_EXAMPLE)
+    view = LoyaltyPoints(spark, data_dir, str(tmp_path / "out"))
+    view.catch_up()
+    add_file(data_dir, "purchases", WORKED_EXAMPLE["purchases"])
+    os.utime(f"{data_dir}/purchases.parquet/part-1.parquet", (1, 1))
+    assert_matches_sql(view.catch_up(), "stream_loyalty_points", data_dir)
+
+
 def test_a_running_view_can_be_read_and_ignores_a_late_older_change(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {"subscriptions": [(1, 5, at("03-01"), "pro annual")]})
     view = CurrentPlan(spark, data_dir, str(tmp_path / "out"))

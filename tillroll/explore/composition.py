@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import not_null
 from tillroll.operators.grouping import common_members
 from tillroll.pizza.facts import MEAT_PIZZA_ID, VEGETARIAN_PIZZA_ID, delivered
 from tillroll.restaurant.members import visits
@@ -32,7 +33,7 @@ def cte_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     The daily totals are named once and used twice; Spark shuffles them once.
     """
     purchases, menu = load(spark, data_dir, "purchases", "menu")
-    dated_visits = purchases.dropna(subset="order_date").transform(visits, menu)
+    dated_visits = purchases.where(not_null("order_date")).transform(visits, menu)
     daily = dated_visits.groupBy("order_date").agg(F.sum("amount").alias("takings"))
     week_before = daily.select(
         F.date_add("order_date", 7).alias("order_date"), F.col("takings").alias("takings_week_before")

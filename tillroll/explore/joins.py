@@ -20,14 +20,14 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_multiway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase by a member with the item's name and price and the member's join date."""
     purchases, menu, members = load(spark, data_dir, "purchases", "menu", "members")
-    return join_skewed(purchases, members, "customer_id").join(menu, "product_id")
+    return join_skewed(join_skewed(purchases, members, "customer_id"), menu, "product_id")
 
 
 def join_left_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exclusion, and whether it is pointless because that pizza's recipe doesn't list it anyway."""
     lines, recipes, toppings = load(spark, data_dir, "customer_orders", "pizza_recipes", "pizza_toppings")
     exclusions = explode_list(lines.select("order_id", "pizza_id", "exclusions"), "exclusions", keep_blank=False)
-    matched = exclusions.join(recipe_toppings(recipes, toppings).distinct(), ["pizza_id", "token"], "left")
+    matched = join_skewed(exclusions, recipe_toppings(recipes, toppings).distinct(), ["pizza_id", "token"], "left")
     return matched.select(
         "order_id", "pizza_id", "token", "topping_name", F.col("topping_id").isNull().alias("pointless")
     )

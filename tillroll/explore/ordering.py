@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import not_null
 from tillroll.operators import ranking
 from tillroll.operators.sequences import OrderedGroups
 from tillroll.pizza.facts import delivered
@@ -31,7 +32,7 @@ def window_over_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known pizza customers, numbered from the one who ordered the most pizzas down."""
-    lines = load_table(spark, data_dir, "customer_orders").dropna(subset="customer_id")
+    lines = load_table(spark, data_dir, "customer_orders").where(not_null("customer_id"))
     totals = materialize(lines.groupBy("customer_id").agg(F.count("pizza_id").alias("total_pizza")))
     most_first = totals.withColumn("negated_total", -F.col("total_pizza"))
     everyone = OrderedGroups.of(most_first, keys=[], order=["negated_total", "customer_id"])

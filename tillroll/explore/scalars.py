@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import draw_int, hour_label, minutes_between, sunday_week, weekday_label
 from tillroll.operators.skew import join_skewed
-from tillroll.pizza.couriers import speed_kmh
 from tillroll.pizza.facts import delivered
 from tillroll.restaurant.points import STANDARD_SCHEME
 from tillroll.sources.tables import load, load_table
@@ -81,7 +80,7 @@ def math_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def math_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dispatch's speed to one decimal place, with exact halves going away from zero."""
-    speed = F.round(speed_kmh(F.col("distance")), 1).cast("decimal(12,1)")
+    speed = F.round(F.try_divide(F.col("distance") * 60, "duration"), 1).cast("decimal(12,1)")
     return load_table(spark, data_dir, "runner_orders").select("order_id", speed.alias("speed"))
 
 

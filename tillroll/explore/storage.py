@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions import not_null
 from tillroll.pizza.facts import delivered
 from tillroll.ratings.drawn import create_ratings_table
 from tillroll.sources import sinks
@@ -29,7 +30,7 @@ def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.create_table(spark, path, payroll, key="runner_id")
     work_done = (
         delivered(load_table(spark, data_dir, "runner_orders"))
-        .dropna(subset="runner_id")
+        .where(not_null("runner_id"))
         .groupBy("runner_id")
         .agg(F.sum("distance").alias("kilometres"), F.count("*").alias("deliveries"))
     )

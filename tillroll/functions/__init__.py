@@ -1,5 +1,6 @@
 """Column expressions. All are built from Spark's own functions, so no row passes through Python."""
 
+from tillroll.functions.columns import not_null
 from tillroll.functions.dates import (
     hour_label,
     hour_start,
@@ -11,7 +12,7 @@ from tillroll.functions.dates import (
     weeks_since,
 )
 from tillroll.functions.lists import filled_item_count, item_count, list_items, listed_ids, token_id
-from tillroll.functions.numbers import draw_int, exact_mean, money, whole_percent
+from tillroll.functions.numbers import draw_int, exact_mean, money, nearest_quotient, whole_percent
 from tillroll.functions.text import is_blank, ordered_concat, ordered_list
 
 __all__ = [
@@ -28,6 +29,8 @@ __all__ = [
     "money",
     "month_index",
     "month_start",
+    "nearest_quotient",
+    "not_null",
     "ordered_concat",
     "ordered_list",
     "sunday_week",

@@ -1,4 +1,7 @@
-"""Accepting either a column or its name, as Spark's own functions do."""
+"""Helpers for columns of any type."""
+
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +12,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def not_null(*values: ColumnOrName) -> Column:
+    """Whether none of the values is null. Unlike `DataFrame.dropna`, this filter reaches the Parquet scan."""
+    return reduce(operator.and_, (as_column(value).isNotNull() for value in values))

@@ -16,10 +16,19 @@ def exact_mean(value: ColumnOrName) -> Column:
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
+def nearest_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """The integer nearest to the quotient of two integers, exact halves going away from zero; null for x / 0.
+
+    Doubles would miss some exact halves, and decimal division is many times slower.
+    """
+    dividend, divisor = as_column(dividend).cast("bigint"), as_column(divisor).cast("bigint")
+    half = F.when(dividend < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
+    return F.when(divisor != 0, F.call_function("div", dividend * 2 + half, divisor * 2))
+
+
 def whole_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One count as a whole percentage of another. Exact halves go up; null if `whole` is 0."""
-    share = F.try_divide(as_column(part).cast("decimal(19,0)") * 100, as_column(whole))
-    return F.round(share).cast("int")
+    return nearest_quotient(as_column(part).cast("bigint") * 100, whole).cast("int")
 
 
 def draw_int(key: ColumnOrName, low: int, high: int, seed: int = 42) -> Column:

@@ -1,10 +1,16 @@
-"""Turning a few rows into a constant, for lookups inside an expression where a join can't reach."""
+"""Turning a few rows into a constant, for lookups inside an expression where a join can't reach.
+
+Rows travel as JSON that Spark folds back into a literal. Building the literal from single values would take
+several JVM calls for each.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-MAX_ROW_BYTES = 1024
+MAX_ROW_BYTES = 2_048
 
 # Spark's default JSON formats would cut times to milliseconds.
 _EXACT_TIMES = {
@@ -13,18 +19,20 @@ _EXACT_TIMES = {
 }
 
 
-def constant_rows(rows: DataFrame, max_rows: int, *, whole: bool = True) -> Column | None:
-    """The rows as a constant array of structs, or None if they don't fit.
+def fetch_encoded(rows: DataFrame, max_rows: int) -> list[str | None]:
+    """The first rows, encoded for `constant_array`. A row over `MAX_ROW_BYTES` stays behind and shows as None."""
+    text = F.to_json(F.struct(*rows.columns), _EXACT_TIMES)
+    return [row[0] for row in rows.select(F.when(F.octet_length(text) <= MAX_ROW_BYTES, text)).take(max_rows)]
+
 
-    They fit if there are at most `max_rows`, of at most `MAX_ROW_BYTES` each; no more than that is ever
-    fetched. With `whole=False` the rows are only a sample, and those that fit are returned.
+def constant_array(encoded: Sequence[str], schema: StructType) -> Column:
+    """Encoded rows as a constant array of structs."""
+    return F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(schema), _EXACT_TIMES)
 
-    The rows travel as one JSON text that Spark folds into a literal. Building the array from single
-    literals would take several JVM calls per value.
-    """
-    text = F.to_json(F.struct(*rows.columns), _EXACT_TIMES)
-    fetched = rows.select(F.when(F.octet_length(text) <= MAX_ROW_BYTES, text)).take(max_rows + 1)
-    fitting = [row[0] for row in fetched if row[0] is not None][:max_rows]
-    if whole and len(fitting) < len(fetched):
+
+def constant_rows(rows: DataFrame, max_rows: int) -> Column | None:
+    """All the rows as a constant array of structs, or None if they are too many or too long. Runs a job."""
+    encoded = fetch_encoded(rows, max_rows + 1)
+    if len(encoded) > max_rows or None in encoded:
         return None
-    return F.from_json(F.lit(f"[{','.join(fitting)}]"), ArrayType(rows.schema), _EXACT_TIMES)
+    return constant_array(encoded, rows.schema)

@@ -37,10 +37,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: Fraction
 def frequent_sets(baskets: DataFrame, column: str, min_share: Fraction, min_count: int = 1) -> DataFrame:
     """The sets contained in at least `min_share` of the baskets and in at least `min_count` of them.
 
-    `column` holds arrays without repeats. Columns: the sorted `items`, `baskets` and `support`. FP-growth
-    folds equal baskets together before its shuffle and never lists the subsets of a long basket.
+    `column` holds arrays without repeats, and an empty one is no basket. Columns: the sorted `items`, `baskets`
+    and `support`. FP-growth folds equal baskets together before its shuffle and never lists the subsets of a
+    long basket.
     """
-    baskets = materialize(baskets.select(F.col(column).alias("items")))
+    baskets = materialize(baskets.select(F.col(column).alias("items"))).where(F.size("items") > 0)
     total = baskets.count()
     needed = max(math.ceil(total * min_share), min_count, 1)
     # FP-growth takes a share and turns it back into a count; half a basket of slack makes that exact.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import list_items, ordered_list, token_id
 from tillroll.operators.constants import constant_rows
-from tillroll.operators.skew import join_skewed
+from tillroll.operators.skew import LookupJoin, join_skewed
 
 # Spark searches a constant map entry by entry, so a larger lookup table is better joined.
 MAX_INLINE_LOOKUP_ROWS = 500
@@ -29,16 +29,23 @@ def explode_list(
 
     With `keep_blank`, empty tokens stay and a null list gives one row with a null token and position.
     """
-    explode = F.posexplode_outer if keep_blank else F.posexplode
     others = [name for name in rows.columns if name != column]
-    tokens = rows.select(*others, explode(list_items(column, sep)).alias(position, token))
+    lists = rows if keep_blank else rows.where(F.col(column) != "")
+    tokens = lists.select(*others, F.posexplode_outer(list_items(column, sep)).alias(position, token))
     tokens = tokens.withColumns({position: F.col(position) + 1, token: F.trim(token)})
     return tokens if keep_blank else tokens.where(F.col(token) != "")
 
 
-def lookup_tokens(rows: DataFrame, token: str, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_tokens(rows: DataFrame, token: str, lookup: DataFrame, key: str, how: LookupJoin = "inner") -> DataFrame:
     """Join text tokens to the `lookup` rows whose numeric `key` they spell. No token can fail the job."""
-    return rows.join(lookup, token_id(token) == F.col(key), how)
+    spelled = rows.withColumn("_spelled", token_id(token))
+    return join_skewed(spelled, lookup.withColumn("_spelled", F.col(key)), "_spelled", how).drop("_spelled")
+
+
+def constant_map(lookup: DataFrame, key: str, value: Column) -> Column | None:
+    """A constant map from the unique `key` to `value`, or None if `lookup` proves too large. Runs a job."""
+    entries = constant_rows(_entries(lookup, key, value), MAX_INLINE_LOOKUP_ROWS)
+    return None if entries is None else F.map_from_entries(entries)
 
 
 def lookup_arrays(
@@ -46,22 +53,21 @@ def lookup_arrays(
 ) -> DataFrame:
     """Add, for each named array of ids, the array of their values in `lookup`, whose `key` is unique.
 
-    Order and repeats are kept, and ids without a value are left out. A lookup table that proves small is put into
-    the expression, so the rows aren't shuffled. A larger one is joined, once per distinct array.
+    Order and repeats are kept, and ids without a value are left out. A lookup table that proves small is put
+    into the expression, so the rows aren't shuffled. A larger one is joined, once per distinct array.
     """
-    entries = lookup.select(F.col(key).alias("_id"), value.alias("_value"))
-    entries = entries.where(F.col("_id").isNotNull() & F.col("_value").isNotNull())
-    constant = constant_rows(entries, MAX_INLINE_LOOKUP_ROWS)
+    value_of = constant_map(lookup, key, value)
     for name, ids in arrays.items():
-        if constant is None:
-            rows = _lookup_by_join(rows, name, ids, entries)
+        if value_of is None:
+            rows = _lookup_by_join(rows, name, ids, _entries(lookup, key, value))
         else:
-            rows = rows.withColumn(name, _lookup_inline(ids, F.map_from_entries(constant)))
+            rows = rows.withColumn(name, F.array_compact(F.transform(ids, lambda one_id: value_of[one_id])))
     return rows
 
 
-def _lookup_inline(ids: Column, values: Column) -> Column:
-    return F.array_compact(F.transform(ids, lambda one_id: values[one_id]))
+def _entries(lookup: DataFrame, key: str, value: Column) -> DataFrame:
+    entries = lookup.select(F.col(key).alias("_id"), value.alias("_value"))
+    return entries.where(F.col("_id").isNotNull() & F.col("_value").isNotNull())
 
 
 def _lookup_by_join(rows: DataFrame, name: str, ids: Column, entries: DataFrame) -> DataFrame:

@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions import ordered_concat, ordered_list
-from tillroll.operators.constants import constant_rows
+from tillroll.operators.constants import constant_array, fetch_encoded
+from tillroll.operators.sizes import shuffle_width
 from tillroll.operators.skew import SAMPLE_SEED, find_hot_keys
-from tillroll.session import shuffle_width
 
 # Slices vary in length, so there are many per shuffle partition to even them out.
 SLICES_PER_PARTITION = 16
 MAX_CUTS = 2**15 - 1
 
-# Rises along a hot group's order. Null in groups that stay whole.
+_HOT = "_hot"
+# Rises along a hot group's order, and is 0 in groups that stay whole.
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -44,18 +45,17 @@ class OrderedGroups:
         whole table is one group. The rows are read more than once, so materialize them if they are costly.
         """
         if not keys:
-            slices = _slice_number(rows, order, rows.count())
+            sliced = _with_slices(rows, F.lit(True), order, rows.count())
         elif hot := find_hot_keys(rows, keys):
-            is_hot = hot.contain(*keys)
-            slices = F.when(is_hot, _slice_number(rows.where(is_hot), [*keys, *order], hot.estimated_rows))
+            sliced = _with_slices(rows, hot.holds_row(), [*keys, *order], hot.estimated_rows)
         else:
             return cls(rows, keys, order, has_slices=False)
-        return cls(rows.withColumn(_SLICE, slices), keys, order, has_slices=True)
+        return cls(sliced, keys, order, has_slices=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_HOT, _SLICE)
 
     def where(self, condition: Column) -> Self:
         """Keep some rows; later steps see only those."""
@@ -93,13 +93,13 @@ class OrderedGroups:
         if not self.has_slices:
             return pieces
         return pieces.groupBy(*self.keys).agg(
-            F.min_by("first", F.struct(_SLICE)).alias("first"),
-            F.max_by("last", F.struct(_SLICE)).alias("last"),
+            F.min_by("first", _SLICE).alias("first"),
+            F.max_by("last", _SLICE).alias("last"),
             ordered_concat("joined", [_SLICE], sep).alias("joined"),
         )
 
     def _slice_keys(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.has_slices else [*self.keys]
+        return [*self.keys, _HOT, _SLICE] if self.has_slices else [*self.keys]
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys()).orderBy(*self.order)
@@ -135,7 +135,7 @@ class OrderedGroups:
         slice_id = F.struct(*self._slice_keys())
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = (
-            self.sliced.where(F.col(_SLICE).isNotNull())
+            self.sliced.where(F.col(_HOT))
             .groupBy(*self._slice_keys())
             .agg(summary.alias(_CARRIED))
             .select(slice_id.alias("_slice_id"), carry(F.col(_CARRIED), slices).alias(_CARRIED))
@@ -146,20 +146,21 @@ class OrderedGroups:
         return replace(self, sliced=rows)
 
 
-def _slice_number(rows: DataFrame, position: Sequence[str], row_count: int) -> Column:
-    """How many of some sampled rows lie at or before a row's position.
+def _with_slices(rows: DataFrame, is_hot: Column, position: Sequence[str], hot_rows: int) -> DataFrame:
+    """Number each hot row by how many sampled rows, the cuts, lie at or before its position.
 
-    The sample becomes a constant of the plan, so all stages and all retries agree on every row's slice.
+    The cuts become constants of the plan, so all stages and all retries agree on every row's slice.
     """
     wanted = min(SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_CUTS // 2)
-    max_cuts = 2 * wanted
-    sample = rows.select(*position).sample(min(1.0, wanted / max(row_count, 1)), SAMPLE_SEED)
-    cuts = F.sort_array(constant_rows(sample, max_cuts, whole=False))
+    sample = rows.where(is_hot).select(*position).sample(min(1.0, wanted / max(hot_rows, 1)), SAMPLE_SEED)
+    encoded = [cut for cut in fetch_encoded(sample.orderBy(*position), MAX_CUTS) if cut]
+    cuts = constant_array(encoded, sample.schema)
 
     def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts, passed + stride - 1) <= F.struct(*position)
+        reached = F.try_element_at(cuts, passed + stride) <= F.struct(*position)
         return F.when(reached, passed + stride).otherwise(passed)
 
     # A binary search, by strides that halve.
-    strides = [2**bit for bit in reversed(range(max_cuts.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    strides = [2**level for level in range(len(encoded).bit_length() - 1, 0, -1)] + [1]
+    slice_number = F.when(is_hot, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+    return rows.withColumns({_HOT: is_hot, _SLICE: slice_number})

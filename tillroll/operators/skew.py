@@ -10,64 +10,72 @@ from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.functions.columns import ColumnOrName
-from tillroll.session import shuffle_width
+from tillroll.operators.sizes import fits_broadcast, shuffle_width
 
 SAMPLE_RATE = 0.01
 SAMPLE_SEED = 7
 # One task gets through a smaller group faster than the group could be split.
 MIN_HOT_ROWS = 20_000
 
-LookupJoin = Literal["inner", "left", "left_semi", "left_anti"]
+SALT = "_salt"
 
-_SALT = "_salt"
+LookupJoin = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot keys by their 64-bit hashes, which have a fixed size and also stand for null keys."""
+    """The hot values of some key columns, by their 64-bit hashes, which also stand for nulls. False if none."""
 
+    columns: StructType
     hashes: Sequence[int]
     estimated_rows: int
+    salts: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def contain(self, *keys: ColumnOrName) -> Column:
-        """Whether a row's key is one of them."""
+    def holds_row(self) -> Column:
+        """Whether a row's key is hot."""
+        keys = [F.col(field.name).try_cast(field.dataType) for field in self.columns]
         return F.xxhash64(*keys).isin(list(self.hashes))
 
+    def salted(self, facts: DataFrame) -> DataFrame:
+        """Add a `SALT` that spreads the rows of hot keys over all partitions, and is 0 for other rows.
+
+        The salt is the row's input partition. It parts exact copies of a row, and unlike a random number it
+        is the same when a lost task runs again.
+        """
+        return facts.withColumn(SALT, F.when(self.holds_row(), F.spark_partition_id() % self.salts).otherwise(0))
+
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """The other side of a join with `salted` rows: one copy per `SALT`, but only of the hot keys' rows."""
+        last_salt = F.when(self.holds_row(), self.salts - 1).otherwise(0)
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that alone fill half of an average shuffle partition or more. Runs a job.
+    """The keys that alone fill half of an average shuffle partition or more. Runs a job over the key columns.
 
     There can't be more than twice as many of them as there are partitions, whatever the table's size.
     """
+    width = shuffle_width(rows.sparkSession)
     sample = rows.select(*keys).sample(SAMPLE_RATE, SAMPLE_SEED)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("sampled"))
-    half_partition = counts.agg(F.sum("sampled") / (2 * shuffle_width(rows.sparkSession))).scalar()
-    hot = counts.where(F.col("sampled") >= F.greatest(half_partition, F.lit(MIN_HOT_ROWS * SAMPLE_RATE)))
-    found = hot.collect()
-    return HotKeys([row.hash for row in found], int(sum(row.sampled for row in found) / SAMPLE_RATE))
-
+    # The rollup adds the size of the whole sample, under a null hash.
+    counts = sample.rollup(F.xxhash64(*keys).alias("hash")).count()
+    largest = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_RATE).orderBy(F.desc("count")).limit(2 * width + 1)
+    sampled = dict(largest.agg(F.collect_list(F.struct("hash", "count"))).first()[0])
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    total = sampled.pop(None, 0)
+    hot = {key_hash: count for key_hash, count in sampled.items() if count * 2 * width >= total}
+    return HotKeys(sample.schema, list(hot), int(sum(hot.values()) / SAMPLE_RATE), salts=width)
 
 
-def join_skewed(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: LookupJoin = "inner"
-) -> DataFrame:
+def join_skewed(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: LookupJoin = "inner") -> DataFrame:
     """`facts.join(lookup, on, how)` for facts in which one key, or null, may hold much of the table.
 
-    A lookup that is small enough is broadcast. Otherwise, facts with a hot key are salted over all shuffle
-    partitions, and only the lookup rows of those keys are copied to match. The salt is the fact's input
-    partition: it parts exact copies of a row, and unlike a random number it is the same when a lost task
-    runs again.
-
+    A lookup that proves small enough is broadcast. Otherwise the hot keys, if there are any, are salted.
     Use it where facts can't be aggregated to one row per key before the join.
     """
     if how not in get_args(LookupJoin):
@@ -75,13 +83,6 @@ def join_skewed(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = find_hot_keys(facts, keys)
-    if not hot:
-        return facts.join(lookup, keys, how)
-
-    salts = shuffle_width(facts.sparkSession)
-    salted = facts.withColumn(_SALT, F.when(hot.contain(*keys), F.spark_partition_id() % salts).otherwise(0))
-    lookup_is_hot = hot.contain(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    last_salt = F.when(lookup_is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    if hot := find_hot_keys(facts, keys):
+        return hot.salted(facts).join(hot.copied(lookup), [*keys, SALT], how).drop(SALT)
+    return facts.join(lookup, keys, how)

@@ -14,12 +14,18 @@ crawls when a few subjects or raters hold many rows. The variant used here needs
 (Chronopoulos and Gear, 1989). Vectors are tables; only three sums per step are collected.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import join_skewed
+from tillroll.operators.sizes import shuffle_width
+from tillroll.operators.skew import SALT, find_hot_keys
 from tillroll.sources.folders import materialize
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def subject_effects(
     rows: DataFrame,
@@ -38,43 +44,59 @@ def subject_effects(
             F.count("*").alias("n"), F.sum(value).alias("total")
         )
     )
-    totals = [(F.sum("n") + penalty).alias("weight"), F.sum("total").alias("total")]
-    raters = pairs.groupBy("rater").agg(*totals).select("rater", (F.col("total") / F.col("weight")).alias("x"))
-
-    def to_subjects(by_rater: DataFrame) -> DataFrame:
-        spread = join_skewed(pairs, by_rater, "rater")
-        return spread.groupBy("subject").agg(F.sum(F.col("n") * F.col("x")).alias("returned"))
-
-    def to_raters(by_subject: DataFrame) -> DataFrame:
-        spread = join_skewed(pairs, by_subject, "subject")
-        return spread.groupBy("rater").agg((F.sum(F.col("n") * F.col("x")) / (F.sum("n") + penalty)).alias("x"))
-
-    zero = F.lit(0.0)
-    state = materialize(
-        pairs.groupBy("subject")
-        .agg(*totals)
-        .join(to_subjects(raters), "subject")
-        .select(
-            "subject",
-            "weight",
-            zero.alias("effect"),
-            (F.col("total") - F.col("returned")).alias("residual"),
-            zero.alias("direction"),
-            zero.alias("image"),
+    weight, received = F.sum("n") + penalty, F.sum(F.col("n") * F.col("x"))
+
+    with _repeated_join(pairs, "subject") as by_subject, _repeated_join(pairs, "rater") as by_rater:
+
+        def through_raters(vector: DataFrame) -> DataFrame:
+            """N Db^-1 N' x"""
+            at_raters = by_subject(vector).groupBy("rater").agg((received / weight).alias("x"))
+            return by_rater(at_raters).groupBy("subject").agg(received.alias("returned"))
+
+        rater_means = pairs.groupBy("rater").agg((F.sum("total") / weight).alias("x"))
+        system = (
+            by_rater(rater_means)
+            .groupBy("subject")
+            .agg(weight.alias("weight"), (F.sum("total") - received).alias("residual"))
         )
-    )
+        # Each equation is diagonally dominant by at least the penalty, so the residuals bound the error.
+        effects = _conjugate_gradients(system, through_raters, tolerance * penalty, max_steps)
+    return effects.withColumnRenamed("subject", subject)
+
+
+@contextmanager
+def _repeated_join(pairs: DataFrame, key: str) -> Iterator[Transform]:
+    """Yield a function that joins the pairs with a vector over `key`, without ever shuffling them again.
+
+    The pairs are cached in their salted partitions; a lost partition is read again from the stored table.
+    """
+    hot = find_hot_keys(pairs, [key])
+    keys = [key, SALT] if hot else [key]
+    placed = (hot.salted(pairs) if hot else pairs).repartition(shuffle_width(pairs.sparkSession), *keys).persist()
+    try:
+        yield lambda vector: placed.join((hot.copied(vector) if hot else vector).hint("shuffle_hash"), keys)
+    finally:
+        placed.unpersist()
+
+
+def _conjugate_gradients(system: DataFrame, off_diagonal: Transform, max_residual: float, max_steps: int) -> DataFrame:
+    """Solve `weight * effect - off_diagonal(effect) = residual`, storing the state after every step."""
+    state = system.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0)))
     residual = F.col("residual")
     gradient, gradient_image = residual / F.col("weight"), residual - F.col("returned")
+    measures = [
+        F.sum(gradient * residual).alias("energy"),
+        F.sum(gradient * gradient_image).alias("curvature"),
+        F.coalesce(F.max(F.abs(residual)), F.lit(0.0)).alias("worst"),
+    ]
     last_energy = last_step = None
     for _ in range(max_steps):
-        returned = to_subjects(to_raters(state.select("subject", gradient.alias("x"))))
-        state = materialize(state.join(returned, "subject"))
-        energy, curvature, worst = state.agg(
-            F.sum(gradient * residual), F.sum(gradient * gradient_image), F.max(F.abs(residual))
-        ).first()
-        # Each row of the system is diagonally dominant by at least the penalty, which bounds the error.
-        if worst is None or worst / penalty <= tolerance:
-            return state.select(F.col("subject").alias(subject), "effect")
+        observed = Observation()
+        returned = off_diagonal(state.select("subject", gradient.alias("x")))
+        state = materialize(state.join(returned, "subject").observe(observed, *measures))
+        energy, curvature, worst = (observed.get[name] for name in ("energy", "curvature", "worst"))
+        if worst <= max_residual:
+            return state.select("subject", "effect")
 
         momentum = energy / last_energy if last_energy else 0.0
         step = energy / (curvature - momentum * energy / last_step if last_step else curvature)
@@ -89,4 +111,4 @@ def subject_effects(
             image.alias("image"),
         )
         last_energy, last_step = energy, step
-    raise ArithmeticError(f"the effects were not within {tolerance} after {max_steps} steps")
+    raise ArithmeticError(f"the effects had not settled after {max_steps} steps")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import not_null
 from tillroll.operators.skew import join_skewed
 from tillroll.pizza.facts import is_delivered
 
@@ -13,7 +14,7 @@ def order_integrity_audit(
     """One row per order and `issue` that it has. Sound orders are absent."""
     known_pizzas = pizza_names.select("pizza_id", F.lit(True).alias("known_pizza"))
     orders = (
-        customer_orders.join(known_pizzas, "pizza_id", "left")
+        join_skewed(customer_orders, known_pizzas, "pizza_id", "left")
         .groupBy("order_id")
         .agg(
             F.lit(True).alias("has_lines"),
@@ -41,7 +42,7 @@ def order_integrity_audit(
     }
     found = F.array(*[F.when(applies, issue) for issue, applies in issues.items()])
     checked = orders.join(dispatches, "order_id", "full").select("order_id", F.explode(found).alias("issue"))
-    return checked.dropna(subset="issue")
+    return checked.where(not_null("issue"))
 
 
 def _varies(column: str) -> Column:

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import listed_ids
+from tillroll.functions import listed_ids, not_null
 from tillroll.operators.frequent import frequent_sets, frequent_values
 from tillroll.operators.lists import explode_list, lookup_arrays, lookup_tokens
 from tillroll.operators.ranking import top
@@ -59,7 +59,7 @@ def frequent_extra_sets(
     lines = customer_orders.where(F.col("extras") != "").select("extras")
     added = {"added": F.array_distinct(listed_ids("extras"))}
     baskets = lookup_arrays(lines, added, pizza_toppings, "topping_id", F.col("topping_id"))
-    return frequent_sets(baskets.where(F.size("added") > 0), "added", min_share, min_baskets).select(
+    return frequent_sets(baskets, "added", min_share, min_baskets).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("topping_ids"),
         F.size("items").alias("set_size"),
         "baskets",
@@ -74,7 +74,7 @@ def popular_customisations(customer_orders: DataFrame, min_share: Fraction = Fra
     """
     cleaned = {name: F.replace(F.coalesce(name, F.lit("")), F.lit(" ")) for name in CHANGE_LISTS}
     customised = (
-        customer_orders.dropna(subset="pizza_id")
+        customer_orders.where(not_null("pizza_id"))
         .withColumns(cleaned)
         .where((F.col("exclusions") != "") | (F.col("extras") != ""))
     )

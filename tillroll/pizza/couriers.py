@@ -1,11 +1,13 @@
 """Courier sign-ups, workload, speed and pay."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tillroll.functions import minutes_between, money, sunday_week, weeks_since, whole_percent
+from tillroll.functions import minutes_between, money, nearest_quotient, sunday_week, weeks_since, whole_percent
 from tillroll.operators.grouping import collapse
 from tillroll.operators.sequences import OrderedGroups
 from tillroll.pizza.facts import delivered, is_delivered
@@ -14,9 +16,11 @@ from tillroll.pizza.pricing import STATED_TARIFF, Tariff
 FIRST_SIGNUP_WEEK = date(2021, 1, 1)
 
 
-def speed_kmh(distance: Column) -> Column:
-    """A dispatch's speed, in the type of `distance`; null unless it has a distance and a non-zero duration."""
-    return F.try_divide(distance * 60, F.col("duration"))
+def speed_kmh(places: int) -> Column:
+    """A dispatch's exact speed to some decimal places; null unless it has a distance and a non-zero duration."""
+    tenths_of_km = (F.col("distance") * 10).cast("bigint")
+    units = nearest_quotient(tenths_of_km * 6 * 10**places, "duration")
+    return (units * F.lit(Decimal(10) ** -places)).cast(DecimalType(12, places)) if places else units
 
 
 def weekly_signups(runners: DataFrame) -> DataFrame:
@@ -51,16 +55,15 @@ def delivery_success_rate(runner_orders: DataFrame) -> DataFrame:
 
 def courier_speed(runner_orders: DataFrame) -> DataFrame:
     """The mean of each courier's speeds, delivered or not, in km/h to two places."""
-    mean_speed = F.avg(speed_kmh(F.col("distance").cast("double")))
+    mean_speed = F.avg(F.try_divide(F.col("distance").cast("double") * 60, "duration"))
     return runner_orders.groupBy("runner_id").agg(F.round(mean_speed, 2).alias("avg_speed"))
 
 
 def courier_speed_as_asked(runner_orders: DataFrame) -> DataFrame:
     """The speed of every delivery, numbered in its courier's time order so that trends show."""
     by_courier = OrderedGroups.of(delivered(runner_orders), ["runner_id"], ["pickup_time", "order_id"])
-    speed = F.round(speed_kmh(F.col("distance")), 2).cast("decimal(12,2)")
     return by_courier.numbered("delivery_number").rows.select(
-        "runner_id", "order_id", "delivery_number", speed.alias("avg_speed")
+        "runner_id", "order_id", "delivery_number", speed_kmh(places=2).alias("avg_speed")
     )
 
 

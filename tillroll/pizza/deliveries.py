@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import exact_mean
+from tillroll.functions import exact_mean, not_null
 from tillroll.pizza.couriers import speed_kmh
 
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -23,7 +23,7 @@ def approx_delay_quantiles(deliveries: DataFrame, accuracy: int = QUANTILE_ACCUR
     """Each courier's median and tail pickup delays, from sketches that merge without sorting the orders."""
     estimates = F.percentile_approx("delay_minutes", list(DELAY_QUANTILES.values()), accuracy)
     return (
-        deliveries.dropna(subset="order_time")
+        deliveries.where(not_null("order_time"))
         .groupBy("runner_id")
         .agg(
             F.count("*").alias("deliveries"),
@@ -45,7 +45,7 @@ def prep_time_fit(deliveries: DataFrame) -> DataFrame:
     size, delay = F.col("total_pizza"), F.col("delay_minutes")
     # `corr` would fail on a constant column under ANSI rules.
     correlation = F.try_divide(F.covar_pop(size, delay), F.stddev_pop(size) * F.stddev_pop(delay))
-    return deliveries.dropna(subset="order_time").agg(
+    return deliveries.where(not_null("order_time")).agg(
         F.count("*").alias("total_orders"),
         F.regr_slope(delay, size).alias("slope"),
         F.regr_intercept(delay, size).alias("intercept"),
@@ -82,6 +82,6 @@ def delivery_report(deliveries: DataFrame, rating_table: DataFrame) -> DataFrame
         "pickup_time",
         F.col("delay_minutes").alias("time_order_pickup"),
         "duration",
-        F.round(speed_kmh(F.col("distance"))).cast("bigint").alias("avg_speed"),
+        speed_kmh(places=0).alias("avg_speed"),
         "total_pizza",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import hour_label, is_blank, month_index, month_start, weekday_label
+from tillroll.functions import hour_label, is_blank, month_index, month_start, not_null, weekday_label
 from tillroll.operators.skew import join_skewed
 from tillroll.pizza.facts import delivered, delivered_lines, is_delivered
 
@@ -30,7 +30,7 @@ def approx_unique_customers(customer_orders: DataFrame, precision: int = SKETCH_
     Only fixed-size sketches are shuffled, and the row for all time is the union of the months' sketches.
     """
     monthly = (
-        customer_orders.dropna(subset="order_time")
+        customer_orders.where(not_null("order_time"))
         .groupBy(month_index("order_time").alias("month"))
         .agg(
             F.count("*").alias("lines"),
@@ -77,7 +77,7 @@ def largest_order(customer_orders: DataFrame, runner_orders: DataFrame) -> DataF
         F.max("size").alias("total_pizza"),
         F.max(F.when(is_delivered(), F.col("size"))).alias("total_pizza_as_asked"),
     )
-    return largest.dropna(subset="total_pizza")
+    return largest.where(not_null("total_pizza"))
 
 
 def customisation_counts(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import listed_ids
+from tillroll.functions import listed_ids, not_null
+from tillroll.operators.skew import join_skewed
 from tillroll.pizza.changes import change_tokens
 from tillroll.pizza.facts import delivered, delivered_lines
 from tillroll.pizza.recipes import recipe_toppings
@@ -61,7 +62,7 @@ def daily_ingredient_demand(
     customer_orders: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
     """Each topping's quantity per day of ordering, delivered or not, and over the seven days up to it."""
-    lines = customer_orders.dropna(subset="order_time").withColumn("order_date", F.col("order_time").cast("date"))
+    lines = customer_orders.where(not_null("order_time")).withColumn("order_date", F.col("order_time").cast("date"))
     daily = topping_quantities(lines, pizza_recipes, pizza_toppings, ["order_date"])
     week = Window.partitionBy("topping_id").orderBy(F.unix_date("order_date")).rangeBetween(-6, 0)
     return daily.select("order_date", "topping_id", "quantity", F.sum("quantity").over(week).alias("quantity_7d"))
@@ -78,13 +79,12 @@ def ingredient_usage(
     without pairing lines with tokens.
     """
     toppings = recipe_toppings(pizza_recipes, pizza_toppings)
+    changed_lines = customer_orders.where(F.col("exclusions").isNotNull() | (F.col("extras") != ""))
+    recipe_tokens = toppings.select("token", F.col("token").alias("recipe_token")).distinct()
     is_exclusion = F.col("list_name") == "exclusions"
-    recipe_tokens = toppings.select(F.col("token").alias("recipe_token")).distinct()
     # Tokens that no recipe has are counted together, which bounds the rows of any one order.
     changes = (
-        change_tokens(customer_orders)
-        .dropna(subset="token")
-        .join(recipe_tokens, F.col("token") == F.col("recipe_token"), "left")
+        join_skewed(change_tokens(changed_lines).where(not_null("token")), recipe_tokens, "token", "left")
         .groupBy("order_id", "recipe_token")
         .agg(F.count_if(is_exclusion).alias("excluded"), F.count_if(~is_exclusion).alias("added"))
     )

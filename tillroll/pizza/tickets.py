@@ -3,30 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import is_blank, listed_ids
-from tillroll.operators.lists import explode_list, lookup_arrays
+from tillroll.functions import listed_ids, ordered_list
+from tillroll.operators.lists import constant_map, explode_list, lookup_arrays
+from tillroll.operators.sizes import use_idle_cores
 from tillroll.operators.skew import join_skewed
 from tillroll.pizza.facts import MEAT_PIZZA_ID
 from tillroll.pizza.recipes import recipe_toppings
 
-# The four fixed labels of the house rule.
-PLAIN_LABEL = "Meat Lovers"
-NO_BEEF_LABEL = "Meat Lovers - Exclude Beef"
-EXTRA_BACON_LABEL = "Meat Lovers - Extra Bacon"
-MANY_CHANGES_LABEL = "Meat Lovers - Exclude Cheese, Bacon - Extra Mushroom, Peppers"
+# The four fixed labels of the house rule, in alphabetical order.
+FIXED_LABELS = [
+    "Meat Lovers",
+    "Meat Lovers - Exclude Beef",
+    "Meat Lovers - Exclude Cheese, Bacon - Extra Mushroom, Peppers",
+    "Meat Lovers - Extra Bacon",
+]
+_PLAIN, _NO_BEEF, _MANY_CHANGES, _EXTRA_BACON = range(len(FIXED_LABELS))
 
 # The ids of the toppings that those labels mention.
 BACON, BEEF, CHEESE, MUSHROOM, PEPPERS = "1", "3", "4", "6", "9"
 
 
-def _fixed_label() -> Column:
+def _label_number() -> Column:
+    """A line's position in `FIXED_LABELS`. Numbers aggregate in a hash table, where text would need a sort."""
     excludes, adds = F.col("exclusions").contains, F.col("extras").contains
     changed = (
-        F.when(excludes(CHEESE) & excludes(BACON) & adds(MUSHROOM) & adds(PEPPERS), MANY_CHANGES_LABEL)
-        .when(excludes(BEEF), NO_BEEF_LABEL)
-        .when(adds(BACON), EXTRA_BACON_LABEL)
+        F.when(excludes(CHEESE) & excludes(BACON) & adds(MUSHROOM) & adds(PEPPERS), _MANY_CHANGES)
+        .when(excludes(BEEF), _NO_BEEF)
+        .when(adds(BACON), _EXTRA_BACON)
     )
-    return F.coalesce(F.when(F.col("pizza_id") == MEAT_PIZZA_ID, changed), F.lit(PLAIN_LABEL))
+    return F.coalesce(F.when(F.col("pizza_id") == MEAT_PIZZA_ID, changed), F.lit(_PLAIN))
 
 
 def order_item_labels(customer_orders: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def order_item_labels(customer_orders: DataFrame) -> DataFrame:
     This house rule looks for single digits in the raw lists, so '10' passes for topping 1, and it gives
     every other type of pizza the plain meat label.
     """
-    return customer_orders.withColumn("order_item", _fixed_label())
+    return customer_orders.withColumn("order_item", F.lit(FIXED_LABELS)[_label_number()])
 
 
 def order_item_labels_as_asked(
@@ -50,9 +55,10 @@ def order_item_labels_as_asked(
         return F.when(F.size(names) > 0, F.concat(F.lit(heading), F.array_join(names, ", "))).otherwise("")
 
     changes = {"excluded": listed_ids("exclusions"), "added": listed_ids("extras")}
-    lines = lookup_arrays(customer_orders, changes, pizza_toppings, "topping_id", F.col("topping_name"))
+    lines = join_skewed(use_idle_cores(customer_orders), pizza_names, "pizza_id", "left")
+    lines = lookup_arrays(lines, changes, pizza_toppings, "topping_id", F.col("topping_name"))
     label = F.concat("pizza_name", part(" - Exclude ", "excluded"), part(" - Extra ", "added"))
-    return lines.join(pizza_names, "pizza_id", "left").select(*customer_orders.columns, label.alias("order_item"))
+    return lines.select(*customer_orders.columns, label.alias("order_item"))
 
 
 def ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
@@ -66,38 +72,53 @@ def ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame, pizza
     paired with itself.
     """
     toppings = recipe_toppings(pizza_recipes, pizza_toppings)
-    recipes = toppings.groupBy("pizza_id").agg(
-        F.sort_array(F.collect_list(F.struct("topping_name", "token"))).alias("recipe")
-    )
     # An order's map has no more entries than the recipes have tokens.
     exclusions = (
         explode_list(customer_orders.select("order_id", "exclusions"), "exclusions", keep_blank=False)
-        .join(toppings, "token", "left_semi")
+        .transform(join_skewed, toppings.select("token"), "token", "left_semi")
         .groupBy("order_id", "token")
         .count()
         .groupBy("order_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("token", "count"))).alias("times_excluded"))
     )
     keys = ["order_id", "customer_id", "pizza_id"]
-    groups = customer_orders.groupBy(*keys).agg(
-        F.count("*").alias("lines"), F.min(_fixed_label()).alias("order_item")
-    )
-
-    def excluded_entries(topping: Column) -> Column:
-        times = F.col("times_excluded")[topping["token"]] * F.col("lines")
-        return F.repeat(F.concat(F.lit(","), topping["topping_name"]), times.cast("int"))
+    groups = customer_orders.groupBy(*keys).agg(F.count("*").alias("lines"), F.min(_label_number()).alias("label"))
+    groups = groups.join(exclusions, "order_id", "left")
 
-    def kept_entries(topping: Column) -> Column:
-        entries = F.repeat(F.concat(F.lit(",2x"), topping["topping_name"]), F.col("lines").cast("int"))
-        return F.when(F.col("times_excluded")[topping["token"]].isNull(), entries)
-
-    text = F.concat_ws("", F.transform("recipe", excluded_entries), F.transform("recipe", kept_entries))
-    return (
-        groups.join(exclusions, "order_id", "left")
-        .join(recipes, "pizza_id")
-        .orderBy(*keys)
-        .select(*keys, "order_item", F.substr(text, F.lit(2)).alias("ingredients"))
+    entry = F.struct(
+        "token",
+        F.concat(F.lit(","), "topping_name").alias("excluded"),
+        F.concat(F.lit(",2x"), "topping_name").alias("kept"),
+    )
+    recipes = toppings.groupBy("pizza_id").agg(ordered_list(entry, ["topping_name"]).alias("recipe"))
+    recipe_of = constant_map(recipes, "pizza_id", F.col("recipe"))
+    if recipe_of is None:
+        ordered, recipe = groups.join(recipes, "pizza_id").orderBy(*keys), F.col("recipe")
+    else:
+        # A constant can be looked up after the sort, which then moves only ids and counts.
+        recipe = recipe_of[F.col("pizza_id")]
+        ordered = groups.where(recipe.isNotNull()).orderBy(*keys)
+    label = F.lit(FIXED_LABELS)[F.col("label")]
+    return ordered.select(*keys, label.alias("order_item"), _house_text(recipe).alias("ingredients"))
+
+
+def _house_text(recipe: Column) -> Column:
+    """The entries of a group of `lines`, given its order's `times_excluded`. Each entry brings its comma."""
+    lines, times_excluded = F.col("lines"), F.col("times_excluded")
+
+    def excluded(topping: Column) -> Column:
+        return F.repeat(topping["excluded"], (times_excluded[topping["token"]] * lines).cast("int"))
+
+    def kept(topping: Column) -> Column:
+        return F.when(times_excluded[topping["token"]].isNull(), F.repeat(topping["kept"], lines.cast("int")))
+
+    one_plain_line = (lines == 1) & times_excluded.isNull()
+    text = F.concat_ws(
+        "",
+        F.when(times_excluded.isNotNull(), F.transform(recipe, excluded)),
+        F.when(one_plain_line, recipe["kept"]).otherwise(F.transform(recipe, kept)),
     )
+    return F.substr(text, F.lit(2))
 
 
 def ingredient_lists_as_asked(
@@ -108,37 +129,36 @@ def ingredient_lists_as_asked(
     Toppings come in name order, and an unknown pizza has no list. Each line is worked out on its own, except
     that the many lines without changes share their recipe's text.
     """
-    recipes = pizza_names.join(pizza_recipes, "pizza_id", "left").select(
-        "pizza_id", "pizza_name", listed_ids("toppings").alias("recipe")
-    )
-    recipes = _with_topping_text(recipes, "recipe", pizza_toppings, "recipe_text")
 
-    changed = ~(is_blank("exclusions") & is_blank("extras"))
-    kept = F.filter("recipe", lambda topping: ~F.array_contains("excluded", topping).eqNullSafe(True))
+    def with_toppings(rows: DataFrame, name: str, listed_in: str) -> DataFrame:
+        topping = F.struct("topping_name", "topping_id")
+        return lookup_arrays(rows, {name: listed_ids(listed_in)}, pizza_toppings, "topping_id", topping)
+
+    recipes = with_toppings(pizza_recipes, "recipe", "toppings").withColumn("recipe", F.sort_array("recipe"))
+    recipes = recipes.select("pizza_id", "recipe", _topping_text(F.col("recipe")).alias("recipe_text"))
     lines = (
-        join_skewed(customer_orders, recipes, "pizza_id", "left")
+        with_toppings(use_idle_cores(customer_orders), "added", "extras")
         .withColumn("excluded", listed_ids("exclusions"))
-        .withColumn("kept", F.when(F.size("excluded") > 0, kept).otherwise(F.col("recipe")))
-        .withColumn("used", F.when(changed, F.concat("kept", listed_ids("extras"))))
+        .transform(join_skewed, pizza_names, "pizza_id", "left")
+        .transform(join_skewed, recipes, "pizza_id", "left")
     )
-    lines = _with_topping_text(lines, "used", pizza_toppings, "own_text")
-    text = F.when(changed, F.col("own_text")).otherwise(F.col("recipe_text"))
+
+    kept = F.filter("recipe", lambda topping: ~F.array_contains("excluded", topping["topping_id"]).eqNullSafe(True))
+    changed = F.size("excluded") + F.size("added") > 0
+    lines = lines.withColumn("used", F.when(changed, F.sort_array(F.concat(F.coalesce(kept, F.array()), "added"))))
+    text = F.coalesce(_topping_text(F.col("used")), "recipe_text", F.lit(""))
     return lines.select(*customer_orders.columns, F.concat("pizza_name", F.lit(": "), text).alias("ingredients"))
 
 
-def _with_topping_text(rows: DataFrame, ids: str, pizza_toppings: DataFrame, name: str) -> DataFrame:
-    """Add the names of the known toppings in the array `ids`, sorted, with repeats folded into 'Nx'."""
-    by_name = F.struct("topping_name", "topping_id")
-    rows = lookup_arrays(rows, {"_named": F.col(ids)}, pizza_toppings, "topping_id", by_name)
+def _topping_text(toppings: Column) -> Column:
+    """The names in a sorted array of toppings, with repeats folded into 'Nx'."""
+    ids = toppings["topping_id"]
 
     def entry(topping: Column, index: Column) -> Column:
-        is_repeat = F.get("_sorted", index - 1)["topping_id"].eqNullSafe(topping["topping_id"])
+        is_repeat = F.get(toppings, index - 1)["topping_id"] == topping["topping_id"]
+        is_repeated = F.get(toppings, index + 1)["topping_id"] == topping["topping_id"]
         quantity = F.size(ids) - F.size(F.array_remove(ids, topping["topping_id"]))
         multiple = F.concat(quantity.cast("string"), F.lit("x"), topping["topping_name"])
-        return F.when(is_repeat, None).when(quantity > 1, multiple).otherwise(topping["topping_name"])
+        return F.when(is_repeat, None).when(is_repeated, multiple).otherwise(topping["topping_name"])
 
-    return (
-        rows.withColumn("_sorted", F.sort_array("_named"))
-        .withColumn(name, F.array_join(F.transform("_sorted", entry), ", "))
-        .drop("_named", "_sorted")
-    )
+    return F.array_join(F.transform(toppings, entry), ", ")

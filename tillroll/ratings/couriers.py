@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import not_null
 from tillroll.operators.two_way import subject_effects
 from tillroll.sources.folders import materialize
 
@@ -25,9 +26,8 @@ def adjusted_courier_ratings(
     A rating is modelled as the overall mean plus an effect of the courier and one of the customer. Only
     delivered orders with a rating, a courier and a customer take part.
     """
-    rated = materialize(
-        deliveries.join(rating_table, "order_id").select("runner_id", "customer_id", "rating").dropna()
-    )
+    columns = ["runner_id", "customer_id", "rating"]
+    rated = materialize(deliveries.join(rating_table, "order_id").select(*columns).where(not_null(*columns)))
     overall = F.lit(rated.agg(F.avg("rating")).first()[0]).cast("double")
     effects = subject_effects(rated, "runner_id", "customer_id", F.col("rating") - overall, penalty)
     adjusted = effects.select("runner_id", (overall + F.col("effect")).alias("adjusted_rating"))

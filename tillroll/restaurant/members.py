@@ -7,16 +7,16 @@ company card has, it then brings no more to the join than the calendar has days.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import not_null
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.temporal import Side, nearest_to, relative_to
-from tillroll.restaurant.spending import favourite_products, with_product_name
+from tillroll.restaurant.spending import favourite_products, priced, with_product_name
 
 
 def visits(purchases: DataFrame, menu: DataFrame, *further: Column) -> DataFrame:
     """One row per known customer and day, undated included: `items`, `amount` and any further aggregates."""
     return (
-        purchases.dropna(subset="customer_id")
-        .join(menu, "product_id")
+        priced(purchases.where(not_null("customer_id")), menu)
         .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("items"), F.sum("price").alias("amount"), *further)
     )
@@ -52,12 +52,12 @@ def purchases_nearest_joining(purchases: DataFrame, members: DataFrame) -> DataF
     `side` is 'before' for the last visit before the join date, and 'from' for the first on or after it.
     """
     baskets = (
-        purchases.dropna(subset=["order_date", "product_id"])
+        purchases.where(not_null("order_date", "product_id"))
         .groupBy("customer_id", "order_date", "product_id")
         .agg(F.count("*").alias("units"))
     )
     days = F.datediff("order_date", "joindate")
-    placed = baskets.join(members.dropna(subset="joindate"), "customer_id").select(
+    placed = baskets.join(members.where(not_null("joindate")), "customer_id").select(
         "customer_id",
         F.when(days < 0, "before").otherwise("from").alias("side"),
         "product_id",

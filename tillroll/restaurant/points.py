@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.restaurant.members import visits
+from tillroll.restaurant.spending import priced
 
 PROMOTION_END = date(2021, 1, 31)
 
@@ -36,7 +37,7 @@ STANDARD_SCHEME = PointsScheme()
 def loyalty_points(purchases: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_SCHEME) -> DataFrame:
     """Every customer's points with the product bonus, but without the joining bonus."""
     points = scheme.points(F.sum("price"), scheme.bonus_product_amount())
-    return purchases.join(menu, "product_id").groupBy("customer_id").agg(points.alias("points"))
+    return priced(purchases, menu).groupBy("customer_id").agg(points.alias("points"))
 
 
 def promotion_points(

@@ -1,24 +1,28 @@
-"""What customers buy and spend.
-
-Joins to the menu carry no hint: Spark broadcasts it when its size allows and shuffles it otherwise.
-"""
+"""What customers buy and spend."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import not_null
 from tillroll.operators.ranking import top, top_per_group
 from tillroll.operators.sequences import OrderedGroups
+from tillroll.operators.skew import join_skewed
 from tillroll.sources.folders import materialize
 
 
+def priced(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """The purchases of menu products, each with its `price`."""
+    return join_skewed(purchases, menu.select("product_id", "price"), "product_id")
+
+
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """`total_amount` spent by each customer."""
-    return purchases.join(menu, "product_id").groupBy("customer_id").agg(F.sum("price").alias("total_amount"))
+    return priced(purchases, menu).groupBy("customer_id").agg(F.sum("price").alias("total_amount"))
 
 
 def customer_spend_ranking(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each known customer's `place`, from the highest spender down; ties go to the lowest id."""
-    totals = materialize(customer_spend(purchases.dropna(subset="customer_id"), menu))
+    totals = materialize(customer_spend(purchases.where(not_null("customer_id")), menu))
     highest_first = totals.withColumn("negated_amount", -F.col("total_amount"))
     everyone = OrderedGroups.of(highest_first, keys=[], order=["negated_amount", "customer_id"])
     return everyone.numbered("place").rows.select("customer_id", "total_amount", "place")
@@ -31,8 +35,7 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """The first item that each customer bought. An undated purchase counts as the earliest."""
-    on_menu = purchases.join(menu, "product_id", "left_semi")
-    first = top_per_group(on_menu, ["customer_id"], [F.asc_nulls_first("order_date"), "product_id"])
+    first = top_per_group(priced(purchases, menu), ["customer_id"], [F.asc_nulls_first("order_date"), "product_id"])
     return with_product_name(first, menu)
 
 
@@ -44,8 +47,7 @@ def best_seller(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def units_bought(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """`total_purchased` per customer and product."""
-    on_menu = purchases.join(menu, "product_id", "left_semi")
-    return on_menu.groupBy("customer_id", "product_id").agg(F.count("*").alias("total_purchased"))
+    return priced(purchases, menu).groupBy("customer_id", "product_id").agg(F.count("*").alias("total_purchased"))
 
 
 def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def favourite_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def top_customers_per_product(purchases: DataFrame, menu: DataFrame, places: int = 3) -> DataFrame:
     """The known customers who bought each item most often; ties go to the lowest id."""
-    units = units_bought(purchases.dropna(subset="customer_id"), menu)
+    units = units_bought(purchases.where(not_null("customer_id")), menu)
     most_bought = [F.desc("total_purchased"), "customer_id"]
     best = top_per_group(units, ["product_id"], most_bought, places, place="place")
     return best.join(menu, "product_id").select(

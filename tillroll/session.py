@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort where every measured partition of one join side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A report run generates several hundred classes; Spark would keep only the last hundred.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each expression costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,10 +31,3 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle in this session can keep busy."""
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = partitions or spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(partitions), spark.sparkContext.defaultParallelism)

@@ -61,21 +61,27 @@ def append_rows(rows: DataFrame, path: str, key: str | None = None) -> None:
     before anything is stored. The rows are computed for the check and again for the write, so they
     must be deterministic.
     """
-    spark = rows.sparkSession
-    stored = spark.read.parquet(str(path))
+    stored = rows.sparkSession.read.parquet(str(path))
     fitted = _fit(rows, stored.schema)
     key = key or next((field.name for field in stored.schema if field.metadata.get(_KEY_FLAG)), None)
     if key:
-        require_valid_key(fitted, key, stored)
-    # Tasks of a stopped append leave files here, which the next commit would publish with its own.
-    folders.set_aside(spark, folders.child(path, _UNCOMMITTED_FOLDER))
-    _write(fitted, path, mode="append")
+        # Without stored keys to count along, rows that are already grouped by key need no further shuffle.
+        require_valid_key(fitted, key, None if stored.isEmpty() else stored)
+    _append(fitted, path)
 
 
 def append_missing(rows: DataFrame, path: str, key: str) -> None:
-    """Append the rows whose key isn't stored yet, which makes the append safe to repeat."""
-    stored_keys = rows.sparkSession.read.parquet(str(path)).select(key)
-    append_rows(rows.join(stored_keys, key, "left_anti"), path, key)
+    """As `append_rows`, but rows whose key is already stored are skipped, so the append is safe to repeat."""
+    stored = rows.sparkSession.read.parquet(str(path))
+    fitted = _fit(rows, stored.schema)
+    require_valid_key(fitted, key)
+    _append(fitted.join(stored, key, "left_anti").select(*stored.columns), path)
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    # Tasks of a stopped append leave files here, which the next commit would publish with its own.
+    folders.set_aside(rows.sparkSession, folders.child(path, _UNCOMMITTED_FOLDER))
+    _write(rows, path, mode="append")
 
 
 def _fit(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -13,6 +13,8 @@ from tillroll.sources.schemas import SCHEMAS, check_schema
 
 # The most input that one micro-batch takes on, so that a long backlog is committed in steps.
 MAX_BATCH_BYTES = 256 * 2**30
+# Spark would silently skip a file that is a week older than the newest one, such as a restored backup.
+MAX_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,7 +55,7 @@ def stream_table(
     The files present at the start are checked like a batch table.
     """
     check_table(spark, data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     else:

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import hour_start
+from tillroll.functions import hour_start, not_null
 from tillroll.sources.incremental import IncrementalTable
 from tillroll.streaming.view import LiveView
 
@@ -23,7 +23,7 @@ class HourlyVolume(LiveView):
         return self._table("counts", "hour_start timestamp_ntz, pizza_id bigint, total_pizza bigint", _newest)
 
     def source(self) -> DataFrame:
-        lines = self._stream("customer_orders").dropna(subset=["order_time", "pizza_id"])
+        lines = self._stream("customer_orders").where(not_null("order_time", "pizza_id"))
         by_hour = lines.groupBy(hour_start("order_time").alias("hour_start"), "pizza_id")
         return by_hour.agg(F.count("*").alias("total_pizza"))
 

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import minutes_between
+from tillroll.functions import minutes_between, not_null
 from tillroll.operators.skew import join_skewed
 from tillroll.pizza.facts import delivered, is_delivered
 from tillroll.sources.incremental import IncrementalTable
@@ -42,31 +42,30 @@ class PickupMatching(LiveView):
         return self._table("matches", f"{_PICKUP_COLUMNS}, {_LINE_COLUMNS}", _combine_matches)
 
     def source(self) -> DataFrame:
-        lines = self._stream("customer_orders").dropna(subset="order_time")
-        lines = lines.select("order_id", "order_time", "pizza_id")
+        lines = self._stream("customer_orders").where(not_null("order_time"))
+        lines = lines.select("order_id", "order_time", F.isnotnull("pizza_id").cast("bigint").alias("total_pizza"))
         pickups = delivered(self._stream("runner_orders")).select(*self.pickups.schema.names)
         return lines.unionByName(pickups, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        new_pickups = batch.where(is_delivered()).select(*self.pickups.schema.names)
-        new_lines = batch.where(~is_delivered()).select(
-            "order_id", "order_time", F.col("pizza_id").isNotNull().cast("bigint").alias("total_pizza")
-        )
-        self.pickups.write_batch(new_pickups, batch_id)
-
+        self.pickups.write_batch(batch.where(is_delivered()), batch_id)
         # Ids mostly rise over time, so with this filter Parquet's statistics skip most of the stored state.
-        lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
-        in_reach = F.col("order_id").between(lowest, highest)
-        pickups = self.pickups.read(before=batch_id + 1).where(in_reach)
-        arrived = join_skewed(new_lines, pickups, "order_id", "left")
-
-        early = arrived.where(~is_delivered()).groupBy("order_id", "order_time")
-        self.early_lines.write_batch(early.agg(F.sum("total_pizza").alias("total_pizza")), batch_id)
-
-        released = join_skewed(self.early_lines.read(before=batch_id).where(in_reach), new_pickups, "order_id")
-        deadline = F.col("order_time") + F.make_dt_interval(mins=F.lit(MAX_WAIT_MINUTES))
-        in_time = F.col("pickup_time").between(F.col("order_time"), deadline)
-        self.matches.upsert(arrived.unionByName(released).where(in_time), batch_id)
+        in_reach = F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
+
+        new_lines = batch.where(~is_delivered()).select(*self.early_lines.schema.names)
+        all_pickups = self.pickups.read(before=batch_id + 1).where(in_reach)
+        arrived = join_skewed(new_lines, all_pickups, "order_id", "left").persist()
+        try:
+            early = arrived.where(~is_delivered()).groupBy("order_id", "order_time")
+            self.early_lines.write_batch(early.agg(F.sum("total_pizza").alias("total_pizza")), batch_id)
+
+            new_pickups = batch.where(is_delivered()).select(*self.pickups.schema.names)
+            released = join_skewed(self.early_lines.read(before=batch_id).where(in_reach), new_pickups, "order_id")
+            deadline = F.col("order_time") + F.make_dt_interval(mins=F.lit(MAX_WAIT_MINUTES))
+            in_time = F.col("pickup_time").between(F.col("order_time"), deadline)
+            self.matches.upsert(arrived.unionByName(released).where(in_time), batch_id)
+        finally:
+            arrived.unpersist()
 
     def read(self) -> DataFrame:
         delay = minutes_between("order_time", "pickup_time").alias("delay_minutes")

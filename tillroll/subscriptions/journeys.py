@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import not_null
 from tillroll.operators.sequences import OrderedGroups
 from tillroll.sources import sinks
 
@@ -14,7 +15,7 @@ PATH_SEPARATOR = " > "
 
 def complete_changes(subscriptions: DataFrame) -> DataFrame:
     """The changes that have a customer, a start time and a plan."""
-    return subscriptions.dropna(subset=["customer_id", "start_time", "plan_name"])
+    return subscriptions.where(not_null("customer_id", "start_time", "plan_name"))
 
 
 def ordered_change() -> Column:

@@ -8,7 +8,7 @@ departures in the months when something changed, and expand only the running tot
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_index, month_start
+from tillroll.functions import month_index, month_start, not_null
 from tillroll.operators.markov import absorption_by_step
 from tillroll.subscriptions.journeys import CHURN, TRIAL, complete_changes, ordered_change
 
@@ -49,7 +49,7 @@ def monthly_plan_census(subscriptions: DataFrame) -> DataFrame:
     )
     flows = (
         moves.unpivot("month", ["entered", "left"], "direction", "plan_name")
-        .dropna(subset="plan_name")
+        .where(not_null("plan_name"))
         .groupBy("plan_name", "month")
         .agg(*[F.count_if(F.col("direction") == name).alias(name) for name in ("entered", "left")])
     )
