@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import NO_BROADCASTS, assert_matches_sql, settings
+from tests.support import NO_BROADCASTS, assert_matches_sql
 from tillroll.catalog import QUERIES, defining_sql
 from tillroll.operators import lists, skew
+from tillroll.session import overridden
 
 WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
 SORTED = {"hourly_volume", "ingredient_lists", "ingredient_usage", "ingredient_usage_as_asked", "sort_rows"}
@@ -35,5 +36,5 @@ def test_with_the_plans_for_large_data(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(skew, "SAMPLE_RATE", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     monkeypatch.setattr(lists, "MAX_INLINE_LOOKUP_ROWS", 2)
-    with settings(spark, NO_BROADCASTS):
+    with overridden(spark, NO_BROADCASTS):
         check(spark, name, awkward_dir)

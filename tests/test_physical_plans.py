@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import NO_BROADCASTS, plan_of, settings
+from tests.support import NO_BROADCASTS, plan_of
 from tillroll.catalog import QUERIES
+from tillroll.session import overridden
 
 FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 # The lookup tables fit this threshold, while every table that grows with the business is beyond it.
@@ -42,7 +43,7 @@ def test_no_cross_join_row_wise_python_or_global_window(spark, worked_dir, name)
     ],
 )
 def test_number_of_shuffles(spark, sample_dir, name, shuffles):
-    with settings(spark, ONLY_LOOKUPS_BROADCAST):
+    with overridden(spark, ONLY_LOOKUPS_BROADCAST):
         plan = plan_of(QUERIES[name](spark, sample_dir))
     assert len(re.findall(r"Exchange \w+[pP]artitioning", plan)) == shuffles
 
@@ -59,7 +60,7 @@ def test_number_of_shuffles(spark, sample_dir, name, shuffles):
     ],
 )
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, name, table, pushed, columns):
-    with settings(spark, FULL_PLAN_TEXT):
+    with overridden(spark, FULL_PLAN_TEXT):
         plan = plan_of(QUERIES[name](spark, sample_dir))
     scans = [line for line in plan.splitlines() if f"/{table}.parquet" in line]
     assert scans
@@ -75,5 +76,5 @@ def test_each_task_keeps_only_its_best_rows_before_the_shuffle(spark, sample_dir
 
 @pytest.mark.parametrize("name", ["promotion_points", "order_integrity_audit", "ingredient_usage", "courier_scorecard"])
 def test_no_input_table_is_broadcast_regardless_of_its_size(spark, sample_dir, name):
-    with settings(spark, NO_BROADCASTS):
+    with overridden(spark, NO_BROADCASTS):
         assert "Broadcast" not in plan_of(QUERIES[name](spark, sample_dir))

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, assert_rows, plan_of, rows_of, settings
+from tests.support import NO_BROADCASTS, assert_rows, plan_of, rows_of
 from tillroll.operators.sequences import OrderedGroups
 from tillroll.operators.sizes import fits_broadcast, use_idle_cores
 from tillroll.operators.skew import find_hot_keys, join_skewed
+from tillroll.session import overridden
 
 ROWS = 120_000
 
@@ -25,7 +26,7 @@ def facts(spark):
 
 
 def largest_task_share(rows):
-    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
@@ -40,7 +41,7 @@ def test_hot_keys_are_found(facts):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, facts, how):
     lookup = spark.range(3_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
-    with settings(spark, NO_BROADCASTS):
+    with overridden(spark, NO_BROADCASTS):
         joined = join_skewed(facts, lookup, "key", how)
         assert "_salt" in plan_of(joined)
         assert_rows(joined, rows_of(facts.join(lookup, "key", how)))
@@ -48,7 +49,7 @@ def test_salted_join_equals_plain_join(spark, facts, how):
 
 def test_salting_spreads_the_hot_keys(spark, facts):
     lookup = spark.range(3_000).toDF("key")
-    with settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "32"}):
+    with overridden(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(facts.join(lookup, "key", "left")) > 1 / 3
         assert largest_task_share(join_skewed(facts, lookup, "key", "left")) < 1 / 8
 
@@ -90,7 +91,7 @@ def test_sliced_groups_equal_plain_windows(facts, keys):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_slicing_spreads_the_hot_groups(spark, facts, keys):
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(OrderedGroups.of(facts, keys, ["time", "id"]).numbered("number").rows) < 1 / 8
 
 

@@ -24,6 +24,8 @@ from tillroll.operators.sizes import shuffle_width
 from tillroll.operators.skew import SALT, find_hot_keys
 from tillroll.sources.folders import materialize
 
+_MIN_PAIRS_PER_PARTITION = 100_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -45,8 +47,13 @@ def subject_effects(
         )
     )
     weight, received = F.sum("n") + penalty, F.sum(F.col("n") * F.col("x"))
+    # Adaptive execution doesn't merge cached partitions, so their number has to suit the data.
+    partitions = min(2 + pairs.count() // _MIN_PAIRS_PER_PARTITION, shuffle_width(pairs.sparkSession))
 
-    with _repeated_join(pairs, "subject") as by_subject, _repeated_join(pairs, "rater") as by_rater:
+    with (
+        _repeated_join(pairs, "subject", partitions) as by_subject,
+        _repeated_join(pairs, "rater", partitions) as by_rater,
+    ):
 
         def through_raters(vector: DataFrame) -> DataFrame:
             """N Db^-1 N' x"""
@@ -65,14 +72,14 @@ def subject_effects(
 
 
 @contextmanager
-def _repeated_join(pairs: DataFrame, key: str) -> Iterator[Transform]:
+def _repeated_join(pairs: DataFrame, key: str, partitions: int) -> Iterator[Transform]:
     """Yield a function that joins the pairs with a vector over `key`, without ever shuffling them again.
 
     The pairs are cached in their salted partitions; a lost partition is read again from the stored table.
     """
     hot = find_hot_keys(pairs, [key])
     keys = [key, SALT] if hot else [key]
-    placed = (hot.salted(pairs) if hot else pairs).repartition(shuffle_width(pairs.sparkSession), *keys).persist()
+    placed = (hot.salted(pairs) if hot else pairs).repartition(partitions, *keys).persist()
     try:
         yield lambda vector: placed.join((hot.copied(vector) if hot else vector).hint("shuffle_hash"), keys)
     finally:

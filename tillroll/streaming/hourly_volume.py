@@ -4,11 +4,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import hour_start, not_null
+from tillroll.session import overridden
 from tillroll.sources.incremental import IncrementalTable
 from tillroll.streaming.view import LiveView
 
+# Every state partition writes a file in every batch, and a stream keeps the number that it first starts with.
+# Only partial counts reach the state, so a few are enough even where batch jobs use thousands.
+STATE_PARTITIONS = 8
+
 
 class HourlyVolume(LiveView):
     """`total_pizza` per `hour_start` and `pizza_id`, over the lines that have both a time and a pizza.
@@ -27,6 +33,10 @@ class HourlyVolume(LiveView):
         by_hour = lines.groupBy(hour_start("order_time").alias("hour_start"), "pizza_id")
         return by_hour.agg(F.count("*").alias("total_pizza"))
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+            return super().start(every)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id < self.counts.next_batch_id():
             # Stored just before a stop. The state store still advances only if the batch is computed.
