@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests import datasets
-from tillroll.session import build_session
+from tests.support import NO_BROADCASTS
+from tillroll.operators import lists, skew
+from tillroll.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +26,23 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def large_data_plans(spark, monkeypatch):
+    """Treat tiny tables as huge: nothing is small enough to broadcast or inline, and dominant keys are hot."""
+    monkeypatch.setattr(skew, "SAMPLE_RATE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(lists, "MAX_INLINE_LOOKUP_ROWS", 2)
+    with overridden(spark, NO_BROADCASTS):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_plans(request):
+    """Run a test once with the plans for small data and once with those for large data."""
+    if request.param == "large":
+        request.getfixturevalue("large_data_plans")
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -2,10 +2,8 @@
 
 import pytest
 
-from tests.support import NO_BROADCASTS, assert_matches_sql
+from tests.support import assert_matches_sql
 from tillroll.catalog import QUERIES, defining_sql
-from tillroll.operators import lists, skew
-from tillroll.session import overridden
 
 WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
 SORTED = {"hourly_volume", "ingredient_lists", "ingredient_usage", "ingredient_usage_as_asked", "sort_rows"}
@@ -31,10 +29,5 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_with_the_plans_for_large_data(spark, awkward_dir, monkeypatch, name):
-    """Nothing is small enough to broadcast or inline, and the dominant keys count as hot."""
-    monkeypatch.setattr(skew, "SAMPLE_RATE", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    monkeypatch.setattr(lists, "MAX_INLINE_LOOKUP_ROWS", 2)
-    with overridden(spark, NO_BROADCASTS):
-        check(spark, name, awkward_dir)
+def test_with_the_plans_for_large_data(spark, awkward_dir, large_data_plans, name):
+    check(spark, name, awkward_dir)

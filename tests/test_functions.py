@@ -3,7 +3,7 @@
 import itertools
 from collections import Counter
 from datetime import date, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +74,12 @@ def test_an_hour_that_the_session_zone_skips_stays_put(spark):
     assert_rows(times.select(fn.hour_label("time"), fn.hour_start("time")), [("02", at("03-14 02:00"))])
 
 
+def test_nearest_quotient_takes_halves_away_from_zero(spark):
+    pairs = list(itertools.product(range(-9, 10), range(-4, 5)))
+    found = spark.createDataFrame(pairs, "a int, b int").withColumn("nearest", fn.nearest_quotient("a", "b"))
+    assert_rows(found, [(a, b, (Decimal(a) / b).to_integral_value(ROUND_HALF_UP) if b else None) for a, b in pairs])
+
+
 def test_whole_percent_takes_exact_halves_up(spark):
     cases = [(1, 8, 13), (29, 200, 15), (0, 3, 0), (3, 3, 100), (0, 0, None), (10**15 - 1, 8 * 10**15, 12)]
     counts = spark.createDataFrame([case[:2] for case in cases], "part bigint, whole bigint")

@@ -16,9 +16,11 @@ from tillroll.operators.effects import StagewiseEffects
 from tillroll.operators.frequent import frequent_sets, frequent_values
 from tillroll.operators.grouping import collapse, common_members
 from tillroll.operators.keys import key_violations
+from tillroll.operators.pruning import prune_for_join
 from tillroll.operators.ranking import top, top_per_group
 from tillroll.operators.temporal import nearest_to, relative_to
 from tillroll.operators.two_way import subject_effects
+from tillroll.session import overridden
 
 
 def test_best_rows(spark):
@@ -95,6 +97,14 @@ def test_constant_rows_keep_their_values_exactly(spark):
     assert constants.constant_rows(table, 1) is None
 
 
+@pytest.mark.parametrize(("threshold", "kept"), [("100", [40, 42]), ("-1", [40, 41, 42])])
+def test_pruning_keeps_every_row_that_can_match(spark, threshold, kept):
+    increment = spark.range(40, 43, step=2)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_rows(prune_for_join(spark.range(1_000), increment, "id"), zip(kept))
+        assert_rows(prune_for_join(spark.range(1_000), increment.limit(0), "id"), [])
+
+
 def test_frequent_values_are_exact_at_the_threshold(spark):
     values = ["common"] * 300 + ["just enough"] * 20 + [None] * 20 + ["one short"] * 19
     values += [f"rare {index}" for index in range(2_000 - len(values))]
@@ -128,7 +138,7 @@ def test_stagewise_effects_shrink_toward_the_base(spark):
     assert_rows(model.predict(levels, "guess"), [("a", 9.5), ("b", 5.0), ("new", 8.0), (None, 8.0)])
 
 
-def test_subject_effects_match_a_direct_solution(spark):
+def test_subject_effects_match_a_direct_solution(spark, either_plans):
     rng = np.random.default_rng(5)
     count, subjects, raters, penalty = 3_000, 12, 60, 5.0
     subject = np.where(rng.random(count) < 1 / 3, 0, rng.integers(subjects, size=count))

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import NO_BROADCASTS, plan_of
 from tillroll.catalog import QUERIES
+from tillroll.pizza import forecast
 from tillroll.session import overridden
 
 FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -14,7 +15,8 @@ ONLY_LOOKUPS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
 
 # Their only unpartitioned windows see one row per slice, or per calendar day.
 WINDOWS_OVER_SUMMARIES = {"customer_spend_ranking", "window_global_rank", "daily_profit"}
-BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in ("plans", "streaming")]
+JOB_PACKAGES = ("tillroll.plans", "tillroll.streaming")
+BATCH_QUERIES = [name for name, query in QUERIES.items() if not query.__module__.startswith(JOB_PACKAGES)]
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
@@ -56,12 +58,15 @@ def test_number_of_shuffles(spark, sample_dir, name, shuffles):
         ("revenue", "customer_orders", "IsNotNull(order_id)", ["order_id", "pizza_id"]),
         ("pickup_delay", "customer_orders", "IsNotNull(order_id)", ["order_id", "order_time"]),
         ("top_extra", "customer_orders", "IsNotNull(extras)", ["extras"]),
-        ("pizza_demand_forecast", "customer_orders", "GreaterThanOrEqual(order_time", ["pizza_id", "order_time"]),
+        ("spend_before_joining", "members", "IsNotNull(joindate)", ["customer_id", "joindate"]),
     ],
 )
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, name, table, pushed, columns):
     with overridden(spark, FULL_PLAN_TEXT):
-        plan = plan_of(QUERIES[name](spark, sample_dir))
+        assert_scan(plan_of(QUERIES[name](spark, sample_dir)), table, pushed, columns)
+
+
+def assert_scan(plan, table, pushed, columns):
     scans = [line for line in plan.splitlines() if f"/{table}.parquet" in line]
     assert scans
     for scan in scans:
@@ -70,6 +75,19 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, name, tabl
         assert re.findall(r"(\w+):", schema) == columns
 
 
+def test_the_forecast_reads_only_the_weeks_that_it_needs(spark, sample_dir, monkeypatch):
+    stored_plans = []
+
+    def record(rows):
+        stored_plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(forecast, "materialize", record)
+    with overridden(spark, FULL_PLAN_TEXT):
+        QUERIES["pizza_demand_forecast"](spark, sample_dir)
+    assert_scan(*stored_plans, "customer_orders", "GreaterThanOrEqual(order_time", ["pizza_id", "order_time"])
+
+
 def test_each_task_keeps_only_its_best_rows_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES["first_purchase"](spark, sample_dir)))
 

@@ -56,7 +56,8 @@ def test_append_is_complete_and_adds_nothing_twice_after_a_stop(spark, awkward_d
     stored = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "ratings"))
     assert stored.dtypes == given.dtypes
     assert_rows(stored, rows_of(given) + [row[1:3] for row in outcomes if row[3] == "inserted"])
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("submission_id", "order_id", "rating", "reason")
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).drop("submitted_at")
+    assert quarantine.columns == ["submission_id", "order_id", "rating", "reason"]
     assert_rows(quarantine, [row for row in outcomes if row[3] != "inserted"])
 
 

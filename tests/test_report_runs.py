@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.datasets import WORKED_EXAMPLE, add_file, write_tables
 from tests.support import assert_matches_sql, assert_rows, files_under, rows_of, sql_result
 from tillroll import cli
 from tillroll.catalog import QUERIES
@@ -13,7 +14,7 @@ from tillroll.plans.pizza import run_pizza_reports
 from tillroll.sources.schemas import SchemaMismatch
 
 
-def test_loyalty_reports_survive_a_half_written_folder(spark, awkward_dir, worked_dir, tmp_path):
+def test_loyalty_reports_survive_a_half_written_folder(spark, awkward_dir, tmp_path):
     first = rows_of(run_loyalty_reports(spark, awkward_dir, str(tmp_path)))
     (tmp_path / "customer_spend" / "_SUCCESS").unlink()
     finished = files_under(tmp_path / "best_seller")
@@ -25,8 +26,18 @@ def test_loyalty_reports_survive_a_half_written_folder(spark, awkward_dir, worke
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), name, awkward_dir)
         assert row_count == sql_result(name, awkward_dir).num_rows
 
-    run_loyalty_reports(spark, worked_dir, str(tmp_path), refresh=True)
-    assert_rows(spark.read.parquet(str(tmp_path / "best_seller")), [("sushi", 4)])
+
+def test_reports_are_rebuilt_when_the_inputs_change_or_on_request(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "in", WORKED_EXAMPLE), tmp_path / "out"
+    run_loyalty_reports(spark, data_dir, str(output))
+    add_file(data_dir, "purchases", [(None, None, 3)] * 3)
+    run_loyalty_reports(spark, data_dir, str(output))
+    assert_rows(spark.read.parquet(str(output / "best_seller")), [("soup", 5)])
+
+    up_to_date = files_under(output / "best_seller")
+    run_loyalty_reports(spark, data_dir, str(output), refresh=True)
+    assert files_under(output / "best_seller") != up_to_date
+    assert_rows(spark.read.parquet(str(output / "best_seller")), [("soup", 5)])
 
 
 def test_pizza_reports_keep_their_ratings_across_a_stop(spark, awkward_dir, tmp_path, monkeypatch):

@@ -92,7 +92,7 @@ def test_a_replacement_that_stopped_between_its_two_moves_is_finished(spark, pat
     assert spark.read.parquet(path).count() == 5
 
 
-def test_rebuilding_months_leaves_the_others_untouched(spark, awkward_dir, path, tmp_path):
+def test_rebuilding_months_leaves_the_others_untouched(spark, awkward_dir, either_plans, path, tmp_path):
     lines, dispatches = load(spark, awkward_dir, "customer_orders", "runner_orders")
     before = rows_of(store_order_facts(lines, dispatches, path).select("order_id", "pickup_month", "duration"))
     november = tmp_path / "a table" / "pickup_month=2021-11-01"

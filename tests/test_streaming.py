@@ -26,7 +26,7 @@ FILES = 5
 
 
 @pytest.mark.parametrize("name", VIEWS)
-def test_shuffled_arrivals_with_stops_and_restarts(spark, tmp_path, monkeypatch, name):
+def test_shuffled_arrivals_with_stops_and_restarts(spark, tmp_path, monkeypatch, either_plans, name):
     monkeypatch.setattr(incremental, "COMPACTION_FACTOR", 2)
     view_class, streamed = VIEWS[name]
     tables = awkward_tables(seed=2)

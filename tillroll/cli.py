@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     command("query", _query, needs_output=False).add_argument("name", help="one of those shown by 'list'")
     reports = command("reports", _reports)
     reports.add_argument("name", choices=RUN_PLANS)
-    reports.add_argument("--refresh", action="store_true", help="also rebuild reports that are complete")
+    reports.add_argument("--refresh", action="store_true", help="also rebuild reports that are up to date")
     command("order-facts", _order_facts).add_argument(
         "--month", type=month, action="append", help="rebuild only this month, as YYYY-MM; may be repeated"
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import not_null
 from tillroll.operators.grouping import common_members
 from tillroll.pizza.facts import MEAT_PIZZA_ID, VEGETARIAN_PIZZA_ID, delivered
-from tillroll.restaurant.members import visits
+from tillroll.restaurant.spending import priced
+from tillroll.sources.folders import materialize
 from tillroll.sources.tables import load, load_table
 
 
@@ -28,13 +29,10 @@ def intersect_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cte_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's takings from known customers beside those of a week earlier.
-
-    The daily totals are named once and used twice; Spark shuffles them once.
-    """
+    """Each day's takings beside those of a week earlier, from daily totals that are computed once and used twice."""
     purchases, menu = load(spark, data_dir, "purchases", "menu")
-    dated_visits = purchases.where(not_null("order_date")).transform(visits, menu)
-    daily = dated_visits.groupBy("order_date").agg(F.sum("amount").alias("takings"))
+    dated = purchases.where(not_null("order_date")).transform(priced, menu)
+    daily = materialize(dated.groupBy("order_date").agg(F.sum("price").alias("takings")))
     week_before = daily.select(
         F.date_add("order_date", 7).alias("order_date"), F.col("takings").alias("takings_week_before")
     )

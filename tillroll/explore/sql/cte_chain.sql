@@ -1,7 +1,7 @@
 WITH daily AS (
     SELECT order_date, sum(price)::BIGINT AS takings
     FROM purchases JOIN menu USING (product_id)
-    WHERE order_date IS NOT NULL AND customer_id IS NOT NULL
+    WHERE order_date IS NOT NULL
     GROUP BY ALL
 )
 SELECT today.*, earlier.takings AS takings_week_before

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.folders import materialize
 
-# With this many buckets per possible frequent value, few rare values share a bucket with one.
-_BUCKETS_PER_FREQUENT_VALUE = 32
+# Enough that rare values seldom fill a bucket together, down to shares of about one in a thousand.
+BUCKETS = 8_192
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: Fraction) -> DataFrame:
@@ -21,17 +21,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: Fraction
     of hash buckets. A frequent combination must lie in a frequent bucket, so the second pass counts only the
     rows in those, and nothing is missed.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
-    buckets = math.ceil(_BUCKETS_PER_FREQUENT_VALUE / min_share)
-    bucketed = rows.select(*columns, F.pmod(F.xxhash64(*columns), F.lit(buckets)).alias("_bucket"))
-    bucket_counts = bucketed.groupBy("_bucket").count()
-    total = bucket_counts.agg(F.sum("count")).scalar()
-    is_frequent = F.col("count") * min_share.denominator >= total * min_share.numerator
-
-    # No more than 1 / min_share buckets can each hold that share.
-    frequent_buckets = F.broadcast(bucket_counts.where(is_frequent))
-    return bucketed.join(frequent_buckets, "_bucket", "left_semi").groupBy(*columns).count().where(is_frequent)
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(BUCKETS))
+    bucket_counts = dict(rows.groupBy(bucket).count().collect())
+    needed = math.ceil(sum(bucket_counts.values()) * min_share)
+    candidates = rows.where(bucket.isin([number for number, count in bucket_counts.items() if count >= needed]))
+    return candidates.groupBy(*columns).count().where(F.col("count") >= needed)
 
 
 def frequent_sets(baskets: DataFrame, column: str, min_share: Fraction, min_count: int = 1) -> DataFrame:

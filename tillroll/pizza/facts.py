@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import minutes_between
 from tillroll.operators.grouping import collapse
+from tillroll.operators.pruning import prune_for_join
 from tillroll.operators.skew import join_skewed
 from tillroll.sources import sinks
 
@@ -61,9 +62,14 @@ def store_order_facts(
 ) -> DataFrame:
     """Store `order_facts` with one folder per `pickup_month`, and return the stored table.
 
-    With `months`, given as any of their days, only those folders are rebuilt.
+    With `months`, given as any of their days, only those folders are rebuilt, from only the rows they need.
     """
-    facts = order_facts(customer_orders, runner_orders)
     first_days = None if months is None else {month.replace(day=1) for month in months}
+    if first_days:
+        start = F.lit(min(first_days)).cast("timestamp_ntz")
+        end = F.add_months(F.lit(max(first_days)), 1).cast("timestamp_ntz")
+        runner_orders = runner_orders.where((F.col("pickup_time") >= start) & (F.col("pickup_time") < end))
+        customer_orders = prune_for_join(customer_orders, runner_orders, "order_id")
+    facts = order_facts(customer_orders, runner_orders)
     sinks.replace_partitions(facts, path, "pickup_month", first_days)
     return sinks.read_back(facts.sparkSession, path, facts.schema)

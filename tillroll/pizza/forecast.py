@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.folders import materialize
+
 FORECAST_START = date(2021, 12, 4)
 FORECAST_DAYS = 28
 HISTORY_WEEKS = 26
@@ -24,7 +26,7 @@ def pizza_demand_forecast(
     """
     first_moment = F.lit(start).cast("timestamp_ntz")
     order_time, day = F.col("order_time"), F.col("day")
-    daily = (
+    daily = materialize(
         customer_orders.where(order_time >= first_moment - F.make_dt_interval(F.lit(7 * HISTORY_WEEKS)))
         .where(order_time < first_moment + F.make_dt_interval(F.lit(days)))
         .groupBy("pizza_id", F.datediff(order_time.cast("date"), F.lit(start)).alias("day"))

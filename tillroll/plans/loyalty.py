@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.runner import ReportFolder, run_steps, summary
 from tillroll.restaurant import members as membership
 from tillroll.restaurant import points, spending
-from tillroll.sources.tables import load
+from tillroll.sources.tables import load, tables_version
+
+INPUTS = ("purchases", "menu", "members")
 
 
 def run_loyalty_reports(spark: SparkSession, data_dir: str, output_dir: str, refresh: bool = False) -> DataFrame:
     """Check the three inputs, store each report in its own folder and return the row counts."""
-    purchases, menu, members = load(spark, data_dir, "purchases", "menu", "members")
+    purchases, menu, members = load(spark, data_dir, *INPUTS)
     reports = {
         "customer_spend": lambda: spending.customer_spend(purchases, menu),
         "customer_visit_days": lambda: spending.customer_visit_days(purchases),
@@ -23,5 +25,5 @@ def run_loyalty_reports(spark: SparkSession, data_dir: str, output_dir: str, ref
         "loyalty_points": lambda: points.loyalty_points(purchases, menu),
         "promotion_points": lambda: points.promotion_points(purchases, menu, members),
     }
-    output = ReportFolder(spark, output_dir, refresh)
+    output = ReportFolder(spark, output_dir, tables_version(spark, data_dir, *INPUTS), refresh)
     return summary(spark, run_steps(spark, output.storing(reports)))

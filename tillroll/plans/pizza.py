@@ -7,7 +7,7 @@ from tillroll.plans.runner import ReportFolder, run_steps, summary
 from tillroll.ratings import drawn
 from tillroll.ratings.submissions import RATINGS_SCHEMA
 from tillroll.sources import sinks
-from tillroll.sources.tables import load
+from tillroll.sources.tables import load, tables_version
 
 INPUTS = ("customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes", "pizza_toppings")
 # Not a report: five reports read this table instead of each joining lines to dispatches.
@@ -21,7 +21,7 @@ def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refre
     that is stored once is kept by every later run, even with `refresh`.
     """
     lines, dispatches, runners, names, pizza_recipes, toppings = load(spark, data_dir, *INPUTS)
-    output = ReportFolder(spark, output_dir, refresh)
+    output = ReportFolder(spark, output_dir, tables_version(spark, data_dir, *INPUTS), refresh)
     ratings_path = output.path("order_ratings")
     order_facts = facts.order_facts(lines, dispatches)
 

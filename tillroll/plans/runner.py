@@ -3,13 +3,13 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources import sinks
-from tillroll.sources.folders import child
+from tillroll.sources import folders, sinks
 
 # Most reports end in a stage of few tasks. Running several at once keeps the cluster busy meanwhile.
 CONCURRENT_REPORTS = 8
@@ -21,31 +21,34 @@ Step = Callable[[], DataFrame]
 class ReportFolder:
     """The output location of a run.
 
-    A report that is already complete there is kept, so a rerun does only what a stopped run left undone.
-    After the inputs have changed, `refresh` builds every report anew.
+    Each finished report is marked with the version of the inputs that it was built from. A rerun keeps the
+    reports with the current mark, so it does only what a stopped run left undone and never mixes old figures
+    with new ones. `refresh` builds every report regardless.
     """
 
     spark: SparkSession
     output_dir: str
+    inputs_version: str
     refresh: bool = False
 
     def path(self, name: str) -> str:
         """The folder of the named report."""
-        return child(self.output_dir, name)
-
-    def store(self, name: str, report: DataFrame) -> DataFrame:
-        """Store one report and return its stored rows."""
-        write = sinks.replace_table if self.refresh else sinks.write_once
-        write(report, self.path(name))
-        return sinks.read_back(self.spark, self.path(name), report.schema)
+        return folders.child(self.output_dir, name)
+
+    def store(self, name: str, build: Step) -> DataFrame:
+        """Build and store one report unless it is up to date, and return its stored rows."""
+        path = self.path(name)
+        marker = folders.child(path, f"_inputs-{self.inputs_version}")
+        if not self.refresh and sinks.is_complete(self.spark, path) and folders.exists(self.spark, marker):
+            return self.spark.read.parquet(path)
+        report = build()
+        sinks.replace_table(report, path)
+        folders.mark(self.spark, marker)
+        return sinks.read_back(self.spark, path, report.schema)
 
     def storing(self, reports: Mapping[str, Step]) -> dict[str, Step]:
-        """For each function that builds a report, a step that builds and stores it."""
-
-        def step(name: str) -> Step:
-            return lambda: self.store(name, reports[name]())
-
-        return {name: step(name) for name in reports}
+        """For each function that builds a report, the step that stores it."""
+        return {name: partial(self.store, name, build) for name, build in reports.items()}
 
 
 def run_steps(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, int]:

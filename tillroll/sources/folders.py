@@ -51,6 +51,23 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(hadoop_path).getModificationTime()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file is rewritten, or when a folder's files change in number or total size.
+
+    A folder's own time is left out because object stores have none.
+    """
+    file_system, hadoop_path = _resolve(spark, path)
+    status, content = file_system.getFileStatus(hadoop_path), file_system.getContentSummary(hadoop_path)
+    modified = status.getModificationTime() if status.isFile() else 0
+    return f"{hadoop_path.toString()}:{content.getFileCount()}:{content.getLength()}:{modified}"
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to `folder`, that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, child(folder, pattern))

@@ -111,6 +111,9 @@ def replace_table(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     staged = folders.beside(spark, path, _STAGING_FOLDER)
     folders.set_aside(spark, staged)
+    if not folders.exists(spark, path):
+        _write(rows, path)
+        return
     _write(rows, staged)
     folders.set_aside(spark, path)
     folders.move(spark, staged, path)

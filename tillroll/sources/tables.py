@@ -3,12 +3,13 @@
 A table is `<data_dir>/<name>.parquet`: one Parquet file, or a folder of them.
 """
 
+import hashlib
 import re
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import child, modified_at
+from tillroll.sources.folders import child, fingerprint, modified_at
 from tillroll.sources.schemas import SCHEMAS, check_schema
 
 # The most input that one micro-batch takes on, so that a long backlog is committed in steps.
@@ -47,6 +48,12 @@ def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, data_dir, name) for name in names]
 
 
+def tables_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short token that stays the same for as long as the named tables do."""
+    fingerprints = [fingerprint(spark, table_path(data_dir, name)) for name in names]
+    return hashlib.sha256("\n".join(fingerprints).encode()).hexdigest()[:16]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillroll.functions import not_null
+from tillroll.operators.pruning import prune_for_join
 from tillroll.pizza.facts import delivered
 from tillroll.ratings.couriers import mean_ratings
 from tillroll.ratings.submissions import is_valid, latest_per_order
@@ -32,7 +33,8 @@ class CourierRatings(LiveView):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         dispatches = delivered(load_table(batch.sparkSession, self.data_dir, "runner_orders"))
         couriers = dispatches.where(not_null("runner_id")).select("order_id", "runner_id")
-        self.ratings.upsert(latest_per_order(batch).join(couriers, "order_id"), batch_id)
+        rated = latest_per_order(batch).join(prune_for_join(couriers, batch, "order_id"), "order_id")
+        self.ratings.upsert(rated, batch_id)
 
     def read(self) -> DataFrame:
         return mean_ratings(self.ratings.read())

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.pruning import prune_for_join
 from tillroll.restaurant.points import points_balances
 from tillroll.sources.incremental import IncrementalTable
 from tillroll.sources.tables import load
@@ -27,6 +28,7 @@ class LoyaltyPoints(LiveView):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         menu, members = load(batch.sparkSession, self.data_dir, "menu", "members")
+        members = prune_for_join(members, batch, "customer_id")
         self.balances.upsert(points_balances(batch, menu, members), batch_id)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import minutes_between, not_null
+from tillroll.operators.pruning import prune_for_join
 from tillroll.operators.skew import join_skewed
 from tillroll.pizza.facts import delivered, is_delivered
 from tillroll.sources.incremental import IncrementalTable
@@ -48,19 +49,18 @@ class PickupMatching(LiveView):
         return lines.unionByName(pickups, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.pickups.write_batch(batch.where(is_delivered()), batch_id)
-        # Ids mostly rise over time, so with this filter Parquet's statistics skip most of the stored state.
-        in_reach = F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
-
+        new_pickups = batch.where(is_delivered()).select(*self.pickups.schema.names)
         new_lines = batch.where(~is_delivered()).select(*self.early_lines.schema.names)
-        all_pickups = self.pickups.read(before=batch_id + 1).where(in_reach)
+        self.pickups.write_batch(new_pickups, batch_id)
+
+        all_pickups = prune_for_join(self.pickups.read(before=batch_id + 1), new_lines, "order_id")
+        waiting = prune_for_join(self.early_lines.read(before=batch_id), new_pickups, "order_id")
+        released = join_skewed(waiting, new_pickups, "order_id")
         arrived = join_skewed(new_lines, all_pickups, "order_id", "left").persist()
         try:
             early = arrived.where(~is_delivered()).groupBy("order_id", "order_time")
             self.early_lines.write_batch(early.agg(F.sum("total_pizza").alias("total_pizza")), batch_id)
 
-            new_pickups = batch.where(is_delivered()).select(*self.pickups.schema.names)
-            released = join_skewed(self.early_lines.read(before=batch_id).where(in_reach), new_pickups, "order_id")
             deadline = F.col("order_time") + F.make_dt_interval(mins=F.lit(MAX_WAIT_MINUTES))
             in_time = F.col("pickup_time").between(F.col("order_time"), deadline)
             self.matches.upsert(arrived.unionByName(released).where(in_time), batch_id)
