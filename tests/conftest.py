@@ -1,14 +1,14 @@
 """One local Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from tests import datasets
-from tests.support import NO_BROADCASTS
-from tillroll.operators import lists, skew
-from tillroll.session import build_session, overridden
+from tests.support import large_data_plans
+from tillroll.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -26,21 +26,11 @@ def spark():
     session.stop()
 
 
-@pytest.fixture
-def large_data_plans(spark, monkeypatch):
-    """Treat tiny tables as huge: nothing is small enough to broadcast or inline, and dominant keys are hot."""
-    monkeypatch.setattr(skew, "SAMPLE_RATE", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    monkeypatch.setattr(lists, "MAX_INLINE_LOOKUP_ROWS", 2)
-    with overridden(spark, NO_BROADCASTS):
-        yield
-
-
 @pytest.fixture(params=["small", "large"])
-def either_plans(request):
+def either_plans(request, spark):
     """Run a test once with the plans for small data and once with those for large data."""
-    if request.param == "large":
-        request.getfixturevalue("large_data_plans")
+    with large_data_plans(spark) if request.param == "large" else nullcontext():
+        yield
 
 
 @pytest.fixture(scope="session")

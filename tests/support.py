@@ -1,15 +1,20 @@
 """Helpers for comparing results and for steering Spark's plans."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.catalog import QUERIES, defining_sql
+from tillroll.operators import lists, skew
+from tillroll.session import overridden
 from tillroll.sources.schemas import SCHEMAS
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -65,6 +70,27 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str, order
     assert_rows(result, rows_of(expected), ordered)
 
 
+@contextmanager
+def large_data_plans(spark: SparkSession) -> Iterator[None]:
+    """Treat tiny tables as huge: nothing is small enough to broadcast or inline, and dominant keys are hot."""
+    with pytest.MonkeyPatch.context() as patch, overridden(spark, NO_BROADCASTS):
+        patch.setattr(skew, "SAMPLE_RATE", 1.0)
+        patch.setattr(skew, "MIN_HOT_ROWS", 10)
+        patch.setattr(lists, "MAX_INLINE_LOOKUP_ROWS", 2)
+        yield
+
+
+def run_together(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """From a fixture, run a function for the `name` of every selected test that uses the fixture.
+
+    Tiny queries mostly wait on Spark's fixed costs, so several at a time finish much sooner. Each test then
+    takes its own result, or failure, from its future.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

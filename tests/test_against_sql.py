@@ -2,32 +2,54 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_data_plans, run_together
 from tillroll.catalog import QUERIES, defining_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
 SORTED = {"hourly_volume", "ingredient_lists", "ingredient_usage", "ingredient_usage_as_asked", "sort_rows"}
 
+pytestmark = pytest.mark.parametrize("name", WITH_SQL)
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir, ordered=name in SORTED)
 
+def compare_all(request, spark, data_dir):
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir, ordered=name in SORTED)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    return run_together(request, compare)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, sample_dir):
+    return compare_all(request, spark, sample_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    return compare_all(request, spark, awkward_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_with_the_plans_for_large_data(spark, awkward_dir, large_data_plans, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return compare_all(request, spark, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def with_large_data_plans(request, spark, awkward_dir):
+    with large_data_plans(spark):
+        return compare_all(request, spark, awkward_dir)
+
+
+def test_on_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
+
+
+def test_on_awkward_rows(on_awkward_rows, name):
+    on_awkward_rows[name].result()
+
+
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
+
+
+def test_with_the_plans_for_large_data(with_large_data_plans, name):
+    with_large_data_plans[name].result()

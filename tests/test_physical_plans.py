@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import NO_BROADCASTS, plan_of
+from tests.support import NO_BROADCASTS, plan_of, run_together
 from tillroll.catalog import QUERIES
 from tillroll.pizza import forecast
 from tillroll.session import overridden
@@ -19,9 +19,14 @@ JOB_PACKAGES = ("tillroll.plans", "tillroll.streaming")
 BATCH_QUERIES = [name for name, query in QUERIES.items() if not query.__module__.startswith(JOB_PACKAGES)]
 
 
+@pytest.fixture(scope="module")
+def batch_plans(request, spark, worked_dir):
+    return run_together(request, lambda name: plan_of(QUERIES[name](spark, worked_dir)))
+
+
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_no_cross_join_row_wise_python_or_global_window(spark, worked_dir, name):
-    plan = plan_of(QUERIES[name](spark, worked_dir))
+def test_no_cross_join_row_wise_python_or_global_window(batch_plans, name):
+    plan = batch_plans[name].result()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     if name not in WINDOWS_OVER_SUMMARIES:
         assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plan)
