@@ -60,14 +60,15 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert estimates == pytest.approx(truths, rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_quantiles_are_within_half_a_percent_of_their_rank(spark, sample_data, scale):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1", "awkward"])
+def test_quantiles_are_within_half_a_percent_of_their_rank(spark, sample_data, awkward_dir, scale):
+    folder = awkward_dir if scale == "awkward" else str(sample_data / scale)
     delays = defaultdict(list)
-    facts = sql_result("delivered_order_facts", sample_data / scale).select(["runner_id", "delay_minutes"])
+    facts = sql_result("delivered_order_facts", folder).select(["runner_id", "delay_minutes"])
     for runner, delay in rows_of(facts):
         if delay is not None:
             delays[runner].append(delay)
-    found = rows_of(QUERIES["approx_delay_quantiles"](spark, str(sample_data / scale)))
+    found = rows_of(QUERIES["approx_delay_quantiles"](spark, folder))
     assert_rows([row[:2] for row in found], [(runner, len(values)) for runner, values in delays.items()])
     for runner, _, *estimates in found:
         values = np.array(delays[runner])
@@ -77,10 +78,12 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, sample_data, s
             assert (values < estimate).mean() - 0.005 <= quantile <= (values <= estimate).mean() + 0.005
 
 
-def test_members_are_drawn_into_all_groups(spark, sample_dir):
-    groups = dict(rows_of(QUERIES["math_random_int"](spark, sample_dir)))
-    assert_rows(list(zip(groups)), fetch(sample_dir, "SELECT customer_id FROM members"))
-    assert Counter(groups.values()) == dict.fromkeys(range(4), pytest.approx(len(groups) / 4, rel=0.25))
+def test_members_are_drawn_into_all_groups(spark, data_dir, is_realistic):
+    groups = dict(rows_of(QUERIES["math_random_int"](spark, data_dir)))
+    assert_rows(list(zip(groups)), fetch(data_dir, "SELECT customer_id FROM members"))
+    assert set(groups.values()) <= set(range(4))
+    if is_realistic:
+        assert Counter(groups.values()) == dict.fromkeys(range(4), pytest.approx(len(groups) / 4, rel=0.25))
 
 
 def test_adjusted_ratings_are_at_the_minimum(spark, data_dir):

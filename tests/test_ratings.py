@@ -34,6 +34,12 @@ def test_each_order_gets_one_evenly_drawn_rating(spark, sample_dir, query, condi
     assert_rows(table, rows)
 
 
+def test_awkward_orders_get_one_rating_each(spark, awkward_dir):
+    assert_matches_sql(queries.order_ratings(spark, awkward_dir).drop("rating"), "agg_distinct_keys", awkward_dir)
+    delivered = sql_result("delivered_order_facts", awkward_dir).select(["order_id"])
+    assert_rows(queries.order_ratings_as_asked(spark, awkward_dir).drop("rating"), rows_of(delivered))
+
+
 def test_stored_ratings_are_kept_and_missing_ones_added(spark, worked_dir, tmp_path):
     path = str(tmp_path / "ratings")
     ratings = drawn.order_ratings(*load(spark, worked_dir, "customer_orders"))

@@ -78,6 +78,12 @@ def test_the_command_line_lists_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["query", "best_seller", "--input", str(tmp_path)])
+    assert "purchases.parquet doesn't exist" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("command", "printed"),
     [

@@ -8,7 +8,7 @@ import pytest
 from tests.datasets import at, day
 from tests.support import assert_rows
 from tillroll.catalog import QUERIES
-from tillroll.pizza import couriers, pricing, recipes
+from tillroll.pizza import couriers, facts, pricing, recipes
 from tillroll.restaurant import points
 from tillroll.sources.tables import load
 
@@ -159,10 +159,10 @@ def test_another_points_scheme(spark, worked_dir):
 
 
 def test_another_tariff(spark, worked_dir):
-    tables = load(spark, worked_dir, "customer_orders", "runner_orders")
+    orders = facts.order_summary(*load(spark, worked_dir, "customer_orders", "runner_orders"))
     tariff = pricing.Tariff(meat_pizza=20, other_pizza=5, extra=3, per_km=Decimal("1.25"))
-    assert_rows(pricing.revenue_with_extras(*tables, tariff, tariff), [(77, 71)])
-    assert_rows(pricing.net_revenue(*tables, stated=tariff), [(Decimal("33.45"), Decimal("29.38"))])
+    assert_rows(pricing.revenue_with_extras(orders, tariff, tariff), [(77, 71)])
+    assert_rows(pricing.net_revenue(orders, stated=tariff), [(Decimal("33.45"), Decimal("29.38"))])
 
 
 def test_another_first_week(spark, worked_dir):

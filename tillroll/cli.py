@@ -13,6 +13,7 @@ from tillroll.plans.loyalty import run_loyalty_reports
 from tillroll.plans.pizza import run_pizza_reports
 from tillroll.ratings.submissions import rating_append, rating_upsert
 from tillroll.session import build_session
+from tillroll.sources.schemas import SchemaMismatch
 from tillroll.sources.tables import load
 from tillroll.streaming.courier_ratings import CourierRatings
 from tillroll.streaming.current_plan import CurrentPlan
@@ -122,4 +123,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "query" and args.name not in QUERIES:
         parser.error(f"there is no query {args.name!r}; 'tillroll list' shows them all")
     else:
-        args.run(build_session(), args).show(args.rows, truncate=100)
+        try:
+            args.run(build_session(), args).show(args.rows, truncate=100)
+        except (FileNotFoundError, SchemaMismatch) as error:
+            parser.exit(1, f"tillroll: bad input: {error}\n")

@@ -1,4 +1,4 @@
-"""What 'delivered' means, and the table of delivered orders that the delivery analyses share."""
+"""What 'delivered' means, and the tables of one row per order that many analyses share."""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import minutes_between
+from tillroll.functions import filled_item_count, is_blank, item_count, minutes_between, not_null
 from tillroll.operators.grouping import collapse
 from tillroll.operators.pruning import prune_for_join
 from tillroll.operators.skew import join_skewed
@@ -31,19 +31,46 @@ def delivered_lines(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     return join_skewed(lines, delivered(runner_orders).select("order_id"), "order_id", "left_semi")
 
 
-def order_facts(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """One row per delivered order that has lines, so that later means weigh orders and not pizzas.
+def order_summary(customer_orders: DataFrame, runner_orders: DataFrame, how: str = "full") -> DataFrame:
+    """One row per order that has lines or a dispatch: counts over its lines, and its dispatch.
 
-    `customer_id` and `order_time` are the lowest on the order's lines. `total_pizza` counts the lines that
-    name a pizza. `delay_minutes` is the whole minutes from ordering to pickup, and may be negative.
+    `customer_id` and `order_time` are the lowest on the lines, and `total_pizza` counts the lines that name a
+    pizza. `lines` is null for an order without any. Spark computes only the columns that a report goes on to
+    use, and narrows the outer join to the orders that it keeps.
     """
     orders = collapse(
         customer_orders,
         keys=["order_id"],
         carry=["customer_id", "order_time"],
-        aggs=[F.count("pizza_id").alias("total_pizza")],
+        aggs=[
+            F.count("*").alias("lines"),
+            F.count("pizza_id").alias("total_pizza"),
+            F.count_if(F.col("pizza_id") == MEAT_PIZZA_ID).alias("meat_lines"),
+            F.count_if(not_null("exclusions", "extras")).alias("both_lists_present"),
+            F.count_if(~is_blank("exclusions") & ~is_blank("extras")).alias("both_lists_filled"),
+            F.sum(item_count("extras")).alias("listed_extras"),
+            F.sum(filled_item_count("extras")).alias("filled_extras"),
+        ],
     )
-    return orders.join(delivered(runner_orders), "order_id").select(
+    return orders.join(runner_orders, "order_id", how)
+
+
+def fulfilled(orders: DataFrame) -> DataFrame:
+    """The rows of an `order_summary` that have lines and were delivered."""
+    return orders.where(not_null("lines") & is_delivered())
+
+
+def order_facts(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """`facts_of` the two input tables, still partitioned by order for a further join."""
+    return facts_of(order_summary(customer_orders, runner_orders, "inner"))
+
+
+def facts_of(orders: DataFrame) -> DataFrame:
+    """One row per delivered order that has lines, so that later means weigh orders and not pizzas.
+
+    `delay_minutes` is the whole minutes from ordering to pickup, and may be negative.
+    """
+    return fulfilled(orders).select(
         "order_id",
         "customer_id",
         "runner_id",

@@ -1,11 +1,14 @@
-"""Order volumes. A line counts as a pizza if it has a `pizza_id`, known or not."""
+"""Order volumes. A line counts as a pizza if it has a `pizza_id`, known or not.
+
+`orders` is the result of `facts.order_summary`, computed afresh or read from a stored table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import hour_label, is_blank, month_index, month_start, not_null, weekday_label
 from tillroll.operators.skew import join_skewed
-from tillroll.pizza.facts import delivered, delivered_lines, is_delivered
+from tillroll.pizza.facts import delivered, delivered_lines, fulfilled, is_delivered
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -70,12 +73,11 @@ def customer_item_mix(customer_orders: DataFrame, pizza_names: DataFrame) -> Dat
     return counts.join(pizza_names, "pizza_id").select("customer_id", "pizza_id", "pizza_name", "total_pizza")
 
 
-def largest_order(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """The most pizzas in one order, and as asked, in one delivered order. No row if there are no orders."""
-    sizes = customer_orders.groupBy("order_id").agg(F.count("pizza_id").alias("size"))
-    largest = sizes.join(delivered(runner_orders), "order_id", "left").agg(
-        F.max("size").alias("total_pizza"),
-        F.max(F.when(is_delivered(), F.col("size"))).alias("total_pizza_as_asked"),
+def largest_order(orders: DataFrame) -> DataFrame:
+    """The most pizzas in one order, and as asked, in one delivered order. No row if there are no lines."""
+    largest = orders.where(not_null("total_pizza")).agg(
+        F.max("total_pizza").alias("total_pizza"),
+        F.max(F.when(is_delivered(), F.col("total_pizza"))).alias("total_pizza_as_asked"),
     )
     return largest.where(not_null("total_pizza"))
 
@@ -105,18 +107,13 @@ def customisation_counts(customer_orders: DataFrame, runner_orders: DataFrame) -
     )
 
 
-def fully_customised_items(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+def fully_customised_items(orders: DataFrame) -> DataFrame:
     """Delivered lines with both exclusions and extras; null if nothing was delivered.
 
     The house rule takes '' for a list. As asked, it doesn't.
     """
-    both_present = F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
-    both_filled = ~is_blank("exclusions") & ~is_blank("extras")
-    per_order = customer_orders.groupBy("order_id").agg(
-        F.count_if(both_present).alias("present"), F.count_if(both_filled).alias("filled")
-    )
-    return per_order.join(delivered(runner_orders), "order_id", "left_semi").agg(
-        F.sum("present").alias("total_pizzas"), F.sum("filled").alias("total_pizzas_as_asked")
+    return fulfilled(orders).agg(
+        F.sum("both_lists_present").alias("total_pizzas"), F.sum("both_lists_filled").alias("total_pizzas_as_asked")
     )
 
 

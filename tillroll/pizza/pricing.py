@@ -1,6 +1,6 @@
 """Revenue, courier pay and profit. Every figure is exact.
 
-Lines are first counted per order, so each report reads each table once and shuffles one row per order.
+`orders` is the result of `facts.order_summary`, computed afresh or read from a stored table.
 """
 
 from dataclasses import dataclass
@@ -9,8 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import filled_item_count, item_count, money
-from tillroll.pizza.facts import MEAT_PIZZA_ID, delivered, is_delivered
+from tillroll.functions import money, not_null
+from tillroll.pizza.facts import fulfilled, is_delivered
 
 
 @dataclass(frozen=True)
@@ -37,57 +37,29 @@ STATED_TARIFF = Tariff(meat_pizza=12, other_pizza=10)
 HOUSE_TARIFF = Tariff(meat_pizza=10, other_pizza=12)
 
 
-def _order_counts(customer_orders: DataFrame) -> DataFrame:
-    """What each order is charged for. Spark computes only the columns that a report goes on to use."""
-    return customer_orders.groupBy("order_id").agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("pizza_id") == MEAT_PIZZA_ID).alias("meat_lines"),
-        F.sum(item_count("extras")).alias("listed_extras"),
-        F.sum(filled_item_count("extras")).alias("filled_extras"),
-        F.min("order_time").alias("order_time"),
-    )
-
-
 def _delivered_sum(value: Column) -> Column:
     return F.sum(F.when(is_delivered(), value))
 
 
-def revenue(
-    customer_orders: DataFrame,
-    runner_orders: DataFrame,
-    house: Tariff = HOUSE_TARIFF,
-    stated: Tariff = STATED_TARIFF,
-) -> DataFrame:
+def revenue(orders: DataFrame, house: Tariff = HOUSE_TARIFF, stated: Tariff = STATED_TARIFF) -> DataFrame:
     """Money made on delivered pizzas when changes are free, at both tariffs; null without a delivery."""
-    orders = _order_counts(customer_orders).join(delivered(runner_orders), "order_id", "left_semi")
-    return orders.agg(
-        F.sum(house.pizza_money()).alias("total_money"),
-        F.sum(stated.pizza_money()).alias("total_money_as_asked"),
+    return fulfilled(orders).agg(
+        F.sum(house.pizza_money()).alias("total_money"), F.sum(stated.pizza_money()).alias("total_money_as_asked")
     )
 
 
-def revenue_with_extras(
-    customer_orders: DataFrame,
-    runner_orders: DataFrame,
-    house: Tariff = HOUSE_TARIFF,
-    stated: Tariff = STATED_TARIFF,
-) -> DataFrame:
+def revenue_with_extras(orders: DataFrame, house: Tariff = HOUSE_TARIFF, stated: Tariff = STATED_TARIFF) -> DataFrame:
     """`revenue` plus a charge per item in the extras lists, whether or not it names a topping.
 
     The house rule charges for empty items and for undelivered orders too. As asked, it charges for neither.
     """
     house_money = _delivered_sum(house.pizza_money()) + F.sum("listed_extras") * house.extra
     stated_money = _delivered_sum(stated.pizza_money() + F.col("filled_extras") * stated.extra)
-    orders = _order_counts(customer_orders).join(delivered(runner_orders), "order_id", "left")
-    return orders.agg(house_money.alias("total_money"), stated_money.alias("total_money_as_asked"))
+    with_lines = orders.where(not_null("lines"))
+    return with_lines.agg(house_money.alias("total_money"), stated_money.alias("total_money_as_asked"))
 
 
-def net_revenue(
-    customer_orders: DataFrame,
-    runner_orders: DataFrame,
-    house: Tariff = HOUSE_TARIFF,
-    stated: Tariff = STATED_TARIFF,
-) -> DataFrame:
+def net_revenue(orders: DataFrame, house: Tariff = HOUSE_TARIFF, stated: Tariff = STATED_TARIFF) -> DataFrame:
     """`revenue` less courier pay; null without a delivery or without a distance.
 
     A distance is paid once per order, even one without lines. The house rule pays every recorded distance.
@@ -96,22 +68,17 @@ def net_revenue(
     distance = F.col("distance")
     house_left = _delivered_sum(house.pizza_money()) - house.courier_pay(F.sum(distance))
     stated_left = _delivered_sum(stated.pizza_money()) - stated.courier_pay(_delivered_sum(distance))
-    orders = runner_orders.join(_order_counts(customer_orders), "order_id", "left")
-    return orders.agg(
-        money(house_left).alias("leftover_money"), money(stated_left).alias("leftover_money_as_asked")
-    )
+    paid_for = orders.where(is_delivered() | distance.isNotNull())
+    return paid_for.agg(money(house_left).alias("leftover_money"), money(stated_left).alias("leftover_money_as_asked"))
 
 
-def daily_profit(
-    customer_orders: DataFrame, runner_orders: DataFrame, tariff: Tariff = STATED_TARIFF
-) -> DataFrame:
+def daily_profit(orders: DataFrame, tariff: Tariff = STATED_TARIFF) -> DataFrame:
     """Takings, courier pay, profit and running profit of delivered orders, by the day of their first line.
 
     Undated orders share a null day, which comes first in the running profit.
     """
     daily = (
-        _order_counts(customer_orders)
-        .join(delivered(runner_orders), "order_id")
+        fulfilled(orders)
         .groupBy(F.col("order_time").cast("date").alias("order_date"))
         .agg(
             F.count("*").alias("total_orders"),

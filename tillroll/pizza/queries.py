@@ -20,6 +20,10 @@ from tillroll.sources.folders import new_work_folder
 from tillroll.sources.tables import load
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.order_summary(*load(spark, data_dir, "customer_orders", "runner_orders"))
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.order_facts(*load(spark, data_dir, "customer_orders", "runner_orders"))
 
@@ -51,7 +55,7 @@ def customer_item_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the largest order, and of the largest delivered one."""
-    return orders.largest_order(*load(spark, data_dir, "customer_orders", "runner_orders"))
+    return orders.largest_order(_orders(spark, data_dir))
 
 
 def customisation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def customisation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fully_customised_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered pizzas had exclusions as well as extras."""
-    return orders.fully_customised_items(*load(spark, data_dir, "customer_orders", "runner_orders"))
+    return orders.fully_customised_items(_orders(spark, data_dir))
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,19 +254,19 @@ def daily_ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings from delivered pizzas."""
-    return pricing.revenue(*load(spark, data_dir, "customer_orders", "runner_orders"))
+    return pricing.revenue(_orders(spark, data_dir))
 
 
 def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings when each extra costs a dollar."""
-    return pricing.revenue_with_extras(*load(spark, data_dir, "customer_orders", "runner_orders"))
+    return pricing.revenue_with_extras(_orders(spark, data_dir))
 
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings less courier pay."""
-    return pricing.net_revenue(*load(spark, data_dir, "customer_orders", "runner_orders"))
+    return pricing.net_revenue(_orders(spark, data_dir))
 
 
 def daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings, courier pay, profit and running profit by day."""
-    return pricing.daily_profit(*load(spark, data_dir, "customer_orders", "runner_orders"))
+    return pricing.daily_profit(_orders(spark, data_dir))

@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.pizza import changes, couriers, deliveries, facts, orders, pricing, recipes, stock, tickets
 from tillroll.plans.runner import ReportFolder, run_steps, summary
 from tillroll.ratings import drawn
-from tillroll.ratings.submissions import RATINGS_SCHEMA
-from tillroll.sources import sinks
 from tillroll.sources.tables import load, tables_version
 
 INPUTS = ("customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes", "pizza_toppings")
-# Not a report: five reports read this table instead of each joining lines to dispatches.
-_SHARED_FACTS = "_work/order_facts"
+# Not a report: ten reports read this table instead of each grouping the lines and joining the dispatches.
+_ORDER_SUMMARY = "_work/order_summary"
 
 
 def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refresh: bool = False) -> DataFrame:
@@ -22,24 +20,18 @@ def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refre
     """
     lines, dispatches, runners, names, pizza_recipes, toppings = load(spark, data_dir, *INPUTS)
     output = ReportFolder(spark, output_dir, tables_version(spark, data_dir, *INPUTS), refresh)
-    ratings_path = output.path("order_ratings")
-    order_facts = facts.order_facts(lines, dispatches)
 
+    rate_orders = output.storing({"order_ratings": lambda: drawn.order_ratings(lines)}, drawn.complete_ratings_table)
     # The longest steps come first, so that short ones fill the gaps at the end.
     from_inputs = {
-        _SHARED_FACTS: lambda: order_facts,
+        _ORDER_SUMMARY: lambda: facts.order_summary(lines, dispatches),
         "ingredient_lists": lambda: tickets.ingredient_lists(lines, pizza_recipes, toppings),
         "ingredient_usage": lambda: stock.ingredient_usage(lines, dispatches, pizza_recipes, toppings),
         "order_item_labels": lambda: tickets.order_item_labels(lines),
-        "revenue": lambda: pricing.revenue(lines, dispatches),
-        "revenue_with_extras": lambda: pricing.revenue_with_extras(lines, dispatches),
-        "net_revenue": lambda: pricing.net_revenue(lines, dispatches),
         "unique_customers": lambda: orders.unique_customers(lines),
         "items_by_type": lambda: orders.items_by_type(lines, dispatches),
         "customer_item_mix": lambda: orders.customer_item_mix(lines, names),
-        "largest_order": lambda: orders.largest_order(lines, dispatches),
         "customisation_counts": lambda: orders.customisation_counts(lines, dispatches),
-        "fully_customised_items": lambda: orders.fully_customised_items(lines, dispatches),
         "weekday_volume": lambda: orders.weekday_volume(lines),
         "hourly_volume": lambda: orders.hourly_volume(lines),
         "items_ordered": lambda: orders.items_ordered(lines),
@@ -51,17 +43,22 @@ def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refre
         "delivered_orders": lambda: couriers.delivered_orders(dispatches),
         "weekly_signups": lambda: couriers.weekly_signups(runners),
     }
-    rate_orders = {"order_ratings": lambda: drawn.complete_ratings_table(drawn.order_ratings(lines), ratings_path)}
     row_counts = run_steps(spark, rate_orders | output.storing(from_inputs))
-    del row_counts[_SHARED_FACTS]
+    del row_counts[_ORDER_SUMMARY]
 
-    delivered = sinks.read_back(spark, output.path(_SHARED_FACTS), order_facts.schema)
-    ratings = sinks.read_back(spark, ratings_path, RATINGS_SCHEMA)
+    per_order = spark.read.parquet(output.path(_ORDER_SUMMARY))
+    ratings = spark.read.parquet(output.path("order_ratings"))
+    delivered = facts.facts_of(per_order)
     from_stored = {
         "delivery_report": lambda: deliveries.delivery_report(delivered, ratings),
         "customer_distance": lambda: deliveries.customer_distance(delivered),
         "pickup_delay": lambda: deliveries.pickup_delay(delivered),
         "prep_time_by_size": lambda: deliveries.prep_time_by_size(delivered),
         "delay_spread": lambda: deliveries.delay_spread(delivered),
+        "largest_order": lambda: orders.largest_order(per_order),
+        "fully_customised_items": lambda: orders.fully_customised_items(per_order),
+        "revenue": lambda: pricing.revenue(per_order),
+        "revenue_with_extras": lambda: pricing.revenue_with_extras(per_order),
+        "net_revenue": lambda: pricing.net_revenue(per_order),
     }
     return summary(spark, row_counts | run_steps(spark, output.storing(from_stored)))

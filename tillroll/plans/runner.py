@@ -15,6 +15,7 @@ from tillroll.sources import folders, sinks
 CONCURRENT_REPORTS = 8
 
 Step = Callable[[], DataFrame]
+Write = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
@@ -35,20 +36,20 @@ class ReportFolder:
         """The folder of the named report."""
         return folders.child(self.output_dir, name)
 
-    def store(self, name: str, build: Step) -> DataFrame:
+    def store(self, name: str, build: Step, write: Write) -> DataFrame:
         """Build and store one report unless it is up to date, and return its stored rows."""
         path = self.path(name)
         marker = folders.child(path, f"_inputs-{self.inputs_version}")
         if not self.refresh and sinks.is_complete(self.spark, path) and folders.exists(self.spark, marker):
             return self.spark.read.parquet(path)
         report = build()
-        sinks.replace_table(report, path)
+        write(report, path)
         folders.mark(self.spark, marker)
         return sinks.read_back(self.spark, path, report.schema)
 
-    def storing(self, reports: Mapping[str, Step]) -> dict[str, Step]:
+    def storing(self, reports: Mapping[str, Step], write: Write = sinks.replace_table) -> dict[str, Step]:
         """For each function that builds a report, the step that stores it."""
-        return {name: partial(self.store, name, build) for name, build in reports.items()}
+        return {name: partial(self.store, name, build, write) for name, build in reports.items()}
 
 
 def run_steps(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, int]:

@@ -47,7 +47,7 @@ def modified_at(spark: SparkSession, path: str) -> int:
     """When the file, or the list of files in the folder, last changed, in milliseconds."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{path} doesn't exist")
     return file_system.getFileStatus(hadoop_path).getModificationTime()
 
 
