@@ -77,6 +77,16 @@ def test_a_table_can_be_replaced_from_itself_and_the_old_one_is_kept(spark, path
     assert_rows(spark.read.parquet(str(kept)), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("write", [sinks.replace_table, sinks.write_once])
+def test_a_folder_that_is_no_table_is_left_alone(spark, tmp_path, write):
+    folder = tmp_path / "home"
+    folder.mkdir()
+    (folder / "payroll.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(2), str(folder))
+    assert [file.name for file in folder.iterdir()] == ["payroll.txt"]
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, path):
     sinks.replace_table(spark.range(2), path)
     with pytest.raises(Exception, match="lost"):

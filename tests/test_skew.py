@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import NO_BROADCASTS, assert_rows, plan_of, rows_of
 from tillroll.operators.sequences import OrderedGroups
 from tillroll.operators.sizes import fits_broadcast, use_idle_cores
-from tillroll.operators.skew import find_hot_keys, join_skewed
+from tillroll.operators.skew import SALT, find_hot_keys, join_skewed
 from tillroll.session import overridden
 
 ROWS = 120_000
@@ -54,6 +54,17 @@ def test_salting_spreads_the_hot_keys(spark, facts):
         assert largest_task_share(join_skewed(facts, lookup, "key", "left")) < 1 / 8
 
 
+def test_salts_part_exact_copies_and_rows_of_one_partition(spark, facts):
+    hot = find_hot_keys(facts, ["key"])
+    for rows in (facts.select("key"), facts.coalesce(1)):
+        assert hot.salted(rows.where("key = 7")).select(SALT).distinct().count() >= 8
+
+
+def test_a_retry_that_sees_its_rows_in_another_order_gives_the_same_salts(facts):
+    hot = find_hot_keys(facts, ["key"])
+    assert_rows(hot.salted(facts.sortWithinPartitions(F.desc("id"))), rows_of(hot.salted(facts)))
+
+
 def test_a_small_lookup_is_broadcast_instead(spark, facts):
     plan = plan_of(join_skewed(facts, spark.range(3_000).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -125,5 +125,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         try:
             args.run(build_session(), args).show(args.rows, truncate=100)
-        except (FileNotFoundError, SchemaMismatch) as error:
-            parser.exit(1, f"tillroll: bad input: {error}\n")
+        except (FileExistsError, FileNotFoundError, SchemaMismatch) as error:
+            parser.exit(1, f"tillroll: {error}\n")

@@ -10,7 +10,7 @@ from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
 
 from tillroll.operators.sizes import fits_broadcast, shuffle_width
 
@@ -20,6 +20,10 @@ SAMPLE_SEED = 7
 MIN_HOT_ROWS = 20_000
 
 SALT = "_salt"
+# Salts land in partitions at random, so it takes several for each to reach them all.
+SALTS_PER_PARTITION = 4
+MAX_SALTS = 8_192
+_EXACT_TYPES = (IntegralType, DateType, TimestampNTZType)
 
 LookupJoin = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -44,10 +48,12 @@ class HotKeys:
     def salted(self, facts: DataFrame) -> DataFrame:
         """Add a `SALT` that spreads the rows of hot keys over all partitions, and is 0 for other rows.
 
-        The salt is the row's input partition. It parts exact copies of a row, and unlike a random number it
-        is the same when a lost task runs again.
+        The salt hashes the row's whole numbers and times together with its input partition, which parts even
+        exact copies of a row. Unlike a random number, it is the same when a lost task runs again.
         """
-        return facts.withColumn(SALT, F.when(self.holds_row(), F.spark_partition_id() % self.salts).otherwise(0))
+        exact = [field.name for field in facts.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.lit(self.salts))
+        return facts.withColumn(SALT, F.when(self.holds_row(), salt).otherwise(0))
 
     def copied(self, lookup: DataFrame) -> DataFrame:
         """The other side of a join with `salted` rows: one copy per `SALT`, but only of the hot keys' rows."""
@@ -69,7 +75,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     total = sampled.pop(None, 0)
     hot = {key_hash: count for key_hash, count in sampled.items() if count * 2 * width >= total}
-    return HotKeys(sample.schema, list(hot), int(sum(hot.values()) / SAMPLE_RATE), salts=width)
+    salts = min(SALTS_PER_PARTITION * width, MAX_SALTS)
+    return HotKeys(sample.schema, list(hot), int(sum(hot.values()) / SAMPLE_RATE), salts)
 
 
 def join_skewed(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: LookupJoin = "inner") -> DataFrame:

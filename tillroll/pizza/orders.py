@@ -58,7 +58,7 @@ def items_by_type(customer_orders: DataFrame, runner_orders: DataFrame) -> DataF
     """Pizzas ordered and pizzas delivered, per `pizza_id`."""
     flags = delivered(runner_orders).select("order_id", F.lit(True).alias("delivered"))
     return (
-        join_skewed(customer_orders, flags, "order_id", "left")
+        join_skewed(customer_orders.select("order_id", "pizza_id"), flags, "order_id", "left")
         .groupBy("pizza_id")
         .agg(
             F.count("pizza_id").alias("total_pizza"),

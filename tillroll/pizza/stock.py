@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import listed_ids, not_null
 from tillroll.operators.skew import join_skewed
-from tillroll.pizza.changes import change_tokens
+from tillroll.pizza.changes import CHANGE_LISTS, change_tokens
 from tillroll.pizza.facts import delivered, delivered_lines
 from tillroll.pizza.recipes import recipe_toppings
 
@@ -54,7 +54,7 @@ def ingredient_usage_as_asked(
     customer_orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
     """The true quantity of each topping on delivered pizzas, most used first."""
-    lines = delivered_lines(customer_orders, runner_orders)
+    lines = delivered_lines(customer_orders.select("order_id", "pizza_id", *CHANGE_LISTS), runner_orders)
     return _most_used_first(topping_quantities(lines, pizza_recipes, pizza_toppings), pizza_toppings)
 
 

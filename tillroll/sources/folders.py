@@ -69,11 +69,15 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths, relative to `folder`, that match a glob pattern."""
+    """The sorted names in the folder that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, child(folder, pattern))
-    depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(hadoop_path) or [])
+
+
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths match, without fetching their names."""
+    file_system, hadoop_path = _resolve(spark, child(folder, pattern))
+    return len(file_system.globStatus(hadoop_path) or [])
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -12,6 +12,7 @@ from tillroll.sources import folders
 SUCCESS_MARKER = "_SUCCESS"
 _UNCOMMITTED_FOLDER = "_temporary"
 _STAGING_FOLDER = "_staging"
+_DATA_FILES, _VISIBLE_NAMES = "part-*", "[^_.]*"
 _KEY_FLAG = "primary_key"
 
 
@@ -31,6 +32,13 @@ def _write(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by
     writer.parquet(str(path), mode=mode, partitionBy=partition_by)
 
 
+def _set_table_aside(spark: SparkSession, path: str) -> None:
+    """Free a table's path, but refuse a folder with other contents, which a mistyped path may name."""
+    if folders.count_matching(spark, path, _VISIBLE_NAMES) > folders.count_matching(spark, path, _DATA_FILES):
+        raise FileExistsError(f"{path} holds something other than a table")
+    folders.set_aside(spark, path)
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows stored at the path. Knowing the schema saves a job and works for a table without files."""
     return spark.read.schema(schema).parquet(str(path))
@@ -49,8 +57,8 @@ def create_table(spark: SparkSession, path: str, schema: StructType, key: str |
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, key: str | None = None) -> None:
     """Create the table unless an earlier run got far enough to store a file of it."""
-    if not is_complete(spark, path) and not folders.matching(spark, path, "*.parquet"):
-        folders.set_aside(spark, path)
+    if not is_complete(spark, path) and not folders.count_matching(spark, path, _DATA_FILES):
+        _set_table_aside(spark, path)
         create_table(spark, path, schema, key)
 
 
@@ -99,7 +107,7 @@ def write_once(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     _finish_replacing(spark, path)
     if not is_complete(spark, path):
-        folders.set_aside(spark, path)
+        _set_table_aside(spark, path)
         _write(rows, path)
 
 
@@ -115,7 +123,7 @@ def replace_table(rows: DataFrame, path: str) -> None:
         _write(rows, path)
         return
     _write(rows, staged)
-    folders.set_aside(spark, path)
+    _set_table_aside(spark, path)
     folders.move(spark, staged, path)
 
 
@@ -126,9 +134,7 @@ def _finish_replacing(spark: SparkSession, path: str) -> None:
         folders.move(spark, staged, path)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, column: str, values: Collection[object] | None = None
-) -> None:
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Collection[object] | None = None) -> None:
     """Rebuild the `column=value` folders of the given dates or numbers; by default, all folders.
 
     A rebuilt partition that no longer has rows disappears from the table. Other folders aren't touched.

@@ -5,7 +5,6 @@ A table is `<data_dir>/<name>.parquet`: one Parquet file, or a folder of them.
 
 import hashlib
 import re
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +16,8 @@ MAX_BATCH_BYTES = 256 * 2**30
 # Spark would silently skip a file that is a week older than the newest one, such as a restored backup.
 MAX_FILE_AGE = "36500d"
 
+_passed_as_of: dict[str, int] = {}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table is stored."""
@@ -26,15 +27,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise `SchemaMismatch` unless the stored table has its declared columns in their declared types."""
-    path = table_path(data_dir, name)
-    _check_version(spark, name, path, modified_at(spark, path))
-
+    """Raise `SchemaMismatch` unless the stored table has its declared columns in their declared types.
 
-@lru_cache(maxsize=256)
-def _check_version(spark: SparkSession, name: str, path: str, modified: int) -> None:
-    """Reading a stored schema takes a Spark job, so a table that passed is checked again only once it changes."""
-    check_schema(name, spark.read.parquet(path).schema)
+    Reading a stored schema takes a Spark job, so a table that has passed is checked again only once it changes.
+    """
+    path = table_path(data_dir, name)
+    modified = modified_at(spark, path)
+    if _passed_as_of.get(path) != modified:
+        check_schema(name, spark.read.parquet(path).schema)
+        _passed_as_of[path] = modified
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
