@@ -14,7 +14,7 @@ from tests.support import assert_rows, plan_of, rows_of
 from tillroll.operators import constants, lists, markov
 from tillroll.operators.effects import StagewiseEffects
 from tillroll.operators.frequent import frequent_sets, frequent_values
-from tillroll.operators.grouping import collapse, common_members
+from tillroll.operators.grouping import collapse, common_members, count_distinct_integers
 from tillroll.operators.keys import key_violations
 from tillroll.operators.pruning import prune_for_join
 from tillroll.operators.ranking import top, top_per_group
@@ -63,6 +63,13 @@ def test_collapse_carries_the_lowest_value(spark):
     assert_rows(collapse(rows, ["key"]), [(1,), (2,)])
 
 
+def test_distinct_integers_at_the_edges_of_words_and_of_the_type(spark):
+    values = [*range(-130, 130), 2**32, 2**63 - 1, -(2**63)]
+    rows = spark.createDataFrame([(1, value) for value in values * 2] + [(1, None), (2, None)], "key int, id bigint")
+    counted = count_distinct_integers(rows, ["key"], F.col("id"), "distinct", {"rows": F.count("*")})
+    assert_rows(counted, [(1, 2 * len(values) + 1, len(values)), (2, 1, 0)])
+
+
 def test_common_members_are_not_fooled_by_repeats(spark):
     rows = [("a", 1), ("a", 1), ("a", 2), ("b", 2), ("b", 2), ("c", 1), ("a", None), ("b", None)]
     members = spark.createDataFrame(rows, "group string, member int")

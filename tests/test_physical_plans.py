@@ -80,7 +80,7 @@ def assert_scan(plan, table, pushed, columns):
         assert re.findall(r"(\w+):", schema) == columns
 
 
-def test_the_forecast_reads_only_the_weeks_that_it_needs(spark, sample_dir, monkeypatch):
+def test_the_forecast_reads_nothing_beyond_its_horizon(spark, sample_dir, monkeypatch):
     stored_plans = []
 
     def record(rows):
@@ -90,7 +90,7 @@ def test_the_forecast_reads_only_the_weeks_that_it_needs(spark, sample_dir, monk
     monkeypatch.setattr(forecast, "materialize", record)
     with overridden(spark, FULL_PLAN_TEXT):
         QUERIES["pizza_demand_forecast"](spark, sample_dir)
-    assert_scan(*stored_plans, "customer_orders", "GreaterThanOrEqual(order_time", ["pizza_id", "order_time"])
+    assert_scan(*stored_plans, "customer_orders", "LessThan(order_time", ["pizza_id", "order_time"])
 
 
 def test_each_task_keeps_only_its_best_rows_before_the_shuffle(spark, sample_dir):

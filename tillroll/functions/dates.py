@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 
+WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole minutes elapsed from `start` to `end`, truncated toward zero."""
@@ -30,7 +32,7 @@ def hour_label(time: ColumnOrName) -> Column:
 
 def weekday_label(time: ColumnOrName) -> Column:
     """'Mon' to 'Sun', in English whatever the locale."""
-    return F.dayname(as_column(time).cast("date"))
+    return F.lit(WEEKDAYS)[F.weekday(as_column(time).cast("date"))]
 
 
 def sunday_week(day: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
-"""Changing a table's grain, and comparing groups as sets."""
+"""Changing a table's grain, and counting and comparing the distinct values of groups."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,24 @@ def collapse(
     return rows.groupBy(*keys).agg(*columns) if columns else rows.select(*keys).distinct()
 
 
+def count_distinct_integers(
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, totals: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Per key, the exact number of distinct non-null integers as `name`, beside further counts or sums.
+
+    `count_distinct` shuffles a row for every distinct value. Here 64 neighbouring values share a row, as the
+    bits of one word. Serial ids and day numbers then need a small part of that shuffle, and others no more.
+    """
+    totals = totals or {}
+    value = value.cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    words = rows.groupBy(*keys, F.shiftright(value, 6)).agg(
+        F.bit_or(bit).alias("_bits"), *[total.alias(column) for column, total in totals.items()]
+    )
+    distinct = F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0))
+    return words.groupBy(*keys).agg(*[F.sum(column).alias(column) for column in totals], distinct.alias(name))
+
+
 def common_members(rows: DataFrame, group: str, member: str, groups: Collection[object]) -> DataFrame:
     """The non-null values of `member` that occur in every one of `groups`, each once, from one pass."""
     if not groups:

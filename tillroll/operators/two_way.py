@@ -61,7 +61,7 @@ def subject_effects(
             return by_rater(at_raters).groupBy("subject").agg(received.alias("returned"))
 
         rater_means = pairs.groupBy("rater").agg((F.sum("total") / weight).alias("x"))
-        system = (
+        system = materialize(
             by_rater(rater_means)
             .groupBy("subject")
             .agg(weight.alias("weight"), (F.sum("total") - received).alias("residual"))

@@ -9,7 +9,7 @@ from tillroll.sources.folders import materialize
 
 FORECAST_START = date(2021, 12, 4)
 FORECAST_DAYS = 28
-HISTORY_WEEKS = 26
+TREND_WEEKS = 26
 # Over fewer weeks a slope is mostly noise, so the forecast stays level.
 MIN_TREND_WEEKS = 8
 # A type that sold this many pizzas gets a weekly rhythm that is half its own and half that of all types.
@@ -21,37 +21,35 @@ def pizza_demand_forecast(
 ) -> DataFrame:
     """Each named type's `forecast` and real `total_pizza` for every day from `start`, learned before `start`.
 
-    The forecast is a straight line through the type's weekly totals since it was first ordered, over at most
-    half a year, shared out over the week by its rhythm. Lines are read once, into counts per type and day.
+    The forecast is a straight line through the type's weekly totals of the last half year, or since it was
+    first ordered. It is shared out over the week by the rhythm of the type's whole history. Lines are read
+    once, into counts per type and day.
     """
-    first_moment = F.lit(start).cast("timestamp_ntz")
-    order_time, day = F.col("order_time"), F.col("day")
+    end = F.date_add(F.lit(start), days).cast("timestamp_ntz")
     daily = materialize(
-        customer_orders.where(order_time >= first_moment - F.make_dt_interval(F.lit(7 * HISTORY_WEEKS)))
-        .where(order_time < first_moment + F.make_dt_interval(F.lit(days)))
-        .groupBy("pizza_id", F.datediff(order_time.cast("date"), F.lit(start)).alias("day"))
+        customer_orders.where(F.col("order_time") < end)
+        .groupBy("pizza_id", F.datediff(F.col("order_time").cast("date"), F.lit(start)).alias("day"))
         .agg(F.count("*").alias("lines"))
     )
+    day, lines = F.col("day"), F.col("lines")
+    week, weekday = F.floor(day / 7), F.pmod(day, F.lit(7))
+    past, recent = day < 0, day.between(-7 * TREND_WEEKS, -1)
 
-    def learned(value: Column) -> Column:
-        return F.sum(F.when(day < 0, value).otherwise(0))
+    def total(value: Column, when: Column) -> Column:
+        return F.sum(F.when(when, value).otherwise(0))
 
-    week, weekday = F.floor(day / 7), F.pmod(day, F.lit(7))
-    by_weekday = [learned(F.when(weekday == offset, F.col("lines")).otherwise(0)) for offset in range(7)]
+    by_weekday = [total(lines, past & (weekday == offset)) for offset in range(7)]
     history = daily.groupBy("pizza_id").agg(
-        learned(F.col("lines")).alias("sold"),
-        learned(F.col("lines") * week).alias("sold_times_week"),
-        (-F.min(F.when(day < 0, week))).alias("weeks"),
+        total(lines, past).alias("sold"),
         F.array(*by_weekday).alias("sold_by_weekday"),
-        F.map_from_entries(F.collect_list(F.when(day >= 0, F.struct("day", "lines")))).alias("actual"),
-    )
-    common_rhythm = daily.agg(
-        F.array(*[F.try_divide(sold, learned(F.col("lines"))) for sold in by_weekday])
-    ).scalar()
-
-    share = (F.col("sold_by_weekday")[weekday] + common_rhythm[weekday] * RHYTHM_SHRINKAGE) / (
-        F.col("sold") + RHYTHM_SHRINKAGE
+        F.least(-F.min(F.when(past, week)), F.lit(TREND_WEEKS)).alias("weeks"),
+        total(lines, recent).alias("recent"),
+        total(lines * week, recent).alias("recent_times_week"),
+        F.map_from_entries(F.collect_list(F.when(~past, F.struct("day", "lines")))).alias("actual"),
     )
+    common_rhythm = daily.agg(F.array(*[F.try_divide(sold, total(lines, past)) for sold in by_weekday])).scalar()
+    sold_on_weekday = F.col("sold_by_weekday")[weekday] + common_rhythm[weekday] * RHYTHM_SHRINKAGE
+    share = sold_on_weekday / (F.col("sold") + RHYTHM_SHRINKAGE)
     return (
         pizza_names.join(history, "pizza_id", "left")
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -66,7 +64,7 @@ def pizza_demand_forecast(
 
 def _weekly_level(week: Column) -> Column:
     """The least-squares line through the totals of weeks -`weeks` to -1, where a week without sales is 0."""
-    sold, weeks = F.col("sold"), F.col("weeks")
+    sold, weeks = F.col("recent"), F.col("weeks")
     middle = -(weeks + 1) / 2
-    slope = F.try_divide(F.col("sold_times_week") - middle * sold, weeks * (weeks * weeks - 1) / 12)
+    slope = F.try_divide(F.col("recent_times_week") - middle * sold, weeks * (weeks * weeks - 1) / 12)
     return sold / weeks + F.when(weeks >= MIN_TREND_WEEKS, slope * (week - middle)).otherwise(0.0)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import hour_label, is_blank, month_index, month_start, not_null, weekday_label
+from tillroll.operators.grouping import count_distinct_integers
 from tillroll.operators.skew import join_skewed
 from tillroll.pizza.facts import delivered, delivered_lines, fulfilled, is_delivered
 
@@ -119,12 +120,14 @@ def fully_customised_items(orders: DataFrame) -> DataFrame:
 
 def hourly_volume(customer_orders: DataFrame) -> DataFrame:
     """Pizzas per hour of the day, sorted by hour with undated lines first."""
-    by_hour = customer_orders.groupBy(hour_label("order_time").alias("hours"))
-    return by_hour.agg(F.count("pizza_id").alias("total_pizza")).orderBy(F.asc_nulls_first("hours"))
+    by_hour = customer_orders.groupBy(F.hour("order_time")).agg(
+        hour_label(F.min("order_time")).alias("hours"), F.count("pizza_id").alias("total_pizza")
+    )
+    return by_hour.select("hours", "total_pizza").orderBy(F.asc_nulls_first("hours"))
 
 
 def weekday_volume(customer_orders: DataFrame) -> DataFrame:
     """Pizzas and distinct orders per day of the week."""
-    return customer_orders.groupBy(weekday_label("order_time").alias("days")).agg(
-        F.count("pizza_id").alias("total_pizza"), F.count_distinct("order_id").alias("total_orders")
-    )
+    lines = customer_orders.withColumn("days", weekday_label("order_time"))
+    pizzas = {"total_pizza": F.count("pizza_id")}
+    return count_distinct_integers(lines, ["days"], F.col("order_id"), "total_orders", pizzas)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import listed_ids, not_null
@@ -11,6 +11,8 @@ from tillroll.pizza.changes import CHANGE_LISTS, change_tokens
 from tillroll.pizza.facts import delivered, delivered_lines
 from tillroll.pizza.recipes import recipe_toppings
 
+_EXCLUDED, _ORDERED, _ADDED = range(3)
+
 
 def topping_quantities(
     lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, keys: Sequence[str] = ()
@@ -20,31 +22,28 @@ def topping_quantities(
     An exclusion removes a topping from its own line's recipe however often either names it. Lines are
     counted before recipes are expanded, so only a line's changes ever become rows, and only once.
     """
-
-    def marked(role: str, ids: Column) -> Column:
-        return F.struct(F.lit(role).alias("role"), ids.alias("ids"))
-
-    roles = F.array(
-        marked("ordered", F.array(F.lit(None).cast("bigint"))),
-        marked("excluded", F.array_distinct(listed_ids("exclusions"))),
-        marked("added", listed_ids("extras")),
-    )
+    # Each line becomes its exclusions, then one entry for the pizza itself, then its extras.
+    entries = F.concat("excluded", F.array(F.lit(None)), listed_ids("extras"))
+    position, pizza_position = F.col("position"), F.col("pizza_position")
+    role = F.when(position < pizza_position, _EXCLUDED).when(position == pizza_position, _ORDERED).otherwise(_ADDED)
     counts = (
-        lines.select(*keys, "pizza_id", F.inline(roles))
-        .select(*keys, "pizza_id", "role", F.explode("ids").alias("listed_id"))
-        .groupBy(*keys, "pizza_id", "role", "listed_id")
+        lines.withColumn("excluded", F.array_distinct(listed_ids("exclusions")))
+        .withColumn("pizza_position", F.size("excluded"))
+        .select(*keys, "pizza_id", "pizza_position", F.posexplode(entries).alias("position", "listed_id"))
+        .groupBy(*keys, "pizza_id", role.alias("role"), "listed_id")
         .count()
     )
+
     recipes = recipe_toppings(pizza_recipes, pizza_toppings).select(
         F.col("pizza_id").alias("recipe_id"), F.col("topping_id").alias("recipe_topping_id")
     )
     role, count = F.col("role"), F.col("count")
-    applies = (role == "ordered") | ((role == "excluded") & (F.col("listed_id") == F.col("recipe_topping_id")))
-    topping_id = F.when(role == "added", F.col("listed_id")).otherwise(F.col("recipe_topping_id"))
+    applies = (role == _ORDERED) | ((role == _EXCLUDED) & (F.col("listed_id") == F.col("recipe_topping_id")))
+    topping_id = F.when(role == _ADDED, F.col("listed_id")).otherwise(F.col("recipe_topping_id"))
     return (
         counts.join(recipes, (F.col("pizza_id") == F.col("recipe_id")) & applies, "left")
         .groupBy(*keys, topping_id.alias("topping_id"))
-        .agg(F.sum(F.when(role == "excluded", -count).otherwise(count)).alias("quantity"))
+        .agg(F.sum(F.when(role == _EXCLUDED, -count).otherwise(count)).alias("quantity"))
         .where(F.col("quantity") > 0)
         .join(pizza_toppings, "topping_id", "left_semi")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import not_null
+from tillroll.operators.grouping import count_distinct_integers
 from tillroll.operators.ranking import top, top_per_group
 from tillroll.operators.sequences import OrderedGroups
 from tillroll.operators.skew import join_skewed
@@ -30,7 +31,7 @@ def customer_spend_ranking(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:
     """The number of distinct days on which each customer bought anything, on the menu or not."""
-    return purchases.groupBy("customer_id").agg(F.count_distinct("order_date").alias("total_days"))
+    return count_distinct_integers(purchases, ["customer_id"], F.unix_date("order_date"), "total_days")
 
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
