@@ -2,12 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import day, write_tables
+from tests.datasets import at, day, write_tables
 from tests.support import assert_rows, duck, rows_of, sql_result
 from tillroll.catalog import QUERIES
 from tillroll.pizza import durations, forecast
@@ -238,6 +239,16 @@ def test_every_type_and_day_has_a_forecast(spark, data_dir):
     assert_rows(blind, [(pizza, date, predicted) for pizza, date, _, predicted in found])
 
 
+def test_the_forecast_continues_a_trend_and_is_zero_for_a_type_never_ordered(spark, tmp_path):
+    saturdays = [at("12-04 19:00") - timedelta(weeks=weeks_ago) for weeks_ago in range(10, 0, -1)]
+    lines = [(1, 1, 1, None, None, time) for week, time in enumerate(saturdays) for _ in range(week + 1)]
+    folder = write_tables(tmp_path, {"customer_orders": lines, "pizza_names": [(1, "rising"), (2, "unsold")]})
+    found = QUERIES["pizza_demand_forecast"](spark, folder)
+    assert found.count() == 2 * 28
+    expected = [(1, day("12-04") + timedelta(weeks=week), 0, 11.0 + week) for week in range(4)]
+    assert_rows(found.where(~F.col("forecast").eqNullSafe(0.0)), expected)
+
+
 def test_the_forecast_beats_the_recent_mean(spark, sample_data):
     recent = Counter()
     for pizza, _, demand in fetch(sample_data / "sf0.1", DAILY_DEMAND.format("2021-11-06")):

@@ -74,6 +74,12 @@ def test_an_hour_that_the_session_zone_skips_stays_put(spark):
     assert_rows(times.select(fn.hour_label("time"), fn.hour_start("time")), [("02", at("03-14 02:00"))])
 
 
+def test_a_null_time_has_no_label(spark):
+    times = spark.createDataFrame([(None,)], "time timestamp_ntz")
+    labels = [fn.hour_label, fn.hour_start, fn.weekday_label, fn.month_index]
+    assert_rows(times.select(*[label("time") for label in labels]), [(None,) * len(labels)])
+
+
 def test_nearest_quotient_takes_halves_away_from_zero(spark):
     pairs = list(itertools.product(range(-9, 10), range(-4, 5)))
     found = spark.createDataFrame(pairs, "a int, b int").withColumn("nearest", fn.nearest_quotient("a", "b"))

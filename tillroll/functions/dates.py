@@ -32,7 +32,7 @@ def hour_label(time: ColumnOrName) -> Column:
 
 def weekday_label(time: ColumnOrName) -> Column:
     """'Mon' to 'Sun', in English whatever the locale."""
-    return F.lit(WEEKDAYS)[F.weekday(as_column(time).cast("date"))]
+    return F.get(F.lit(WEEKDAYS), F.weekday(as_column(time).cast("date")))
 
 
 def sunday_week(day: ColumnOrName) -> Column:

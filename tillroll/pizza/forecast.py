@@ -48,7 +48,7 @@ def pizza_demand_forecast(
         F.map_from_entries(F.collect_list(F.when(~past, F.struct("day", "lines")))).alias("actual"),
     )
     common_rhythm = daily.agg(F.array(*[F.try_divide(sold, total(lines, past)) for sold in by_weekday])).scalar()
-    sold_on_weekday = F.col("sold_by_weekday")[weekday] + common_rhythm[weekday] * RHYTHM_SHRINKAGE
+    sold_on_weekday = F.get("sold_by_weekday", weekday) + F.get(common_rhythm, weekday) * RHYTHM_SHRINKAGE
     share = sold_on_weekday / (F.col("sold") + RHYTHM_SHRINKAGE)
     return (
         pizza_names.join(history, "pizza_id", "left")
