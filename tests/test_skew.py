@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, assert_rows, plan_of, rows_of
-from tillroll.operators.sequences import OrderedGroups
+from tillroll.operators.sequences import OrderedGroups, following, previous, row_number
 from tillroll.operators.sizes import fits_broadcast, use_idle_cores
 from tillroll.operators.skew import SALT, find_hot_keys, join_skewed
 from tillroll.session import overridden
@@ -90,8 +90,8 @@ def test_joins_that_salting_would_break_are_refused(facts):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_groups_equal_plain_windows(facts, keys):
     kept = ~F.col("value").eqNullSafe(F.col("previous")) & (F.col("id") % 20_000 < 9_000)
-    groups = OrderedGroups.of(facts, keys, ["time", "id"]).with_previous("value", "previous")
-    found = groups.where(kept).numbered("number").with_next("value", "next")
+    groups = OrderedGroups.of(facts, keys, ["time", "id"]).with_columns(previous=previous("value"))
+    found = groups.where(kept).with_columns(number=row_number(), next=following("value"))
     assert found.has_slices
 
     window = Window.partitionBy(*keys).orderBy("time", "id")
@@ -103,7 +103,8 @@ def test_sliced_groups_equal_plain_windows(facts, keys):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_slicing_spreads_the_hot_groups(spark, facts, keys):
     with overridden(spark, {"spark.sql.shuffle.partitions": "32"}):
-        assert largest_task_share(OrderedGroups.of(facts, keys, ["time", "id"]).numbered("number").rows) < 1 / 8
+        numbered = OrderedGroups.of(facts, keys, ["time", "id"]).with_columns(number=row_number())
+        assert largest_task_share(numbered.rows) < 1 / 8
 
 
 def test_sliced_concatenation_is_whole_and_in_order(facts):
@@ -119,5 +120,5 @@ def test_sliced_concatenation_is_whole_and_in_order(facts):
 
 def test_without_hot_groups_the_plan_is_one_plain_window(facts):
     groups = OrderedGroups.of(facts.where(F.col("key") >= 100), ["key"], ["time", "id"])
-    plan = plan_of(groups.numbered("number").with_next("value", "next").rows)
+    plan = plan_of(groups.with_columns(number=row_number()).with_columns(next=following("value")).rows)
     assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import not_null
 from tillroll.operators import ranking
-from tillroll.operators.sequences import OrderedGroups
+from tillroll.operators.sequences import OrderedGroups, row_number
 from tillroll.pizza.facts import delivered
 from tillroll.sources.folders import materialize
 from tillroll.sources.tables import load, load_table
@@ -15,7 +15,7 @@ from tillroll.subscriptions.journeys import CHANGE_ORDER, complete_changes
 def window_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan change with its position among its customer's changes."""
     changes = complete_changes(load_table(spark, data_dir, "subscriptions"))
-    return OrderedGroups.of(changes, ["customer_id"], CHANGE_ORDER).numbered("change_number").rows
+    return OrderedGroups.of(changes, ["customer_id"], CHANGE_ORDER).with_columns(change_number=row_number()).rows
 
 
 def window_over_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def window_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = materialize(lines.groupBy("customer_id").agg(F.count("pizza_id").alias("total_pizza")))
     most_first = totals.withColumn("negated_total", -F.col("total_pizza"))
     everyone = OrderedGroups.of(most_first, keys=[], order=["negated_total", "customer_id"])
-    return everyone.numbered("place").rows.drop("negated_total")
+    return everyone.with_columns(place=row_number()).rows.drop("negated_total")
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

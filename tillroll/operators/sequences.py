@@ -6,7 +6,7 @@ before, or the last value before the slice. Other groups stay whole, and without
 plain window. Either way the table is shuffled once, however many steps are chained.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -25,7 +25,51 @@ MAX_CUTS = 2**15 - 1
 _HOT = "_hot"
 # Rises along a hot group's order, and is 0 in groups that stay whole.
 _SLICE = "_slice"
-_CARRIED = "_carried"
+
+
+@dataclass(frozen=True)
+class GroupFunction:
+    """A window function that can be computed slice by slice.
+
+    A row's `result` comes from its value `within` its slice and from what `carry` makes of the other slices,
+    each of which is reduced to the aggregate `summary` of its rows' positions.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    result: Callable[[Column, Column], Column]
+
+
+def row_number() -> GroupFunction:
+    """A row's position in its group, from 1, as a bigint."""
+    return GroupFunction(
+        within=lambda window: F.row_number().over(window).cast("bigint"),
+        summary=lambda position: F.count("*"),
+        carry=lambda size, slices: F.sum(size).over(slices) - size,
+        result=lambda number, earlier_rows: number + F.coalesce(earlier_rows, F.lit(0)),
+    )
+
+
+def previous(column: str) -> GroupFunction:
+    """The column's value in the row before; null in a group's first row."""
+    return _neighbour(column, shift=F.lag, edge=F.max_by)
+
+
+def following(column: str) -> GroupFunction:
+    """The column's value in the row after; null in a group's last row."""
+    return _neighbour(column, shift=F.lead, edge=F.min_by)
+
+
+def _neighbour(column: str, shift: Callable[..., Column], edge: Callable[..., Column]) -> GroupFunction:
+    # The struct tells a neighbour whose value is null from no neighbour.
+    boxed = F.struct(column)
+    return GroupFunction(
+        within=lambda window: shift(boxed).over(window),
+        summary=lambda position: edge(boxed, position),
+        carry=lambda edge_value, slices: shift(edge_value).over(slices),
+        result=lambda in_slice, across_cut: F.coalesce(in_slice, across_cut)[column],
+    )
 
 
 @dataclass(frozen=True)
@@ -61,23 +105,19 @@ class OrderedGroups:
         """Keep some rows; later steps see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def numbered(self, name: str) -> Self:
-        """Add each row's position in its group, from 1, as a bigint."""
-        return self._add(
-            name,
-            within=F.row_number().over(self._window()).cast("bigint"),
-            summary=F.count("*"),
-            carry=lambda size, slices: F.sum(size).over(slices) - size,
-            combine=lambda number, earlier_rows: number + F.coalesce(earlier_rows, F.lit(0)),
-        )
-
-    def with_previous(self, column: str, name: str) -> Self:
-        """Add the column's value in the row before; null in a group's first row."""
-        return self._add_neighbour(column, name, shift=F.lag, edge=F.max_by)
-
-    def with_next(self, column: str, name: str) -> Self:
-        """Add the column's value in the row after; null in a group's last row."""
-        return self._add_neighbour(column, name, shift=F.lead, edge=F.min_by)
+    def with_columns(self, **functions: GroupFunction) -> Self:
+        """Add a column for each function, such as `number=row_number()` or `last_plan=previous("plan")`."""
+        window = Window.partitionBy(*self._slice_keys()).orderBy(*self.order)
+        rows = self.sliced.withColumns({name: function.within(window) for name, function in functions.items()})
+        if self.has_slices:
+            # At most one row per cut and one per hot key, whatever the table's size.
+            carried = F.broadcast(self._carried(functions))
+            rows = rows.join(carried, F.when(F.col(_HOT), self._slice_id()) == F.col("_slice_id"), "left")
+        results = {
+            name: function.result(F.col(name), F.col("_carried")[name] if self.has_slices else F.lit(None))
+            for name, function in functions.items()
+        }
+        return replace(self, sliced=rows.withColumns(results).drop("_slice_id", "_carried"))
 
     def concatenated(self, column: str, sep: str) -> DataFrame:
         """One row per group: the keys, and a non-null column's `first` value, `last` value and all `joined`.
@@ -101,49 +141,21 @@ class OrderedGroups:
     def _slice_keys(self) -> list[str]:
         return [*self.keys, _HOT, _SLICE] if self.has_slices else [*self.keys]
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys()).orderBy(*self.order)
-
-    def _add_neighbour(
-        self, column: str, name: str, shift: Callable[..., Column], edge: Callable[..., Column]
-    ) -> Self:
-        # The struct tells a neighbour whose value is null from no neighbour.
-        boxed = F.struct(column)
-        added = self._add(
-            name,
-            within=shift(boxed).over(self._window()),
-            summary=edge(boxed, F.struct(*self.order)),
-            carry=lambda value, slices: shift(value).over(slices),
-            combine=F.coalesce,
-        )
-        return replace(added, sliced=added.sliced.withColumn(name, F.col(name)[column]))
-
-    def _add(
-        self,
-        name: str,
-        within: Column,
-        summary: Column,
-        carry: Callable[[Column, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Self:
-        """Add a column: `within` a slice, combined with what `carry` makes of the slices' `summary`."""
-        rows = self.sliced.withColumn(name, within)
-        if not self.has_slices:
-            return replace(self, sliced=rows)
+    def _slice_id(self) -> Column:
+        """A struct, so that it matches even where a key is null."""
+        return F.struct(*self.keys, _SLICE)
 
-        # As a struct, the slice's identity matches even where a key is null.
-        slice_id = F.struct(*self._slice_keys())
+    def _carried(self, functions: Mapping[str, GroupFunction]) -> DataFrame:
+        """For each slice of a hot group, what the other slices contribute to each function."""
+        summaries = [function.summary(F.struct(*self.order)).alias(name) for name, function in functions.items()]
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = (
+        carried = [function.carry(F.col(name), slices).alias(name) for name, function in functions.items()]
+        return (
             self.sliced.where(F.col(_HOT))
             .groupBy(*self._slice_keys())
-            .agg(summary.alias(_CARRIED))
-            .select(slice_id.alias("_slice_id"), carry(F.col(_CARRIED), slices).alias(_CARRIED))
+            .agg(*summaries)
+            .select(self._slice_id().alias("_slice_id"), F.struct(*carried).alias("_carried"))
         )
-        # At most one row per cut and one per hot key, whatever the table's size.
-        rows = rows.join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
-        rows = rows.withColumn(name, combine(F.col(name), F.col(_CARRIED))).drop("_slice_id", _CARRIED)
-        return replace(self, sliced=rows)
 
 
 def _with_slices(rows: DataFrame, is_hot: Column, position: Sequence[str], hot_rows: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from tillroll.functions import minutes_between, money, nearest_quotient, sunday_week, weeks_since, whole_percent
 from tillroll.operators.grouping import collapse
-from tillroll.operators.sequences import OrderedGroups
+from tillroll.operators.sequences import OrderedGroups, row_number
 from tillroll.pizza.facts import delivered, is_delivered
 from tillroll.pizza.pricing import STATED_TARIFF, Tariff
 
@@ -62,7 +62,7 @@ def courier_speed(runner_orders: DataFrame) -> DataFrame:
 def courier_speed_as_asked(runner_orders: DataFrame) -> DataFrame:
     """The speed of every delivery, numbered in its courier's time order so that trends show."""
     by_courier = OrderedGroups.of(delivered(runner_orders), ["runner_id"], ["pickup_time", "order_id"])
-    return by_courier.numbered("delivery_number").rows.select(
+    return by_courier.with_columns(delivery_number=row_number()).rows.select(
         "runner_id", "order_id", "delivery_number", speed_kmh(places=2).alias("avg_speed")
     )
 

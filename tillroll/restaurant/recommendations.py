@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_per_group
-from tillroll.operators.sequences import OrderedGroups
+from tillroll.operators.sequences import OrderedGroups, row_number
 from tillroll.operators.skew import join_skewed
 from tillroll.restaurant.spending import units_bought
 from tillroll.sources.folders import materialize
@@ -125,11 +125,11 @@ def _by_favourite(likings: DataFrame, menu: DataFrame, places: int) -> DataFrame
     among_peers = among_peers.select("favourite", peer_rank.cast("bigint").alias("rank"), "product_id")
     overall = menu.join(likings.groupBy("product_id").agg(dislike), "product_id", "left")
     overall = materialize(overall.select("product_id", "dislike").fillna({"dislike": 0.0}))
-    overall = OrderedGroups.of(overall, [], ["dislike", "product_id"]).numbered("rank").rows.drop("dislike")
+    overall = OrderedGroups.of(overall, [], ["dislike", "product_id"]).with_columns(rank=row_number()).rows
 
     slots = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
     from_peers = join_skewed(slots, among_peers, ["favourite", "rank"]).withColumn("tier", F.lit(1))
-    from_everyone = join_skewed(slots, overall, "rank").withColumn("tier", F.lit(2))
+    from_everyone = join_skewed(slots, overall.drop("dislike"), "rank").withColumn("tier", F.lit(2))
     untried = (
         from_peers.unionByName(from_everyone)
         .groupBy("customer_id", "product_id")

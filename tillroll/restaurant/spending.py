@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import not_null
 from tillroll.operators.grouping import count_distinct_integers
 from tillroll.operators.ranking import top, top_per_group
-from tillroll.operators.sequences import OrderedGroups
+from tillroll.operators.sequences import OrderedGroups, row_number
 from tillroll.operators.skew import join_skewed
 from tillroll.sources.folders import materialize
 
@@ -26,7 +26,7 @@ def customer_spend_ranking(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     totals = materialize(customer_spend(purchases.where(not_null("customer_id")), menu))
     highest_first = totals.withColumn("negated_amount", -F.col("total_amount"))
     everyone = OrderedGroups.of(highest_first, keys=[], order=["negated_amount", "customer_id"])
-    return everyone.numbered("place").rows.select("customer_id", "total_amount", "place")
+    return everyone.with_columns(place=row_number()).rows.select("customer_id", "total_amount", "place")
 
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:

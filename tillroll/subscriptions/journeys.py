@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import not_null
-from tillroll.operators.sequences import OrderedGroups
+from tillroll.operators.sequences import OrderedGroups, following, previous, row_number
 from tillroll.sources import sinks
 
 TRIAL = "trial"
@@ -55,7 +55,7 @@ def plan_outcomes(subscriptions: DataFrame) -> DataFrame:
 
 def plan_transitions(subscriptions: DataFrame) -> DataFrame:
     """How many distinct customers moved from each plan directly to another."""
-    steps = _histories(subscriptions).with_previous("plan_name", "from_plan").rows
+    steps = _histories(subscriptions).with_columns(from_plan=previous("plan_name")).rows
     return (
         steps.where(F.col("from_plan") != F.col("plan_name"))
         .groupBy("from_plan", F.col("plan_name").alias("to_plan"))
@@ -84,10 +84,9 @@ def subscription_periods(subscriptions: DataFrame) -> DataFrame:
     """
     periods = (
         _histories(subscriptions)
-        .with_previous("plan_name", "previous_plan")
+        .with_columns(previous_plan=previous("plan_name"))
         .where(~F.col("plan_name").eqNullSafe(F.col("previous_plan")))
-        .numbered("period_number")
-        .with_next("start_time", "valid_to")
+        .with_columns(period_number=row_number(), valid_to=following("start_time"))
     )
     return periods.rows.select(
         "customer_id", "period_number", "plan_name", F.col("start_time").alias("valid_from"), "valid_to"
