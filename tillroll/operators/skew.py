@@ -79,17 +79,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(sample.schema, list(hot), int(sum(hot.values()) / SAMPLE_RATE), salts)
 
 
-def join_skewed(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: LookupJoin = "inner") -> DataFrame:
+def join_skewed(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: LookupJoin = "inner",
+    *,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """`facts.join(lookup, on, how)` for facts in which one key, or null, may hold much of the table.
 
     A lookup that proves small enough is broadcast. Otherwise the hot keys, if there are any, are salted.
-    Use it where facts can't be aggregated to one row per key before the join.
+    Use it where facts can't be aggregated to one row per key before the join. If the facts are costly to
+    compute, `sample_from` names a cheaper table with the same keys in which to look for hot ones.
     """
     if how not in get_args(LookupJoin):
         raise ValueError(f"a salted {how!r} join would repeat lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if hot := find_hot_keys(facts, keys):
+    if hot := find_hot_keys(facts if sample_from is None else sample_from, keys):
         return hot.salted(facts).join(hot.copied(lookup), [*keys, SALT], how).drop(SALT)
     return facts.join(lookup, keys, how)

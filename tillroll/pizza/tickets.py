@@ -83,7 +83,7 @@ def ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame, pizza
     )
     keys = ["order_id", "customer_id", "pizza_id"]
     groups = customer_orders.groupBy(*keys).agg(F.count("*").alias("lines"), F.min(_label_number()).alias("label"))
-    groups = groups.join(exclusions, "order_id", "left")
+    groups = join_skewed(groups, exclusions, "order_id", "left", sample_from=customer_orders)
 
     entry = F.struct(
         "token",
