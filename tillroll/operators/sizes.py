@@ -35,7 +35,7 @@ def use_idle_cores(rows: DataFrame) -> DataFrame:
     _, source_bytes = _estimates(rows)
     if source_bytes > _broadcast_threshold(rows.sparkSession):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

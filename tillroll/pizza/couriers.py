@@ -81,7 +81,7 @@ def courier_scorecard(
 
     order_times = collapse(customer_orders, ["order_id"], carry=["order_time"])
     totals = (
-        runner_orders.join(order_times, "order_id", "left")
+        runner_orders.join(order_times.hint("merge"), "order_id", "left")
         .join(rating_table, "order_id", "left")
         .groupBy("runner_id")
         .agg(

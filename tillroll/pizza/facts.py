@@ -52,7 +52,8 @@ def order_summary(customer_orders: DataFrame, runner_orders: DataFrame, how: str
             F.sum(filled_item_count("extras")).alias("filled_extras"),
         ],
     )
-    return orders.join(runner_orders, "order_id", how)
+    # Both sides have a row per order and grow together, so broadcasting either of them never pays.
+    return orders.join(runner_orders.hint("merge"), "order_id", how)
 
 
 def fulfilled(orders: DataFrame) -> DataFrame:
