@@ -73,9 +73,8 @@ def ingredient_usage(
     """Topping totals over delivered orders under the house rule, largest first.
 
     For each line and each topping of its recipe, the rule counts the whole order's exclusion tokens that are
-    spelled otherwise and its extras tokens that are spelled the same. That equals all of the order's
-    exclusion tokens, less the matching ones, plus the matching extras. So it follows from counts per order,
-    without pairing lines with tokens.
+    spelled otherwise and its extras tokens that are spelled the same. Rather than pair lines with tokens,
+    each order's count of a pizza is multiplied by its count of a token, and recipes meet only the totals.
     """
     toppings = recipe_toppings(pizza_recipes, pizza_toppings)
     changed_lines = customer_orders.where(F.col("exclusions").isNotNull() | (F.col("extras") != ""))

@@ -29,7 +29,7 @@ class IncrementalTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already. Ids start at 0 and rise by one."""
-        if batch_id and not sinks.is_complete(self.spark, self._folder(batch_id - 1)):
+        if batch_id and not self.has_batch(batch_id - 1):
             raise ValueError(f"batch {batch_id} can't be stored: {self.path} lacks batch {batch_id - 1}")
         rows = rows.to(self.schema)
         earlier = self._folders(_first_held(batch_id), batch_id)
@@ -48,13 +48,17 @@ class IncrementalTable:
             return sinks.empty_table(self.spark, self.schema)
         return self._merged(self._scan(paths)) if len(paths) > 1 else self._scan(paths)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch is completely stored."""
+        return sinks.is_complete(self.spark, self._folder(batch_id))
+
     def next_batch_id(self) -> int:
         """The number of complete batches."""
         started = folders.matching(self.spark, self.path, "batch-*")
         if not started:
             return 0
         newest = int(started[-1].removeprefix("batch-"))
-        return newest + 1 if sinks.is_complete(self.spark, self._folder(newest)) else newest
+        return newest + 1 if self.has_batch(newest) else newest
 
     def _folder(self, batch_id: int) -> str:
         return folders.child(self.path, f"batch-{batch_id:010d}")

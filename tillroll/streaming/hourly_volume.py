@@ -38,7 +38,7 @@ class HourlyVolume(LiveView):
             return super().start(every)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.counts.next_batch_id():
+        if self.counts.has_batch(batch_id):
             # Stored just before a stop. The state store still advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
