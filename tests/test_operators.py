@@ -129,6 +129,11 @@ def test_frequent_sets_match_counting_every_subset(spark):
     assert_rows(found, [(list(subset), count, count / 100) for subset, count in counts.items() if count >= 7])
 
 
+def test_too_few_baskets_have_no_frequent_sets_however_long_they_are(spark):
+    baskets = spark.createDataFrame([(list(range(40)),)], "basket array<int>")
+    assert frequent_sets(baskets, "basket", Fraction(1, 100), min_count=10).isEmpty()
+
+
 @pytest.mark.parametrize("max_local_moves", [1_000, 2])
 def test_absorption_by_step(spark, monkeypatch, max_local_moves):
     monkeypatch.setattr(markov, "MAX_LOCAL_MOVES", max_local_moves)

@@ -63,6 +63,9 @@ def test_pizza_reports_keep_their_ratings_across_a_stop(spark, awkward_dir, tmp_
 
 def test_empty_reports_are_stored_and_listed(spark, empty_dir):
     assert [count for _, count in rows_of(QUERIES["loyalty_report_run"](spark, empty_dir))] == [0] * 10
+    row_counts = dict(rows_of(QUERIES["pizza_report_run"](spark, empty_dir)))
+    assert len(row_counts) == 28 and row_counts.pop("order_ratings") == 0
+    assert row_counts == {name: sql_result(name, empty_dir).num_rows for name in row_counts}
 
 
 @pytest.mark.parametrize(("run", "table"), [(run_loyalty_reports, "purchases"), (run_pizza_reports, "customer_orders")])

@@ -4,11 +4,12 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.datasets import at, day
 from tests.support import assert_rows
 from tillroll.catalog import QUERIES
-from tillroll.pizza import couriers, facts, pricing, recipes
+from tillroll.pizza import couriers, deliveries, facts, pricing, recipes
 from tillroll.restaurant import points
 from tillroll.sources.tables import load
 
@@ -165,6 +166,17 @@ def test_another_tariff(spark, worked_dir):
     assert_rows(pricing.net_revenue(orders, stated=tariff), [(Decimal("33.45"), Decimal("29.38"))])
 
 
+@pytest.mark.parametrize(
+    ("constant", "varying", "line"),
+    [("total_pizza", "delay_minutes", (None, None)), ("delay_minutes", "total_pizza", (0.0, 1.0))],
+)
+def test_a_constant_has_no_correlation_however_it_is_partitioned(spark, constant, varying, line):
+    """In doubles, 1 / 49 * 49 isn't 1, so merging means of 49 rows leaves a variance just above zero."""
+    orders = spark.range(3 * 49, numPartitions=3).toDF(varying)
+    orders = orders.withColumns({constant: F.lit(1), "order_time": F.lit(day("01-01"))})
+    assert_rows(deliveries.prep_time_fit(orders), [(3 * 49, *line, None)])
+
+
 def test_another_first_week(spark, worked_dir):
     signups = couriers.weekly_signups_as_asked(*load(spark, worked_dir, "runners"), origin=date(2021, 1, 2))
     assert_rows(signups, [(-1, 1), (0, 2)])

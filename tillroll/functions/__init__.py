@@ -1,6 +1,6 @@
 """Column expressions. All are built from Spark's own functions, so no row passes through Python."""
 
-from tillroll.functions.columns import not_null
+from tillroll.functions.columns import not_null, varies
 from tillroll.functions.dates import (
     hour_label,
     hour_start,
@@ -35,6 +35,7 @@ __all__ = [
     "ordered_list",
     "sunday_week",
     "token_id",
+    "varies",
     "weekday_label",
     "weeks_since",
     "whole_percent",

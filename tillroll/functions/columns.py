@@ -17,3 +17,11 @@ def as_column(value: ColumnOrName) -> Column:
 def not_null(*values: ColumnOrName) -> Column:
     """Whether none of the values is null. Unlike `DataFrame.dropna`, this filter reaches the Parquet scan."""
     return reduce(operator.and_, (as_column(value).isNotNull() for value in values))
+
+
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether there are several distinct non-null values; null if there is none.
+
+    It costs less than counting them, and is exact where a variance of doubles may be just above zero.
+    """
+    return F.min(value) != F.max(value)

@@ -38,10 +38,13 @@ def frequent_sets(baskets: DataFrame, column: str, min_share: Fraction, min_coun
     baskets = materialize(baskets.select(F.col(column).alias("items"))).where(F.size("items") > 0)
     total = baskets.count()
     needed = max(math.ceil(total * min_share), min_count, 1)
+    if total < needed:
+        # No share expresses this, and at 100% a single long basket would have all of its subsets listed.
+        baskets, total = baskets.limit(0), needed
     # FP-growth takes a share and turns it back into a count; half a basket of slack makes that exact.
-    model = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1))).fit(baskets)
-    return model.freqItemsets.where(F.col("freq") >= needed).select(
+    model = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets)
+    return model.freqItemsets.select(
         F.sort_array("items").alias("items"),
         F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+        (F.col("freq") / total).alias("support"),
     )

@@ -1,9 +1,10 @@
 """Orders that break what the delivery analyses assume."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import not_null
+from tillroll.functions import varies
 from tillroll.operators.skew import join_skewed
 from tillroll.pizza.facts import is_delivered
 
@@ -18,8 +19,8 @@ def order_integrity_audit(
         .groupBy("order_id")
         .agg(
             F.lit(True).alias("has_lines"),
-            _varies("customer_id").alias("mixed_customer"),
-            _varies("order_time").alias("mixed_time"),
+            varies("customer_id").alias("mixed_customer"),
+            varies("order_time").alias("mixed_time"),
             F.bool_or(F.col("known_pizza").isNull()).alias("unknown_pizza"),
             F.min("order_time").alias("order_time"),
         )
@@ -43,8 +44,3 @@ def order_integrity_audit(
     found = F.array(*[F.when(applies, issue) for issue, applies in issues.items()])
     checked = orders.join(dispatches, "order_id", "full").select("order_id", F.explode(found).alias("issue"))
     return checked.where(not_null("issue"))
-
-
-def _varies(column: str) -> Column:
-    """Aggregate: whether there are several distinct non-null values, without the cost of counting them."""
-    return F.min(column) != F.max(column)

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import exact_mean, not_null
+from tillroll.functions import exact_mean, not_null, varies
 from tillroll.pizza.couriers import speed_kmh
 
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -47,9 +47,9 @@ def prep_time_fit(deliveries: DataFrame) -> DataFrame:
     correlation = F.try_divide(F.covar_pop(size, delay), F.stddev_pop(size) * F.stddev_pop(delay))
     return deliveries.where(not_null("order_time")).agg(
         F.count("*").alias("total_orders"),
-        F.regr_slope(delay, size).alias("slope"),
-        F.regr_intercept(delay, size).alias("intercept"),
-        correlation.alias("correlation"),
+        F.when(varies(size), F.regr_slope(delay, size)).alias("slope"),
+        F.when(varies(size), F.regr_intercept(delay, size)).alias("intercept"),
+        F.when(varies(size) & varies(delay), correlation).alias("correlation"),
     )
 
 
