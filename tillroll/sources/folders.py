@@ -5,8 +5,10 @@ Nothing here deletes. A folder that is in the way is set aside and stays availab
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +26,7 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for the path, and the fully qualified path on it."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -68,16 +70,26 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    """The statuses of the matching paths, sorted by name. Each stays in the JVM until it is asked for."""
+    file_system, hadoop_path = _resolve(spark, child(folder, pattern))
+    return file_system.globStatus(hadoop_path) or []
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in the folder that match a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, child(folder, pattern))
-    return sorted(status.getPath().getName() for status in file_system.globStatus(hadoop_path) or [])
+    return [status.getPath().getName() for status in _glob(spark, folder, pattern)]
+
+
+def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of those names, if there is one, without fetching the others."""
+    statuses = _glob(spark, folder, pattern)
+    return statuses[-1].getPath().getName() if statuses else None
 
 
 def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many paths match, without fetching their names."""
-    file_system, hadoop_path = _resolve(spark, child(folder, pattern))
-    return len(file_system.globStatus(hadoop_path) or [])
+    """How many names match, without fetching them."""
+    return len(_glob(spark, folder, pattern))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -54,10 +54,10 @@ class IncrementalTable:
 
     def next_batch_id(self) -> int:
         """The number of complete batches."""
-        started = folders.matching(self.spark, self.path, "batch-*")
-        if not started:
+        last_started = folders.last_matching(self.spark, self.path, "batch-*")
+        if last_started is None:
             return 0
-        newest = int(started[-1].removeprefix("batch-"))
+        newest = int(last_started.removeprefix("batch-"))
         return newest + 1 if self.has_batch(newest) else newest
 
     def _folder(self, batch_id: int) -> str:
