@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,6 +82,13 @@ def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
     assert_matches_sql(view.catch_up(), "stream_loyalty_points", data_dir)
 
 
+def test_tables_without_their_progress_are_refused(spark, worked_dir, tmp_path):
+    CurrentPlan(spark, worked_dir, str(tmp_path / "out")).catch_up()
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(FileExistsError, match="progress"):
+        CurrentPlan(spark, worked_dir, str(tmp_path / "copy")).start()
+
+
 def test_a_running_view_can_be_read_and_ignores_a_late_older_change(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {"subscriptions": [(1, 5, at("03-01"), "pro annual")]})
     view = CurrentPlan(spark, data_dir, str(tmp_path / "out"))

@@ -154,9 +154,10 @@ def test_topping_totals_come_largest_first(spark, worked_dir, name):
 
 
 def test_another_points_scheme(spark, worked_dir):
-    tables = load(spark, worked_dir, "purchases", "menu", "members")
+    purchases, menu, members = load(spark, worked_dir, "purchases", "menu", "members")
     scheme = points.PointsScheme(points_per_dollar=1, multiplier=3, bonus_product_id=2, last_bonus_day=5)
-    assert_rows(points.promotion_points(*tables, scheme, through=day("01-25")), [(1, 128, 121), (2, 15, 5)])
+    visits = points.bonus_visits(purchases, menu, scheme)
+    assert_rows(points.promotion_points(visits, members, scheme, through=day("01-25")), [(1, 128, 121), (2, 15, 5)])
 
 
 def test_another_tariff(spark, worked_dir):

@@ -7,7 +7,7 @@ from tillroll.operators.lists import explode_list, lookup_tokens
 from tillroll.operators.skew import join_skewed
 from tillroll.operators.temporal import nearest_to, relative_to
 from tillroll.pizza.recipes import recipe_toppings
-from tillroll.restaurant.members import visits
+from tillroll.restaurant.members import customer_visits
 from tillroll.sources.tables import load
 
 
@@ -44,14 +44,15 @@ def join_theta(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' visits from the join date on."""
     purchases, menu, members = load(spark, data_dir, "purchases", "menu", "members")
-    daily = visits(purchases, menu)
-    return relative_to(daily, members, "customer_id", "order_date", "joindate", "after", inclusive=True)
+    visits = customer_visits(purchases, menu).drop("lowest_product_id")
+    return relative_to(visits, members, "customer_id", "order_date", "joindate", "after", inclusive=True)
 
 
 def join_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's last visit before joining."""
     purchases, menu, members = load(spark, data_dir, "purchases", "menu", "members")
-    return nearest_to(visits(purchases, menu), members, "customer_id", "order_date", "joindate", "before")
+    visits = customer_visits(purchases, menu).drop("lowest_product_id")
+    return nearest_to(visits, members, "customer_id", "order_date", "joindate", "before")
 
 
 def join_coerced_key(spark: SparkSession, data_dir: str) -> DataFrame:

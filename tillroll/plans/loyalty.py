@@ -8,22 +8,32 @@ from tillroll.restaurant import points, spending
 from tillroll.sources.tables import load, tables_version
 
 INPUTS = ("purchases", "menu", "members")
+# Not a report: the four reports on members read this table instead of each grouping the purchases.
+_VISITS = "_work/visits"
 
 
 def run_loyalty_reports(spark: SparkSession, data_dir: str, output_dir: str, refresh: bool = False) -> DataFrame:
     """Check the three inputs, store each report in its own folder and return the row counts."""
     purchases, menu, members = load(spark, data_dir, *INPUTS)
-    reports = {
+    output = ReportFolder(spark, output_dir, tables_version(spark, data_dir, *INPUTS), refresh)
+
+    from_inputs = {
+        _VISITS: lambda: points.bonus_visits(purchases, menu),
         "customer_spend": lambda: spending.customer_spend(purchases, menu),
         "customer_visit_days": lambda: spending.customer_visit_days(purchases),
         "first_purchase": lambda: spending.first_purchase(purchases, menu),
         "best_seller": lambda: spending.best_seller(purchases, menu),
         "favourite_item": lambda: spending.favourite_item(purchases, menu),
-        "first_after_joining": lambda: membership.first_after_joining(purchases, menu, members),
-        "last_before_joining": lambda: membership.last_before_joining(purchases, menu, members),
-        "spend_before_joining": lambda: membership.spend_before_joining(purchases, menu, members),
         "loyalty_points": lambda: points.loyalty_points(purchases, menu),
-        "promotion_points": lambda: points.promotion_points(purchases, menu, members),
     }
-    output = ReportFolder(spark, output_dir, tables_version(spark, data_dir, *INPUTS), refresh)
-    return summary(spark, run_steps(spark, output.storing(reports)))
+    row_counts = run_steps(spark, output.storing(from_inputs))
+    del row_counts[_VISITS]
+
+    visits = spark.read.parquet(output.path(_VISITS))
+    from_visits = {
+        "first_after_joining": lambda: membership.first_after_joining(visits, menu, members),
+        "last_before_joining": lambda: membership.last_before_joining(visits, menu, members),
+        "spend_before_joining": lambda: membership.spend_before_joining(visits, members),
+        "promotion_points": lambda: points.promotion_points(visits, members),
+    }
+    return summary(spark, row_counts | run_steps(spark, output.storing(from_visits)))

@@ -1,7 +1,7 @@
 """What loyalty members bought before and after joining.
 
-Purchases are reduced to one row per customer and day before they meet `members`. However many rows a
-company card has, it then brings no more to the join than the calendar has days.
+Purchases are reduced to `customer_visits` before they meet `members`. However many rows a company card has, it
+then brings no more to the join than the calendar has days. `visits` is that table, fresh or stored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,34 +13,34 @@ from tillroll.operators.temporal import Side, nearest_to, relative_to
 from tillroll.restaurant.spending import favourite_products, priced, with_product_name
 
 
-def visits(purchases: DataFrame, menu: DataFrame, *further: Column) -> DataFrame:
-    """One row per known customer and day, undated included: `items`, `amount` and any further aggregates."""
+def customer_visits(purchases: DataFrame, menu: DataFrame, *further: Column) -> DataFrame:
+    """One row per known customer and day, undated included, with any `further` aggregates of the purchases."""
+    totals = [F.count("*").alias("items"), F.sum("price").alias("amount")]
     return (
         priced(purchases.where(not_null("customer_id")), menu)
         .groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("items"), F.sum("price").alias("amount"), *further)
+        .agg(*totals, F.min("product_id").alias("lowest_product_id"), *further)
     )
 
 
-def first_after_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def first_after_joining(visits: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The first item that each member bought strictly after the join date."""
-    return _nearest_item(purchases, menu, members, "after")
+    return _nearest_item(visits, menu, members, "after")
 
 
-def last_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def last_before_joining(visits: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The last item that each member bought strictly before the join date."""
-    return _nearest_item(purchases, menu, members, "before")
+    return _nearest_item(visits, menu, members, "before")
 
 
-def _nearest_item(purchases: DataFrame, menu: DataFrame, members: DataFrame, side: Side) -> DataFrame:
-    daily = visits(purchases, menu, F.min("product_id").alias("product_id"))
-    nearest = nearest_to(daily, members, "customer_id", "order_date", "joindate", side)
-    return with_product_name(nearest, menu)
+def _nearest_item(visits: DataFrame, menu: DataFrame, members: DataFrame, side: Side) -> DataFrame:
+    nearest = nearest_to(visits, members, "customer_id", "order_date", "joindate", side)
+    return with_product_name(nearest.withColumnRenamed("lowest_product_id", "product_id"), menu)
 
 
-def spend_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def spend_before_joining(visits: DataFrame, members: DataFrame) -> DataFrame:
     """Items and amount strictly before the join date. Members who bought nothing by then are absent."""
-    earlier = relative_to(visits(purchases, menu), members, "customer_id", "order_date", "joindate", "before")
+    earlier = relative_to(visits, members, "customer_id", "order_date", "joindate", "before")
     return earlier.groupBy("customer_id").agg(
         F.sum("items").alias("total_items"), F.sum("amount").alias("total_amount")
     )
@@ -85,7 +85,7 @@ def member_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
         for name, in_period in periods.items()
     ]
     profiles = (
-        members.join(visits(purchases, menu), "customer_id", "left")
+        members.join(customer_visits(purchases, menu), "customer_id", "left")
         .groupBy("customer_id", "joindate")
         .agg(*spends, F.count("order_date").alias("visit_days"), F.max("order_date").alias("last_visit"))
     )

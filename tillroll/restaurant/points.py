@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.restaurant.members import visits
+from tillroll.restaurant.members import customer_visits
 from tillroll.restaurant.spending import priced
 
 PROMOTION_END = date(2021, 1, 31)
@@ -40,14 +40,15 @@ def loyalty_points(purchases: DataFrame, menu: DataFrame, scheme: PointsScheme =
     return priced(purchases, menu).groupBy("customer_id").agg(points.alias("points"))
 
 
+def bonus_visits(purchases: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_SCHEME) -> DataFrame:
+    """`customer_visits` with the `bonus_product_amount` spent on each."""
+    return customer_visits(purchases, menu, scheme.bonus_product_amount().alias("bonus_product_amount"))
+
+
 def promotion_points(
-    purchases: DataFrame,
-    menu: DataFrame,
-    members: DataFrame,
-    scheme: PointsScheme = STANDARD_SCHEME,
-    through: date = PROMOTION_END,
+    visits: DataFrame, members: DataFrame, scheme: PointsScheme = STANDARD_SCHEME, through: date = PROMOTION_END
 ) -> DataFrame:
-    """Members' points with both bonuses.
+    """Members' points with both bonuses, from the `bonus_visits` of the same scheme.
 
     `points` follows the house rule: all purchases count, the joining bonus lasts eight days, and where
     either date is null not even the bonus product earns a bonus. `points_as_asked` is the balance on the
@@ -58,8 +59,7 @@ def promotion_points(
     house = F.when(dated, _visit_points(scheme, scheme.last_bonus_day)).otherwise(without_bonus)
     asked = F.when(F.col("order_date") <= through, _visit_points(scheme, scheme.last_bonus_day - 1))
     return (
-        _visits_with_bonus(purchases, menu, scheme)
-        .join(members, "customer_id")
+        visits.join(members, "customer_id")
         .groupBy("customer_id")
         .agg(F.sum(house).alias("points"), F.sum(asked.otherwise(0)).alias("points_as_asked"))
     )
@@ -70,7 +70,7 @@ def points_balances(
 ) -> DataFrame:
     """`total_items` and `points` of every known customer, with the joining bonus for those who are members."""
     return (
-        _visits_with_bonus(purchases, menu, scheme)
+        bonus_visits(purchases, menu, scheme)
         .join(members, "customer_id", "left")
         .groupBy("customer_id")
         .agg(
@@ -80,10 +80,6 @@ def points_balances(
     )
 
 
-def _visits_with_bonus(purchases: DataFrame, menu: DataFrame, scheme: PointsScheme) -> DataFrame:
-    return visits(purchases, menu, scheme.bonus_product_amount().alias("bonus_product_amount"))
-
-
 def _visit_points(scheme: PointsScheme, last_bonus_day: int) -> Column:
     just_joined = F.datediff("order_date", "joindate").between(0, last_bonus_day)
     multiplied = F.when(just_joined, F.col("amount")).otherwise(F.col("bonus_product_amount"))

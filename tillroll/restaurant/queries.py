@@ -6,6 +6,10 @@ from tillroll.restaurant import members, points, recommendations, segments, spen
 from tillroll.sources.tables import load
 
 
+def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points.bonus_visits(*load(spark, data_dir, "purchases", "menu"))
+
+
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each customer spent."""
     return spending.customer_spend(*load(spark, data_dir, "purchases", "menu"))
@@ -43,17 +47,17 @@ def top_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_after_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought first after joining."""
-    return members.first_after_joining(*load(spark, data_dir, "purchases", "menu", "members"))
+    return members.first_after_joining(_visits(spark, data_dir), *load(spark, data_dir, "menu", "members"))
 
 
 def last_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought last before joining."""
-    return members.last_before_joining(*load(spark, data_dir, "purchases", "menu", "members"))
+    return members.last_before_joining(_visits(spark, data_dir), *load(spark, data_dir, "menu", "members"))
 
 
 def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's items and spend before joining."""
-    return members.spend_before_joining(*load(spark, data_dir, "purchases", "menu", "members"))
+    return members.spend_before_joining(_visits(spark, data_dir), *load(spark, data_dir, "members"))
 
 
 def purchases_nearest_joining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's points when everything earns double just after joining."""
-    return points.promotion_points(*load(spark, data_dir, "purchases", "menu", "members"))
+    return points.promotion_points(_visits(spark, data_dir), *load(spark, data_dir, "members"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import not_null
-from tillroll.restaurant.members import visits
+from tillroll.restaurant.members import customer_visits
 from tillroll.sources.folders import materialize
 
 # Centres that move less than this many standard deviations have settled.
@@ -21,7 +21,7 @@ def customer_segments(purchases: DataFrame, menu: DataFrame, segments: int = 5,
     spend, so that one company card doesn't dwarf everyone else. Each is scaled to mean 0 and variance 1.
     """
     customers = materialize(
-        visits(purchases.where(not_null("order_date")), menu)
+        customer_visits(purchases.where(not_null("order_date")), menu)
         .groupBy("customer_id")
         .agg(
             F.unix_date(F.max("order_date")).alias("last_day"),

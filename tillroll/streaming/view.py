@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.sources.folders import child
+from tillroll.sources.folders import child, count_matching, exists
 from tillroll.sources.incremental import IncrementalTable
 from tillroll.sources.tables import stream_table
 
@@ -39,9 +39,13 @@ class LiveView(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It polls at an interval such as '1 minute', or else stops when caught up."""
+        progress = child(self.output_dir, "progress")
+        if not exists(self.spark, progress) and count_matching(self.spark, self.output_dir, "*/batch-*"):
+            # Batch ids would start again, and the new batches would pass for ones that are already stored.
+            raise FileExistsError(f"{self.output_dir} holds a view's tables but not its progress")
         writer = self.source().writeStream.outputMode("update").foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", child(self.output_dir, "progress")).start()
+        return writer.option("checkpointLocation", progress).start()
 
     def catch_up(self) -> DataFrame:
         """Absorb everything that has arrived so far and return the result."""
