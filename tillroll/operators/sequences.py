@@ -1,4 +1,4 @@
-"""Row numbers, neighbours and concatenation over ordered groups of any size.
+"""Row numbers, neighbours, running totals and concatenation over ordered groups of any size.
 
 A plain window sorts each group in one task. Here a hot group is cut at sampled positions into slices that
 are sorted in parallel. One summary row per slice then carries what crosses the cuts: how many rows came
@@ -158,6 +158,33 @@ class OrderedGroups:
         )
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """Add the sum of `amount` over the earlier rows of each row's group, 0 in its first row.
+
+    Every group is cut into slices by its size, so none is sorted in one task. Rows that tie in `order` follow
+    one another in any order. The rows are read more than once, so materialize them if they are costly.
+    """
+    sliced = _with_slices(rows, F.lit(True), [*keys, *order], rows.count())
+    slice_id = F.struct(*keys, _SLICE)
+    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Only a slice that continues a group has something carried in, so there is at most one row per cut.
+    carried = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(F.sum(amount).alias("_total"))
+        .select(slice_id.alias("_slice_id"), F.sum("_total").over(earlier_slices).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    return (
+        sliced.withColumn(name, F.sum(amount).over(earlier_rows))
+        .join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
+        .withColumn(name, F.zeroifnull(name) + F.zeroifnull("_carried"))
+        .drop(_HOT, _SLICE, "_slice_id", "_carried")
+    )
+
+
 def _with_slices(rows: DataFrame, is_hot: Column, position: Sequence[str], hot_rows: int) -> DataFrame:
     """Number each hot row by how many sampled rows, the cuts, lie at or before its position.
 

@@ -33,6 +33,11 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    return _resolve(spark, path)[1].toString()
+
+
 def beside(spark: SparkSession, path: str, *folders: str) -> str:
     """The same name under a neighbouring folder: `a/b` beside `_x` is `a/_x/b`."""
     _, hadoop_path = _resolve(spark, path)
