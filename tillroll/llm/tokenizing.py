@@ -1,13 +1,14 @@
 """Turning texts into token ids with a `tokenizers` vocabulary, without encoding the same word again and again."""
 
+import codecs
 import json
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,8 @@ _MAX_REMEMBERED_BYTES = 2**26
 # What a remembered piece costs apart from its text and its ids.
 _ENTRY_BYTES = 128
 _PUNCTUATION = ".,;:!?"
+# Latin and Cyrillic letters, which are letters in every version of Unicode. Such a piece is never split further.
+_ONE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
 
 
 def default_tokenizer_file() -> str:
@@ -73,9 +76,8 @@ class TextEncoder:
         for rows in text_chunks(texts):
             # The parts of pre-tokenized input are encoded independently, at less cost than a batch of texts.
             encoding = self._tokenizer.encode(texts[rows].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, self.id_type).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(rows.stop - rows.start + 1)) * self.id_type.itemsize
-            yield from (packed[start:end] for start, end in pairwise(cuts.tolist()))
+            cuts = np.searchsorted(encoding.word_ids, np.arange(rows.stop - rows.start + 1))
+            yield from self._packed(encoding.ids, cuts)
 
     def _encode_by_pieces(self, texts: pa.Array) -> list[bytes]:
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
@@ -83,13 +85,34 @@ class TextEncoder:
         pieces = _pieces(texts)
         coded = pieces.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [piece for piece in distinct if piece not in self._known]
-        self._known.update(zip(new, self._encode_each(pa.array(new, pa.large_string()))))
-        self._known_bytes += len(new) * _ENTRY_BYTES + 2 * sum(map(len, new))
-
+        self._learn(coded.dictionary.filter(~np.fromiter(map(self._known.__contains__, distinct), bool)))
         ids = pa.array(map(self._known.get, distinct), pa.large_binary()).take(coded.indices)
         return pc.binary_join(pa.LargeListArray.from_arrays(pieces.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
 
+    def _learn(self, pieces: pa.Array) -> None:
+        """Remember the ids of new pieces. Single words go straight to the tokenizer's model, at a third of the cost."""
+        is_word = pc.match_substring_regex(pieces, _ONE_WORD)
+        words, others = pieces.filter(is_word).to_numpy(zero_copy_only=False), pieces.filter(pc.invert(is_word))
+        ids, ends, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in _in_byte_alphabet(words):
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        self._known.update(zip(words, self._packed(ids, ends)))
+        self._known.update(zip(others.to_pylist(), self._encode_each(others)))
+        self._known_bytes += len(pieces) * _ENTRY_BYTES + 2 * pieces.nbytes
+
+    def _packed(self, ids: Sequence[int], cuts: Sequence[int]) -> list[bytes]:
+        packed = np.array(ids, self.id_type).tobytes()
+        return [packed[start:end] for start, end in pairwise(np.multiply(cuts, self.id_type.itemsize).tolist())]
+
+
+def _in_byte_alphabet(lines: Sequence[str]) -> list[str]:
+    """As byte-level models spell text: a visible Latin-1 byte as itself, and the others from U+0100 on in order."""
+    stand_ins = map(chr, count(256))
+    alphabet = "".join(chr(byte) if byte > 32 and chr(byte).isprintable() else next(stand_ins) for byte in range(256))
+    spelled, _ = codecs.charmap_decode("\n".join([*lines, ""]).encode(), "strict", alphabet)
+    return spelled.split(alphabet[ord("\n")])[:-1]
+
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether no token of this tokenizer can reach across the cuts that `_pieces` makes."""
