@@ -2,10 +2,3 @@
 
 Operators read only the columns that they name, usually `doc_id` and `text`, so other columns may have any name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Code that runs in tasks travels with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.arrays import Batches
-from tillroll.llm.files import open_file
 from tillroll.operators.sizes import shuffle_width
+from tillroll.sources.files import open_file
 from tillroll.sources.folders import materialize
 
 BLOCK_TOKENS = 2**21

@@ -19,11 +19,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.arrays import Batches, chunks, starts_of
 from tillroll.llm.documents import doc_id, whole_text
-from tillroll.llm.files import create_file, open_file
 from tillroll.llm.seekable import FrameReader, FrameWriter
 from tillroll.llm.tokenizing import TextEncoder
 from tillroll.operators.sizes import shuffle_width
 from tillroll.sources import folders, sinks
+from tillroll.sources.files import create_file, open_file
 
 FILE_TOKENS = 2**27
 # Bounds the seek table, and the catalog rows that a task holds.
