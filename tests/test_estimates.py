@@ -136,11 +136,7 @@ def test_equal_customers_share_a_segment(spark, tmp_path):
     assert_rows(found, [(customer, 0, 1, 5, 0) for customer in range(7)])
 
 
-@pytest.mark.parametrize("max_matrix_products", [1_000, 3])
-def test_recommendations_are_untried_and_beat_popularity(
-    spark, data_dir, is_realistic, monkeypatch, max_matrix_products
-):
-    monkeypatch.setattr(recommendations, "MAX_MATRIX_PRODUCTS", max_matrix_products)
+def test_recommendations_are_untried_and_beat_popularity(spark, data_dir, is_realistic):
     tried, later = defaultdict(set), defaultdict(set)
     bought = """
         SELECT customer_id, product_id, order_date < '2021-10-01' FROM purchases JOIN menu USING (product_id)
@@ -174,6 +170,16 @@ def test_recommendations_ignore_later_purchases(spark, awkward_dir):
     assert_rows(recommendations.menu_recommendations(purchases, menu), expected)
 
 
+def test_unsold_products_do_not_change_the_recommendations(spark, sample_dir):
+    purchases, menu = load(spark, sample_dir, "purchases", "menu")
+
+    def with_menu_of(size):
+        unsold = spark.range(size - menu.count()).selectExpr("id + 1000000", "'unsold'", "1")
+        return rows_of(recommendations.menu_recommendations(purchases, menu.union(unsold)))
+
+    assert_rows(with_menu_of(1_001), with_menu_of(1_000))
+
+
 def test_predicted_durations_beat_the_median(spark, data_dir, is_realistic):
     found = rows_of(QUERIES["delivery_duration_model"](spark, data_dir))
     trips = "FROM runner_orders WHERE distance > 0 AND duration > 0 AND pickup_time"
@@ -220,6 +226,16 @@ def test_churn_risk_ignores_later_changes(spark, awkward_dir):
     assert_rows(churn_risk.churn_risk_model(changes).drop("churned"), expected)
 
 
+def test_churn_risk_learns_from_the_oldest_changes(spark, tmp_path):
+    long_ago = at("01-01") - timedelta(days=3_000)
+    changes = [(1, long_ago, "brief"), (1, long_ago + timedelta(days=45), "churn")]
+    changes += [(2, long_ago, "lasting"), (2, long_ago + timedelta(days=900), "churn")]
+    changes += [(3, at("09-20"), "brief"), (4, at("09-20"), "lasting")]
+    folder = write_tables(tmp_path, {"subscriptions": [(number, *change) for number, change in enumerate(changes)]})
+    risks = dict(rows_of(QUERIES["churn_risk_model"](spark, folder).select("plan_name", "risk")))
+    assert risks["brief"] > risks["lasting"]
+
+
 DAILY_DEMAND = """
     SELECT pizza_id, day, count(order_id)
     FROM (SELECT pizza_id, DATE '{}' + unnest(range(28))::INT AS day FROM pizza_names)
@@ -249,6 +265,17 @@ def test_the_forecast_continues_a_trend_and_is_zero_for_a_type_never_ordered(spa
     assert_rows(found.where(~F.col("forecast").eqNullSafe(0.0)), expected)
 
 
+def test_the_oldest_week_affects_the_forecast(spark, tmp_path):
+    def saturdays(oldest):
+        weeks_ago = [60] * oldest + list(range(1, 60)) * 3
+        lines = [(1, 1, 1, None, None, at("12-04 19:00") - timedelta(weeks=weeks)) for weeks in weeks_ago]
+        folder = write_tables(tmp_path / str(oldest), {"customer_orders": lines, "pizza_names": [(1, "steady")]})
+        return [row[3] for row in sorted(rows_of(QUERIES["pizza_demand_forecast"](spark, folder)))[::7]]
+
+    assert saturdays(oldest=3) == pytest.approx([3] * 4)
+    assert saturdays(oldest=500) != pytest.approx([3] * 4, rel=0.01)
+
+
 def test_the_forecast_beats_the_recent_mean(spark, sample_data):
     recent = Counter()
     for pizza, _, demand in fetch(sample_data / "sf0.1", DAILY_DEMAND.format("2021-11-06")):

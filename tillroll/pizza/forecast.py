@@ -1,5 +1,6 @@
 """Forecasting daily demand for each type of pizza."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +10,23 @@ from tillroll.sources.folders import materialize
 
 FORECAST_START = date(2021, 12, 4)
 FORECAST_DAYS = 28
-TREND_WEEKS = 26
-# Over fewer weeks a slope is mostly noise, so the forecast stays level.
-MIN_TREND_WEEKS = 8
+HALF_LIFE_WEEKS = 8.0
 # A type that sold this many pizzas gets a weekly rhythm that is half its own and half that of all types.
 RHYTHM_SHRINKAGE = 2_000
 
 
 def pizza_demand_forecast(
-    customer_orders: DataFrame, pizza_names: DataFrame, start: date = FORECAST_START, days: int = FORECAST_DAYS
+    customer_orders: DataFrame,
+    pizza_names: DataFrame,
+    start: date = FORECAST_START,
+    days: int = FORECAST_DAYS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Each named type's `forecast` and real `total_pizza` for every day from `start`, learned before `start`.
 
-    The forecast is a straight line through the type's weekly totals of the last half year, or since it was
-    first ordered. It is shared out over the week by the rhythm of the type's whole history. Lines are read
-    once, into counts per type and day.
+    The forecast is a straight line through all the type's weekly totals since it was first ordered, in which a
+    week's weight halves every `half_life_weeks`. It is shared out over the week by the rhythm of the type's whole
+    history. Lines are read once, into counts per type and day.
     """
     end = F.date_add(F.lit(start), days).cast("timestamp_ntz")
     daily = materialize(
@@ -33,7 +36,7 @@ def pizza_demand_forecast(
     )
     day, lines = F.col("day"), F.col("lines")
     week, weekday = F.floor(day / 7), F.pmod(day, F.lit(7))
-    past, recent = day < 0, day.between(-7 * TREND_WEEKS, -1)
+    past = day < 0
 
     def total(value: Column, when: Column) -> Column:
         return F.sum(F.when(when, value).otherwise(0))
@@ -42,29 +45,52 @@ def pizza_demand_forecast(
     history = daily.groupBy("pizza_id").agg(
         total(lines, past).alias("sold"),
         F.array(*by_weekday).alias("sold_by_weekday"),
-        F.least(-F.min(F.when(past, week)), F.lit(TREND_WEEKS)).alias("weeks"),
-        total(lines, recent).alias("recent"),
-        total(lines * week, recent).alias("recent_times_week"),
         F.map_from_entries(F.collect_list(F.when(~past, F.struct("day", "lines")))).alias("actual"),
     )
     common_rhythm = daily.agg(F.array(*[F.try_divide(sold, total(lines, past)) for sold in by_weekday])).scalar()
     sold_on_weekday = F.get("sold_by_weekday", weekday) + F.get(common_rhythm, weekday) * RHYTHM_SHRINKAGE
     share = sold_on_weekday / (F.col("sold") + RHYTHM_SHRINKAGE)
+    weekly = daily.where(past).groupBy("pizza_id", week.alias("week")).agg(F.sum(lines).cast("double").alias("sold"))
     return (
         pizza_names.join(history, "pizza_id", "left")
+        .join(_trends(weekly, half_life_weeks), "pizza_id", "left")
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select(
             "pizza_id",
             F.date_add(F.lit(start), day).alias("order_date"),
             F.coalesce(F.col("actual")[day], F.lit(0)).alias("total_pizza"),
-            F.greatest(_weekly_level(week) * share, F.lit(0.0)).alias("forecast"),
+            F.greatest((F.col("level") + F.col("slope") * week) * share, F.lit(0.0)).alias("forecast"),
         )
     )
 
 
-def _weekly_level(week: Column) -> Column:
-    """The least-squares line through the totals of weeks -`weeks` to -1, where a week without sales is 0."""
-    sold, weeks = F.col("recent"), F.col("weeks")
-    middle = -(weeks + 1) / 2
-    slope = F.try_divide(F.col("recent_times_week") - middle * sold, weeks * (weeks * weeks - 1) / 12)
-    return sold / weeks + F.when(weeks >= MIN_TREND_WEEKS, slope * (week - middle)).otherwise(0.0)
+def _trends(weekly: DataFrame, half_life_weeks: float) -> DataFrame:
+    """Each type's weighted least-squares line, as its `level` in week 0 and its `slope`. A week without sales is 0.
+
+    The slope is shrunk by t² / (t² + 1), where t is its ratio to its standard error. So it fades smoothly where
+    there are few weeks or much noise.
+    """
+    week, sold = F.col("week"), F.col("sold")
+
+    def weight(of_week: Column) -> Column:
+        return F.pow(F.lit(2.0), of_week / half_life_weeks)
+
+    def over_all_weeks(term: Callable[[Column], Column]) -> Column:
+        weeks = F.sequence(F.min(week), F.lit(-1))
+        return F.aggregate(weeks, F.lit(0.0), lambda total, one: total + weight(one) * term(one))
+
+    weights = over_all_weeks(lambda _: F.lit(1))
+    means = weekly.groupBy("pizza_id").agg(
+        (over_all_weeks(lambda one: one) / weights).alias("week"),
+        (over_all_weeks(lambda one: one * one) / weights).alias("week_squared"),
+        (weights * weights / over_all_weeks(weight)).alias("effective_weeks"),
+        (F.sum(weight(week) * sold) / weights).alias("sold"),
+        (F.sum(weight(week) * sold * sold) / weights).alias("sold_squared"),
+        (F.sum(weight(week) * sold * week) / weights).alias("sold_times_week"),
+    )
+    covariance = F.col("sold_times_week") - sold * week
+    fitted = F.try_divide(covariance, F.col("week_squared") - week * week)
+    signal = fitted * covariance * F.greatest(F.col("effective_weeks") - 2, F.lit(0.0))
+    noise = F.greatest(F.col("sold_squared") - sold * sold - fitted * covariance, F.lit(0.0))
+    slope = F.zeroifnull(fitted * F.try_divide(signal, signal + noise))
+    return means.withColumn("slope", slope).select("pizza_id", "slope", (sold - F.col("slope") * week).alias("level"))

@@ -1,16 +1,14 @@
 """Menu items that a customer hasn't tried and is likely to buy.
 
-The model predicts the liking for each product linearly from the liking for all others, by ridge regression
-in closed form (Steck, 'Embarrassingly Shallow Autoencoders for Sparse Data', 2019). It trains in one pass and
-its size depends only on the menu. A menu too large for that gets a simpler model that is all joins.
+The model is item-to-item similarity, made of joins and the same for a menu of any size. Two products are similar if
+those who favour the one like the other, as a cosine. A customer is offered what is most similar to their favourites,
+and after that what everyone likes. Only favourites are paired with a customer's other purchases, so the work grows
+with the purchases and not with their square.
 """
 
-from collections.abc import Callable, Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_per_group
@@ -20,121 +18,85 @@ from tillroll.restaurant.spending import units_bought
 from tillroll.sources.folders import materialize
 
 TRAINING_CUTOFF = date(2021, 10, 1)
-# The weights are a square matrix of doubles, so this limit keeps them within 8 MB.
-MAX_MATRIX_PRODUCTS = 1_000
-# Customers whose baskets a task holds as one dense block.
-_BLOCK_CUSTOMERS = 2_048
-
-Batches = Iterator[pa.RecordBatch]
 
 
 def menu_recommendations(
-    purchases: DataFrame, menu: DataFrame, cutoff: date = TRAINING_CUTOFF, places: int = 5
+    purchases: DataFrame,
+    menu: DataFrame,
+    cutoff: date = TRAINING_CUTOFF,
+    places: int = 5,
+    favourites: int = 10,
+    neighbours: int = 20,
 ) -> DataFrame:
     """The best untried products, by `place`, for each known customer with a purchase before `cutoff`.
 
-    Only those purchases are learned from. A customer gets fewer rows only if fewer products remain.
+    All those purchases are learned from, and no others. A customer's taste is told by their most bought `favourites`,
+    and each product suggests its most similar `neighbours`. A customer gets fewer rows only if fewer products remain.
     """
     training = purchases.where(F.col("customer_id").isNotNull() & (F.col("order_date") < cutoff))
-    # The logarithm lets repeat purchases count, without letting heavy buyers decide for everyone.
-    likings = units_bought(training, menu).select(
-        "customer_id", "product_id", F.log1p("total_purchased").alias("liking")
-    )
-    products = menu.select("product_id").take(MAX_MATRIX_PRODUCTS + 1)
-    if 0 < len(products) <= MAX_MATRIX_PRODUCTS:
-        return _by_regression(likings, np.sort([row.product_id for row in products]), places)
-    return _by_favourite(materialize(likings), menu, places)
+    likings = materialize(_likings(units_bought(training, menu), favourites))
+    favoured = F.sum(F.when(F.col("is_favourite"), F.col("liking")))
+    totals = likings.groupBy("product_id").agg(F.sum("liking").alias("liked"), favoured.alias("favoured"))
+    products = materialize(menu.select("product_id").join(totals, "product_id", "left"))
 
-
-def _by_regression(likings: DataFrame, product_ids: np.ndarray, places: int) -> DataFrame:
-    # A basket is no longer than the menu.
-    baskets = materialize(
-        likings.groupBy("customer_id").agg(F.collect_list(F.struct("product_id", "liking")).alias("basket"))
+    tastes = likings.where("is_favourite").select(
+        "customer_id", F.col("product_id").alias("favourite"), F.col("liking").alias("fondness")
     )
-    blocks = _block_reader(product_ids)
-    weights = likings.sparkSession.sparkContext.broadcast(_fit_weights(baskets, blocks, len(product_ids)))
-
-    def recommend(batches: Batches) -> Batches:
-        for customer_ids, liked in blocks(batches):
-            scores = np.where(liked > 0, -np.inf, liked @ weights.value)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            customer, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            columns = [customer_ids[customer], (place + 1).astype(np.int32), product_ids[best[customer, place]]]
-            yield pa.record_batch(columns, ["customer_id", "place", "product_id"])
-
-    return baskets.mapInArrow(recommend, "customer_id bigint, place int, product_id bigint")
-
-
-def _block_reader(product_ids: np.ndarray) -> Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """A function from baskets to blocks of customer ids and their customer-by-product likings.
-
-    As a closure it travels with the task, so executors don't need this package.
-    """
-
-    def blocks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK_CUSTOMERS):
-                block = batch.slice(start, _BLOCK_CUSTOMERS)
-                entries = block["basket"].flatten()
-                customers = np.repeat(np.arange(block.num_rows), block["basket"].value_lengths())
-                products = np.searchsorted(product_ids, entries.field("product_id"))
-                liked = np.zeros((block.num_rows, len(product_ids)))
-                liked[customers, products] = entries.field("liking")
-                yield block["customer_id"].to_numpy(), liked
-
-    return blocks
-
-
-def _fit_weights(baskets: DataFrame, blocks: Callable, size: int) -> np.ndarray:
-    """Each task forms the Gram matrix of its customers, Spark adds these up, and one inverse solves the model."""
+    similar = materialize(_most_similar(tastes, likings, products, neighbours))
+    suggested = join_skewed(tastes, similar, "favourite").select(
+        "customer_id", "product_id", (F.col("fondness") * F.col("similarity")).alias("score")
+    )
+    tried = likings.select("customer_id", "product_id", F.lit(True).alias("tried"))
+    untried = (
+        suggested.unionByName(_popular(likings, products, places), allowMissingColumns=True)
+        .unionByName(tried, allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.max("tried").alias("tried"))
+        .where(F.col("tried").isNull())
+    )
+    order = [_steady("score").desc_nulls_last(), F.asc_nulls_last("rank"), "product_id"]
+    best = top_per_group(untried, ["customer_id"], order, places, place="place")
+    return best.select("customer_id", "place", "product_id")
 
-    def partial_gram(batches: Batches) -> Batches:
-        gram = sum((liked.T @ liked for _, liked in blocks(batches)), np.zeros((size, size))).ravel()
-        cells = np.flatnonzero(gram)
-        yield pa.record_batch([cells, gram[cells]], ["cell", "value"])
 
-    partial = baskets.mapInArrow(partial_gram, "cell bigint, value double")
-    summed = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros((size, size))
-    gram.flat[summed["cell"].to_numpy()] = summed["value"].to_numpy()
+def _steady(name: str) -> Column:
+    """A sum in single precision, so that the order in which it was added up doesn't break its ties."""
+    return F.col(name).cast("float")
 
-    # A penalty that grows with the data keeps the model's character the same at any scale.
-    penalty = max(gram.diagonal().mean(), 1.0)
-    # Not `linalg.inv`: in some OpenBLAS builds it deadlocks after a fork, such as the one that starts the JVM.
-    eigenvalues, eigenvectors = np.linalg.eigh(gram)
-    inverse = (eigenvectors / (eigenvalues + penalty)) @ eigenvectors.T
-    return np.eye(size) - inverse / inverse.diagonal()
 
+def _likings(units: DataFrame, favourites: int) -> DataFrame:
+    """The logarithm lets repeat purchases count, and `share` keeps heavy buyers from deciding for everyone."""
+    liking = F.log1p("total_purchased")
+    # This window sees at most one row per menu product.
+    customer = Window.partitionBy("customer_id")
+    preference = F.row_number().over(customer.orderBy(F.desc("total_purchased"), "product_id"))
+    return units.select(
+        "customer_id",
+        "product_id",
+        liking.alias("liking"),
+        (liking / F.sum(liking).over(customer)).alias("share"),
+        (preference <= favourites).alias("is_favourite"),
+    )
 
-def _by_favourite(likings: DataFrame, menu: DataFrame, places: int) -> DataFrame:
-    """Recommend what customers with the same favourite product like, and after that what everyone likes.
 
-    A customer who has tried n products finds the best untried ones among a list's first n + `places`. So
-    only that many candidates are looked up, and none that could win is missed.
-    """
-    customers = materialize(
-        likings.groupBy("customer_id").agg(
-            F.min_by("product_id", F.struct(-F.col("liking"), "product_id")).alias("favourite"),
-            (F.count("*") + places).alias("depth"),
-        )
-    )
-    dislike = (-F.sum("liking")).alias("dislike")
-    # This window sees at most one row per menu product.
-    peer_rank = F.row_number().over(Window.partitionBy("favourite").orderBy("dislike", "product_id"))
-    among_peers = likings.join(customers, "customer_id").groupBy("favourite", "product_id").agg(dislike)
-    among_peers = among_peers.select("favourite", peer_rank.cast("bigint").alias("rank"), "product_id")
-    overall = menu.join(likings.groupBy("product_id").agg(dislike), "product_id", "left")
-    overall = materialize(overall.select("product_id", "dislike").fillna({"dislike": 0.0}))
-    overall = OrderedGroups.of(overall, [], ["dislike", "product_id"]).with_columns(rank=row_number()).rows
-
-    slots = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
-    from_peers = join_skewed(slots, among_peers, ["favourite", "rank"]).withColumn("tier", F.lit(1))
-    from_everyone = join_skewed(slots, overall.drop("dislike"), "rank").withColumn("tier", F.lit(2))
-    untried = (
-        from_peers.unionByName(from_everyone)
-        .groupBy("customer_id", "product_id")
-        .agg(F.min(F.struct("tier", "rank")).alias("preference"))
-        .join(likings, ["customer_id", "product_id"], "left_anti")
+def _most_similar(tastes: DataFrame, likings: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
+    together = (
+        tastes.join(likings, "customer_id")
+        .where(F.col("favourite") != F.col("product_id"))
+        .groupBy("favourite", "product_id")
+        .agg(F.sum(F.col("fondness") * F.col("share")).alias("together"))
+        .join(products.select(F.col("product_id").alias("favourite"), "favoured"), "favourite")
+        .join(products.select("product_id", "liked"), "product_id")
     )
-    best = top_per_group(untried, ["customer_id"], ["preference"], places, place="place")
-    return best.select("customer_id", "place", "product_id")
+    similarity = (F.col("together") / F.sqrt(F.col("favoured") * F.col("liked"))).alias("similarity")
+    pairs = together.select("favourite", "product_id", similarity)
+    return top_per_group(pairs, ["favourite"], [_steady("similarity").desc(), "product_id"], neighbours)
+
+
+def _popular(likings: DataFrame, products: DataFrame, places: int) -> DataFrame:
+    """For a customer who has tried n products, the n + `places` most liked by `rank`, which hold enough untried."""
+    disliked = products.select("product_id", (-F.zeroifnull(_steady("liked"))).alias("dislike"))
+    chart = OrderedGroups.of(disliked, [], ["dislike", "product_id"]).with_columns(rank=row_number()).rows
+    depths = likings.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
+    slots = depths.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    return join_skewed(slots, materialize(chart.drop("dislike")), "rank")

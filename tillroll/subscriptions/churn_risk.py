@@ -13,7 +13,6 @@ RISK_CUTOFF = date(2021, 10, 1)
 # Time is counted in periods from the cutoff, which starts period 0. The horizon is 90 days.
 PERIOD_DAYS = 30
 HORIZON_PERIODS = 3
-TRAINING_SNAPSHOTS = 12
 # A group seen this often gets a risk halfway between its own rate and that of the wider group.
 SHRINKAGE = 30.0
 
@@ -21,7 +20,7 @@ SHRINKAGE = 30.0
 def churn_risk_model(subscriptions: DataFrame, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """For each customer on a plan at `cutoff`: the `risk` of leaving within 90 days, and whether they did.
 
-    The model learns from snapshots of all subscribers at the starts of earlier periods, whose own 90 days
+    The model learns from snapshots of all subscribers at the starts of all earlier periods whose own 90 days
     ended by the cutoff. The risk is the share of those on the same plan, for about as long, who then left.
     Changes from the cutoff on are used only for `churned`.
     """
@@ -74,9 +73,8 @@ def _spells(changes: DataFrame) -> DataFrame:
 
 
 def _past_outcomes(spells: DataFrame) -> DataFrame:
-    """Over the training snapshots: `subscribers` per plan and tenure, and the share that left in time."""
-    first = F.greatest(F.col("period") + 1, F.lit(1 - HORIZON_PERIODS - TRAINING_SNAPSHOTS))
-    last = F.least("next_period", F.lit(-HORIZON_PERIODS))
+    """Over all snapshots: `subscribers` per plan and tenure, and the share that left in time."""
+    first, last = F.col("period") + 1, F.least("next_period", F.lit(-HORIZON_PERIODS))
     snapshot = F.col("snapshot")
     left_in_time = F.count_if(F.col("next_churn_period") < snapshot + HORIZON_PERIODS)
     return (
