@@ -1,5 +1,6 @@
 """Reading tables, and the shared working folder."""
 
+import os
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from tests.datasets import add_file, day
 from tests.support import assert_rows
+from tillroll.session import overridden
 from tillroll.sources import folders
 from tillroll.sources.schemas import SchemaMismatch
 from tillroll.sources.tables import load_table, stream_table
@@ -34,6 +36,45 @@ def test_a_table_is_checked_again_after_it_changes(spark, tmp_path):
         load_table(spark, str(tmp_path), "members")
 
 
+@pytest.mark.parametrize("folder", ["", "dt=2021-01/"])
+@pytest.mark.parametrize(
+    ("columns", "problem"),
+    [({"joined": [day("01-10")]}, "joindate is missing"), ({"joindate": ["2021"]}, "joindate is string, not date")],
+)
+def test_the_last_file_of_a_folder_is_checked_too(spark, tmp_path, folder, columns, problem):
+    files = tmp_path / "members.parquet" / folder
+    files.mkdir(parents=True)
+    for number in range(3):
+        pq.write_table(pa.table({"customer_id": [number], "joindate": [day("01-10")]}), files / f"{number}.parquet")
+    load_table(spark, str(tmp_path), "members")
+    pq.write_table(pa.table({"customer_id": [3], **columns}), files / "3 [last].parquet")
+    with pytest.raises(SchemaMismatch, match=rf"members.{problem} \(in .*last"):
+        load_table(spark, str(tmp_path), "members")
+
+
+def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path):
+    add_file(tmp_path, "members", [(1, None)])
+    with overridden(spark, {"fs.viewfs.mounttable.store.link./tables": tmp_path.as_uri()}):
+        assert_rows(load_table(spark, "viewfs://store/tables", "members"), [(1, None)])
+        pq.write_table(pa.table({"customer_id": [2]}), tmp_path / "members.parquet" / "part-1.parquet")
+        with pytest.raises(SchemaMismatch, match="members.joindate is missing"):
+            load_table(spark, "viewfs://store/tables", "members")
+
+
+@pytest.mark.parametrize("name", ["part-0", "dt=1/part-0"])
+def test_a_fingerprint_follows_each_data_file_and_nothing_else(spark, tmp_path, name):
+    file = tmp_path / name
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("rows")
+    first = folders.fingerprint(spark, str(tmp_path))
+    (tmp_path / "_SUCCESS").touch()
+    assert folders.fingerprint(spark, str(tmp_path)) == first
+    os.utime(file, (1, 1))
+    touched = folders.fingerprint(spark, str(tmp_path))
+    file.rename(file.with_name("part-1"))
+    assert len({first, touched, folders.fingerprint(spark, str(tmp_path))}) == 3
+
+
 def test_added_files_are_seen(spark, tmp_path):
     for customer in (1, 2):
         add_file(tmp_path, "members", [(customer, None)])

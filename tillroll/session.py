@@ -6,7 +6,7 @@ The library gives the same results in any session; these settings only affect sp
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,3 +51,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors, once they are computed, for the length of a block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -3,6 +3,7 @@
 Nothing here deletes. A folder that is in the way is set aside and stays available for a rollback.
 """
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -10,10 +11,13 @@ from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Parquet readers skip names that start with an underscore.
 SET_ASIDE_FOLDER = "_previous"
+# Up to here, asking the JVM about each file is quicker than a job over all of them.
+MAX_FILES_WITHOUT_JOB = 32
 
 
 def child(folder: str, *names: str) -> str:
@@ -50,23 +54,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When the file, or the list of files in the folder, last changed, in milliseconds."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
     file_system, hadoop_path = _resolve(spark, path)
-    if not file_system.exists(hadoop_path):
-        raise FileNotFoundError(f"{path} doesn't exist")
-    return file_system.getFileStatus(hadoop_path).getModificationTime()
+    return file_system.isFile(hadoop_path)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when a file is rewritten, or when a folder's files change in number or total size.
+def data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the files that readers see in a folder and below it."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder)).drop("content")
 
-    A folder's own time is left out because object stores have none.
-    """
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes with the path, length or modification time of any file of a table."""
     file_system, hadoop_path = _resolve(spark, path)
-    status, content = file_system.getFileStatus(hadoop_path), file_system.getContentSummary(hadoop_path)
-    modified = status.getModificationTime() if status.isFile() else 0
-    return f"{hadoop_path.toString()}:{content.getFileCount()}:{content.getLength()}:{modified}"
+    if not file_system.exists(hadoop_path):
+        raise FileNotFoundError(f"{path} doesn't exist")
+    entries = file_system.listStatus(hadoop_path)
+    if len(entries) <= MAX_FILES_WITHOUT_JOB and all(entry.isFile() for entry in entries):
+        files = sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+        summary = [file for file in files if not file[0].startswith(("_", "."))]
+    else:
+        summary = data_files(spark, path).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return hashlib.sha256(repr((hadoop_path.toString(), summary)).encode()).hexdigest()
 
 
 def mark(spark: SparkSession, path: str) -> None:

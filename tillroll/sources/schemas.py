@@ -1,5 +1,7 @@
 """The declared columns and types of the twelve input tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -47,15 +49,15 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise `SchemaMismatch` naming every declared column that is missing or of another type.
+def check_schema(table: str, file: str, found: StructType, partition_columns: Collection[str] = ()) -> None:
+    """Raise `SchemaMismatch` naming every declared column that a file lacks or holds in another type.
 
-    Column order and further columns don't matter.
+    Column order and further columns don't matter. Partition columns are read in their declared types.
     """
     found_types = {field.name: field.dataType for field in found}
     problems = []
     for field in SCHEMAS[table]:
-        found_type = found_types.get(field.name)
+        found_type = field.dataType if field.name in partition_columns else found_types.get(field.name)
         if found_type is None:
             problems.append(f"{table}.{field.name} is missing")
         elif found_type != field.dataType:
@@ -63,4 +65,4 @@ def check_schema(table: str, found: StructType) -> None:
                 f"{table}.{field.name} is {found_type.simpleString()}, not {field.dataType.simpleString()}"
             )
     if problems:
-        raise SchemaMismatch("; ".join(problems))
+        raise SchemaMismatch(f"{'; '.join(problems)} (in {file})")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.keys import require_valid_key
+from tillroll.session import cached
 from tillroll.sources import folders
 
 SUCCESS_MARKER = "_SUCCESS"
 _UNCOMMITTED_FOLDER = "_temporary"
 _STAGING_FOLDER = "_staging"
-_DATA_FILES, _VISIBLE_NAMES = "part-*", "[^_.]*"
+_DATA_FILES, _TABLE_PARTS, _VISIBLE_NAMES = "part-*", "{part-*,[^_.]*=*}", "[^_.]*"
 _KEY_FLAG = "primary_key"
 
 
@@ -28,13 +29,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def _write(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
+    if partition_by:
+        # Rebalancing gives each partition few, well-sized files, and splits a large one over several tasks.
+        rows = rows.hint("rebalance", partition_by)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(str(path), mode=mode, partitionBy=partition_by)
 
 
 def _set_table_aside(spark: SparkSession, path: str) -> None:
     """Free a table's path, but refuse a folder with other contents, which a mistyped path may name."""
-    if folders.count_matching(spark, path, _VISIBLE_NAMES) > folders.count_matching(spark, path, _DATA_FILES):
+    if folders.count_matching(spark, path, _VISIBLE_NAMES) > folders.count_matching(spark, path, _TABLE_PARTS):
         raise FileExistsError(f"{path} holds something other than a table")
     folders.set_aside(spark, path)
 
@@ -66,24 +70,27 @@ def append_rows(rows: DataFrame, path: str, key: str | None = None) -> None:
     """Append rows by column name, in the table's types; columns that they lack are stored as null.
 
     If the table has a primary key, or `key` names one, a null or repeated value raises `KeyViolation`
-    before anything is stored. The rows are computed for the check and again for the write, so they
-    must be deterministic.
+    before anything is stored. The rows are cached between the check and the write. A lost executor's share is
+    computed again, so they must be deterministic.
     """
     stored = rows.sparkSession.read.parquet(str(path))
     fitted = _fit(rows, stored.schema)
     key = key or next((field.name for field in stored.schema if field.metadata.get(_KEY_FLAG)), None)
-    if key:
+    if not key:
+        _append(fitted, path)
+        return
+    with cached(fitted):
         # Without stored keys to count along, rows that are already grouped by key need no further shuffle.
         require_valid_key(fitted, key, None if stored.isEmpty() else stored)
-    _append(fitted, path)
+        _append(fitted, path)
 
 
 def append_missing(rows: DataFrame, path: str, key: str) -> None:
     """As `append_rows`, but rows whose key is already stored are skipped, so the append is safe to repeat."""
     stored = rows.sparkSession.read.parquet(str(path))
-    fitted = _fit(rows, stored.schema)
-    require_valid_key(fitted, key)
-    _append(fitted.join(stored, key, "left_anti").select(*stored.columns), path)
+    with cached(_fit(rows, stored.schema)) as fitted:
+        require_valid_key(fitted, key)
+        _append(fitted.join(stored, key, "left_anti").select(*stored.columns), path)
 
 
 def _append(rows: DataFrame, path: str) -> None:
@@ -111,7 +118,7 @@ def write_once(rows: DataFrame, path: str) -> None:
         _write(rows, path)
 
 
-def replace_table(rows: DataFrame, path: str) -> None:
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Store the rows as the table's new contents, keeping the old contents under `_previous`.
 
     The new folder is swapped in only when it is complete, so the rows may be computed from the old one.
@@ -120,9 +127,9 @@ def replace_table(rows: DataFrame, path: str) -> None:
     staged = folders.beside(spark, path, _STAGING_FOLDER)
     folders.set_aside(spark, staged)
     if not folders.exists(spark, path):
-        _write(rows, path)
+        _write(rows, path, partition_by=partition_by)
         return
-    _write(rows, staged)
+    _write(rows, staged, partition_by=partition_by)
     _set_table_aside(spark, path)
     folders.move(spark, staged, path)
 
@@ -143,8 +150,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Collecti
     if values is not None:
         rows = rows.where(F.col(column).isin(list(values)))
     staged = folders.child(path, _STAGING_FOLDER, folders.unique_name("build"))
-    # Rebalancing gives each partition few, well-sized files, and splits a large one over several tasks.
-    _write(rows.hint("rebalance", column), staged, partition_by=column)
+    _write(rows, staged, partition_by=column)
 
     built = folders.matching(spark, staged, f"{column}=*")
     stored = folders.matching(spark, path, f"{column}=*")

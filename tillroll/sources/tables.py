@@ -1,6 +1,7 @@
 """Input tables, as batches or as streams.
 
-A table is `<data_dir>/<name>.parquet`: one Parquet file, or a folder of them.
+A table is `<data_dir>/<name>.parquet`: one Parquet file, or a folder of them, which may be partitioned into
+`column=value` folders by declared columns or by others.
 """
 
 import hashlib
@@ -8,7 +9,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import child, fingerprint, modified_at
+from tillroll.sources.folders import child, fingerprint, is_file
+from tillroll.sources.footers import stored_schemas
 from tillroll.sources.schemas import SCHEMAS, check_schema
 
 # The most input that one micro-batch takes on, so that a long backlog is committed in steps.
@@ -16,7 +18,7 @@ MAX_BATCH_BYTES = 256 * 2**30
 # Spark would silently skip a file that is a week older than the newest one, such as a restored backup.
 MAX_FILE_AGE = "36500d"
 
-_passed_as_of: dict[str, int] = {}
+_passed_as_of: dict[str, str] = {}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,21 +29,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise `SchemaMismatch` unless the stored table has its declared columns in their declared types.
+    """Raise `SchemaMismatch` unless every file of the table has its declared columns in their declared types.
 
-    Reading a stored schema takes a Spark job, so a table that has passed is checked again only once it changes.
+    Reading the stored schemas takes Spark jobs, so a table that has passed is checked again only once it changes.
     """
     path = table_path(data_dir, name)
-    modified = modified_at(spark, path)
-    if _passed_as_of.get(path) != modified:
-        check_schema(name, spark.read.parquet(path).schema)
-        _passed_as_of[path] = modified
+    version = fingerprint(spark, path)
+    if _passed_as_of.get(path) != version:
+        for file, schema, partition_columns in stored_schemas(spark, path):
+            check_schema(name, file, schema, partition_columns)
+        _passed_as_of[path] = version
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's declared columns, after checking them. No row is dropped or altered."""
     check_table(spark, data_dir, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _as_declared(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """Spark puts partition columns last, and adds those that aren't declared."""
+    return rows if rows.columns == SCHEMAS[name].names else rows.select(*SCHEMAS[name].names)
 
 
 def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -60,7 +68,8 @@ def stream_table(
 ) -> DataFrame:
     """The table's files as a stream in the declared schema, including files that are added later.
 
-    The files present at the start are checked like a batch table.
+    The files present at the start are checked like a batch table, and fix how the table is partitioned: start the
+    stream of a partitioned table once its first partition is there.
     """
     check_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
@@ -68,5 +77,8 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern but not a file. A pattern covers both kinds of table.
-    return reader.parquet(re.sub(r"parquet\Z", "{parquet}", table_path(data_dir, name)))
+    path = table_path(data_dir, name)
+    if is_file(spark, path):
+        # The file source takes a folder or a pattern, but not a file.
+        path = re.sub(r"parquet\Z", "{parquet}", path)
+    return _as_declared(reader.parquet(path), name)
