@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import is_blank, money
+from tillroll.functions import filled_item_count, is_blank, money
 from tillroll.pizza.facts import MEAT_PIZZA_ID
 from tillroll.pizza.pricing import STATED_TARIFF
 from tillroll.ratings.submissions import HIGHEST_RATING, LOWEST_RATING
@@ -61,8 +61,9 @@ def filter_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that list more than one extra."""
-    return load_table(spark, data_dir, "customer_orders").where(F.col("extras").like("%,%"))
+    """Lines that list more than one extra. A comma is the quick test, but '1,' lists only one."""
+    with_comma = load_table(spark, data_dir, "customer_orders").where(F.col("extras").like("%,%"))
+    return with_comma.where(filled_item_count("extras") > 1)
 
 
 def case_when(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import token_id
 from tillroll.operators.lists import explode_list, lookup_tokens
 from tillroll.operators.skew import join_skewed
 from tillroll.operators.temporal import nearest_to, relative_to
@@ -27,9 +28,10 @@ def join_left_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exclusion, and whether it is pointless because that pizza's recipe doesn't list it anyway."""
     lines, recipes, toppings = load(spark, data_dir, "customer_orders", "pizza_recipes", "pizza_toppings")
     exclusions = explode_list(lines.select("order_id", "pizza_id", "exclusions"), "exclusions", keep_blank=False)
-    matched = join_skewed(exclusions, recipe_toppings(recipes, toppings).distinct(), ["pizza_id", "token"], "left")
-    return matched.select(
-        "order_id", "pizza_id", "token", "topping_name", F.col("topping_id").isNull().alias("pointless")
+    listed = recipe_toppings(recipes, toppings).drop("token").distinct()
+    spelled = exclusions.withColumn("topping_id", token_id("token"))
+    return join_skewed(spelled, listed, ["pizza_id", "topping_id"], "left").select(
+        "order_id", "pizza_id", "token", "topping_name", F.col("topping_name").isNull().alias("pointless")
     )
 
 

@@ -1 +1 @@
-SELECT * FROM customer_orders WHERE contains(extras, ',')
+SELECT * FROM customer_orders WHERE len([item FOR item IN string_split(extras, ',') IF trim(item, ' ') <> '']) > 1
