@@ -72,11 +72,19 @@ def test_a_later_feed_cannot_displace_an_appended_rating(spark, tmp_path):
     submissions.rating_append(*load(spark, data_dir, "rating_table", "rating_submissions"), output)
     add_file(data_dir, "rating_submissions", [(6, 3, 1, at("01-01")), (7, 4, 1, at("01-05"))])
     outcomes = submissions.rating_append(*load(spark, data_dir, "rating_table", "rating_submissions"), output)
-    expected = [(1, 3, 2, "inserted"), (6, 3, 1, "already_stored"), (7, 4, 1, "inserted")]
+    expected = [(1, 3, 2, "inserted"), (6, 3, 1, "repeated_key"), (7, 4, 1, "inserted")]
     assert_rows(outcomes.where("submission_id IN (1, 6, 7)"), expected)
     assert_rows(spark.read.parquet(f"{output}/ratings"), [(1, 4), (2, None), (3, 2), (4, 1)])
 
 
+def test_a_feed_in_time_order_has_the_same_outcomes_in_two_runs_as_in_one(spark, awkward_dir, tmp_path):
+    given, feed = load(spark, awkward_dir, "rating_table", "rating_submissions")
+    submissions.rating_append(given, feed.where("submitted_at < TIMESTAMP_NTZ '2021-06-01'"), str(tmp_path))
+    assert_matches_sql(submissions.rating_append(given, feed, str(tmp_path)), "rating_append", awkward_dir)
+    rejected = [row for row in rows_of(sql_result("rating_append", awkward_dir)) if row[3] != "inserted"]
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).drop("submitted_at"), rejected)
+
+
 def test_upsert_leaves_the_same_table_after_a_stop_and_a_rerun(spark, awkward_dir, tmp_path, monkeypatch):
     given, feed = load(spark, awkward_dir, "rating_table", "rating_submissions")
     move = folders.move

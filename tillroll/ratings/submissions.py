@@ -42,10 +42,11 @@ def primary_key_check(rating_table: DataFrame, rating_submissions: DataFrame) ->
     return key_violations(rating_submissions, RATINGS_KEY, rating_table)
 
 
-def judge_submissions(submissions: DataFrame, stored_orders: DataFrame) -> DataFrame:
+def judge_submissions(submissions: DataFrame, stored_orders: DataFrame, inserted_orders: DataFrame) -> DataFrame:
     """Each submission, once, with its `outcome`: the first reason to reject it, or 'inserted'.
 
-    Of the valid submissions for an order that isn't stored, the earliest is inserted.
+    Of the valid submissions for an order that isn't stored, the earliest is inserted, unless the order is
+    among those that an earlier run inserted.
     """
     position = F.struct("submitted_at", "submission_id")
     orders = (
@@ -53,12 +54,13 @@ def judge_submissions(submissions: DataFrame, stored_orders: DataFrame) -> DataF
         .groupBy("order_id")
         .agg(F.min(position)["submission_id"].alias("earliest_id"))
         .join(stored_orders.select("order_id", F.lit(True).alias("stored")), "order_id", "left")
+        .join(inserted_orders.select("order_id", F.lit(True).alias("inserted")), "order_id", "left")
     )
     outcome = (
         F.when(F.col("order_id").isNull(), NULL_KEY)
         .when(~is_valid().eqNullSafe(True), BAD_RATING)
         .when(F.col("stored"), ALREADY_STORED)
-        .when(F.col("submission_id") != F.col("earliest_id"), REPEATED_KEY)
+        .when(F.col("inserted") | (F.col("submission_id") != F.col("earliest_id")), REPEATED_KEY)
         .otherwise(INSERTED)
     )
     judged = join_skewed(submissions, orders, "order_id", "left")
@@ -82,8 +84,7 @@ def rating_append(rating_table: DataFrame, rating_submissions: DataFrame, output
     record = IncrementalTable(spark, child(output_dir, "outcomes"), _OUTCOMES_SCHEMA)
     earlier = record.read()
     new = rating_submissions.join(earlier, "submission_id", "left_anti")
-    taken = rating_table.select("order_id").unionByName(earlier.where(inserted).select("order_id"))
-    record.write_batch(judge_submissions(new, taken), record.next_batch_id())
+    record.write_batch(judge_submissions(new, rating_table, earlier.where(inserted)), record.next_batch_id())
 
     outcomes = record.read()
     sinks.append_missing(outcomes.where(inserted).select(*RATINGS_SCHEMA.names), target, RATINGS_KEY)
