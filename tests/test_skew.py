@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, assert_rows, plan_of, rows_of
-from tillroll.operators.sequences import OrderedGroups, following, previous, row_number
+from tillroll.operators.sequences import OrderedGroups, following, previous, row_number, with_running_total
 from tillroll.operators.sizes import fits_broadcast, use_idle_cores
 from tillroll.operators.skew import SALT, find_hot_keys, join_skewed
 from tillroll.session import overridden
@@ -122,3 +122,12 @@ def test_without_hot_groups_the_plan_is_one_plain_window(facts):
     groups = OrderedGroups.of(facts.where(F.col("key") >= 100), ["key"], ["time", "id"])
     plan = plan_of(groups.with_columns(number=row_number()).with_columns(next=following("value")).rows)
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_running_totals_equal_a_plain_window_and_are_spread_over_tasks(facts, keys):
+    amount = F.col("value").cast("bigint") - 3
+    earlier = Window.partitionBy(*keys).orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
+    totals = with_running_total(facts, keys, ["time", "id"], amount, "before")
+    assert_rows(totals.select("id", "before"), rows_of(facts.select("id", F.zeroifnull(F.sum(amount).over(earlier)))))
+    assert largest_task_share(totals) < 0.3

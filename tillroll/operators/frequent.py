@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.skew import join_skewed
 from tillroll.sources.folders import materialize
 
 # Enough that rare values seldom fill a bucket together, down to shares of about one in a thousand.
@@ -32,19 +33,23 @@ def frequent_sets(baskets: DataFrame, column: str, min_share: Fraction, min_coun
     """The sets contained in at least `min_share` of the baskets and in at least `min_count` of them.
 
     `column` holds arrays without repeats, and an empty one is no basket. Columns: the sorted `items`, `baskets`
-    and `support`. FP-growth folds equal baskets together before its shuffle and never lists the subsets of a
-    long basket.
+    and `support`. Equal baskets are folded into one weighted row. Sets are then counted size by size: a basket
+    extends each frequent set that it contains by each of its later items. Only partial counts are shuffled, so
+    an item that is in every basket loads all tasks alike.
     """
-    baskets = materialize(baskets.select(F.col(column).alias("items"))).where(F.size("items") > 0)
-    total = baskets.count()
+    filled = baskets.where(F.size(column) > 0)
+    folded = materialize(filled.groupBy(F.sort_array(column).alias("rest")).agg(F.count("*").alias("weight")))
+    total = folded.agg(F.sum("weight")).first()[0] or 0
     needed = max(math.ceil(total * min_share), min_count, 1)
-    if total < needed:
-        # No share expresses this, and at 100% a single long basket would have all of its subsets listed.
-        baskets, total = baskets.limit(0), needed
-    # FP-growth takes a share and turns it back into a count; half a basket of slack makes that exact.
-    model = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets)
-    return model.freqItemsets.select(
-        F.sort_array("items").alias("items"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / total).alias("support"),
-    )
+
+    contained, levels = folded.withColumn("items", F.slice("rest", 1, 0)), []
+    while not levels or levels[-1].count():
+        extended = contained.select("*", F.posexplode("rest").alias("place", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "weight",
+        )
+        counts = extended.groupBy("items").agg(F.sum("weight").alias("baskets"))
+        levels.append(materialize(counts.where(F.col("baskets") >= needed)))
+        contained = join_skewed(extended, levels[-1].select("items"), "items", "left_semi")
+    return reduce(DataFrame.union, levels).withColumn("support", F.col("baskets") / total)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import listed_ids, not_null
+from tillroll.functions import list_items, listed_ids, not_null
 from tillroll.operators.skew import join_skewed
-from tillroll.pizza.changes import CHANGE_LISTS, change_tokens
+from tillroll.pizza.changes import CHANGE_LISTS
 from tillroll.pizza.facts import delivered, delivered_lines
 from tillroll.pizza.recipes import recipe_toppings
 
@@ -22,17 +22,8 @@ def topping_quantities(
     An exclusion removes a topping from its own line's recipe however often either names it. Lines are
     counted before recipes are expanded, so only a line's changes ever become rows, and only once.
     """
-    # Each line becomes its exclusions, then one entry for the pizza itself, then its extras.
-    entries = F.concat("excluded", F.array(F.lit(None)), listed_ids("extras"))
-    position, pizza_position = F.col("position"), F.col("pizza_position")
-    role = F.when(position < pizza_position, _EXCLUDED).when(position == pizza_position, _ORDERED).otherwise(_ADDED)
-    counts = (
-        lines.withColumn("excluded", F.array_distinct(listed_ids("exclusions")))
-        .withColumn("pizza_position", F.size("excluded"))
-        .select(*keys, "pizza_id", "pizza_position", F.posexplode(entries).alias("position", "listed_id"))
-        .groupBy(*keys, "pizza_id", role.alias("role"), "listed_id")
-        .count()
-    )
+    entries = _entries(lines, [*keys, "pizza_id"], F.array_distinct(listed_ids("exclusions")), listed_ids("extras"))
+    counts = entries.groupBy(*keys, "pizza_id", "role", F.col("entry").alias("listed_id")).count()
 
     recipes = recipe_toppings(pizza_recipes, pizza_toppings).select(
         F.col("pizza_id").alias("recipe_id"), F.col("topping_id").alias("recipe_topping_id")
@@ -77,19 +68,11 @@ def ingredient_usage(
     each order's count of a pizza is multiplied by its count of a token, and recipes meet only the totals.
     """
     toppings = recipe_toppings(pizza_recipes, pizza_toppings)
-    changed_lines = customer_orders.where(F.col("exclusions").isNotNull() | (F.col("extras") != ""))
-    recipe_tokens = toppings.select("token", F.col("token").alias("recipe_token")).distinct()
-    is_exclusion = F.col("list_name") == "exclusions"
-    # Tokens that no recipe has are counted together, which bounds the rows of any one order.
-    changes = (
-        join_skewed(change_tokens(changed_lines).where(not_null("token")), recipe_tokens, "token", "left")
-        .groupBy("order_id", "recipe_token")
-        .agg(F.count_if(is_exclusion).alias("excluded"), F.count_if(~is_exclusion).alias("added"))
-    )
-    pizzas = customer_orders.groupBy("order_id", "pizza_id").agg(F.count("*").alias("lines"))
+    # An order has one dispatch. Spark would move a semi join ahead of the counting, and with it a hot order's lines.
+    orders = _order_counts(customer_orders, toppings).join(delivered(runner_orders).hint("merge"), "order_id")
     totals = (
-        pizzas.join(changes, "order_id")
-        .join(delivered(runner_orders), "order_id", "left_semi")
+        orders.select("changes", F.inline("pizzas"))
+        .select("pizza_id", "lines", F.inline("changes"))
         .groupBy("pizza_id", "recipe_token")
         .agg(*[F.sum(F.col("lines") * F.col(name)).alias(name) for name in ("excluded", "added")])
     )
@@ -98,6 +81,48 @@ def ingredient_usage(
     return _most_used_first(quantities.where(F.col("quantity") > 0), pizza_toppings)
 
 
+def _order_counts(customer_orders: DataFrame, toppings: DataFrame) -> DataFrame:
+    """For each order with changes, from one scan: the counts of its `pizzas` and of the tokens in its `changes`.
+
+    Pizzas without a recipe are left out and tokens that no recipe has are counted together, which bounds both lists.
+    """
+    exclusions = F.coalesce(list_items("exclusions"), F.array())
+    extras = F.when(F.col("extras") != "", list_items("extras")).otherwise(F.array())
+    recipe_pizzas = toppings.select("pizza_id", F.col("pizza_id").alias("recipe_id")).distinct()
+    recipe_tokens = toppings.select(F.col("token").alias("entry"), F.col("token").alias("recipe_token")).distinct()
+    lines = join_skewed(customer_orders, recipe_pizzas, "pizza_id", "left")
+    entries = _entries(lines, ["order_id", "recipe_id"], exclusions, extras).withColumn("entry", F.trim("entry"))
+
+    role, is_pizza = F.col("role"), F.col("pizza_id").isNotNull()
+    counts = (
+        join_skewed(entries, recipe_tokens, "entry", "left")
+        .groupBy("order_id", F.when(role == _ORDERED, F.col("recipe_id")).alias("pizza_id"), "recipe_token")
+        .agg(
+            F.count_if(role == _ORDERED).alias("lines"),
+            F.count_if(role == _EXCLUDED).alias("excluded"),
+            F.count_if(role == _ADDED).alias("added"),
+        )
+    )
+    orders = counts.groupBy("order_id").agg(
+        F.collect_list(F.when(is_pizza, F.struct("pizza_id", "lines"))).alias("pizzas"),
+        F.collect_list(F.when(~is_pizza, F.struct("recipe_token", "excluded", "added"))).alias("changes"),
+    )
+    return orders.where(F.size("changes") > 0)
+
+
+def _entries(lines: DataFrame, keys: Sequence[str], excluded: Column, added: Column) -> DataFrame:
+    """A row for each line's exclusions, one for its pizza and one for each of its extras: `role` and `entry`."""
+    position, pizza_position = F.col("position"), F.col("pizza_position")
+    role = F.when(position < pizza_position, _EXCLUDED).when(position == pizza_position, _ORDERED).otherwise(_ADDED)
+    entries = F.posexplode(F.concat("excluded", F.array(F.lit(None)), added)).alias("position", "entry")
+    return (
+        lines.withColumn("excluded", excluded)
+        .withColumn("pizza_position", F.size("excluded"))
+        .select(*keys, "pizza_position", entries)
+        .select(*keys, role.alias("role"), "entry")
+    )
+
+
 def _most_used_first(quantities: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     return (
         quantities.join(pizza_toppings, "topping_id")

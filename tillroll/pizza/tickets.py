@@ -1,12 +1,14 @@
 """The text that the kitchen sees: a label and an ingredient list for what was ordered."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import listed_ids, ordered_list
-from tillroll.operators.lists import constant_map, explode_list, lookup_arrays
+from tillroll.functions import list_items, listed_ids, ordered_list
+from tillroll.operators.lists import constant_map, lookup_arrays
 from tillroll.operators.sizes import use_idle_cores
-from tillroll.operators.skew import join_skewed
+from tillroll.operators.skew import find_hot_keys, join_skewed
 from tillroll.pizza.facts import MEAT_PIZZA_ID
 from tillroll.pizza.recipes import recipe_toppings
 
@@ -22,6 +24,8 @@ _PLAIN, _NO_BEEF, _MANY_CHANGES, _EXTRA_BACON = range(len(FIXED_LABELS))
 # The ids of the toppings that those labels mention.
 BACON, BEEF, CHEESE, MUSHROOM, PEPPERS = "1", "3", "4", "6", "9"
 
+_GROUP_KEYS = ("order_id", "customer_id", "pizza_id")
+
 
 def _label_number() -> Column:
     """A line's position in `FIXED_LABELS`. Numbers aggregate in a hash table, where text would need a sort."""
@@ -72,18 +76,12 @@ def ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame, pizza
     paired with itself.
     """
     toppings = recipe_toppings(pizza_recipes, pizza_toppings)
-    # An order's map has no more entries than the recipes have tokens.
-    exclusions = (
-        explode_list(customer_orders.select("order_id", "exclusions"), "exclusions", keep_blank=False)
-        .transform(join_skewed, toppings.select("token"), "token", "left_semi")
-        .groupBy("order_id", "token")
-        .count()
-        .groupBy("order_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("token", "count"))).alias("times_excluded"))
-    )
-    keys = ["order_id", "customer_id", "pizza_id"]
-    groups = customer_orders.groupBy(*keys).agg(F.count("*").alias("lines"), F.min(_label_number()).alias("label"))
-    groups = join_skewed(groups, exclusions, "order_id", "left", sample_from=customer_orders)
+    counts = _line_and_exclusion_counts(customer_orders, toppings)
+    if hot := find_hot_keys(customer_orders, ["order_id"]):
+        in_hot_orders = _line_and_exclusion_counts(customer_orders.where(hot.holds_row()), toppings)
+        groups = _sorted_groups_of_hot_orders(counts, hot.holds_row(), in_hot_orders)
+    else:
+        groups = _sorted_groups(counts, ["order_id"])
 
     entry = F.struct(
         "token",
@@ -93,13 +91,57 @@ def ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame, pizza
     recipes = toppings.groupBy("pizza_id").agg(ordered_list(entry, ["topping_name"]).alias("recipe"))
     recipe_of = constant_map(recipes, "pizza_id", F.col("recipe"))
     if recipe_of is None:
-        ordered, recipe = groups.join(recipes, "pizza_id").orderBy(*keys), F.col("recipe")
+        ordered, recipe = groups.join(recipes, "pizza_id").orderBy(*_GROUP_KEYS), F.col("recipe")
     else:
         # A constant can be looked up after the sort, which then moves only ids and counts.
         recipe = recipe_of[F.col("pizza_id")]
-        ordered = groups.where(recipe.isNotNull()).orderBy(*keys)
+        ordered = groups.where(recipe.isNotNull())
     label = F.lit(FIXED_LABELS)[F.col("label")]
-    return ordered.select(*keys, label.alias("order_item"), _house_text(recipe).alias("ingredients"))
+    return ordered.select(*_GROUP_KEYS, label.alias("order_item"), _house_text(recipe).alias("ingredients"))
+
+
+def _line_and_exclusion_counts(customer_orders: DataFrame, toppings: DataFrame) -> DataFrame:
+    """From one scan: each group's `lines` and `label`, and in further rows each order's count of a recipe `token`."""
+    tokens = F.when(F.col("exclusions") != "", list_items("exclusions")).otherwise(F.array())
+    entries = (
+        customer_orders.withColumn("label", _label_number())
+        .select(*_GROUP_KEYS, "label", F.explode(F.concat(F.array(F.lit(None)), tokens)).alias("token"))
+        .withColumn("token", F.trim("token"))
+    )
+    recipe_tokens = toppings.select("token", F.lit(True).alias("in_recipe")).distinct()
+    is_line = F.col("token").isNull()
+    return (
+        join_skewed(entries, recipe_tokens, "token", "left")
+        .where(is_line | F.col("in_recipe"))
+        .groupBy("order_id", *[F.when(is_line, F.col(name)).alias(name) for name in _GROUP_KEYS[1:]], "token")
+        .agg(F.count("*").alias("lines"), F.min("label").alias("label"))
+    )
+
+
+def _token_counts() -> Column:
+    """Aggregate: an order's tokens with their counts, which are no more than the recipes have."""
+    return F.collect_list(F.when(F.col("token").isNotNull(), F.struct("token", "lines")))
+
+
+def _sorted_groups(counts: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """The groups in order, each with its part's `times_excluded`. One shuffle serves the lookup and the sort."""
+    return (
+        counts.repartitionByRange(*parts)
+        .withColumn("counted", _token_counts().over(Window.partitionBy(*parts)))
+        .where(F.col("token").isNull())
+        .withColumn("times_excluded", F.when(F.size("counted") > 0, F.map_from_entries("counted")))
+        .sortWithinPartitions(*_GROUP_KEYS)
+    )
+
+
+def _sorted_groups_of_hot_orders(counts: DataFrame, is_hot: Column, in_hot_orders: DataFrame) -> DataFrame:
+    """As `_sorted_groups`, but the groups of hot orders are spread over tasks, and their exclusions sent to them."""
+    parted = counts.withColumn("part", F.when(is_hot, F.struct(*_GROUP_KEYS[1:])))
+    # One row per hot order, and there are at most twice as many of those as shuffle partitions.
+    hot_exclusions = in_hot_orders.groupBy("order_id").agg(F.map_from_entries(_token_counts()).alias("in_hot_order"))
+    groups = _sorted_groups(parted, ["order_id", "part"]).join(F.broadcast(hot_exclusions), "order_id", "left")
+    times_excluded = F.coalesce("in_hot_order", "times_excluded")
+    return groups.withColumn("times_excluded", times_excluded).sortWithinPartitions(*_GROUP_KEYS)
 
 
 def _house_text(recipe: Column) -> Column:
