@@ -7,11 +7,12 @@ import shutil
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.datasets import WORKED_EXAMPLE, add_file, at, awkward_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows
+from tests.datasets import WORKED_EXAMPLE, add_file, at, awkward_tables, day, write_tables
+from tests.support import assert_matches_sql, assert_rows, large_data_plans
 from tillroll.sources import incremental, sinks
 from tillroll.streaming.courier_ratings import CourierRatings
 from tillroll.streaming.current_plan import CurrentPlan
+from tillroll.streaming.daily_profit import DailyProfit
 from tillroll.streaming.hourly_volume import HourlyVolume
 from tillroll.streaming.loyalty_points import LoyaltyPoints
 from tillroll.streaming.pickup_matching import PickupMatching
@@ -22,6 +23,7 @@ VIEWS = {
     "stream_loyalty_points": (LoyaltyPoints, ["purchases"]),
     "stream_current_plan": (CurrentPlan, ["subscriptions"]),
     "stream_courier_ratings": (CourierRatings, ["rating_submissions"]),
+    "stream_daily_profit": (DailyProfit, ["customer_orders", "runner_orders"]),
 }
 FILES = 5
 
@@ -73,6 +75,39 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path, late):
     assert_rows(matches, [(1, 11, 1), (2, 20, 2), (3, 15, 1)])
 
 
+def test_released_lines_are_gone_after_compaction_and_late_rows_still_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACTION_FACTOR", 2)
+    data_dir = write_tables(tmp_path / "in", WORKED_EXAMPLE | {"runner_orders": []})
+    view = PickupMatching(spark, data_dir, str(tmp_path / "out"))
+    view.catch_up()
+    assert_rows(view.early_lines.read().select("order_id"), zip([1, 2, 3, 4]))
+    add_file(data_dir, "runner_orders", WORKED_EXAMPLE["runner_orders"][:2])
+    view.catch_up()
+    assert_rows(view.early_lines.read().select("order_id"), zip([3, 4]))
+    add_file(data_dir, "runner_orders", WORKED_EXAMPLE["runner_orders"][2:])
+    add_file(data_dir, "customer_orders", WORKED_EXAMPLE["customer_orders"][:1])
+    assert_rows(view.catch_up().select("order_id", "total_pizza"), [(1, 2), (2, 2), (3, 1)])
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_batch_is_read_once(spark, worked_dir, tmp_path, name):
+    view_class, streamed = VIEWS[name]
+    with large_data_plans(spark):
+        stream = view_class(spark, worked_dir, str(tmp_path)).start()
+        stream.awaitTermination()
+    rows_read = sum(progress.numInputRows for progress in stream.recentProgress)
+    assert rows_read == sum(len(WORKED_EXAMPLE[table]) for table in streamed)
+
+
+def test_a_late_line_moves_its_whole_order_to_another_day(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", WORKED_EXAMPLE)
+    view = DailyProfit(spark, data_dir, str(tmp_path / "out"))
+    view.catch_up()
+    add_file(data_dir, "customer_orders", [(3, 20, None, None, None, at("01-02 23:59"))])
+    days = view.catch_up().select("order_date", "total_orders", "pizza_money")
+    assert_rows(days, [(day("01-01"), 1, 12), (day("01-02"), 2, 44)])
+
+
 def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", WORKED_EXAMPLE)
     view = LoyaltyPoints(spark, data_dir, str(tmp_path / "out"))

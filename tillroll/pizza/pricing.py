@@ -77,17 +77,25 @@ def daily_profit(orders: DataFrame, tariff: Tariff = STATED_TARIFF) -> DataFrame
 
     Undated orders share a null day, which comes first in the running profit.
     """
-    daily = (
-        fulfilled(orders)
-        .groupBy(F.col("order_time").cast("date").alias("order_date"))
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum(tariff.pizza_money()).alias("pizza_money"),
-            (F.sum("filled_extras") * tariff.extra).alias("extras_money"),
-            money(tariff.courier_pay(F.coalesce(F.sum("distance"), F.lit(0)))).alias("courier_pay"),
-        )
-        .withColumn("profit", money(F.col("pizza_money") + F.col("extras_money") - F.col("courier_pay")))
-    )
+    daily = priced_days(daily_volumes(orders), tariff)
     # This window sees one row per calendar day, however many orders there are.
     to_date = Window.orderBy(F.asc_nulls_first("order_date")).rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("running_profit", money(F.sum("profit").over(to_date)))
+
+
+def daily_volumes(orders: DataFrame) -> DataFrame:
+    """What there is to price on each `order_date`, over its delivered orders. All columns add up across orders."""
+    by_day = fulfilled(orders).groupBy(F.col("order_time").cast("date").alias("order_date"))
+    sums = [F.sum(name).alias(name) for name in ("lines", "meat_lines", "filled_extras", "distance")]
+    return by_day.agg(F.count("*").alias("total_orders"), *sums)
+
+
+def priced_days(volumes: DataFrame, tariff: Tariff = STATED_TARIFF) -> DataFrame:
+    """The takings, courier pay and profit that `daily_volumes` come to."""
+    return volumes.select(
+        "order_date",
+        "total_orders",
+        tariff.pizza_money().alias("pizza_money"),
+        (F.col("filled_extras") * tariff.extra).alias("extras_money"),
+        money(tariff.courier_pay(F.zeroifnull("distance"))).alias("courier_pay"),
+    ).withColumn("profit", money(F.col("pizza_money") + F.col("extras_money") - F.col("courier_pay")))

@@ -27,14 +27,19 @@ class IncrementalTable:
     schema: StructType
     merge: Callable[[DataFrame], DataFrame] | None = None
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch unless it is stored already. Ids start at 0 and rise by one."""
+    def write_batch(
+        self, rows: DataFrame, batch_id: int, still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Store a batch unless it is stored already. Ids start at 0 and rise by one.
+
+        A batch that compacts earlier ones takes in only those of their rows that are `still_needed`.
+        """
         if batch_id and not self.has_batch(batch_id - 1):
             raise ValueError(f"batch {batch_id} can't be stored: {self.path} lacks batch {batch_id - 1}")
         rows = rows.to(self.schema)
         earlier = self._folders(_first_held(batch_id), batch_id)
         if earlier:
-            rows = self._merged(self._scan(earlier).unionByName(rows)).hint("rebalance")
+            rows = self._merged(still_needed(self._scan(earlier)).unionByName(rows)).hint("rebalance")
         sinks.write_once(rows, self._folder(batch_id))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:

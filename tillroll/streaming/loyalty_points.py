@@ -3,13 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.operators.pruning import prune_for_join
 from tillroll.restaurant.points import points_balances
 from tillroll.sources.incremental import IncrementalTable
 from tillroll.sources.tables import load
-from tillroll.streaming.view import LiveView
+from tillroll.streaming.view import LiveView, summed_by
 
 
 class LoyaltyPoints(LiveView):
@@ -21,7 +20,8 @@ class LoyaltyPoints(LiveView):
     @cached_property
     def balances(self) -> IncrementalTable:
         """The output table, keyed by customer. An upsert adds to the balance."""
-        return self._table("balances", "customer_id bigint, total_items bigint, points bigint", _add_up)
+        columns = "customer_id bigint, total_items bigint, points bigint"
+        return self._table("balances", columns, summed_by("customer_id"))
 
     def source(self) -> DataFrame:
         return self._stream("purchases")
@@ -33,9 +33,3 @@ class LoyaltyPoints(LiveView):
 
     def read(self) -> DataFrame:
         return self.balances.read()
-
-
-def _add_up(balances: DataFrame) -> DataFrame:
-    return balances.groupBy("customer_id").agg(
-        F.sum("total_items").alias("total_items"), F.sum("points").alias("points")
-    )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import minutes_between, not_null
 from tillroll.operators.pruning import prune_for_join
-from tillroll.operators.skew import join_skewed
+from tillroll.operators.skew import LookupJoin, join_skewed
 from tillroll.pizza.facts import delivered, is_delivered
+from tillroll.session import cached
 from tillroll.sources.incremental import IncrementalTable
-from tillroll.streaming.view import LiveView
+from tillroll.streaming.view import LiveView, summed_by
 
 MAX_WAIT_MINUTES = 120
 
@@ -34,7 +35,7 @@ class PickupMatching(LiveView):
 
     @cached_property
     def early_lines(self) -> IncrementalTable:
-        """The lines whose pickup wasn't known when they arrived, counted per order and time."""
+        """The lines that came before their pickup, per order and time. Compaction drops those that have met it."""
         return self._table("early_lines", f"order_id bigint, {_LINE_COLUMNS}")
 
     @cached_property
@@ -53,19 +54,20 @@ class PickupMatching(LiveView):
         new_lines = batch.where(~is_delivered()).select(*self.early_lines.schema.names)
         self.pickups.write_batch(new_pickups, batch_id)
 
-        all_pickups = prune_for_join(self.pickups.read(before=batch_id + 1), new_lines, "order_id")
+        pickups = self.pickups.read(before=batch_id + 1)
+
+        def with_pickups(lines: DataFrame, how: LookupJoin) -> DataFrame:
+            return join_skewed(lines, prune_for_join(pickups, lines, "order_id"), "order_id", how)
+
         waiting = prune_for_join(self.early_lines.read(before=batch_id), new_pickups, "order_id")
         released = join_skewed(waiting, new_pickups, "order_id")
-        arrived = join_skewed(new_lines, all_pickups, "order_id", "left").persist()
-        try:
-            early = arrived.where(~is_delivered()).groupBy("order_id", "order_time")
-            self.early_lines.write_batch(early.agg(F.sum("total_pizza").alias("total_pizza")), batch_id)
+        with cached(with_pickups(new_lines, "left")) as arrived:
+            early = summed_by("order_id", "order_time")(arrived.where(~is_delivered()).select(*new_lines.columns))
+            self.early_lines.write_batch(early, batch_id, still_needed=lambda lines: with_pickups(lines, "left_anti"))
 
             deadline = F.col("order_time") + F.make_dt_interval(mins=F.lit(MAX_WAIT_MINUTES))
             in_time = F.col("pickup_time").between(F.col("order_time"), deadline)
             self.matches.upsert(arrived.unionByName(released).where(in_time), batch_id)
-        finally:
-            arrived.unpersist()
 
     def read(self) -> DataFrame:
         delay = minutes_between("order_time", "pickup_time").alias("delay_minutes")

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import new_work_folder
+from tillroll.sources.partitioned import store_partitioned_logs
 from tillroll.streaming.courier_ratings import CourierRatings
 from tillroll.streaming.current_plan import CurrentPlan
+from tillroll.streaming.daily_profit import DailyProfit
 from tillroll.streaming.hourly_volume import HourlyVolume
 from tillroll.streaming.loyalty_points import LoyaltyPoints
+from tillroll.streaming.partition_counts import PartitionCounts
 from tillroll.streaming.pickup_matching import PickupMatching
 
 
@@ -33,3 +36,15 @@ def stream_current_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_courier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each courier's mean rating, from the stream of submissions."""
     return CourierRatings(spark, data_dir, new_work_folder(spark, "stream_courier_ratings")).catch_up()
+
+
+def stream_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's takings, courier pay and profit, from the streams of order lines and of pickups."""
+    return DailyProfit(spark, data_dir, new_work_folder(spark, "stream_daily_profit")).catch_up()
+
+
+def partitioned_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five logs stored as partitioned tables, and each partition's rows as read in batch and as a stream."""
+    copies = new_work_folder(spark, "partitioned_logs")
+    store_partitioned_logs(spark, data_dir, copies)
+    return PartitionCounts(spark, copies, new_work_folder(spark, "partition_counts")).reconciled()

@@ -4,14 +4,21 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.session import cached
 from tillroll.sources.folders import child, count_matching, exists
 from tillroll.sources.incremental import IncrementalTable
 from tillroll.sources.tables import stream_table
 
 
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge of a table in which all columns but the keys add up."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
 class LiveView(ABC):
     """A stream from the tables in `data_dir` into tables in `output_dir`.
 
@@ -43,7 +50,7 @@ class LiveView(ABC):
         if not exists(self.spark, progress) and count_matching(self.spark, self.output_dir, "*/batch-*"):
             # Batch ids would start again, and the new batches would pass for ones that are already stored.
             raise FileExistsError(f"{self.output_dir} holds a view's tables but not its progress")
-        writer = self.source().writeStream.outputMode("update").foreachBatch(self.absorb)
+        writer = self.source().writeStream.outputMode("update").foreachBatch(self._read_and_absorb)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", progress).start()
 
@@ -52,6 +59,12 @@ class LiveView(ABC):
         self.start().awaitTermination()
         return self.read()
 
+    def _read_and_absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute the batch exactly once, which also advances Spark's own state and tells joins its real size."""
+        with cached(batch):
+            batch.count()
+            self.absorb(batch, batch_id)
+
     def _stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name, self.files_per_batch)
 
