@@ -47,6 +47,7 @@ def test_no_cross_join_row_wise_python_or_global_window(batch_plans, name):
         ("net_revenue", 2),
         ("revenue_with_extras", 2),
         ("delivery_report", 3),
+        ("journey_patterns", 2),
     ],
 )
 def test_number_of_shuffles(spark, sample_dir, name, shuffles):
@@ -55,6 +56,14 @@ def test_number_of_shuffles(spark, sample_dir, name, shuffles):
     assert len(re.findall(r"Exchange \w+[pP]artitioning", plan)) == shuffles
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("ingredient_usage", 3), ("ingredient_lists", 2)])
+def test_ingredients_take_one_scan_and_few_shuffles_of_orders(spark, sample_dir, name, shuffles):
+    with overridden(spark, ONLY_LOOKUPS_BROADCAST | FULL_PLAN_TEXT):
+        plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert plan.count("/customer_orders.parquet") == 1
+    assert len(re.findall(r"Exchange \w+partitioning\(order_id", plan)) == shuffles
+
+
 @pytest.mark.parametrize(
     ("name", "table", "pushed", "columns"),
     [

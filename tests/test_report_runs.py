@@ -1,5 +1,7 @@
 """The run plans and the command line."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,9 @@ from tillroll.catalog import QUERIES
 from tillroll.pizza import stock
 from tillroll.plans.loyalty import run_loyalty_reports
 from tillroll.plans.pizza import run_pizza_reports
+from tillroll.plans.subscriptions import run_subscription_reports
+from tillroll.ratings.drawn import create_ratings_table
+from tillroll.ratings.submissions import RATINGS_SCHEMA
 from tillroll.sources.schemas import SchemaMismatch
 
 
@@ -40,6 +45,46 @@ def test_reports_are_rebuilt_when_the_inputs_change_or_on_request(spark, tmp_pat
     assert_rows(spark.read.parquet(str(output / "best_seller")), [("soup", 5)])
 
 
+def rewrite_at_the_same_size(data_dir, table, column, values):
+    """Replace a column of a table's only file. Uncompressed and without statistics, its size can't change."""
+    file = Path(data_dir) / f"{table}.parquet" / "part-0.parquet"
+    rows = pq.read_table(file)
+    rows = rows.set_column(rows.column_names.index(column), column, pa.array(values, rows[column].type))
+    pq.write_table(rows, file, compression="none", use_dictionary=False, write_statistics=False)
+    return file.stat().st_size
+
+
+@pytest.mark.parametrize(
+    ("run", "table", "column", "old", "new", "report"),
+    [
+        (run_loyalty_reports, "menu", "price", [7, 11, 5], [7, 11, 9], "customer_spend"),
+        (run_pizza_reports, "runner_orders", "duration", [30, 10, 25, 5], [60, 10, 25, 5], "courier_speed"),
+        (run_subscription_reports, "subscriptions", "customer_id", [1] * 8, [1, 2] * 4, "journey_patterns"),
+    ],
+)
+def test_a_file_rewritten_at_the_same_size_is_noticed(spark, tmp_path, run, table, column, old, new, report):
+    data_dir, output = write_tables(tmp_path / "in", WORKED_EXAMPLE), tmp_path / "out"
+    # A 5 is never drawn, so this rating can only have been kept.
+    create_ratings_table(spark.createDataFrame([(2, 5)], RATINGS_SCHEMA), str(output / "order_ratings"))
+    sizes = set()
+    for values in (old, new):
+        sizes.add(rewrite_at_the_same_size(data_dir, table, column, values))
+        run(spark, data_dir, str(output))
+        assert_matches_sql(spark.read.parquet(str(output / report)), report, data_dir)
+    assert len(sizes) == 1
+    assert (2, 5) in rows_of(spark.read.parquet(str(output / "order_ratings")))
+
+
+def test_subscription_reports_are_completed_after_a_stop(spark, awkward_dir, tmp_path):
+    first = rows_of(run_subscription_reports(spark, awkward_dir, str(tmp_path)))
+    (tmp_path / "journey_patterns" / "_SUCCESS").unlink()
+    assert_rows(run_subscription_reports(spark, awkward_dir, str(tmp_path)), first)
+    assert len(first) == 5
+    for name, row_count in first:
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), name, awkward_dir)
+        assert row_count == sql_result(name, awkward_dir).num_rows
+
+
 def test_pizza_reports_keep_their_ratings_across_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(stock, "ingredient_usage", lambda *tables: 1 / 0)
@@ -94,6 +139,8 @@ def test_the_command_line_names_a_missing_table(spark, tmp_path, capsys):
         ("reports loyalty", "|promotion_points|2|"),
         ("order-facts --month 2021-01", "|2021-01-01|3|"),
         ("periods", "|trial|3|"),
+        ("billing --until 2021-02-10", "|promonthly|1|"),
+        ("partition-logs", "|runner_orders|pickup_time|4|1|0|"),
         ("append-ratings", "|inserted|1|"),
         ("upsert-ratings", "|updated|1|"),
         ("stream loyalty_points", "|1|6|930|"),

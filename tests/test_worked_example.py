@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import at, day
+from tests.datasets import at, day, write_tables
 from tests.support import assert_rows
 from tillroll.catalog import QUERIES
 from tillroll.pizza import couriers, deliveries, facts, pricing, recipes
-from tillroll.restaurant import points
+from tillroll.restaurant import points, uplift
 from tillroll.sources.tables import load
 
 ANSWERS = {
@@ -29,6 +29,12 @@ ANSWERS = {
         (1, day("01-10"), 18, 5, 29, 0, 5, day("02-02"), 2),
         (2, day("01-20"), 0, 0, 5, 0, 1, day("01-25"), 3),
     ],
+    "purchases_nearest_joining": [
+        (1, "before", 1, day("01-05"), -5, 1),
+        (1, "before", 2, day("01-05"), -5, 1),
+        (1, "from", 3, day("01-10"), 0, 1),
+        (2, "from", 3, day("01-25"), 5, 1),
+    ],
     "items_ordered": [(5,)],
     "unique_customers": [(2, 4)],
     "delivered_orders": [(3,)],
@@ -68,6 +74,19 @@ ANSWERS = {
         (10, 1, 1, 4, at("01-01 10:00:50"), at("01-01 10:12:10"), 11, 30, 20, 1),
         (10, 2, 1, None, at("01-02 23:50"), at("01-03 00:10"), 20, 0, None, 2),
     ],
+    "daily_profit": [
+        (day("01-01"), 1, 12, 0, Decimal("3.00"), Decimal("9.00"), Decimal("9.00")),
+        (day("01-02"), 1, 24, 1, Decimal("1.80"), Decimal("23.20"), Decimal("32.20")),
+        (day("01-03"), 1, 10, 1, Decimal("3.75"), Decimal("7.25"), Decimal("39.45")),
+    ],
+    "daily_ingredient_demand": [
+        *[(day("01-01"), topping, 1, 1) for topping in (1, 3, 4, 6, 10)],
+        *[(day("01-02"), *demand) for demand in [(1, 3, 4), (3, 2, 3), (4, 1, 2), (6, 2, 3), (10, 2, 3)]],
+        *[(day("01-03"), *demand) for demand in [(1, 1, 5), (3, 1, 4), (4, 1, 3), (6, 2, 5), (10, 2, 5)]],
+        *[(day("01-03"), topping, 1, 1) for topping in (2, 5, 11, 12)],
+    ],
+    "order_integrity_audit": [(2, "no_speed")],
+    "peak_open_orders": [(at("01-01 10:00"), 1, 1), (at("01-02 23:00"), 1, 0), (at("01-03 12:00"), 1, 1)],
     "primary_key_check": [(None, 0, 1, "null_key"), (2, 1, 1, "already_stored"), (3, 0, 4, "repeated_key")],
     "rating_append": [
         (1, 3, 2, "inserted"),
@@ -90,6 +109,27 @@ ANSWERS = {
         ("churn", 0, 2, 2),
     ],
     "churn_by_prior_plan": [("trial", 1), ("pro monthly", 1)],
+    "journey_patterns": [
+        ("trial > basic monthly > pro annual", 1),
+        ("trial > churn", 1),
+        ("trial > pro monthly > churn", 1),
+    ],
+    "plan_transitions": [
+        *[("trial", plan, 1) for plan in ("basic monthly", "churn", "pro monthly")],
+        ("basic monthly", "pro annual", 1),
+        ("pro monthly", "churn", 1),
+    ],
+    "monthly_plan_census": [
+        *[(day("01-01"), plan, 1, 1) for plan in ("basic monthly", "churn", "pro monthly")],
+        *[(day("02-01"), "pro annual", 1, 1), (day("02-01"), "churn", 1, 0), (day("02-01"), "pro monthly", 1, 0)],
+        *[(day("03-01"), "pro annual", 1, 0), (day("03-01"), "churn", 2, 1)],
+    ],
+    "billing_schedule": [
+        (1, 1, "basic monthly", at("01-08")),
+        (1, 2, "pro annual", at("02-01")),
+        (3, 1, "pro monthly", at("01-10")),
+        (3, 2, "pro monthly", at("02-10")),
+    ],
     "cohort_retention": [
         (day("01-01"), 0, 3, 2, 2 / 3),
         (day("01-01"), 1, 3, 2, 2 / 3),
@@ -186,3 +226,18 @@ def test_another_first_week(spark, worked_dir):
 def test_a_missing_recipe_shares_no_toppings(spark, worked_dir):
     tables = load(spark, worked_dir, "pizza_recipes", "pizza_toppings")
     assert_rows(recipes.standard_ingredients(*tables, pizza_ids=[1, 2, 3]), [])
+
+
+def test_renewals_fold_and_charges_return_to_the_end_of_the_month(spark, tmp_path):
+    plans = {"01-31 02:30": "pro monthly", "02-15": "pro monthly", "04-30 02:30": "churn", "12-31": "pro monthly"}
+    changes = [(number, 7, at(time), plan) for number, (time, plan) in enumerate(plans.items())]
+    folder = write_tables(tmp_path, {"subscriptions": changes})
+    assert_rows(QUERIES["journey_patterns"](spark, folder), [("pro monthly > churn > pro monthly", 1)])
+    due = map(at, ["01-31 02:30", "02-28 02:30", "03-31 02:30", "12-31"])
+    assert_rows(QUERIES["billing_schedule"](spark, folder).select("charge_number", "due_time"), enumerate(due, 1))
+
+
+def test_uplift_over_one_week_each_way(spark, worked_dir):
+    """Members spend 18 and 0 before joining and 16 and 5 after. The only non-member spends 14 in one of those weeks."""
+    found = uplift.membership_uplift(*load(spark, worked_dir, "purchases", "menu", "members"), weeks=1)
+    assert_rows(found, [(-1, 2, 9.0, 7.0, 0.0), (0, 2, 10.5, 0.0, 8.5)])

@@ -11,24 +11,32 @@ from tillroll.catalog import QUERIES
 from tillroll.pizza.facts import store_order_facts
 from tillroll.plans.loyalty import run_loyalty_reports
 from tillroll.plans.pizza import run_pizza_reports
+from tillroll.plans.subscriptions import run_subscription_reports
 from tillroll.ratings.submissions import rating_append, rating_upsert
 from tillroll.session import build_session
+from tillroll.sources.partitioned import PARTITION_COLUMNS, store_partitioned_logs
+from tillroll.sources.profile import column_completeness
 from tillroll.sources.schemas import SchemaMismatch
 from tillroll.sources.tables import load
 from tillroll.streaming.courier_ratings import CourierRatings
 from tillroll.streaming.current_plan import CurrentPlan
+from tillroll.streaming.daily_profit import DailyProfit
 from tillroll.streaming.hourly_volume import HourlyVolume
 from tillroll.streaming.loyalty_points import LoyaltyPoints
+from tillroll.streaming.partition_counts import PartitionCounts
 from tillroll.streaming.pickup_matching import PickupMatching
+from tillroll.subscriptions.billing import BILLED_UNTIL, store_billing_schedule
 from tillroll.subscriptions.journeys import store_subscription_periods
 
-RUN_PLANS = {"loyalty": run_loyalty_reports, "pizza": run_pizza_reports}
+RUN_PLANS = {"loyalty": run_loyalty_reports, "pizza": run_pizza_reports, "subscriptions": run_subscription_reports}
 LIVE_VIEWS = {
     "hourly_volume": HourlyVolume,
     "pickup_matching": PickupMatching,
     "loyalty_points": LoyaltyPoints,
     "current_plan": CurrentPlan,
     "courier_ratings": CourierRatings,
+    "daily_profit": DailyProfit,
+    "partition_counts": PartitionCounts,
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -60,6 +68,18 @@ def _periods(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return periods.groupBy("plan_name").count()
 
 
+def _billing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the table of subscription charges."""
+    charges = store_billing_schedule(*load(spark, args.input, "subscriptions"), args.output, args.until)
+    return charges.groupBy("plan_name").count()
+
+
+def _partition_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the five logs into partitioned tables."""
+    store_partitioned_logs(spark, args.input, args.output)
+    return column_completeness(dict(zip(PARTITION_COLUMNS, load(spark, args.output, *PARTITION_COLUMNS))))
+
+
 def _append_ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add submitted ratings for new orders, and quarantine the rest."""
     tables = load(spark, args.input, "rating_table", "rating_submissions")
@@ -105,6 +125,10 @@ def _parser() -> argparse.ArgumentParser:
         "--month", type=month, action="append", help="rebuild only this month, as YYYY-MM; may be repeated"
     )
     command("periods", _periods)
+    command("billing", _billing).add_argument(
+        "--until", type=date.fromisoformat, default=BILLED_UNTIL, help="the first day not billed (default: %(default)s)"
+    )
+    command("partition-logs", _partition_logs)
     command("append-ratings", _append_ratings)
     command("upsert-ratings", _upsert_ratings)
     stream = command("stream", _stream)

@@ -15,6 +15,7 @@ from tillroll.pizza import (
     recipes,
     stock,
     tickets,
+    workload,
 )
 from tillroll.sources.folders import new_work_folder
 from tillroll.sources.tables import load
@@ -171,6 +172,11 @@ def delay_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delay_spread(_deliveries(spark, data_dir))
 
 
+def peak_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most orders waiting for pickup at once, and on the road at once, in each hour."""
+    return workload.peak_open_orders(_deliveries(spark, data_dir))
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered, rated order with its people, times, speed and size."""
     return deliveries.delivery_report(_deliveries(spark, data_dir), *load(spark, data_dir, "rating_table"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.loyalty import run_loyalty_reports
 from tillroll.plans.pizza import run_pizza_reports
+from tillroll.plans.subscriptions import run_subscription_reports
 from tillroll.sources.folders import new_work_folder
 
 
@@ -15,3 +16,8 @@ def loyalty_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def pizza_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivery service's 28 standing reports and count their rows."""
     return run_pizza_reports(spark, data_dir, new_work_folder(spark, "pizza_report_run"))
+
+
+def subscription_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the subscription service's five reports on journeys and count their rows."""
+    return run_subscription_reports(spark, data_dir, new_work_folder(spark, "subscription_report_run"))

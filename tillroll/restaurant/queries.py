@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.restaurant import members, points, recommendations, segments, spending
+from tillroll.restaurant import members, points, recommendations, segments, spending, uplift
 from tillroll.sources.tables import load
 
 
@@ -80,6 +80,11 @@ def promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.promotion_points(_visits(spark, data_dir), *load(spark, data_dir, "members"))
 
 
+def membership_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' weekly spend around joining, against that of non-members on the same dates."""
+    return uplift.membership_uplift(*load(spark, data_dir, "purchases", "menu", "members"))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of customers with similar recency, visits and spend."""
     return segments.customer_segments(*load(spark, data_dir, "purchases", "menu"))

@@ -27,12 +27,24 @@ def _histories(subscriptions: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(complete_changes(subscriptions), ["customer_id"], CHANGE_ORDER)
 
 
+def _steps(subscriptions: DataFrame) -> OrderedGroups:
+    """The first change of each run of a customer's consecutive changes to the same plan."""
+    changes = _histories(subscriptions).with_columns(previous_plan=previous("plan_name"))
+    return changes.where(~F.col("plan_name").eqNullSafe(F.col("previous_plan")))
+
+
 def customer_journeys(subscriptions: DataFrame) -> DataFrame:
     """Each customer's first plan, last plan and whole `path`, repeats included."""
     journeys = _histories(subscriptions).concatenated("plan_name", PATH_SEPARATOR)
     return journeys.withColumnsRenamed({"first": "first_plan", "last": "last_plan", "joined": "path"})
 
 
+def journey_patterns(subscriptions: DataFrame) -> DataFrame:
+    """How many `customers` took each whole `path`, with consecutive repeats of a plan folded together."""
+    journeys = _steps(subscriptions).concatenated("plan_name", PATH_SEPARATOR)
+    return journeys.groupBy(F.col("joined").alias("path")).agg(F.count("*").alias("customers"))
+
+
 def plan_outcomes(subscriptions: DataFrame) -> DataFrame:
     """How many customers `started` on, ever `reached` and `ended` on each plan."""
     position = F.struct(*CHANGE_ORDER)
@@ -82,12 +94,7 @@ def subscription_periods(subscriptions: DataFrame) -> DataFrame:
 
     A period is valid from its first change until the next period starts; the last has a null `valid_to`.
     """
-    periods = (
-        _histories(subscriptions)
-        .with_columns(previous_plan=previous("plan_name"))
-        .where(~F.col("plan_name").eqNullSafe(F.col("previous_plan")))
-        .with_columns(period_number=row_number(), valid_to=following("start_time"))
-    )
+    periods = _steps(subscriptions).with_columns(period_number=row_number(), valid_to=following("start_time"))
     return periods.rows.select(
         "customer_id", "period_number", "plan_name", F.col("start_time").alias("valid_from"), "valid_to"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import new_work_folder
 from tillroll.sources.tables import load
-from tillroll.subscriptions import churn_risk, journeys, monthly
+from tillroll.subscriptions import billing, churn_risk, journeys, monthly
 
 
 def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +12,11 @@ def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.customer_journeys(*load(spark, data_dir, "subscriptions"))
 
 
+def journey_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers took each distinct path through the plans."""
+    return journeys.journey_patterns(*load(spark, data_dir, "subscriptions"))
+
+
 def plan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many subscribers began on, passed through and finished on each plan."""
     return journeys.plan_outcomes(*load(spark, data_dir, "subscriptions"))
@@ -33,6 +38,12 @@ def subscription_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.store_subscription_periods(*load(spark, data_dir, "subscriptions"), path)
 
 
+def billing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every charge that fell due on the monthly and annual plans, stored in a new work folder."""
+    path = new_work_folder(spark, "billing_schedule")
+    return billing.store_billing_schedule(*load(spark, data_dir, "subscriptions"), path)
+
+
 def monthly_plan_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's holders and newcomers at every month's end."""
     return monthly.monthly_plan_census(*load(spark, data_dir, "subscriptions"))
