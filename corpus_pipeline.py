@@ -4,12 +4,16 @@ Each stage takes all that the one before it kept. All but the last return whole
 included, and an empty table passes through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.language import keep_identified, learn_profiles
 from tillroll.llm.queries import load_corpus_table, stored_tokens, weighted_mix
 from tillroll.llm.simhash import drop_near_duplicates
+from tillroll.session import build_session
 from tillroll.sources.folders import materialize, new_work_folder
 
 
@@ -47,9 +51,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result as Parquet in the shared folder."""
+def prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages but the last to `documents`, storing each result as Parquet in the shared folder."""
     docs = load_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages, and return the stored list of the documents in the token files."""
+    _, last_stage = STAGES[-1]
+    return materialize(last_stage(spark, prepare(spark, sf_dir), sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline with its token files in a folder of the caller's choice, and print their totals."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    args = parser.parse_args(argv)
+    stored = stored_tokens(prepare(build_session("corpus-pipeline"), args.input), args.output)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
