@@ -34,5 +34,7 @@ def defining_sql(query: Query) -> str | None:
     It is `sql/<name>.sql` in the query's package, and is written for plainness rather than for speed.
     """
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
