@@ -80,7 +80,7 @@ class IncrementalTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows).select(*self.schema.names) if self.merge else rows
+        return self.merge(rows).to(self.schema) if self.merge else rows
 
 
 def _first_held(batch_id: int) -> int:
