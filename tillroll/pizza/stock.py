@@ -69,10 +69,10 @@ def ingredient_usage(
     """
     toppings = recipe_toppings(pizza_recipes, pizza_toppings)
     # An order has one dispatch. Spark would move a semi join ahead of the counting, and with it a hot order's lines.
-    orders = _order_counts(customer_orders, toppings).join(delivered(runner_orders).hint("merge"), "order_id")
     totals = (
-        orders.select("changes", F.inline("pizzas"))
-        .select("pizza_id", "lines", F.inline("changes"))
+        _change_counts(customer_orders, pizza_recipes, toppings)
+        .join(delivered(runner_orders).hint("merge"), "order_id")
+        .select("recipe_token", "excluded", "added", F.inline("pizzas"))
         .groupBy("pizza_id", "recipe_token")
         .agg(*[F.sum(F.col("lines") * F.col(name)).alias(name) for name in ("excluded", "added")])
     )
@@ -81,14 +81,14 @@ def ingredient_usage(
     return _most_used_first(quantities.where(F.col("quantity") > 0), pizza_toppings)
 
 
-def _order_counts(customer_orders: DataFrame, toppings: DataFrame) -> DataFrame:
-    """For each order with changes, from one scan: the counts of its `pizzas` and of the tokens in its `changes`.
+def _change_counts(customer_orders: DataFrame, pizza_recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """From one scan: how often each order has `excluded` and `added` each token, beside the counts of its `pizzas`.
 
-    Pizzas without a recipe are left out and tokens that no recipe has are counted together, which bounds both lists.
+    Pizzas without a recipe are left out and tokens that no recipe has are counted together, which bounds an order.
     """
     exclusions = F.coalesce(list_items("exclusions"), F.array())
     extras = F.when(F.col("extras") != "", list_items("extras")).otherwise(F.array())
-    recipe_pizzas = toppings.select("pizza_id", F.col("pizza_id").alias("recipe_id")).distinct()
+    recipe_pizzas = pizza_recipes.select("pizza_id", F.col("pizza_id").alias("recipe_id"))
     recipe_tokens = toppings.select(F.col("token").alias("entry"), F.col("token").alias("recipe_token")).distinct()
     lines = join_skewed(customer_orders, recipe_pizzas, "pizza_id", "left")
     entries = _entries(lines, ["order_id", "recipe_id"], exclusions, extras).withColumn("entry", F.trim("entry"))
@@ -103,11 +103,8 @@ def _order_counts(customer_orders: DataFrame, toppings: DataFrame) -> DataFrame:
             F.count_if(role == _ADDED).alias("added"),
         )
     )
-    orders = counts.groupBy("order_id").agg(
-        F.collect_list(F.when(is_pizza, F.struct("pizza_id", "lines"))).alias("pizzas"),
-        F.collect_list(F.when(~is_pizza, F.struct("recipe_token", "excluded", "added"))).alias("changes"),
-    )
-    return orders.where(F.size("changes") > 0)
+    pizzas = F.collect_list(F.when(is_pizza, F.struct("pizza_id", "lines"))).over(Window.partitionBy("order_id"))
+    return counts.withColumn("pizzas", pizzas).where(~is_pizza)
 
 
 def _entries(lines: DataFrame, keys: Sequence[str], excluded: Column, added: Column) -> DataFrame:
