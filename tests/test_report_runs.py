@@ -47,7 +47,7 @@ def test_reports_are_rebuilt_when_the_inputs_change_or_on_request(spark, tmp_pat
 
 def rewrite_at_the_same_size(data_dir, table, column, values):
     """Replace a column of a table's only file. Uncompressed and without statistics, its size can't change."""
-    file = Path(data_dir) / f"{table}.parquet" / "part-0.parquet"
+    (file,) = (Path(data_dir) / f"{table}.parquet").iterdir()
     rows = pq.read_table(file)
     rows = rows.set_column(rows.column_names.index(column), column, pa.array(values, rows[column].type))
     pq.write_table(rows, file, compression="none", use_dictionary=False, write_statistics=False)
