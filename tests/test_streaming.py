@@ -113,7 +113,7 @@ def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
     view = LoyaltyPoints(spark, data_dir, str(tmp_path / "out"))
     view.catch_up()
     add_file(data_dir, "purchases", WORKED_EXAMPLE["purchases"])
-    os.utime(f"{data_dir}/purchases.parquet/part-1.parquet", (1, 1))
+    os.utime(f"{data_dir}/purchases.parquet/part-2.parquet", (1, 1))
     assert_matches_sql(view.catch_up(), "stream_loyalty_points", data_dir)
 
 
