@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, assert_rows, plan_of, rows_of
+from tests.support import NO_BROADCASTS, assert_rows, large_data_plans, plan_of, rows_of
 from tillroll.operators.sequences import OrderedGroups, following, previous, row_number, with_running_total
 from tillroll.operators.sizes import fits_broadcast, use_idle_cores
 from tillroll.operators.skew import SALT, find_hot_keys, join_skewed
 from tillroll.session import overridden
+from tillroll.sources.folders import materialize
 
 ROWS = 120_000
 
@@ -131,3 +132,11 @@ def test_running_totals_equal_a_plain_window_and_are_spread_over_tasks(facts, ke
     totals = with_running_total(facts, keys, ["time", "id"], amount, "before")
     assert_rows(totals.select("id", "before"), rows_of(facts.select("id", F.zeroifnull(F.sum(amount).over(earlier)))))
     assert largest_task_share(totals) < 0.3
+
+
+def test_a_hot_struct_key_joins_a_stored_table(spark):
+    # Fields that can't be null become nullable when they are stored.
+    key = F.struct(F.least("id", F.lit(3)).alias("number")).alias("key")
+    facts, lookup = spark.range(100).select(key), materialize(spark.range(2, 4).select(key, "id"))
+    with large_data_plans(spark):
+        assert_rows(join_skewed(facts, lookup, "key").groupBy("id").count(), [(2, 1), (3, 97)])

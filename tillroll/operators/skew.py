@@ -76,7 +76,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     total = sampled.pop(None, 0)
     hot = {key_hash: count for key_hash, count in sampled.items() if count * 2 * width >= total}
     salts = min(SALTS_PER_PARTITION * width, MAX_SALTS)
-    return HotKeys(sample.schema, list(hot), int(sum(hot.values()) / SAMPLE_RATE), salts)
+    return HotKeys(sample.schema.toNullable(), list(hot), int(sum(hot.values()) / SAMPLE_RATE), salts)
 
 
 def join_skewed(
