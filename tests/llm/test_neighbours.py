@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import stored_rows, table, with_clashes
 from tests.support import assert_rows, rows_of
-from tillroll.llm import queries
+from tillroll.llm import neighbours, queries
 from tillroll.llm.neighbours import build_index, search_index
 from tillroll.llm.pruned_graph import NO_NODE, beam_search, build_graph, robust_prune
 from tillroll.sources.folders import materialize
@@ -55,6 +56,23 @@ def test_recall_over_several_shards_and_query_blocks(spark, shape):
     assert recall(found, vectors, range(0, 6_000, 100)) >= 0.9
 
 
+def test_the_beam_widens_in_a_larger_shard(monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(2_000, 32))
+    rows = pa.table({"dimensions": [32] * 2_000, "shard": [0] * 2_000, "vec_id": range(2_000), "vector": list(vectors)})
+    shard = neighbours._build_shard(rows, degree=12, width=24, alpha=1.2)
+    scores = vectors[:50] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(query, other) for query, others in enumerate(np.argsort(-scores)[:, :10]) for other in others}
+
+    def share_found():
+        found = neighbours._search_shard(shard, rows[:50], k=10, width=11)
+        return len(best & set(rows_of(found.select(["query_id", "vec_id"])))) / len(best)
+
+    at_the_given_width = share_found()
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 20)
+    assert at_the_given_width < 0.9 <= share_found()
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(number, [1.0, 0.0]) for number in range(40)] + [(50, [3.0, 1.0]), (50, [3.0, 1.0]), (None, [9.0, 9.0])]

@@ -9,6 +9,7 @@ makes neighbours of the long vectors that win most searches, and are then search
 'Möbius Transformation for Fast Inner Product Search on Graph', 2019).
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -64,8 +65,10 @@ def search_index(
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A query
     meets only vectors of its own length, and gets all of them if they are fewer than `k`. Queries are subject to the
-    rules of `build_index`; several with one id share a ranking. Empty tables give no rows. A wider beam finds more.
-    The index is read twice, so store or materialize it first.
+    rules of `build_index`; several with one id share a ranking. Empty tables give no rows.
+
+    A wider beam finds more. `width` is that for graphs of up to `SHARD_ROWS` nodes; in a larger one it grows with the
+    square root of the size, or recall would fall. The index is read twice, so store or materialize it first.
     """
     blocks, block_counts = _dealt(queries, block_rows)
     shard_counts = materialize(index.groupBy("dimensions").agg((F.max("shard") + 1).alias("parts")))
@@ -145,6 +148,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, width: int) -> pa.Ta
     directions = queries / np.abs(queries).max(axis=1, keepdims=True)
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
     entries = np.flatnonzero(shard["is_entry"])
+    width = round(width * math.sqrt(max(len(vectors) / SHARD_ROWS, 1)))
     beams = beam_search(_shrunk(vectors), _matrix(shard["edges"]), entries, directions, width)
 
     members = shard["vec_ids"].combine_chunks()
