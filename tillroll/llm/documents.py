@@ -4,6 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.sizes import shuffle_width
+from tillroll.operators.skew import join_skewed
+from tillroll.sources.folders import materialize
+
+# How many copies of one row are made together, in one task.
+COPIES_PER_LOT = 2**14
 
 
 def doc_id() -> Column:
@@ -29,21 +35,37 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def take_copies(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Whole rows of `documents`, each as often as the `copies` of its `key` in `wanted`; others are left out.
+def take_copies(documents: DataFrame, key: Column, all_keys: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Whole rows of `documents`, as many for each `key` as its `copies` in `wanted`; other keys are left out.
 
-    One row stands for all that share a key. The documents are shuffled once.
+    `all_keys` is a narrow table with the `key` of every row. Rows that share a key share its copies evenly, and the
+    first by its other columns gets what is left over. Only keys that aren't simply kept meet the documents, so texts
+    stay where they are while those fit a broadcast, and are shuffled for a salted join beyond that.
     """
-    key_name, copies_name = unused_name(documents, "key"), unused_name(documents, "copies")
-    other_columns = F.to_json(F.struct(documents.colRegex("`(?!text$).*`")))
-    keyed = documents.withColumn(key_name, key)
-    distinct = top_per_group(keyed, [key_name], [other_columns], place=copies_name).drop(copies_name)
-    return (
-        distinct.join(wanted.select(F.col("key").alias(key_name), F.col("copies").alias(copies_name)), key_name)
-        .where(F.col(copies_name) > 0)
-        .withColumn(copies_name, F.explode(F.sequence(F.lit(1), copies_name)))
-        .drop(key_name, copies_name)
-    )
+    each, left_over = F.expr("zeroifnull(copies) div count"), F.expr("zeroifnull(copies) % count")
+    counted = all_keys.groupBy("key").count().join(wanted, "key", "left")
+    shares = counted.select("key", each.alias("each"), left_over.alias("left_over"))
+    changes = materialize(shares.where((F.col("each") != 1) | (F.col("left_over") > 0)))
+
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    decided = join_skewed(rows, changes.drop("left_over"), "key", "left", sample_from=all_keys)
+    taken = _repeated(decided, F.coalesce("each", F.lit(1)))
+    uneven = changes.where(F.col("left_over") > 0).drop("each")
+    if uneven.isEmpty():
+        return taken
+    return taken.union(_left_overs(join_skewed(rows, materialize(uneven), "key", sample_from=all_keys)))
+
+
+def _left_overs(rows: DataFrame) -> DataFrame:
+    """The first `row` of each `key`, `left_over` times. Many tasks write the copies of a hot key."""
+    firsts = top_per_group(rows, ["key"], [F.to_json(F.col("row").dropFields("text"))])
+    lots = firsts.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("left_over") - 1, F.lit(COPIES_PER_LOT))))
+    spread = lots.repartition(shuffle_width(rows.sparkSession), "key", "done")
+    return _repeated(spread, F.least(F.col("left_over") - F.col("done"), F.lit(COPIES_PER_LOT)))
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    return rows.where(times > 0).select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
 
 
 def bounded_sample(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:

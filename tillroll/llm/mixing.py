@@ -73,7 +73,7 @@ class Mix:
         """Whole rows of the planned documents, each as often as the mix takes at least half of it."""
         copies = _quotient(2 * F.col("taken") + F.col("size"), 2 * F.col("size"))
         wanted = self._taken().where(F.col("taken") > 0).groupBy("key").agg(F.sum(copies).alias("copies"))
-        return take_copies(documents, row_key("text", "source"), wanted)
+        return take_copies(documents, row_key("text", "source"), self.tapes, wanted)
 
     def _taken(self) -> DataFrame:
         allotted = self.quotas.groupBy("tape").agg((F.sum("blocks") * self.block_words).alias("allotted"))

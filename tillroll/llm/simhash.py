@@ -52,15 +52,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     Every row gives one row, also a repeated one, and an empty table gives none. A row without an id links like any
     other, and a component that has no id at all has a null `component_id`.
     """
-    rooted = materialize(_rooted(documents, shingle_words, max_distance).drop("key"))
+    rooted = materialize(_rooted(_fingerprinted(documents, shingle_words), max_distance).drop("key"))
     names = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return join_skewed(rooted, names, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: that with the smallest id, null ids last."""
-    keepers = _rooted(documents, shingle_words, max_distance).groupBy("root").agg(F.min("key").alias("key"))
-    return take_copies(documents, row_key("text"), keepers.withColumn("copies", F.lit(1)))
+    rows = _fingerprinted(documents, shingle_words)
+    keepers = _rooted(rows, max_distance).groupBy("root").agg(F.min("key").alias("key"))
+    return take_copies(documents, row_key("text"), rows, keepers.withColumn("copies", F.lit(1)))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -94,10 +95,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, tile_size:
     return tile_pairs.select("members", "others").mapInArrow(verify, "a bigint, b bigint")
 
 
-def _rooted(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's id, key and fingerprint, and as its `root` the smallest fingerprint of its component."""
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """A stored table of each row's id, key and fingerprint."""
     hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    rows = materialize(documents.select(doc_id(), row_key("text").alias("key"), hashed))
+    return materialize(documents.select(doc_id(), row_key("text").alias("key"), hashed))
+
+
+def _rooted(rows: DataFrame, max_distance: int) -> DataFrame:
+    """The rows, each with the smallest fingerprint of its component as its `root`."""
     roots = connected_components(fingerprint_links(rows, max_distance)).toDF("fingerprint", "root")
     return join_skewed(rows, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
