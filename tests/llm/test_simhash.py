@@ -7,7 +7,7 @@ import xxhash
 
 from tests.llm.support import prose, stored_rows, table, with_clashes
 from tests.support import assert_rows, large_data_plans, rows_of
-from tillroll.llm import queries
+from tillroll.llm import queries, simhash
 from tillroll.llm.components import connected_components
 from tillroll.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 
@@ -54,6 +54,31 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, max_distance, ti
     assert smallest_reachable(prints, links) == smallest_reachable(prints, near)
 
 
+def candidate_tiles(spark, prints, tile_size):
+    """For each width of the segments, the pairs of tiles that are compared."""
+    stored = table(spark, [(signed(value),) for value in prints], "fingerprint bigint")
+    return [rows_of(tiles) for tiles in simhash._candidate_tiles(stored, 3, tile_size)]
+
+
+def test_no_near_pair_is_lost_in_a_crowd_that_outlasts_every_widening(spark):
+    chance = random.Random(5)
+    template, unsteady = chance.getrandbits(64), [3, 17, *range(32, 64)]
+    prints = {template ^ sum(1 << bit for bit in chance.sample(unsteady, chance.randint(0, 5))) for _ in range(700)}
+    with large_data_plans(spark):
+        widths = candidate_tiles(spark, prints, tile_size=2)
+    assert len(widths) == 4
+    compared = {frozenset([a, b]) for tiles in widths for members, others in tiles for a in members for b in others}
+    near = {frozenset([signed(a), signed(b)]) for a in prints for b in prints if 0 < (a ^ b).bit_count() <= 3}
+    assert near <= compared
+
+
+def test_a_crowd_is_not_compared_whole(spark):
+    chance = random.Random(6)
+    prints = {chance.getrandbits(32) << 32 | 12_344 + chance.getrandbits(1) for _ in range(3_000)}
+    widths = candidate_tiles(spark, prints, tile_size=16)
+    assert sum(len(members) * len(others) for tiles in widths for members, others in tiles) < len(prints) ** 2 / 50
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(100, 200)], (7, 7), (None, 3), (999, 100)]

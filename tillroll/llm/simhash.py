@@ -5,12 +5,17 @@ segment value is indexed under its variants with one bit as a wildcard, and an e
 one bit apart. Fingerprints that hold equal or joined values are then verified on all 64 bits.
 
 Copies cost little at every step. Equal fingerprints are searched once. Only distinct segment values are indexed, so
-a variant has at most two owners and the join has no hot key. The holders of a crowded value are compared tile by
-tile in separate tasks, each of which passes on only enough links to keep its findings connected.
+a variant has at most two owners and the join has no hot key. Holders are compared tile by tile in separate tasks,
+each of which passes on only enough links to keep its findings connected.
+
+Pages from one template can make a crowd of millions of fingerprints with one value, too many to compare. The bits
+outside the segment are then dealt into k + 1 blocks, one of which is equal in any near pair, and the crowd and its
+neighbours are searched again with the segment widened by each block.
 """
 
-from functools import partial
-from itertools import islice, pairwise, repeat
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +33,15 @@ BITS = 64
 HASH_SEED = 42
 # About how many holders of one segment value are gathered into one row.
 TILE_SIZE = 512
+# A value is crowded beyond this many tiles for each block that widening would copy its holders to.
+_TILES_PER_BLOCK = 2
+# At a distance of 3, this leaves at most 14 bits outside a segment, and so at most 2**14 holders of a value.
+_WIDENINGS = 3
+# A value is what its holders have in the bits of `mask`: those of its segment and of the blocks that widen it.
+_VALUE = ["segment", "mask", "value"]
 _SHINGLES_AT_ONCE = 2**15
-_COMPARISONS_AT_ONCE = 2**20
+_COMPARISONS_AT_ONCE = 2**15
+_LINKS_AT_ONCE = 2**18
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -68,31 +80,60 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, tile_size:
     """Links `a`, `b` that connect exactly those values of `fingerprint` that chains of near pairs connect."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    segments = _segments(max_distance // 2 + 1)
-    parts = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(_mask(bits)).cast("bigint")) for bits in segments])
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
-    holders = distinct.select("fingerprint", F.posexplode(parts).alias("segment", "value"))
-    values = materialize(holders.groupBy("segment", "value").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
-
-    crowded = materialize(values.where(F.col("tiles") > 1))
+    candidates = reduce(DataFrame.union, _candidate_tiles(distinct, max_distance, tile_size))
+    return candidates.mapInArrow(partial(_verified_links, max_distance=max_distance), "a bigint, b bigint")
+
+
+def _candidate_tiles(distinct: DataFrame, max_distance: int, tile_size: int) -> Iterator[DataFrame]:
+    """For each width of the segments, rows of `members` and `others`. Every near pair meets in one of the rows."""
+    segments, blocks = _segments(max_distance // 2 + 1), max_distance + 1
+    masks = F.array(*[F.lit(_mask(bits)).cast("bigint") for bits in segments])
+    masked = distinct.select("fingerprint", F.posexplode(masks).alias("segment", "mask"))
+    crowd_tiles = _TILES_PER_BLOCK * blocks
+    for widenings in range(_WIDENINGS + 1):
+        holders = masked.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        values = materialize(holders.groupBy(_VALUE).agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
+        large = materialize(values.where(F.col("tiles") > 1))
+        tiled, near = join_skewed(holders, large, _VALUE, "left"), _near_values(values, segments)
+        if widenings == _WIDENINGS or large.where(F.col("tiles") > crowd_tiles).isEmpty():
+            yield _tile_pairs(near, tiled)
+            return
+        near, crowded = materialize(near), F.greatest("tiles", "other_tiles") > crowd_tiles
+        yield _tile_pairs(near.where(~crowded), tiled)
+        put_off = near.where(crowded).select("segment", "mask", F.explode(F.array("value", "other_value")))
+        put_off = materialize(put_off.toDF(*_VALUE).distinct().withColumn("wider", _wider_masks(blocks)))
+        widened = join_skewed(holders, put_off, _VALUE)
+        masked = materialize(widened.select("fingerprint", "segment", F.explode("wider").alias("mask")))
+
+
+def _wider_masks(blocks: int) -> Column:
+    """The `mask` with each of the blocks into which the bits outside it are dealt in turn."""
+    mask, bits = F.col("mask"), F.expr(f"transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place))")
+    outside = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
+
+    def widened(block: Column) -> Column:
+        dealt = F.filter(outside, lambda _, place: place % blocks == block)
+        return F.aggregate(dealt, mask, lambda wider, bit: wider.bitwiseOR(bit))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), widened))
+
+
+def _tile_pairs(near: DataFrame, holders: DataFrame) -> DataFrame:
+    """For each two `near` values, every tile of the one's holders beside every tile of the other's."""
     tile = F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1)))
-    tiles = (
-        join_skewed(holders, crowded, ["segment", "value"], "left")
-        .groupBy("segment", "value", tile.alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    tiles = holders.groupBy(*_VALUE, tile.alias("tile")).agg(F.collect_list("fingerprint").alias("members"))
+    other_tile = ["segment", "mask", "other_value", "other_tile"]
     same_value = F.col("value") == F.col("other_value")
     first_other_tile = F.when(same_value, F.col("tile")).otherwise(0)
-    tile_pairs = (
-        _near_values(values, segments)
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .join(tiles, ["segment", "value", "tile"])
+    return (
+        near.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .join(tiles, [*_VALUE, "tile"])
         .where(~same_value | (F.col("tiles") > 1) | (F.size("members") > 1))
         .withColumn("other_tile", F.explode(F.sequence(first_other_tile, F.col("other_tiles") - 1)))
-        .join(tiles.toDF("segment", "other_value", "other_tile", "others"), ["segment", "other_value", "other_tile"])
+        .join(tiles.toDF(*other_tile, "others"), other_tile)
+        .select("members", "others")
     )
-    verify = partial(_verified_links, max_distance=max_distance)
-    return tile_pairs.select("members", "others").mapInArrow(verify, "a bigint, b bigint")
 
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
@@ -129,28 +170,47 @@ def _mask(bits: range) -> int:
 
 
 def _near_values(values: DataFrame, segments: list[range]) -> DataFrame:
-    """Each segment value paired with itself, and once with every value of that segment one bit away."""
+    """Each value paired with itself, and once with every value of its mask that differs in one bit of the segment."""
     positions = F.array(*[F.sequence(F.lit(bits[0]), F.lit(bits[-1])) for bits in segments])
     variants = values.withColumn("wildcard", F.explode(F.get(positions, "segment")))
     bit = F.expr("shiftleft(1L, wildcard)")
     is_set = F.col("value").bitwiseAND(bit) != 0
     # A variant is written as its wildcard's position and the value with a 0 there.
-    with_zero = variants.where(~is_set).select("wildcard", "value", "segment", "tiles")
+    with_zero = variants.where(~is_set).select("wildcard", *_VALUE, "tiles")
     with_one = variants.where(is_set).select(
-        "wildcard", F.col("value").bitwiseXOR(bit).alias("value"), F.col("tiles").alias("other_tiles")
+        "wildcard", "mask", F.col("value").bitwiseXOR(bit).alias("value"), F.col("tiles").alias("other_tiles")
     )
-    one_apart = with_zero.join(with_one.hint("merge"), ["wildcard", "value"])
+    one_apart = with_zero.join(with_one.hint("merge"), ["wildcard", "mask", "value"])
     one_apart = one_apart.withColumn("other_value", F.col("value").bitwiseOR(bit)).drop("wildcard")
     return one_apart.unionByName(values.withColumns({"other_value": F.col("value"), "other_tiles": F.col("tiles")}))
 
 
 def _verified_links(tile_pairs: Batches, max_distance: int) -> Batches:
-    for batch in tile_pairs:
-        sizes, other_sizes = (column.value_lengths().to_numpy().astype(np.int64) for column in batch.columns)
-        for rows in chunks(sizes * other_sizes, _COMPARISONS_AT_ONCE):
-            members, others = (column[rows].flatten().to_numpy() for column in batch.columns)
+    found, count = [], 0
+    for pairs in chain.from_iterable(_near_pairs(batch, max_distance) for batch in tile_pairs):
+        found.append(pairs)
+        count += pairs.shape[1] + 1
+        if count >= _LINKS_AT_ONCE:
+            yield _spanning(found)
+            found, count = [], 0
+    if found:
+        yield _spanning(found)
+
+
+def _spanning(found: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(list(spanning_links(*np.hstack(found))), ["a", "b"])
+
+
+def _near_pairs(tile_pairs: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    """Arrays with a column for each near pair. Small tiles are compared many at once, and large ones as a matrix."""
+    sizes, other_sizes = (column.value_lengths().to_numpy().astype(np.int64) for column in tile_pairs.columns)
+    for rows in chunks(sizes * other_sizes, _COMPARISONS_AT_ONCE):
+        members, others = (column[rows].flatten().to_numpy() for column in tile_pairs.columns)
+        if rows.stop - rows.start == 1:
+            a, b = np.broadcast_arrays(members[:, None], others)
+        else:
             partners = np.repeat(other_sizes[rows], sizes[rows])
             a = np.repeat(members, partners)
             b = others[ranges(np.repeat(starts_of(other_sizes[rows]), sizes[rows]), partners)]
-            near = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-            yield pa.record_batch(list(spanning_links(a[near], b[near])), ["a", "b"])
+        near = np.flatnonzero(np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance)
+        yield np.stack([a.flat[near], b.flat[near]])
