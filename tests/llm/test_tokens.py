@@ -18,6 +18,7 @@ from tillroll.llm import queries
 from tillroll.llm.seekable import CorruptFile, FrameReader, FrameWriter
 from tillroll.llm.token_store import read_tokens, write_tokens
 from tillroll.llm.tokenizing import TextEncoder, default_tokenizer_file
+from tillroll.session import overridden
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\0", "a", "The", "é", "1", "'s", "'", ".", ",", "!?"]
 FRAGMENTS += ["-", "<|endoftext|>", "<|", "山", "😀"]
@@ -89,6 +90,16 @@ def test_odd_rows_come_back_in_order_from_several_files(spark, tokenizer, encode
         write_tokens(table(spark, rows), folder, encoder)
 
 
+def test_rows_without_ids_are_written_by_several_tasks_and_stay_in_order(spark, tokenizer, encoder, tmp_path):
+    chance = random.Random(2)
+    openings = [prose(chance, 30, "abé山😀") for _ in range(40)]
+    rows = [(None, f"{opening} {prose(chance, 5)}") for opening in openings * 3]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_tokens(table(spark, rows), str(tmp_path), encoder)
+    assert len(list(tmp_path.glob("*.zst"))) > 4
+    assert_rows(read_tokens(spark, str(tmp_path)), plain_store(tokenizer, rows))
+
+
 def test_only_requested_documents_are_read(spark, tokenizer, encoder, tmp_path):
     rows = [(number, prose(random.Random(number), 40)) for number in range(20)]
     write_tokens(table(spark, rows), str(tmp_path), encoder)

@@ -29,6 +29,9 @@ FILE_TOKENS = 2**27
 # Bounds the seek table, and the catalog rows that a task holds.
 FILE_DOCUMENTS = 2**18
 _BATCH_TOKENS = 2**20
+# Rows that share an id, or have none, are parted among tasks by how their texts open. Whole texts would make the
+# sample from which Spark picks the ranges too large.
+_RANGE_CHARACTERS = 64
 
 # The two tables beside the files: one row per document, and one per file. The second is written last.
 _CATALOG_FOLDER, _FILES_FOLDER = "catalog", "files"
@@ -50,7 +53,8 @@ def write_tokens(
     if sinks.is_complete(spark, folders.child(folder, _FILES_FOLDER)):
         raise FileExistsError(f"{folder} already holds tokens")
     texts = documents.select(doc_id(), whole_text())
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    opening = F.substring("text", 1, _RANGE_CHARACTERS)
+    ordered = texts.repartitionByRange("doc_id", opening).sortWithinPartitions("doc_id", "text")
     write = partial(
         _write_files, folder=folders.qualified(spark, folder), encoder=encoder, level=level, file_tokens=file_tokens
     )
