@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -21,7 +21,7 @@ from tillroll.llm.tokenizing import TextEncoder, default_tokenizer_file
 from tillroll.session import overridden
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\0", "a", "The", "é", "1", "'s", "'", ".", ",", "!?"]
-FRAGMENTS += ["-", "<|endoftext|>", "<|", "山", "😀"]
+FRAGMENTS += ["-", "<|endoftext|>", "<|", "山", "😀", "Ñ", "ß", "×", "÷", "%", "(", "\r"]
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,7 @@ def plain_store(tokenizer, rows):
 
 @settings(max_examples=400, deadline=None, derandomize=True)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=6))
+@example(texts=["a\n\n", "b\n\nÑé, é×"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer, encoder, texts):
     assert encoder.by_pieces
     found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(["cut off", *texts])[1:])]

@@ -22,7 +22,8 @@ _CHUNK_BYTES = 2**22
 _MAX_REMEMBERED_BYTES = 2**26
 # What a remembered piece costs apart from its text and its ids.
 _ENTRY_BYTES = 128
-_PUNCTUATION = ".,;:!?"
+# None of these can be part of a special token such as <|endoftext|>.
+_PUNCTUATION = '.,;:!?"()#$%&*+-=@'
 # Latin and Cyrillic letters, which are letters in every version of Unicode. Such a piece is never split further.
 _ONE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
 
@@ -128,21 +129,28 @@ def _splits_at_words(definition: dict) -> bool:
 def _pieces(texts: pa.Array) -> pa.LargeListArray:
     """Each text cut where byte-level tokenizers always cut too.
 
-    That is where a space, a line break or punctuation follows an ASCII letter or digit, and before a space that one
-    follows.
+    That is where a space, a line break or punctuation follows a Latin-1 letter or a digit, before a space that one
+    follows, and on both sides of a line break that one follows.
     """
     texts = pa.concat_arrays([texts.cast(pa.large_string())])
     bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
     data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
     in_word, after_word = _among(data, string.ascii_letters + string.digits), _among(data, " \n" + _PUNCTUATION)
+    # In UTF-8, this byte begins the characters from À to ÿ, of which all but × and ÷ are letters.
+    accented = np.flatnonzero(data == 0xC3)
+    accented = accented[~np.isin(data[accented + 1], list("×÷".encode()))]
+    in_word[accented] = in_word[accented + 1] = True
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = in_word[:-1] & after_word[1:]
+    # A text's first word doesn't follow the white space that ends the text before it.
+    in_word[bounds[bounds < len(data)]] = False
     cut[:-2] |= (data[:-1] == ord(" ")) & in_word[1:]
-    cut[bounds] = True
+    breaks = np.flatnonzero((data[:-1] == ord("\n")) & in_word[1:])
+    cut[breaks] = cut[breaks + 1] = cut[bounds] = True
     cuts = np.flatnonzero(cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
     return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), pieces)
 
 
 def _among(data: np.ndarray, characters: str) -> np.ndarray:
-    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+    return np.frombuffer(bytearray(data).translate(bytes(chr(byte) in characters for byte in range(256))), bool)
