@@ -99,6 +99,23 @@ def test_a_label_reaches_distant_mentions_in_its_own_document_only(spark, model)
     ]
 
 
+def test_a_cued_name_is_found_though_it_is_also_an_ordinary_word(spark, model):
+    far = prose(random.Random(1), 60_000)
+    texts = [
+        f"Dear Mr. Brown, we sent {far} in a brown box",
+        f"see /users/quillfeather for {far} as Mr. Quillfeather said, and then Quillfeather left",
+        f"we asked Mr. Tumblewick about it {far} tumblewick tumblewick tumblewick",
+        "it came in a brown box. Brown paper lay inside",
+    ]
+    expected = [[("name", "Brown")], [("name", "Quillfeather")] * 2, [("name", "Tumblewick")], []]
+    assert found_in(spark, model, texts) == expected
+
+
+def test_a_cued_name_is_found_though_it_stutters_elsewhere(spark, model):
+    text = "we asked Mr. Tumblewick about it, and they sang Tumblewick Tumblewick Tumblewick all night"
+    assert found_in(spark, model, [text])[0][:1] == [("name", "Tumblewick")]
+
+
 def test_held_out_accuracy_rests_on_the_skip_edges(spark, corpus, model):
     held_out = rows_of(self_supervised_examples(corpus.where("length(text) > 2000"), 150, max_chars=3_000, seed=7))
     truth = {(row, *span.values()) for row, (_, spans) in enumerate(held_out) for span in spans}

@@ -128,12 +128,12 @@ class _Tokens:
         hash_of = span_hasher(code_points(pc.utf8_lower(texts).to_pylist())[0])
         words = _Words(owners, starts, ends, shapes, hash_of(starts, ends), hash_of(np.roll(ends, 1), starts))
 
-        nodes = np.flatnonzero(words.could_be_personal(known == FREE) | (known != FREE))
+        nodes = np.flatnonzero((shapes != _LOWER) | (known != FREE))
         chained = words.chained(nodes, points)
         spaced = points[starts[nodes] - 1] == ord(" ")
         chains = [np.flatnonzero(chained & kind) - np.array([[1], [0]]) for kind in (spaced, ~spaced)]
         mentions, skips = words.repeats(nodes)
-        graph = Graph(words.features(nodes, mentions), known[nodes], [*chains, skips])
+        graph = Graph(words.features(nodes, mentions, known == FREE), known[nodes], [*chains, skips])
         # An area code in brackets begins with its bracket.
         bracketed = (points[starts[nodes] - 1] == ord("(")) & (points[ends[nodes]] == ord(")")) & np.roll(chained, -1)
         return cls(by_pattern, text_starts, starts[nodes] - bracketed, ends[nodes], chained, graph)
@@ -161,16 +161,12 @@ class _Words:
     hashes: np.ndarray
     gaps: np.ndarray
 
-    def could_be_personal(self, free: np.ndarray) -> np.ndarray:
-        """Words with digits, and those with capitals unless they stutter or their text also has them in lower case."""
+    def signs_of_prose(self, nodes: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each node's text also has it as a `free` word in lower case, and how often it stands in a row."""
         in_text = self.hashes + self.owners.astype(np.uint64)
-        capitals = (self.shapes == _CAPITALISED) | (self.shapes == _UPPER)
+        also_lower = pc.is_in(in_text[nodes], pa.array(in_text[(self.shapes == _LOWER) & free]))
         _, run_lengths = runs(in_text)
-        stutters = np.repeat(run_lengths, run_lengths) > 2
-        ordinary = pc.is_in(in_text[capitals], pa.array(in_text[((self.shapes == _LOWER) & free) | stutters]))
-        possible = self.shapes != _LOWER
-        possible[capitals] = ~np.asarray(ordinary)
-        return possible
+        return np.asarray(also_lower), np.repeat(run_lengths, run_lengths)[nodes]
 
     def chained(self, nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Whether each node comes right after the one before it, on the same line and in the same clause."""
@@ -194,7 +190,7 @@ class _Words:
         again = np.flatnonzero(earlier)
         return mentions, np.stack([ordered[again - earlier[again] + earlier[again] // 2], ordered[again]])
 
-    def features(self, nodes: np.ndarray, mentions: np.ndarray) -> np.ndarray:
+    def features(self, nodes: np.ndarray, mentions: np.ndarray, free: np.ndarray) -> np.ndarray:
         """What the model knows of each node, always paired with its shape."""
 
         def near(values: np.ndarray, shift: int) -> np.ndarray:
@@ -207,6 +203,7 @@ class _Words:
         # The same words again, as in a repeated line, are no new mention.
         in_context = combined_hash(self.owners[nodes], self.hashes[nodes], word_after, near(self.hashes, 2))
         _, phrases, echoes = np.unique(in_context, return_inverse=True, return_counts=True)
+        also_lower, in_a_row = self.signs_of_prose(nodes, free)
         templates = [
             (),
             (self.hashes[nodes],),
@@ -219,6 +216,9 @@ class _Words:
             (near(self.hashes, -2), word_before),
             (near(self.hashes, -2), near(self.shapes, -1), gap_before),
             (gap_after, word_after),
+            # A lower-case twin explains a capital at the start of a sentence, but hardly one after a title.
+            (also_lower, gap_before, near(self.shapes, -1)),
+            (np.searchsorted([1, 2, 4], in_a_row),),
         ]
         return np.stack([combined_hash(number, self.shapes[nodes], *parts) for number, parts in enumerate(templates)])
 

@@ -2,7 +2,8 @@
 
 Invented people are written into passages of the corpus, so the model learns the corpus's own prose as background.
 Each gets one mention that gives it away and several that don't. Invented things that aren't personal get the same bare
-mentions, so only the skip edges can tell the two apart, and that is how their potentials are learned.
+mentions, so only the skip edges can tell the two apart, and that is how their potentials are learned. Some names of
+both sorts double as ordinary words, so the model learns how little that weighs against a cue.
 """
 
 import random
@@ -18,6 +19,7 @@ from tillroll.llm.documents import bounded_sample, doc_id, whole_text
 # Phrases that introduce a name or a phone number in English, German, French and Spanish.
 NAME_CUES = (
     *("Mr. {}", "Mr {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "my name is {}", "Name: {}"),
+    *("Dear Mr. {},", "Dear Ms. {},"),
     *("Herr {}", "Frau {}", "mein Name ist {}"),
     *("Monsieur {}", "Madame {}", "je m'appelle {}"),
     *("señor {}", "señora {}", "me llamo {}"),
@@ -27,6 +29,8 @@ PHONE_CUES = ("phone: {}", "phone {}", "call {}", "Tel. {}", "Tel: {}", "Telefon
 AMBIGUOUS_FORMATS = ("###-####", "### ### ####", "0### ######")
 PHONE_FORMATS = ("(###) ###-####", "###-###-####", *AMBIGUOUS_FORMATS)
 OTHER_NUMBER_FORMATS = ("#", "##", "###", "####", "#.#", "####-##-##", "######", "#" * 16, "#.#.###", "###-###")
+# Where a name stands in lower case and is no mention of anyone.
+LOWER_CASE_USES = ("{}", "{}", "{},", "/users/{}")
 
 _EXAMPLES = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -44,15 +48,27 @@ def self_supervised_examples(
     texts = documents.select(doc_id(), whole_text()).where(F.length("text").between(1, max_chars))
     passages = [row.text for row in bounded_sample(texts, count).collect()] or [""]
     chance = random.Random(seed)
-    examples = [_written_into(passage, _mentions(chance), chance) for passage in islice(cycle(passages), count)]
+    examples = [_written_into(text, _mentions(text, chance), chance) for text in islice(cycle(passages), count)]
     return documents.sparkSession.createDataFrame(examples, _EXAMPLES)
 
 
-def _mentions(chance: random.Random) -> list[Mention]:
+def _mentions(passage: str, chance: random.Random) -> list[Mention]:
+    # Where the passage itself capitalises a word, nobody could say whether it means the invented person.
+    own = re.findall(r"\w+", passage)
+    ordinary = sorted({found for found in own if re.fullmatch("[a-z]{3,}", found) and found.capitalize() not in own})
+
     def word() -> str:
         syllables = (chance.choice("bdfgklmnprstvz") + chance.choice("aeiou") for _ in range(chance.randint(2, 4)))
         return "".join(syllables).capitalize()
 
+    def name() -> str:
+        borrowed = ordinary and chance.random() < 0.15
+        return ordinary.pop(chance.randrange(len(ordinary))).capitalize() if borrowed else word()
+
+    def twins(entity: str, kind: str | None) -> list[Mention]:
+        uses = [(chance.choice(LOWER_CASE_USES), entity.lower(), None), ("{}", " ".join([entity] * 3), kind)]
+        return [use for use in uses if chance.random() < 0.1]
+
     def number(formats: tuple[str, ...]) -> str:
         return re.sub("#", lambda _: chance.choice(string.digits), chance.choice(formats))
 
@@ -61,7 +77,7 @@ def _mentions(chance: random.Random) -> list[Mention]:
         phrases = chance.choices(["{}", "{}", "{},", "{}."], k=chance.choice([0, 1, 1, 2, 3, 6]) + (kind is None))
         return [(phrase, chance.choice(forms), kind) for phrase in phrases]
 
-    given, family, phone = word(), word(), number(PHONE_FORMATS)
+    given, family, stranger, phone = name(), name(), name(), number(PHONE_FORMATS)
     names = [f"{given} {family}", family]
     introduction = (chance.choice(NAME_CUES), chance.choice(names), "name")
     if chance.random() < 0.2:
@@ -71,15 +87,22 @@ def _mentions(chance: random.Random) -> list[Mention]:
     dialled = (chance.choice(PHONE_CUES), phone, "phone")
     if len(phone) > 9 and chance.random() < 0.3:
         dialled = ("{}", f"+{chance.randint(1, 99)} {phone}", "phone")
-    things = [word(), word()]
+    things = [name(), name()]
+    stuck = chance.choice(own or [word()]).capitalize()
+    stutters = stuck not in (given, family, stranger) and chance.random() < 0.3
     return [
         introduction,
         *bare(names, "name"),
+        # Someone who is named only once, so that a cue has to be enough by itself.
+        (chance.choice(NAME_CUES), stranger, "name"),
         dialled,
         *bare([phone], "phone"),
         *bare(chance.choice([[" ".join(things), things[1]], things[1:]]), None),
         *bare([number(AMBIGUOUS_FORMATS)], None),
         *bare([number(OTHER_NUMBER_FORMATS)], None),
+        *twins(family, "name"),
+        *twins(things[1], None),
+        *[("{}", " ".join([stuck] * chance.randint(3, 12)), None)] * stutters,
     ]
 
 
