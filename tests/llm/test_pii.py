@@ -81,6 +81,30 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop(skips, tolerance
     assert np.abs(field.marginals(graph) - exact / exact.sum(axis=0)).max() < tolerance
 
 
+def test_messages_are_passed_until_they_converge():
+    nodes = np.arange(200)
+    graph = Graph(np.zeros((1, 200), np.uint64), np.where(nodes == 0, 0, FREE), [np.stack([nodes[:-1], nodes[1:]])])
+    field = RandomField(np.zeros(0, np.uint64), np.zeros((2, 1)), np.log([[[0.999, 0.001], [0.001, 0.999]]]))
+    assert np.abs(field.marginals(graph)[0] - (1 + 0.998**nodes) / 2).max() < 0.005
+
+
+def test_message_passing_ends_where_no_labels_satisfy_all_edges():
+    edges = np.array(list(itertools.combinations(range(7), 2))).T
+    graph = Graph(np.arange(7, dtype=np.uint64)[None], np.full(7, FREE), [edges])
+    field = RandomField(graph.features[0], np.random.default_rng(1).normal(size=(3, 8)), -20 * np.eye(3)[None])
+    assert np.allclose(field.marginals(graph).sum(axis=0), 1)
+
+
+@pytest.mark.parametrize(("name", "count"), [("Quillfeather", 129), ("Quillfeather", 1_000), ("Li", 2), ("Wu", 300)])
+def test_one_cue_labels_any_number_of_mentions(spark, model, name, count):
+    chance = random.Random(1)
+    # These letters can't spell a title, so the words between the mentions say nothing about them.
+    bare = "".join(f"{prose(chance, 8, 'bcfghjkqvwxyz')} {name} " for _ in range(count - 1))
+    cue = f"and we asked Mr. {name} about it "
+    found = found_in(spark, model, [bare + cue, f"{cue}{bare}left", f"{bare}left"])
+    assert found == [[("name", name)] * count, [("name", name)] * count, []]
+
+
 def test_a_label_reaches_distant_mentions_in_its_own_document_only(spark, model):
     far = prose(random.Random(1), 60_000)
     texts = [

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.arrays import Batches, places_in_runs, ranges, runs, text_chunks
+from tillroll.llm.arrays import Batches, ranges, runs, text_chunks
 from tillroll.llm.characters import character_table, code_points, combined_hash, span_hasher, word_bounds
 from tillroll.llm.documents import bounded_sample, doc_id, whole_text
 from tillroll.llm.patterns import Rule
@@ -54,7 +54,7 @@ KINDS = (*(rule.kind for rule in BASE_RULES), "name")
 _NOT_PERSONAL = len(KINDS)
 
 _LOWER, _CAPITALISED, _UPPER, _NUMBER, _MIXED = range(5)
-_MIN_SKIP_LENGTH = 3
+_MAX_SHORT_LENGTH = 2
 _MAX_CHAIN_GAP = 2
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
@@ -132,8 +132,8 @@ class _Tokens:
         chained = words.chained(nodes, points)
         spaced = points[starts[nodes] - 1] == ord(" ")
         chains = [np.flatnonzero(chained & kind) - np.array([[1], [0]]) for kind in (spaced, ~spaced)]
-        mentions, skips = words.repeats(nodes)
-        graph = Graph(words.features(nodes, mentions, known == FREE), known[nodes], [*chains, skips])
+        repeated, skips = words.repeats(nodes)
+        graph = Graph(words.features(nodes, repeated, known == FREE), known[nodes], chains, skips)
         # An area code in brackets begins with its bracket.
         bracketed = (points[starts[nodes] - 1] == ord("(")) & (points[ends[nodes]] == ord(")")) & np.roll(chained, -1)
         return cls(by_pattern, text_starts, starts[nodes] - bracketed, ends[nodes], chained, graph)
@@ -176,21 +176,18 @@ class _Words:
         return (previous == nodes - 1) & (gap <= _MAX_CHAIN_GAP) & ~parted
 
     def repeats(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each node's word was mentioned before in its text, and the skip edges.
+        """Whether each node's word is mentioned more than once in its text, and the skip edges.
 
-        Mention n is joined to mention n // 2. That takes one edge per mention instead of one per pair, and evidence
-        still crosses any number of mentions in a few passes.
+        All mentions of a word in a text are joined to one hub. That takes one edge per mention instead of one per
+        pair, and evidence reaches any number of mentions in one pass.
         """
-        linkable = np.flatnonzero(self.ends[nodes] - self.starts[nodes] >= _MIN_SKIP_LENGTH)
-        keys = combined_hash(self.owners[nodes[linkable]], self.hashes[nodes[linkable]])
-        order = np.argsort(keys, kind="stable")
-        ordered, earlier = linkable[order], places_in_runs(keys[order])
-        mentions = np.zeros(len(nodes), np.int64)
-        mentions[ordered] = earlier
-        again = np.flatnonzero(earlier)
-        return mentions, np.stack([ordered[again - earlier[again] + earlier[again] // 2], ordered[again]])
-
-    def features(self, nodes: np.ndarray, mentions: np.ndarray, free: np.ndarray) -> np.ndarray:
+        keys = combined_hash(self.owners[nodes], self.hashes[nodes])
+        _, hubs, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+        repeated, order = sizes[hubs] > 1, np.argsort(hubs, kind="stable")
+        linked = order[repeated[order]]
+        return repeated, np.stack([hubs[linked], linked])
+
+    def features(self, nodes: np.ndarray, repeated: np.ndarray, free: np.ndarray) -> np.ndarray:
         """What the model knows of each node, always paired with its shape."""
 
         def near(values: np.ndarray, shift: int) -> np.ndarray:
@@ -207,7 +204,7 @@ class _Words:
         templates = [
             (),
             (self.hashes[nodes],),
-            (np.searchsorted([0, 3, 7], mentions), lengths[nodes] < _MIN_SKIP_LENGTH),
+            (repeated, lengths[nodes] <= _MAX_SHORT_LENGTH),
             (echoes[phrases] > 1, near(self.shapes, 1)),
             (gap_before, near(self.shapes, -1)),
             (gap_after, near(self.shapes, 1)),

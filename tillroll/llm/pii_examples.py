@@ -62,6 +62,8 @@ def _mentions(passage: str, chance: random.Random) -> list[Mention]:
         return "".join(syllables).capitalize()
 
     def name() -> str:
+        if chance.random() < 0.1:
+            return "".join(chance.choices(string.ascii_lowercase, k=2)).capitalize()
         borrowed = ordinary and chance.random() < 0.15
         return ordinary.pop(chance.randrange(len(ordinary))).capitalize() if borrowed else word()
 

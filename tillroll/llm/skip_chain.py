@@ -3,6 +3,10 @@
 After Sutton and McCallum, 'Collective Segmentation and Labeling of Distant Entities in Information Extraction', 2004.
 All edges of a type share one potential. Marginals come from loopy sum-product message passing, and training follows
 the likelihood's gradient under those marginals. Arrays have one row per label and one column per node or edge.
+
+Nodes that belong together meet in a hub. It tells each of them the best odds that any of the others has for each label
+against the last one, which stands for no entity. A sum in place of that maximum would let many nodes that know nothing
+outvote the one that does.
 """
 
 from collections.abc import Sequence
@@ -10,10 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillroll.llm.arrays import runs
+
 FREE = -1
-MESSAGE_PASSES = 12
-# How much of its last value a message keeps. Without that, labels can chase one another around a loop.
-_DAMPING = 0.25
+# A message has converged when a pass would change its logarithm by less than this. Gradients need less precision.
+_TOLERANCE, _GRADIENT_TOLERANCE = 1e-4, 1e-2
+# A message's steps shrink by this factor whenever it turns around. Without that, labels can chase one another around a
+# loop. With it, every message comes to rest, since its potential bounds how far it can go in one direction.
+_DAMPING = 0.9
 _MIN_FEATURE_COUNT = 10
 # The log-potential of a label that a node is known not to have.
 _RULED_OUT = -40.0
@@ -21,11 +29,16 @@ _RULED_OUT = -40.0
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with a hashed value for each feature and a `known` label or `FREE`, and the two ends of edges by type."""
+    """Nodes with a hashed value for each feature and a `known` label or `FREE`, and the two ends of edges by type.
+
+    `spokes` are one more type of edge, the last: hubs in order, each numbered like a node, and their nodes.
+    A hub has two nodes or more.
+    """
 
     features: np.ndarray
     known: np.ndarray
     edges: Sequence[np.ndarray]
+    spokes: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -38,7 +51,7 @@ class RandomField:
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label at each node."""
-        beliefs, _ = self._propagate(graph, self._columns(graph))
+        beliefs, _ = self._propagate(graph, self._columns(graph), _TOLERANCE)
         return _softmax(beliefs)
 
     @classmethod
@@ -49,7 +62,8 @@ class RandomField:
         values, counts = np.unique(graph.features, return_counts=True)
         vocabulary = values[counts >= _MIN_FEATURE_COUNT]
         weights = np.zeros((label_count, len(vocabulary) + 1), np.float32)
-        field = cls(vocabulary, weights, np.zeros((len(graph.edges), label_count, label_count), np.float32))
+        edge_types = len(graph.edges) + (graph.spokes is not None)
+        field = cls(vocabulary, weights, np.zeros((edge_types, label_count, label_count), np.float32))
         columns, truth = field._columns(graph), np.eye(label_count, dtype=np.float32)[:, labels]
 
         parameters = (field.weights, field.potentials)
@@ -69,41 +83,118 @@ class RandomField:
         learned = np.append(self.vocabulary, np.uint64(0))[columns] == graph.features
         return np.where(learned, columns, len(self.vocabulary))
 
-    def _propagate(self, graph: Graph, columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Log-beliefs, and for each type and end of the edges its distribution without that edge's own message."""
-        local = sum(self.weights.take(feature, axis=1) for feature in columns)
+    def _propagate(
+        self, graph: Graph, columns: np.ndarray, tolerance: float
+    ) -> tuple[np.ndarray, list["_Edges | _Spokes"]]:
+        """Log-beliefs once all messages have converged, and those messages by type of edge."""
+        beliefs = sum(self.weights.take(feature, axis=1) for feature in columns)
         known = np.flatnonzero(graph.known != FREE)
-        local[:, known] = _RULED_OUT
-        local[graph.known[known], known] = 0
-
-        senders = [end for ends in graph.edges for end in ends]
-        transitions = [matrix for potential in np.exp(self.potentials) for matrix in (potential.T, potential)]
-        # `arrived[i]` holds the messages to the nodes of `senders[i]`, which come from those of `senders[i ^ 1]`.
-        beliefs, arrived, receivers = local, [np.float32(0)] * len(senders), np.concatenate(senders)
-        for _ in range(MESSAGE_PASSES):
-            cavities = [_softmax(beliefs.take(nodes, axis=1) - message) for nodes, message in zip(senders, arrived)]
-            sent = [np.log(transitions[end ^ 1] @ cavities[end ^ 1]) for end in range(len(senders))]
-            arrived = [_DAMPING * old + (1 - _DAMPING) * new for old, new in zip(arrived, sent)]
-            beliefs = local + _sum_by(receivers, np.concatenate(arrived, axis=1), local.shape[1])
-        return beliefs, cavities
+        beliefs[:, known] = _RULED_OUT
+        beliefs[graph.known[known], known] = 0
+
+        transitions = np.exp(self.potentials)
+        links = [_Edges(ends, transition, tolerance) for ends, transition in zip(graph.edges, transitions)]
+        if graph.spokes is not None:
+            links.append(_Spokes(graph.spokes, transitions[-1], tolerance))
+        moved = np.ones(beliefs.shape[1], bool)
+        while moved.any():
+            changes = [change for link in links for change in link.send(beliefs, moved)]
+            moved = np.zeros_like(moved)
+            for nodes, amounts in changes:
+                moved[nodes] = True
+                for row, amount in zip(beliefs, amounts):
+                    np.add.at(row, nodes, amount)
+        return beliefs, links
 
     def _gradients(self, graph: Graph, columns: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed less expected counts, for the weights and for the potentials."""
-        beliefs, cavities = self._propagate(graph, columns)
+        beliefs, links = self._propagate(graph, columns, _GRADIENT_TOLERANCE)
         error = truth - _softmax(beliefs)
         for_weights = _sum_by(columns.ravel(), np.tile(error, len(columns)), self.weights.shape[1])
         for_weights[:, -1] = 0
         for_potentials = np.zeros_like(self.potentials)
-        for edge_type, ((first, second), potential) in enumerate(zip(graph.edges, np.exp(self.potentials))):
-            at_first, at_second = cavities[2 * edge_type : 2 * edge_type + 2]
+        for edge_type, (link, potential) in enumerate(zip(links, np.exp(self.potentials))):
+            at_first, at_second = link.cavities(beliefs)
             total = (at_first * (potential @ at_second)).sum(axis=0)
             expected = potential * ((at_first / total) @ at_second.T)
-            for_potentials[edge_type] = truth[:, first] @ truth[:, second].T - expected
+            true_first, true_second = link.cavities(beliefs + (1 - truth) * _RULED_OUT)
+            for_potentials[edge_type] = true_first @ true_second.T - expected
             # Agreement earns nothing by itself, or a word could become an entity merely by being repeated often.
             np.fill_diagonal(for_potentials[edge_type], 0)
         return for_weights, for_potentials
 
 
+class _Messages:
+    """The log-messages that edges of one type carry in one direction, to `nodes`."""
+
+    def __init__(self, nodes: np.ndarray, transition: np.ndarray, tolerance: float):
+        self.nodes, self.transition, self.tolerance = nodes, transition, tolerance
+        self.values, self.last_changes = np.zeros((2, len(transition), len(nodes)), np.float32)
+        self.rates = np.ones(len(nodes), np.float32)
+
+    def left_out_of(self, beliefs: np.ndarray, edges: np.ndarray | None = None) -> np.ndarray:
+        """The log-beliefs of the receivers without what these edges, or all, told them."""
+        edges = np.arange(len(self.nodes)) if edges is None else edges
+        return beliefs.take(self.nodes[edges], axis=1) - self.values.take(edges, axis=1)
+
+    def update(self, edges: np.ndarray, senders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow the log-beliefs of these edges' `senders`. Gives the nodes whose message changed, and the changes."""
+        rates = self.rates[edges]
+        changes = rates * (np.log(self.transition @ _softmax(senders)) - self.values.take(edges, axis=1))
+        moving = np.flatnonzero(np.abs(changes).max(axis=0) >= self.tolerance)
+        edges, changes = edges[moving], changes.take(moving, axis=1)
+        self.rates[edges[(changes * self.last_changes.take(edges, axis=1)).sum(axis=0) < 0]] *= _DAMPING
+        self.values[:, edges] = self.values.take(edges, axis=1) + changes
+        self.last_changes[:, edges] = changes
+        return self.nodes[edges], changes
+
+
+class _Edges:
+    """The messages both ways along the edges of one type."""
+
+    def __init__(self, ends: np.ndarray, transition: np.ndarray, tolerance: float):
+        self.ends = (_Messages(ends[0], transition, tolerance), _Messages(ends[1], transition.T, tolerance))
+
+    def send(self, beliefs: np.ndarray, moved: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Update the messages from the nodes whose beliefs have `moved`."""
+        edges = [np.flatnonzero(moved[end.nodes]) for end in self.ends]
+        senders = [end.left_out_of(beliefs, due) for end, due in zip(self.ends, edges)]
+        return [end.update(*sent) for end, *sent in zip(self.ends[::-1], edges, senders)]
+
+    def cavities(self, beliefs: np.ndarray) -> list[np.ndarray]:
+        """The distribution at each end without that edge's own message."""
+        return [_softmax(end.left_out_of(beliefs)) for end in self.ends]
+
+
+class _Spokes:
+    """Like `_Edges`, with a hub at each first end."""
+
+    def __init__(self, spokes: np.ndarray, transition: np.ndarray, tolerance: float):
+        self.hubs, self.told = spokes[0], _Messages(spokes[1], transition.T, tolerance)
+
+    def send(self, beliefs: np.ndarray, moved: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        due = np.zeros_like(moved)
+        due[self.hubs[moved[self.told.nodes]]] = True
+        edges = np.flatnonzero(due[self.hubs])
+        return [self.told.update(edges, _best_odds_of_others(self.hubs[edges], self.told.left_out_of(beliefs, edges)))]
+
+    def cavities(self, beliefs: np.ndarray) -> list[np.ndarray]:
+        own = self.told.left_out_of(beliefs)
+        return [_softmax(_best_odds_of_others(self.hubs, own)), _softmax(own)]
+
+
+def _best_odds_of_others(hubs: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """For each spoke and label, the highest log-odds against the last label among the other spokes of its hub."""
+    odds, (starts, sizes) = scores - scores[-1], runs(hubs)
+
+    def of_hub(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(reduction.reduceat(values, starts, axis=1), sizes, axis=1)
+
+    best = of_hub(np.maximum, odds)
+    leads_alone = (odds == best) & (of_hub(np.add, odds == best) == 1)
+    return np.where(leads_alone, of_hub(np.maximum, np.where(leads_alone, -np.inf, odds)), best)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     scaled = np.exp(np.maximum(scores - scores.max(axis=0), _RULED_OUT))
     return scaled / scaled.sum(axis=0)
