@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import drop_contaminated
-from tillroll.llm.language import keep_identified, learn_profiles
+from tillroll.llm.language import keep_identified, learn_min_scores, learn_profiles
 from tillroll.llm.queries import load_corpus_table, stored_tokens, weighted_mix
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.session import build_session
@@ -19,7 +19,8 @@ from tillroll.sources.folders import materialize, new_work_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letters, or resemble none of the languages that `lang` names anywhere."""
-    return keep_identified(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return keep_identified(docs, profiles, learn_min_scores(docs, profiles))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
