@@ -163,6 +163,22 @@ def test_recommendations_are_untried_and_beat_popularity(spark, data_dir, is_rea
         assert hits >= 1.3 * popular_hits
 
 
+def test_recommendations_weigh_every_purchase_against_every_product(spark, either_plans):
+    chance = np.random.default_rng(1)
+    units = chance.integers(1, 5, (30, 50)) * (chance.random((30, 50)) < 0.5)
+    rows = [(int(who), int(what)) for who, what in np.argwhere(units) for _ in range(units[who, what])]
+    before = F.lit(recommendations.TRAINING_CUTOFF - timedelta(days=1))
+    purchases = spark.createDataFrame(rows, "customer_id bigint, product_id bigint").withColumn("order_date", before)
+    menu = spark.range(50).selectExpr("id AS product_id", "'dish' AS product_name", "1 AS price")
+
+    likings = np.log1p(units)
+    liked, shares = likings.sum(axis=0), likings / likings.sum(axis=1, keepdims=True)
+    scores = likings @ (likings.T @ shares / np.sqrt(np.outer(liked, liked)))
+    best = np.argsort(np.where(units, np.inf, -scores), axis=1)[:, :5]
+    expected = [(customer, place + 1, int(product)) for (customer, place), product in np.ndenumerate(best)]
+    assert_rows(recommendations.menu_recommendations(purchases, menu), expected)
+
+
 def test_recommendations_ignore_later_purchases(spark, awkward_dir):
     purchases, menu = load(spark, awkward_dir, "purchases", "menu")
     past = purchases.where(F.col("order_date") < recommendations.TRAINING_CUTOFF)

@@ -1,9 +1,9 @@
 """Menu items that a customer hasn't tried and is likely to buy.
 
 The model is item-to-item similarity, made of joins and the same for a menu of any size. Two products are similar if
-those who favour the one like the other, as a cosine. A customer is offered what is most similar to their favourites,
-and after that what everyone likes. Only favourites are paired with a customer's other purchases, so the work grows
-with the purchases and not with their square.
+those who like the one like the other, as a cosine. A customer is offered what is most similar to all that they bought,
+and after that what everyone likes. Purchases are summed per customer and product before they are paired, so the work
+for a customer is at most the number of products they tried times the size of the menu.
 """
 
 from datetime import date
@@ -21,29 +21,21 @@ TRAINING_CUTOFF = date(2021, 10, 1)
 
 
 def menu_recommendations(
-    purchases: DataFrame,
-    menu: DataFrame,
-    cutoff: date = TRAINING_CUTOFF,
-    places: int = 5,
-    favourites: int = 10,
-    neighbours: int = 20,
+    purchases: DataFrame, menu: DataFrame, cutoff: date = TRAINING_CUTOFF, places: int = 5
 ) -> DataFrame:
     """The best untried products, by `place`, for each known customer with a purchase before `cutoff`.
 
-    All those purchases are learned from, and no others. A customer's taste is told by their most bought `favourites`,
-    and each product suggests its most similar `neighbours`. A customer gets fewer rows only if fewer products remain.
+    All those purchases are learned from, and no others. Every product that a customer bought adds to the score of
+    every product that shares a buyer with it. A customer gets fewer rows only if fewer products remain.
     """
     training = purchases.where(F.col("customer_id").isNotNull() & (F.col("order_date") < cutoff))
-    likings = materialize(_likings(units_bought(training, menu), favourites))
-    favoured = F.sum(F.when(F.col("is_favourite"), F.col("liking")))
-    totals = likings.groupBy("product_id").agg(F.sum("liking").alias("liked"), favoured.alias("favoured"))
+    likings = materialize(_likings(units_bought(training, menu)))
+    totals = likings.groupBy("product_id").agg(F.sum("liking").alias("liked"))
     products = materialize(menu.select("product_id").join(totals, "product_id", "left"))
 
-    tastes = likings.where("is_favourite").select(
-        "customer_id", F.col("product_id").alias("favourite"), F.col("liking").alias("fondness")
-    )
-    similar = materialize(_most_similar(tastes, likings, products, neighbours))
-    suggested = join_skewed(tastes, similar, "favourite").select(
+    tastes = likings.select("customer_id", F.col("product_id").alias("bought"), F.col("liking").alias("fondness"))
+    similar = materialize(_similarities(tastes, likings, products))
+    suggested = join_skewed(tastes, similar, "bought").select(
         "customer_id", "product_id", (F.col("fondness") * F.col("similarity")).alias("score")
     )
     tried = likings.select("customer_id", "product_id", F.lit(True).alias("tried"))
@@ -64,33 +56,30 @@ def _steady(name: str) -> Column:
     return F.col(name).cast("float")
 
 
-def _likings(units: DataFrame, favourites: int) -> DataFrame:
+def _likings(units: DataFrame) -> DataFrame:
     """The logarithm lets repeat purchases count, and `share` keeps heavy buyers from deciding for everyone."""
     liking = F.log1p("total_purchased")
     # This window sees at most one row per menu product.
     customer = Window.partitionBy("customer_id")
-    preference = F.row_number().over(customer.orderBy(F.desc("total_purchased"), "product_id"))
     return units.select(
         "customer_id",
         "product_id",
         liking.alias("liking"),
         (liking / F.sum(liking).over(customer)).alias("share"),
-        (preference <= favourites).alias("is_favourite"),
     )
 
 
-def _most_similar(tastes: DataFrame, likings: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
+def _similarities(tastes: DataFrame, likings: DataFrame, products: DataFrame) -> DataFrame:
     together = (
         tastes.join(likings, "customer_id")
-        .where(F.col("favourite") != F.col("product_id"))
-        .groupBy("favourite", "product_id")
+        .where(F.col("bought") != F.col("product_id"))
+        .groupBy("bought", "product_id")
         .agg(F.sum(F.col("fondness") * F.col("share")).alias("together"))
-        .join(products.select(F.col("product_id").alias("favourite"), "favoured"), "favourite")
-        .join(products.select("product_id", "liked"), "product_id")
+        .join(products.select(F.col("product_id").alias("bought"), F.col("liked").alias("bought_liked")), "bought")
+        .join(products, "product_id")
     )
-    similarity = (F.col("together") / F.sqrt(F.col("favoured") * F.col("liked"))).alias("similarity")
-    pairs = together.select("favourite", "product_id", similarity)
-    return top_per_group(pairs, ["favourite"], [_steady("similarity").desc(), "product_id"], neighbours)
+    similarity = (F.col("together") / F.sqrt(F.col("bought_liked") * F.col("liked"))).alias("similarity")
+    return together.select("bought", "product_id", similarity)
 
 
 def _popular(likings: DataFrame, products: DataFrame, places: int) -> DataFrame:
