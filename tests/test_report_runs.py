@@ -1,5 +1,6 @@
 """The run plans and the command line."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,12 +46,13 @@ def test_reports_are_rebuilt_when_the_inputs_change_or_on_request(spark, tmp_pat
     assert_rows(spark.read.parquet(str(output / "best_seller")), [("soup", 5)])
 
 
-def rewrite_at_the_same_size(data_dir, table, column, values):
+def rewrite_at_the_same_size_and_time(data_dir, table, column, values):
     """Replace a column of a table's only file. Uncompressed and without statistics, its size can't change."""
     (file,) = (Path(data_dir) / f"{table}.parquet").iterdir()
     rows = pq.read_table(file)
     rows = rows.set_column(rows.column_names.index(column), column, pa.array(values, rows[column].type))
     pq.write_table(rows, file, compression="none", use_dictionary=False, write_statistics=False)
+    os.utime(file, (0, 0))
     return file.stat().st_size
 
 
@@ -62,19 +64,38 @@ def rewrite_at_the_same_size(data_dir, table, column, values):
         (run_subscription_reports, "subscriptions", "customer_id", [1] * 8, [1, 2] * 4, "journey_patterns"),
     ],
 )
-def test_a_file_rewritten_at_the_same_size_is_noticed(spark, tmp_path, run, table, column, old, new, report):
+def test_a_file_rewritten_at_the_same_size_and_time_is_noticed(spark, tmp_path, run, table, column, old, new, report):
     data_dir, output = write_tables(tmp_path / "in", WORKED_EXAMPLE), tmp_path / "out"
     # A 5 is never drawn, so this rating can only have been kept.
     create_ratings_table(spark.createDataFrame([(2, 5)], RATINGS_SCHEMA), str(output / "order_ratings"))
     sizes = set()
     for values in (old, new):
-        sizes.add(rewrite_at_the_same_size(data_dir, table, column, values))
+        sizes.add(rewrite_at_the_same_size_and_time(data_dir, table, column, values))
         run(spark, data_dir, str(output))
         assert_matches_sql(spark.read.parquet(str(output / report)), report, data_dir)
     assert len(sizes) == 1
     assert (2, 5) in rows_of(spark.read.parquet(str(output / "order_ratings")))
 
 
+def test_a_column_renamed_at_the_same_size_and_time_is_noticed(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "in", WORKED_EXAMPLE), str(tmp_path / "out")
+    (file,) = (Path(data_dir) / "subscriptions.parquet").iterdir()
+    os.utime(file, (0, 0))
+    run_subscription_reports(spark, data_dir, output)
+    file.write_bytes(file.read_bytes().replace(b"plan_name", b"plan_nome"))
+    os.utime(file, (0, 0))
+    with pytest.raises(SchemaMismatch, match="subscriptions.plan_name is missing"):
+        run_subscription_reports(spark, data_dir, output)
+
+
+def test_the_same_rows_in_other_files_rebuild_nothing(spark, tmp_path):
+    output = tmp_path / "out"
+    run_subscription_reports(spark, write_tables(tmp_path / "one", WORKED_EXAMPLE), str(output))
+    finished = files_under(output)
+    run_subscription_reports(spark, write_tables(tmp_path / "three", WORKED_EXAMPLE, files=3), str(output))
+    assert files_under(output) == finished
+
+
 def test_subscription_reports_are_completed_after_a_stop(spark, awkward_dir, tmp_path):
     first = rows_of(run_subscription_reports(spark, awkward_dir, str(tmp_path)))
     (tmp_path / "journey_patterns" / "_SUCCESS").unlink()

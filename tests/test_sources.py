@@ -1,18 +1,21 @@
 """Reading tables, and the shared working folder."""
 
 import os
+import uuid
+from datetime import date
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.datasets import add_file, day
-from tests.support import assert_rows
+from tests.datasets import WORKED_EXAMPLE, add_file, day, write_tables
+from tests.support import assert_matches_sql, assert_rows, jobs_run_by
+from tillroll.catalog import QUERIES
 from tillroll.session import overridden
 from tillroll.sources import folders
-from tillroll.sources.schemas import SchemaMismatch
-from tillroll.sources.tables import load_table, stream_table
+from tillroll.sources.schemas import SCHEMAS, SchemaMismatch
+from tillroll.sources.tables import load_table, stream_table, tables_version
 
 
 @pytest.mark.parametrize("read", [load_table, stream_table])
@@ -52,13 +55,107 @@ def test_the_last_file_of_a_folder_is_checked_too(spark, tmp_path, folder, colum
         load_table(spark, str(tmp_path), "members")
 
 
-def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path):
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a name that only Spark's readers can open."""
+    mount_table = f"store{uuid.uuid4().hex}"
+    with overridden(spark, {f"fs.viewfs.mounttable.{mount_table}.link./tables": tmp_path.as_uri()}):
+        yield f"viewfs://{mount_table}/tables"
+
+
+@pytest.fixture(params=["arrow", "spark"])
+def either_path(request, tmp_path, mounted):
+    return str(tmp_path) if request.param == "arrow" else mounted
+
+
+def copies_of_worked_table(worked_dir, name, data_dir, files):
+    """A table of so many equal files, and their rows."""
+    rows, folder = pq.read_table(f"{worked_dir}/{name}.parquet"), data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True)
+    for number in range(files):
+        pq.write_table(rows.append_column(f"note_{number}", pa.array(range(len(rows)))), folder / f"{number}.parquet")
+    return rows, folder
+
+
+def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path, mounted):
     add_file(tmp_path, "members", [(1, None)])
-    with overridden(spark, {"fs.viewfs.mounttable.store.link./tables": tmp_path.as_uri()}):
-        assert_rows(load_table(spark, "viewfs://store/tables", "members"), [(1, None)])
-        pq.write_table(pa.table({"customer_id": [2]}), tmp_path / "members.parquet" / "part-1.parquet")
-        with pytest.raises(SchemaMismatch, match="members.joindate is missing"):
-            load_table(spark, "viewfs://store/tables", "members")
+    assert_rows(load_table(spark, mounted, "members"), [(1, None)])
+    pq.write_table(pa.table({"customer_id": [2]}), tmp_path / "members.parquet" / "part-1.parquet")
+    with pytest.raises(SchemaMismatch, match="members.joindate is missing"):
+        load_table(spark, mounted, "members")
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, worked_dir, tmp_path, either_path):
+    def jobs_for(files):
+        copies_of_worked_table(worked_dir, "runner_orders", tmp_path / str(files), files)
+        return jobs_run_by(spark, lambda: load_table(spark, f"{either_path}/{files}", "runner_orders"))
+
+    assert jobs_for(40) == jobs_for(200) <= 10
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        *(("runner_orders", column) for column in SCHEMAS["runner_orders"].names[1:]),
+        ("rating_table", "rating"),
+        ("customer_orders", "extras"),
+    ],
+)
+def test_spark_names_the_file_that_lacks_a_column_of_any_type(spark, worked_dir, tmp_path, mounted, name, column):
+    rows, folder = copies_of_worked_table(worked_dir, name, tmp_path, 12)
+    pq.write_table(rows.drop_columns(column), folder / "z [last] 100%.parquet")
+    with pytest.raises(SchemaMismatch, match=rf"^{name}.{column} is missing \(in .*z \[last\] 100%"):
+        load_table(spark, mounted, name)
+
+
+@pytest.mark.parametrize(
+    ("column", "stored", "problem"),
+    [
+        ("duration", pa.string(), "string, not int"),
+        ("order_id", pa.int32(), "int, not bigint"),
+        ("distance", pa.decimal128(9, 1), r"decimal\(9,1\), not"),
+        ("pickup_time", pa.timestamp("us", "UTC"), "timestamp, not timestamp_ntz"),
+    ],
+)
+def test_the_file_with_another_type_is_named(spark, worked_dir, tmp_path, either_path, column, stored, problem):
+    rows, folder = copies_of_worked_table(worked_dir, "runner_orders", tmp_path, 12)
+    changed = rows.set_column(rows.column_names.index(column), column, rows[column].cast(stored))
+    pq.write_table(changed, folder / "z [last].parquet")
+    with pytest.raises(SchemaMismatch, match=rf"^runner_orders.{column} is {problem}.* \(in .*last"):
+        load_table(spark, either_path, "runner_orders")
+
+
+def test_null_columns_outlandish_values_and_clashing_further_columns_are_no_fault(spark, tmp_path, either_path):
+    folder, days = tmp_path / "members.parquet", [None, date(9999, 11, 23), day("01-10")]
+    folder.mkdir()
+    for number, (joined, note) in enumerate(zip(days, ["text", 1, 2.5])):
+        rows = pa.table({"customer_id": [number], "joindate": pa.array([joined], pa.date32()), "note": [note]})
+        pq.write_table(rows, folder / f"{number}.parquet")
+    assert_rows(load_table(spark, either_path, "members"), enumerate(days))
+
+
+def test_a_column_in_folder_names_is_not_missing(spark, tmp_path, mounted):
+    rows = pa.table({"customer_id": [1, 2], "joindate": [day("01-10"), day("01-11")]})
+    pq.write_to_dataset(rows, tmp_path / "members.parquet", partition_cols=["joindate"])
+    assert_rows(load_table(spark, mounted, "members"), [(1, day("01-10")), (2, day("01-11"))])
+
+
+@pytest.mark.parametrize("name", ["scan_table", "load_tables"])
+def test_whole_tables_load_through_spark_alone(spark, tmp_path, mounted, name):
+    write_tables(tmp_path, WORKED_EXAMPLE, files=2)
+    assert_matches_sql(QUERIES[name](spark, mounted), name, tmp_path)
+
+
+def test_the_version_of_tables_follows_their_rows(spark, tmp_path):
+    def version(*rows):
+        data_dir = tmp_path / uuid.uuid4().hex
+        add_file(data_dir, "purchases", list(rows))
+        return tables_version(spark, str(data_dir), "purchases")
+
+    walk_in, unknown_product = (None, day("01-10"), 1), (1, day("01-10"), None)
+    assert version(walk_in, unknown_product) == version(unknown_product, walk_in)
+    different = [(), [(None, None, 1)], [(1, None, None)], [walk_in] * 2, [unknown_product] * 2]
+    assert len({version(*rows) for rows in different}) == len(different)
 
 
 @pytest.mark.parametrize("name", ["part-0", "dt=1/part-0"])

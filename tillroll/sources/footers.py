@@ -1,48 +1,147 @@
-"""The schemas that the files of a Parquet table really have. Spark itself looks at only one of them."""
+"""The schemas that the files of a Parquet table really have. Spark itself looks at only one of them.
+
+Executors examine every file, in a number of jobs that doesn't depend on how many there are, and pick the few that need
+a closer look. Where Arrow can open the files, tasks compare their footers. On any other file system, such as `viewfs:`,
+Spark's own readers do the work: merging the schemas shows a wrong type, and default values show a missing column.
+"""
 
 import hashlib
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tillroll.sources import folders
 from tillroll.sources.files import open_file
 
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+# For each type, a value that lies beyond those of real rows, so that a file's statistics rule it out.
+_OUTLANDISH_VALUES = {
+    "byte": "-113",
+    "integer": "-2147483587",
+    "long": "-9223372036854775783",
+    "decimal": "-99991",
+    "string": "\U0010ffff",
+    "date": "9999-11-23",
+    "timestamp_ntz": "9999-11-23 05:08:13",
+}
 
 
-def stored_schemas(spark: SparkSession, path: str) -> Iterator[tuple[str, StructType, list[str]]]:
-    """One file of each schema in the table, with that schema and the columns that its folders' names give.
+def stored_schemas(
+    spark: SparkSession, path: str, declared: StructType
+) -> Iterator[tuple[str, StructType, list[str]]]:
+    """Some files of the table, each with its schema and the columns that its folders' names give.
 
-    Executors read every file's footer, and Spark then reads the schema of one file for each distinct footer.
+    If any file lacks a `declared` column or holds it in another type, one of these does. Spark's readers let two
+    harmless departures pass: a file without rows that lacks a column, and a decimal with fewer leading digits.
     """
     if folders.is_file(spark, path):
         yield path, spark.read.parquet(path).schema, []
         return
-    files = folders.data_files(spark, path).select("path")
-    kinds = files.groupBy(F.arrow_udf(_footer_digests, "string")("path")).agg(F.min("path").alias("path"))
     table = folders.qualified(spark, path)
-    for kind in kinds.select("path").toLocalIterator():
-        partition_columns = re.findall(r"/([^/=]+)=[^/]*(?=/)", kind.path.removeprefix(table))
-        literal_path = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", kind.path)
-        yield kind.path, spark.read.parquet(literal_path).schema, partition_columns
+    for file in _telling_files(spark, table, declared):
+        yield file, spark.read.parquet(_literal(file)).schema, _partition_columns(table, file)
+
+
+def _telling_files(spark: SparkSession, table: str, declared: StructType) -> Iterator[str]:
+    """One file for each way in which the declared columns are stored, and the suspects among those beyond Arrow."""
+    names = declared.names
 
+    def digests(paths: pa.Array) -> pa.Array:
+        return pa.array([_footer_digest(path, names) for path in paths.to_pylist()], pa.string())
 
-def _footer_digests(paths: pa.Array) -> pa.Array:
-    return pa.array(map(_footer_digest, paths.to_pylist()), pa.string())
+    digest = F.arrow_udf(digests, "string")("path").alias("digest")
+    kinds = folders.data_files(spark, table).groupBy(digest).agg(F.min("path").alias("path"))
+    for kind in kinds.toLocalIterator():
+        yield kind.path
+        if kind.digest is None:
+            in_folders = _partition_columns(table, kind.path)
+            in_files = [field for field in declared if field.name not in in_folders]
+            yield from _of_another_type(spark, table, in_files)
+            yield from _lacking_a_column(spark, table, in_files)
 
 
-def _footer_digest(path: str) -> str:
+def _footer_digest(path: str, names: Collection[str]) -> str | None:
+    """Equal for files that store the named columns alike. None for a file that Arrow can't read."""
     try:
         with open_file(path) as file:
             footer = pq.read_metadata(file)
     except (OSError, pa.ArrowException):
-        # A file that only Spark can open is a kind of its own, which leaves it to Spark.
-        return path
-    columns = [(column.path, column.physical_type, str(column.logical_type)) for column in footer.schema]
-    return hashlib.sha256(repr((columns, (footer.metadata or {}).get(_SPARK_SCHEMA_KEY))).encode()).hexdigest()
+        return None
+    stored = [
+        (column.path, column.physical_type, str(column.logical_type), column.max_repetition_level)
+        for column in footer.schema
+        if column.path.partition(".")[0] in names
+    ]
+    noted = json.loads((footer.metadata or {}).get(_SPARK_SCHEMA_KEY, "{}")).get("fields", [])
+    by_spark = [(field["name"], str(field["type"])) for field in noted if field["name"] in names]
+    return hashlib.sha256(repr((sorted(stored), sorted(by_spark))).encode()).hexdigest()
+
+
+def _of_another_type(spark: SparkSession, table: str, fields: Sequence[StructField]) -> Iterator[str]:
+    """The files that hold a field in another type. One job clears the table; only if it doesn't are they halved."""
+
+    def halve(files: Sequence[str]) -> Iterator[str]:
+        if len(files) == 1:
+            yield files[0]
+            return
+        for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+            if not _types_agree(spark, [_literal(file) for file in half], fields):
+                yield from halve(half)
+
+    if not _types_agree(spark, [table], fields):
+        yield from halve(sorted(folders.data_files(spark, table).select("path").toArrow()["path"].to_pylist()))
+
+
+def _types_agree(spark: SparkSession, paths: Sequence[str], fields: Sequence[StructField]) -> bool:
+    """Whether the executors can merge all footers into one schema, and it gives no field another type."""
+    try:
+        merged = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return False
+    return all(merged[field.name].dataType == field.dataType for field in fields if field.name in merged.names)
+
+
+def _lacking_a_column(spark: SparkSession, table: str, fields: Sequence[StructField]) -> Iterator[str]:
+    """The files whose first row shows a field's default value, which is what Spark reads where a column is missing.
+
+    A file that has all columns is skipped on its footer's statistics. Spark keeps no such shortcut for zone-less
+    times, so those columns are scanned, and by themselves.
+    """
+    defaults = {
+        field.name: f"CAST('{_OUTLANDISH_VALUES[field.dataType.typeName()]}' AS {field.dataType.simpleString()})"
+        for field in fields
+    }
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": defaults[field.name]}) for field in fields]
+    rows = spark.read.schema(StructType(marked)).option("recursiveFileLookup", True).parquet(table)
+    times = [field.name for field in fields if isinstance(field.dataType, TimestampNTZType)]
+    probes = [
+        rows.where(reduce(or_, (F.col(name) == F.expr(defaults[name]) for name in names)))
+        .where(F.col("_metadata.row_index") == 0)
+        .select("_metadata.file_path")
+        for names in (times, [name for name in defaults if name not in times])
+        if names
+    ]
+    if probes:
+        for suspect in reduce(DataFrame.union, probes).distinct().toLocalIterator():
+            yield unquote(suspect.file_path)
+
+
+def _partition_columns(table: str, file: str) -> list[str]:
+    return re.findall(r"/([^/=]+)=[^/]*(?=/)", file.removeprefix(table))
+
+
+def _literal(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)

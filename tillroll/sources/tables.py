@@ -6,8 +6,10 @@ A table is `<data_dir>/<name>.parquet`: one Parquet file, or a folder of them, w
 
 import hashlib
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.folders import child, fingerprint, is_file
 from tillroll.sources.footers import stored_schemas
@@ -28,15 +30,17 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
-def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
+def check_table(spark: SparkSession, data_dir: str, name: str, again: bool = False) -> None:
     """Raise `SchemaMismatch` unless every file of the table has its declared columns in their declared types.
 
-    Reading the stored schemas takes Spark jobs, so a table that has passed is checked again only once it changes.
+    That takes a few Spark jobs, however many files there are. So a table that has passed is checked only when asked
+    `again`, or once the name, length or modification time of a file changes.
     """
     path = table_path(data_dir, name)
     version = fingerprint(spark, path)
-    if _passed_as_of.get(path) != version:
-        for file, schema, partition_columns in stored_schemas(spark, path):
+    if again or _passed_as_of.get(path) != version:
+        _passed_as_of.pop(path, None)
+        for file, schema, partition_columns in stored_schemas(spark, path, SCHEMAS[name]):
             check_schema(name, file, schema, partition_columns)
         _passed_as_of[path] = version
 
@@ -58,9 +62,20 @@ def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def tables_version(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A short token that stays the same for as long as the named tables do."""
-    fingerprints = [fingerprint(spark, table_path(data_dir, name)) for name in names]
-    return hashlib.sha256("\n".join(fingerprints).encode()).hexdigest()[:16]
+    """A short token that stays the same exactly as long as the named tables hold the same rows.
+
+    It is made from the rows themselves, in one scan, because a file can change and keep its length and time. For the
+    same reason the schemas are checked again. Reordering, compacting or moving the files leaves it as it is.
+    """
+    sums = []
+    for name in names:
+        check_table(spark, data_dir, name, again=True)
+        rows = load_table(spark, data_dir, name)
+        # The hash passes over nulls, so a value could move to a null neighbour unnoticed.
+        row_hash = F.xxhash64(*map(F.isnull, rows.columns), *rows.columns)
+        sums.append(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(19,0)"))).select(F.lit(name), "*"))
+    contents = sorted(map(tuple, reduce(DataFrame.union, sums).collect()))
+    return hashlib.sha256(repr(contents).encode()).hexdigest()[:16]
 
 
 def stream_table(
