@@ -93,11 +93,23 @@ def join_skewed(
     Use it where facts can't be aggregated to one row per key before the join. If the facts are costly to
     compute, `sample_from` names a cheaper table with the same keys in which to look for hot ones.
     """
+    if how in get_args(LookupJoin) and fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), on if isinstance(on, str) else list(on), how)
+    return join_salted(facts, lookup, on, how, sample_from=sample_from)
+
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: LookupJoin = "inner",
+    *,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """As `join_skewed`, for a lookup that is known to grow with the facts, so its size isn't worth checking."""
     if how not in get_args(LookupJoin):
         raise ValueError(f"a salted {how!r} join would repeat lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
     if hot := find_hot_keys(facts if sample_from is None else sample_from, keys):
         return hot.salted(facts).join(hot.copied(lookup), [*keys, SALT], how).drop(SALT)
     return facts.join(lookup, keys, how)

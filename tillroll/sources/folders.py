@@ -144,12 +144,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "tillroll", unique_name(purpose))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a table in the shared folder, where they outlive any executor.
 
     Like a checkpoint, this cuts the lineage. Unlike one, the table is columnar and Spark knows its real
-    size, so later joins broadcast it exactly when it is small.
+    size, so later joins broadcast it exactly when it is small. The `compression` is by default the session's.
     """
     path = new_work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
