@@ -17,6 +17,7 @@ DOCUMENTS = f"{TEXTS}, lang string, source string"
 CLASHING_NAMES = """
     key _key copies _place count root fingerprint component_id nearest score lang_pred spans blob rules item_id size
     start tape target taken draw weight file frame n_tokens part dimensions vector rank _salt _slice with.dot
+    ids chunk chunks begin end groups tree position width hash block below proof found place leaf
 """.split()
 
 

@@ -34,6 +34,11 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths, dtype=np.int64) - lengths
 
 
+def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """The values cut into consecutive lists of these lengths."""
+    return pa.ListArray.from_arrays(np.append(starts_of(lengths), len(values)).astype(np.int32), values)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All the numbers from each start on, `length` of them each, in one array."""
     return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())

@@ -28,11 +28,11 @@ _PUNCTUATION = '.,;:!?"()#$%&*+-=@'
 _ONE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
 
 
-def default_tokenizer_file() -> str:
-    """The byte-level vocabulary of 50,257 ids in the folder that TOKENIZER_DIR names."""
+def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; unless another is named, the byte-level one."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError("set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 @dataclass
@@ -107,10 +107,14 @@ class TextEncoder:
         return [packed[start:end] for start, end in pairwise(np.multiply(cuts, self.id_type.itemsize).tolist())]
 
 
-def _in_byte_alphabet(lines: Sequence[str]) -> list[str]:
-    """As byte-level models spell text: a visible Latin-1 byte as itself, and the others from U+0100 on in order."""
+def byte_alphabet() -> str:
+    """How byte-level models spell each byte: a visible Latin-1 byte as itself, and the others from U+0100 on."""
     stand_ins = map(chr, count(256))
-    alphabet = "".join(chr(byte) if byte > 32 and chr(byte).isprintable() else next(stand_ins) for byte in range(256))
+    return "".join(chr(byte) if byte > 32 and chr(byte).isprintable() else next(stand_ins) for byte in range(256))
+
+
+def _in_byte_alphabet(lines: Sequence[str]) -> list[str]:
+    alphabet = byte_alphabet()
     spelled, _ = codecs.charmap_decode("\n".join([*lines, ""]).encode(), "strict", alphabet)
     return spelled.split(alphabet[ord("\n")])[:-1]
 
