@@ -4,15 +4,19 @@ The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id, t
 embedding). Files that a query makes go to a new place in the cluster's shared folder.
 """
 
+import hashlib
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, mixing, neighbours, pii, secret_scan, sharding, simhash, token_store
+from tillroll.llm import alignment, language, mixing, neighbours, pii, secret_scan, sharding, simhash, token_store
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.documents import doc_id, whole_text
+from tillroll.llm.fragments import Fragment
 from tillroll.llm.patterns import Rule, kind_counts, spans_text
+from tillroll.llm.pieces import PIECE_FILE, PieceModel, decode_pieces, encode_pieces
 from tillroll.llm.pii_examples import self_supervised_examples
 from tillroll.llm.tokenizing import TextEncoder, default_tokenizer_file
 from tillroll.sources.folders import child, materialize, new_work_folder
@@ -93,6 +97,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_mix(load_corpus_table(spark, data_dir, "documents")).amounts()
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual their links are."""
+    pair = alignment.TokenizerPair.load(default_tokenizer_file(), default_tokenizer_file(PIECE_FILE))
+    aligned = alignment.align(load_corpus_table(spark, data_dir, "documents"), pair)
+    scores = alignment.score_links(aligned, alignment.count_pairs(aligned, pair), pair).drop("doc_id")
+    digest = F.when(F.col("n_groups") > 0, F.arrow_udf(_groups_digests, "string")("groups")).otherwise("")
+    digested = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return digested.join(scores, "row").select(*columns)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids with the end id, their digest, and that of what they decode to."""
+    model = PieceModel.load(default_tokenizer_file(PIECE_FILE))
+    decoded = decode_pieces(encode_pieces(load_corpus_table(spark, data_dir, "documents"), model), model)
+    # Spark writes a list as [1, 2] without keeping an object for each number, as joining them would.
+    spaced_ids = F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(","))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(spaced_ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def weighted_mix(documents: DataFrame) -> mixing.Mix:
     """The mix in which the sources, in order of their names, take the `SOURCE_WEIGHTS` in turn."""
     return mixing.plan_mix(documents, mixing.cycling_weights(documents, SOURCE_WEIGHTS))
@@ -112,3 +141,8 @@ def _span_report(found: DataFrame, base: Column, base_rules: Sequence[Rule]) ->
         F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def _groups_digests(packed: pa.Array) -> pa.Array:
+    written = (Fragment.unpacked(groups.as_py()).written() for groups in packed)
+    return pa.array([hashlib.sha256(text.encode()).hexdigest() for text in written], pa.string())
