@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import list_items, listed_ids, not_null
-from tillroll.operators.skew import join_skewed
+from tillroll.functions import item_count, list_items, listed_ids, not_null
+from tillroll.operators.skew import find_hot_keys, join_skewed
 from tillroll.pizza.changes import CHANGE_LISTS
 from tillroll.pizza.facts import delivered, delivered_lines
 from tillroll.pizza.recipes import recipe_toppings
@@ -64,47 +64,65 @@ def ingredient_usage(
     """Topping totals over delivered orders under the house rule, largest first.
 
     For each line and each topping of its recipe, the rule counts the whole order's exclusion tokens that are
-    spelled otherwise and its extras tokens that are spelled the same. Rather than pair lines with tokens,
-    each order's count of a pizza is multiplied by its count of a token, and recipes meet only the totals.
+    spelled otherwise and its extras tokens that are spelled the same. Rather than pair lines with tokens, each
+    token is weighted by its order's count of a pizza, and recipes meet only the totals.
     """
     toppings = recipe_toppings(pizza_recipes, pizza_toppings)
-    # An order has one dispatch. Spark would move a semi join ahead of the counting, and with it a hot order's lines.
-    totals = (
-        _change_counts(customer_orders, pizza_recipes, toppings)
-        .join(delivered(runner_orders).hint("merge"), "order_id")
-        .select("recipe_token", "excluded", "added", F.inline("pizzas"))
-        .groupBy("pizza_id", "recipe_token")
-        .agg(*[F.sum(F.col("lines") * F.col(name)).alias(name) for name in ("excluded", "added")])
-    )
-    counted = F.when(F.col("recipe_token") == F.col("token"), F.col("added")).otherwise(F.col("excluded"))
+    # Both sides grow together, so a broadcast never pays. An order has one dispatch, so an inner join repeats nothing.
+    dispatches = delivered(runner_orders).select("order_id").hint("merge")
+    lines = customer_orders.select("order_id", "pizza_id", *CHANGE_LISTS)
+    if hot := find_hot_keys(lines, ["order_id"]):
+        changes = _gathered_changes(lines.where(~hot.holds_row()), dispatches).unionByName(
+            _counted_changes(lines.where(hot.holds_row()), dispatches, toppings)
+        )
+    else:
+        changes = _gathered_changes(lines, dispatches)
+    totals = changes.groupBy("pizza_id", "change").agg(*[F.sum(name).alias(name) for name in ("excluded", "added")])
+    counted = F.when(F.col("change") == F.col("token"), F.col("added")).otherwise(F.col("excluded"))
     quantities = totals.join(toppings, "pizza_id").groupBy("topping_id").agg(F.sum(counted).alias("quantity"))
     return _most_used_first(quantities.where(F.col("quantity") > 0), pizza_toppings)
 
 
-def _change_counts(customer_orders: DataFrame, pizza_recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """From one scan: how often each order has `excluded` and `added` each token, beside the counts of its `pizzas`.
+def _gathered_changes(lines: DataFrame, dispatches: DataFrame) -> DataFrame:
+    """For ordinary orders: each `pizza_id` and `change` token, with the lines for which it is `excluded` or `added`.
 
-    Pizzas without a recipe are left out and tokens that no recipe has are counted together, which bounds an order.
+    Lines are shuffled once, as they are, and their lists become rows only on the way into the final totals.
     """
-    exclusions = F.coalesce(list_items("exclusions"), F.array())
-    extras = F.when(F.col("extras") != "", list_items("extras")).otherwise(F.array())
-    recipe_pizzas = pizza_recipes.select("pizza_id", F.col("pizza_id").alias("recipe_id"))
-    recipe_tokens = toppings.select(F.col("token").alias("entry"), F.col("token").alias("recipe_token")).distinct()
-    lines = join_skewed(customer_orders, recipe_pizzas, "pizza_id", "left")
-    entries = _entries(lines, ["order_id", "recipe_id"], exclusions, extras).withColumn("entry", F.trim("entry"))
-
-    role, is_pizza = F.col("role"), F.col("pizza_id").isNotNull()
-    counts = (
-        join_skewed(entries, recipe_tokens, "entry", "left")
-        .groupBy("order_id", F.when(role == _ORDERED, F.col("recipe_id")).alias("pizza_id"), "recipe_token")
-        .agg(
-            F.count_if(role == _ORDERED).alias("lines"),
-            F.count_if(role == _EXCLUDED).alias("excluded"),
-            F.count_if(role == _ADDED).alias("added"),
+    joined = [F.when(F.count(name) > 0, F.concat_ws(",", F.collect_list(name))).alias(name) for name in CHANGE_LISTS]
+    orders = lines.join(dispatches, "order_id").groupBy("order_id").agg(F.collect_list("pizza_id").alias("all"), *joined)
+    count = F.size("all") - F.size(F.array_remove("all", F.col("pizza_id")))
+    items = F.posexplode(list_items(F.concat_ws(",", "exclusions", "extras"))).alias("position", "item")
+    is_exclusion = F.col("position") < F.col("exclusion_count")
+    return (
+        orders.where(F.col("exclusions").isNotNull() | (F.col("extras") != ""))
+        .withColumn("pizza_id", F.explode(F.array_distinct("all")))
+        .withColumns({"lines": count.cast("bigint"), "exclusion_count": item_count("exclusions")})
+        .select("pizza_id", "lines", "exclusion_count", items)
+        .select(
+            "pizza_id",
+            F.trim("item").alias("change"),
+            F.when(is_exclusion, F.col("lines")).otherwise(0).alias("excluded"),
+            F.when(is_exclusion, 0).otherwise(F.col("lines")).alias("added"),
         )
     )
-    pizzas = F.collect_list(F.when(is_pizza, F.struct("pizza_id", "lines"))).over(Window.partitionBy("order_id"))
-    return counts.withColumn("pizzas", pizzas).where(~is_pizza)
+
+
+def _counted_changes(lines: DataFrame, dispatches: DataFrame, toppings: DataFrame) -> DataFrame:
+    """The same for orders that are too large for one task, whose pizzas and tokens are counted where they are read.
+
+    Pizzas without toppings are left out and tokens that no recipe has are counted together, which bounds an order.
+    """
+    known_pizzas = join_skewed(lines, toppings.select("pizza_id"), "pizza_id", "left_semi")
+    pizzas = known_pizzas.groupBy("order_id", "pizza_id").count().join(dispatches, "order_id")
+    entries = _entries(lines, ["order_id"], *[F.coalesce(list_items(name), F.array()) for name in CHANGE_LISTS])
+    recipe_tokens = toppings.select(F.col("token").alias("entry"), F.col("token").alias("change")).distinct()
+    tokens = (
+        join_skewed(entries.withColumn("entry", F.trim("entry")), recipe_tokens, "entry", "left")
+        .groupBy("order_id", "change")
+        .agg(F.count_if(F.col("role") == _EXCLUDED).alias("excluded"), F.count_if(F.col("role") == _ADDED).alias("added"))
+    )
+    weighted = [(F.col("count") * F.col(name)).alias(name) for name in ("excluded", "added")]
+    return pizzas.join(tokens, "order_id").select("pizza_id", "change", *weighted)
 
 
 def _entries(lines: DataFrame, keys: Sequence[str], excluded: Column, added: Column) -> DataFrame:
