@@ -1,91 +1,32 @@
-"""Menu items that a customer hasn't tried and is likely to buy.
-
-The model is item-to-item similarity, made of joins and the same for a menu of any size. Two products are similar if
-those who like the one like the other, as a cosine. A customer is offered what is most similar to all that they bought,
-and after that what everyone likes. Purchases are summed per customer and product before they are paired, so the work
-for a customer is at most the number of products they tried times the size of the menu.
-"""
+"""Menu items that a customer hasn't tried and is likely to buy, from a factor model of everyone's purchases."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import top_per_group
-from tillroll.operators.sequences import OrderedGroups, row_number
-from tillroll.operators.skew import join_skewed
+from tillroll.operators.factors import FactorModel
 from tillroll.restaurant.spending import units_bought
 from tillroll.sources.folders import materialize
 
 TRAINING_CUTOFF = date(2021, 10, 1)
 
 
-def menu_recommendations(
-    purchases: DataFrame, menu: DataFrame, cutoff: date = TRAINING_CUTOFF, places: int = 5
-) -> DataFrame:
-    """The best untried products, by `place`, for each known customer with a purchase before `cutoff`.
+def learn_tastes(purchases: DataFrame, menu: DataFrame, cutoff: date = TRAINING_CUTOFF) -> FactorModel:
+    """The model of all known customers' purchases before `cutoff`, and of no others.
 
-    All those purchases are learned from, and no others. Every product that a customer bought adds to the score of
-    every product that shares a buyer with it. A customer gets fewer rows only if fewer products remain.
+    A liking is the logarithm of the units bought, so repeats count but a company card doesn't decide for everyone.
     """
     training = purchases.where(F.col("customer_id").isNotNull() & (F.col("order_date") < cutoff))
-    likings = materialize(_likings(units_bought(training, menu)))
-    totals = likings.groupBy("product_id").agg(F.sum("liking").alias("liked"))
-    products = materialize(menu.select("product_id").join(totals, "product_id", "left"))
-
-    tastes = likings.select("customer_id", F.col("product_id").alias("bought"), F.col("liking").alias("fondness"))
-    similar = materialize(_similarities(tastes, likings, products))
-    suggested = join_skewed(tastes, similar, "bought").select(
-        "customer_id", "product_id", (F.col("fondness") * F.col("similarity")).alias("score")
-    )
-    tried = likings.select("customer_id", "product_id", F.lit(True).alias("tried"))
-    untried = (
-        suggested.unionByName(_popular(likings, products, places), allowMissingColumns=True)
-        .unionByName(tried, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.max("tried").alias("tried"))
-        .where(F.col("tried").isNull())
-    )
-    order = [_steady("score").desc_nulls_last(), F.asc_nulls_last("rank"), "product_id"]
-    best = top_per_group(untried, ["customer_id"], order, places, place="place")
-    return best.select("customer_id", "place", "product_id")
-
-
-def _steady(name: str) -> Column:
-    """A sum in single precision, so that the order in which it was added up doesn't break its ties."""
-    return F.col(name).cast("float")
+    likings = units_bought(training, menu).select("customer_id", "product_id", F.log1p("total_purchased"))
+    return FactorModel.fit(materialize(likings.toDF("user", "item", "liking")), menu.select("product_id").toDF("item"))
 
 
-def _likings(units: DataFrame) -> DataFrame:
-    """The logarithm lets repeat purchases count, and `share` keeps heavy buyers from deciding for everyone."""
-    liking = F.log1p("total_purchased")
-    # This window sees at most one row per menu product.
-    customer = Window.partitionBy("customer_id")
-    return units.select(
-        "customer_id",
-        "product_id",
-        liking.alias("liking"),
-        (liking / F.sum(liking).over(customer)).alias("share"),
-    )
-
-
-def _similarities(tastes: DataFrame, likings: DataFrame, products: DataFrame) -> DataFrame:
-    together = (
-        tastes.join(likings, "customer_id")
-        .where(F.col("bought") != F.col("product_id"))
-        .groupBy("bought", "product_id")
-        .agg(F.sum(F.col("fondness") * F.col("share")).alias("together"))
-        .join(products.select(F.col("product_id").alias("bought"), F.col("liked").alias("bought_liked")), "bought")
-        .join(products, "product_id")
-    )
-    similarity = (F.col("together") / F.sqrt(F.col("bought_liked") * F.col("liked"))).alias("similarity")
-    return together.select("bought", "product_id", similarity)
-
+def menu_recommendations(
+    purchases: DataFrame, menu: DataFrame, cutoff: date = TRAINING_CUTOFF, places: int = 5
+) -> DataFrame:
+    """The best untried products, by `place`, for each known customer with a purchase before `cutoff`.
 
-def _popular(likings: DataFrame, products: DataFrame, places: int) -> DataFrame:
-    """For a customer who has tried n products, the n + `places` most liked by `rank`, which hold enough untried."""
-    disliked = products.select("product_id", (-F.zeroifnull(_steady("liked"))).alias("dislike"))
-    chart = OrderedGroups.of(disliked, [], ["dislike", "product_id"]).with_columns(rank=row_number()).rows
-    depths = likings.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
-    slots = depths.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    return join_skewed(slots, materialize(chart.drop("dislike")), "rank")
+    Products that nobody bought come last. A customer gets fewer rows only if fewer products remain.
+    """
+    return learn_tastes(purchases, menu, cutoff).best_new_items(places).toDF("customer_id", "place", "product_id")
