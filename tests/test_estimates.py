@@ -12,7 +12,7 @@ from tests.datasets import at, day, write_tables
 from tests.support import assert_rows, duck, rows_of, sql_result
 from tillroll.catalog import QUERIES
 from tillroll.pizza import durations, forecast
-from tillroll.restaurant import recommendations
+from tillroll.restaurant import recommendations, value
 from tillroll.sources.tables import load
 from tillroll.subscriptions import churn_risk
 
@@ -20,6 +20,7 @@ MODELS = [
     "adjusted_courier_ratings",
     "churn_risk_model",
     "customer_segments",
+    "customer_value_forecast",
     "delivery_duration_model",
     "menu_recommendations",
     "pizza_demand_forecast",
@@ -171,12 +172,17 @@ def test_recommendations_weigh_every_purchase_against_every_product(spark, eithe
     purchases = spark.createDataFrame(rows, "customer_id bigint, product_id bigint").withColumn("order_date", before)
     menu = spark.range(50).selectExpr("id AS product_id", "'dish' AS product_name", "1 AS price")
 
-    likings = np.log1p(units)
-    liked, shares = likings.sum(axis=0), likings / likings.sum(axis=1, keepdims=True)
-    scores = likings @ (likings.T @ shares / np.sqrt(np.outer(liked, liked)))
-    best = np.argsort(np.where(units, np.inf, -scores), axis=1)[:, :5]
+    model = recommendations.learn_tastes(purchases, menu)
+    customers = np.array([features for _, features in sorted(rows_of(model.users.select("user", "features")))])
+    products = np.array([features for _, features in sorted(rows_of(model.items.select("item", "features")))])
+    # Each customer's vector solves the weighted least squares over all products, bought or not.
+    errors = (1 + 3 * np.log1p(units)) * ((units > 0) - customers @ products.T)
+    assert errors @ products == pytest.approx(0.3 * (units > 0).sum(axis=1, keepdims=True) * customers, abs=1e-4)
+
+    best = np.argsort(np.where(units, np.inf, -customers @ products.T), axis=1)[:, :5]
     expected = [(customer, place + 1, int(product)) for (customer, place), product in np.ndenumerate(best)]
-    assert_rows(recommendations.menu_recommendations(purchases, menu), expected)
+    assert_rows(model.best_new_items(5), expected)
+    assert_rows(model.best_new_items(5, block_items=17), expected)
 
 
 def test_recommendations_ignore_later_purchases(spark, awkward_dir):
@@ -196,6 +202,32 @@ def test_unsold_products_do_not_change_the_recommendations(spark, sample_dir):
     assert_rows(with_menu_of(1_001), with_menu_of(1_000))
 
 
+def test_predicted_spend_beats_the_last_quarter(spark, data_dir, is_realistic):
+    found = rows_of(QUERIES["customer_value_forecast"](spark, data_dir))
+    amounts = """
+        SELECT customer_id, coalesce(sum(price) FILTER (order_date BETWEEN '2021-07-01' AND '2021-09-30'), 0),
+               coalesce(sum(price) FILTER (order_date BETWEEN '2021-10-01' AND '2021-12-31'), 0)
+        FROM purchases JOIN menu USING (product_id) WHERE customer_id IS NOT NULL
+        GROUP BY customer_id HAVING min(order_date) < '2021-10-01'
+    """
+    assert_rows([row[:3] for row in found], fetch(data_dir, amounts))
+    assert all(0 <= predicted < math.inf for *_, predicted in found)
+
+    def loss(column):
+        pairs = [(row[2], max(row[column], 1)) for row in found]
+        return sum(real * math.log(real / guess) - real + guess if real > 0 else guess for real, guess in pairs)
+
+    if is_realistic:
+        assert loss(3) <= 0.85 * loss(1)
+
+
+def test_predicted_spend_ignores_later_purchases(spark, sample_data):
+    purchases, menu = load(spark, str(sample_data / "sf0.001"), "purchases", "menu")
+    past = purchases.where(F.col("order_date") < value.VALUE_CUTOFF)
+    expected = rows_of(value.customer_value_forecast(past, menu).drop("future_amount"))
+    assert_rows(value.customer_value_forecast(purchases, menu).drop("future_amount"), expected)
+
+
 def test_predicted_durations_beat_the_median(spark, data_dir, is_realistic):
     found = rows_of(QUERIES["delivery_duration_model"](spark, data_dir))
     trips = "FROM runner_orders WHERE distance > 0 AND duration > 0 AND pickup_time"

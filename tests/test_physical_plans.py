@@ -14,7 +14,7 @@ FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 ONLY_LOOKUPS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
 
 # Their only unpartitioned windows see one row per slice, or per calendar day.
-WINDOWS_OVER_SUMMARIES = {"customer_spend_ranking", "window_global_rank", "daily_profit"}
+WINDOWS_OVER_SUMMARIES = {"customer_spend_ranking", "window_global_rank", "daily_profit", "time_to_plan"}
 JOB_PACKAGES = ("tillroll.plans", "tillroll.streaming")
 BATCH_QUERIES = [name for name, query in QUERIES.items() if not query.__module__.startswith(JOB_PACKAGES)]
 
@@ -56,7 +56,7 @@ def test_number_of_shuffles(spark, sample_dir, name, shuffles):
     assert len(re.findall(r"Exchange \w+[pP]artitioning", plan)) == shuffles
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("ingredient_usage", 3), ("ingredient_lists", 2)])
+@pytest.mark.parametrize(("name", "shuffles"), [("ingredient_usage", 2), ("ingredient_lists", 2)])
 def test_ingredients_take_one_scan_and_few_shuffles_of_orders(spark, sample_dir, name, shuffles):
     with overridden(spark, ONLY_LOOKUPS_BROADCAST | FULL_PLAN_TEXT):
         plan = plan_of(QUERIES[name](spark, sample_dir))

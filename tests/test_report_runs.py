@@ -159,6 +159,7 @@ def test_the_command_line_names_a_missing_table(spark, tmp_path, capsys):
         ("query best_seller", "|sushi|4|"),
         ("reports loyalty", "|promotion_points|2|"),
         ("order-facts --month 2021-01", "|2021-01-01|3|"),
+        ("shifts --longest-break 100000", "|2|3|"),
         ("periods", "|trial|3|"),
         ("billing --until 2021-02-10", "|promonthly|1|"),
         ("partition-logs", "|runner_orders|pickup_time|4|1|0|"),

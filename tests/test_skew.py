@@ -1,15 +1,22 @@
 """A key that holds a third of the rows is spread over tasks, and results stay those of the plain operation."""
 
+import re
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, assert_rows, large_data_plans, plan_of, rows_of
+from tillroll.operators.medians import exact_medians
 from tillroll.operators.sequences import OrderedGroups, following, previous, row_number, with_running_total
+from tillroll.operators.sessions import sessions
 from tillroll.operators.sizes import fits_broadcast, use_idle_cores
 from tillroll.operators.skew import SALT, find_hot_keys, join_skewed
+from tillroll.pizza import stock
 from tillroll.session import overridden
 from tillroll.sources.folders import materialize
+from tillroll.sources.tables import load
 
 ROWS = 120_000
 
@@ -140,3 +147,40 @@ def test_a_hot_struct_key_joins_a_stored_table(spark):
     facts, lookup = spark.range(100).select(key), materialize(spark.range(2, 4).select(key, "id"))
     with large_data_plans(spark):
         assert_rows(join_skewed(facts, lookup, "key").groupBy("id").count(), [(2, 1), (3, 97)])
+
+
+def test_sessions_of_hot_keys_equal_a_walk_through_their_events(facts):
+    start = F.expr("timestamp_ntz '2021-03-01' + make_dt_interval(0, 0, pmod(hash(id), 400000))")
+    # Now and then an event lasts so long that it holds its session open across several slices.
+    minutes = F.when(F.col("id") % 9_973 == 0, 30_000).otherwise(F.col("id") % 7)
+    events = facts.select("key", start.alias("begin"), "id", (start + F.make_dt_interval(mins=minutes)).alias("finish"))
+    gap, walked = timedelta(minutes=15), {}
+    for key, begin, _, finish in sorted(rows_of(events), key=lambda event: event[1:3]):
+        found = walked.setdefault(key, [])
+        if not found or begin - found[-1][1] > gap:
+            found.append([begin, begin, timedelta(0), 0])
+        _, end, covered, count = found[-1]
+        found[-1][1:] = max(end, finish), covered + max(finish - max(begin, end), timedelta(0)), count + 1
+    expected = [(key, number, *session) for key, found in walked.items() for number, session in enumerate(found, 1)]
+    gathered = sessions(events, ["key"], ["begin", "id"], "finish", gap, [F.count("*")])
+    assert "_slice" in plan_of(gathered)
+    assert_rows(gathered, expected)
+
+
+def test_medians_of_hot_keys_with_many_distinct_values_are_exact(facts):
+    rows = facts.withColumn("amount", F.when(F.col("id") % 50 != 0, F.hash("id") % 100_000))
+    expected = rows.groupBy("key").agg(F.median("amount").alias("median"), F.max("amount")).dropna(subset="median")
+    medians = exact_medians(rows, ["key"], "amount")
+    assert "_slice" in plan_of(medians)
+    assert_rows(medians, rows_of(expected))
+
+
+def test_a_hot_order_is_counted_before_its_lines_are_shuffled(spark, worked_dir):
+    """Each of the order's lines is a meat pizza without cheese and with one token of junk, and with extra bacon."""
+    columns = ["1L AS order_id", "1L AS pizza_id", "concat('4, x', id) AS exclusions", "'1' AS extras"]
+    lines = materialize(spark.range(ROWS, numPartitions=16).selectExpr(*columns))
+    usage = stock.ingredient_usage(lines, *load(spark, worked_dir, "runner_orders", "pizza_recipes", "pizza_toppings"))
+    times = {1: 3, 3: 2, 6: 2, 10: 2, 4: 1}
+    assert_rows(usage.drop("topping_name"), [(topping, count * ROWS**2) for topping, count in times.items()], True)
+    counted = re.findall(r"Exchange hashpartitioning\(\S+, (?:pizza_id|change).*\n.*partial_count", plan_of(usage))
+    assert len(counted) == 2

@@ -6,10 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import at, day, write_tables
+from tests.datasets import add_file, at, day, write_tables
 from tests.support import assert_rows
 from tillroll.catalog import QUERIES
-from tillroll.pizza import couriers, deliveries, facts, pricing, recipes
+from tillroll.pizza import couriers, deliveries, facts, payroll, pricing, recipes
 from tillroll.restaurant import points, uplift
 from tillroll.sources.tables import load
 
@@ -241,3 +241,44 @@ def test_uplift_over_one_week_each_way(spark, worked_dir):
     """Members spend 18 and 0 before joining and 16 and 5 after. The only non-member spends 14 in one of those weeks."""
     found = uplift.membership_uplift(*load(spark, worked_dir, "purchases", "menu", "members"), weeks=1)
     assert_rows(found, [(-1, 2, 9.0, 7.0, 0.0), (0, 2, 10.5, 0.0, 8.5)])
+
+
+def test_shifts_outlast_midnight_and_inner_rides_and_a_late_ride_joins_two(spark, tmp_path):
+    """The second ride lies within the first. The third starts exactly an hour after that ends, the fourth just later."""
+    rides = [
+        (1, 7, at("01-01 23:00"), Decimal("10.0"), 120),
+        (2, 7, at("01-01 23:10"), None, 10),
+        (3, 7, at("01-02 02:00"), Decimal("0.5"), -5),
+        (4, 7, at("01-02 03:00:30"), Decimal("1.0"), 20),
+        (5, None, at("01-02 02:30"), Decimal("1.0"), 20),
+        (6, 7, None, Decimal("1.0"), 20),
+    ]
+    folder, timesheet = write_tables(tmp_path / "in", {"runner_orders": rides}), str(tmp_path / "shifts")
+    first = (7, 1, at("01-01 23:00"), at("01-02 02:00"), 3, 120.0, Decimal("3.15"))
+    second = (7, 2, at("01-02 03:00:30"), at("01-02 03:20:30"), 1, 20.0, Decimal("0.30"))
+    for _ in range(2):
+        assert_rows(payroll.store_courier_shifts(*load(spark, folder, "runner_orders"), timesheet), [first, second])
+    add_file(folder, "runner_orders", [(8, 7, at("01-02 02:59"), None, 2)])
+    joined = (7, 1, at("01-01 23:00"), at("01-02 03:20:30"), 5, 141.5, Decimal("3.45"))
+    assert_rows(payroll.store_courier_shifts(*load(spark, folder, "runner_orders"), timesheet), [joined])
+
+
+def test_an_overpayment_is_strictly_beyond_five_times_the_median(spark, tmp_path):
+    """Customer 1's median is 2.05 and customer 2's is 2. Customer 3's two orders average their slip away."""
+    distances = {1: ["2.0", "2.0", "2.1", "20.0", "0.0"], 2: ["2.0", "2.0", "10.0"], 3: ["1.0", "90.0"]}
+    orders = list(enumerate((customer, Decimal(km)) for customer, listed in distances.items() for km in listed))
+    tables = {
+        "customer_orders": [(order, customer, 1, None, None, None) for order, (customer, _) in orders] * 2,
+        "runner_orders": [(order, None, at("01-01"), km, 5) for order, (_, km) in orders],
+    }
+    found = QUERIES["distance_overpayments"](spark, write_tables(tmp_path, tables))
+    assert_rows(found, [(3, 1, None, Decimal("20.0"), Decimal("2.05"), Decimal("5.385"))])
+
+
+def test_a_recent_sign_up_is_at_risk_only_while_it_is_followed(spark, tmp_path):
+    """Customer 3 is followed for four days and customer 4 for none, so only customer 2 is still at risk on day 10."""
+    logged = [(1, "01-01", "trial"), (1, "01-03", "pro"), (1, "01-09", "pro"), (2, "01-01 23:59", "trial")]
+    logged += [(2, "01-11", "pro"), (3, "01-07", "trial"), (4, "01-11", "trial")]
+    changes = [(number, customer, at(time), plan) for number, (customer, time, plan) in enumerate(logged * 2)]
+    found = QUERIES["time_to_plan"](spark, write_tables(tmp_path, {"subscriptions": changes}))
+    assert_rows(found, [("trial", 0, 4, 4, 1.0), ("pro", 2, 3, 1, 1 / 3), ("pro", 10, 1, 1, 1.0)])

@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import QUERIES
 from tillroll.pizza.facts import store_order_facts
+from tillroll.pizza.payroll import LONGEST_BREAK, store_courier_shifts
 from tillroll.plans.loyalty import run_loyalty_reports
 from tillroll.plans.pizza import run_pizza_reports
 from tillroll.plans.subscriptions import run_subscription_reports
@@ -62,6 +63,12 @@ def _order_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store_order_facts(*tables, args.output, args.month).groupBy("pickup_month").count().orderBy("pickup_month")
 
 
+def _shifts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the couriers' timesheet."""
+    shifts = store_courier_shifts(*load(spark, args.input, "runner_orders"), args.output, args.longest_break)
+    return shifts.selectExpr("count(*) AS shifts", "sum(deliveries) AS deliveries", "sum(pay) AS pay")
+
+
 def _periods(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the history table of subscription periods."""
     periods = store_subscription_periods(*load(spark, args.input, "subscriptions"), args.output)
@@ -104,6 +111,11 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def minutes(text: str) -> timedelta:
+    """A length of time written as a number of minutes."""
+    return timedelta(minutes=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -124,6 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     command("order-facts", _order_facts).add_argument(
         "--month", type=month, action="append", help="rebuild only this month, as YYYY-MM; may be repeated"
     )
+    command("shifts", _shifts).add_argument(
+        "--longest-break", type=minutes, default=LONGEST_BREAK, help="the minutes of pause within a shift (default: 60)"
+    )
     command("periods", _periods)
     command("billing", _billing).add_argument(
         "--until", type=date.fromisoformat, default=BILLED_UNTIL, help="the first day not billed (default: %(default)s)"

@@ -61,6 +61,41 @@ def following(column: str) -> GroupFunction:
     return _neighbour(column, shift=F.lead, edge=F.min_by)
 
 
+def earlier_max(column: str) -> GroupFunction:
+    """The column's highest value in all rows before; null in a group's first row."""
+    return GroupFunction(
+        within=lambda window: F.max(column).over(_earlier(window)),
+        summary=lambda position: F.max(column),
+        carry=lambda highest, slices: F.max(highest).over(_earlier(slices)),
+        result=F.greatest,
+    )
+
+
+def running_sum(amount: Column) -> GroupFunction:
+    """The sum of a non-null amount over the rows up to and including this one."""
+    return GroupFunction(
+        within=lambda window: F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda position: F.sum(amount),
+        carry=lambda total, slices: F.sum(total).over(_earlier(slices)),
+        result=lambda in_slice, before: in_slice + F.coalesce(before, F.lit(0)),
+    )
+
+
+def group_sum(amount: Column) -> GroupFunction:
+    """The sum of a non-null amount over the row's whole group."""
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return GroupFunction(
+        within=lambda window: F.sum(amount).over(window.rowsBetween(*whole)),
+        summary=lambda position: F.sum(amount),
+        carry=lambda total, slices: F.sum(total).over(slices.rowsBetween(*whole)) - total,
+        result=lambda in_slice, elsewhere: in_slice + F.coalesce(elsewhere, F.lit(0)),
+    )
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _neighbour(column: str, shift: Callable[..., Column], edge: Callable[..., Column]) -> GroupFunction:
     # The struct tells a neighbour whose value is null from no neighbour.
     boxed = F.struct(column)

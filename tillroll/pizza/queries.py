@@ -11,6 +11,7 @@ from tillroll.pizza import (
     facts,
     forecast,
     orders,
+    payroll,
     pricing,
     recipes,
     stock,
@@ -131,6 +132,17 @@ def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return couriers.courier_scorecard(*tables)
 
 
+def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each courier's working shifts with time on the road and pay, stored in a new work folder."""
+    path = new_work_folder(spark, "courier_shifts")
+    return payroll.store_courier_shifts(*load(spark, data_dir, "runner_orders"), path)
+
+
+def distance_overpayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries recorded at over five times their customer's usual distance, and the courier pay at stake."""
+    return payroll.distance_overpayments(*load(spark, data_dir, "customer_orders", "runner_orders"))
+
+
 def delivery_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and real minutes on the road for recent deliveries."""
     return durations.delivery_duration_model(*load(spark, data_dir, "runner_orders"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.restaurant import members, points, recommendations, segments, spending, uplift
+from tillroll.restaurant import members, points, recommendations, segments, spending, uplift, value
 from tillroll.sources.tables import load
 
 
@@ -90,6 +90,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(*load(spark, data_dir, "purchases", "menu"))
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer is expected to spend in the coming quarter, beside the last quarter and the outcome."""
+    return value.customer_value_forecast(*load(spark, data_dir, "purchases", "menu"))
+
+
 def menu_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five untried items for each customer, learned from what everyone bought."""
     return recommendations.menu_recommendations(*load(spark, data_dir, "purchases", "menu"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import new_work_folder
 from tillroll.sources.tables import load
-from tillroll.subscriptions import billing, churn_risk, journeys, monthly
+from tillroll.subscriptions import adoption, billing, churn_risk, journeys, monthly
 
 
 def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.cohort_retention(*load(spark, data_dir, "subscriptions"))
 
 
+def time_to_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after signing up subscribers first take each plan, allowing for recent sign-ups."""
+    return adoption.time_to_plan(*load(spark, data_dir, "subscriptions"))
+
+
 def plan_churn_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projected chance of leaving from each plan within 1 to 24 months."""
     return monthly.plan_churn_outlook(*load(spark, data_dir, "subscriptions"))
