@@ -1,9 +1,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import stored_rows, table, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 from tillroll.llm import neighbours, queries
 from tillroll.llm.neighbours import build_index, search_index
 from tillroll.llm.pruned_graph import NO_NODE, beam_search, build_graph, robust_prune
@@ -39,7 +40,7 @@ def test_every_node_can_be_reached_even_with_few_edges():
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     edges, entries = build_graph(points, degree=2, width=8, alpha=1.2)
     assert edges.shape == (400, 2)
-    assert sorted(beam_search(points, edges, entries, points[:1], width=400)[0]) == list(range(400))
+    assert sorted(beam_search(points, edges, entries, points[:1], width=400)[0][0]) == list(range(400))
 
 
 @pytest.mark.parametrize("shape", ["uneven lengths", "a third in one clump"])
@@ -51,37 +52,57 @@ def test_recall_over_several_shards_and_query_blocks(spark, shape):
     else:
         vectors[::3] = vectors[0] + 0.05 * vectors[::3]
     embeddings = table(spark, enumerate(vectors), EMBEDDINGS)
-    index = materialize(build_index(embeddings, shard_rows=3_000))
+    index = materialize(build_index(embeddings, shard_bytes=3_000 * (8 * 32 + 4 * 32)))
     found = rows_of(search_index(index, embeddings.where("vec_id % 100 = 0"), block_rows=25))
     assert recall(found, vectors, range(0, 6_000, 100)) >= 0.9
 
 
-def test_the_beam_widens_in_a_larger_shard(monkeypatch):
+def test_recall_holds_on_random_vectors_of_384_dimensions_and_exact_search_misses_nothing(spark):
+    vectors = np.random.default_rng(4).normal(size=(4_000, 384))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    embeddings = materialize(table(spark, enumerate(vectors), EMBEDDINGS))
+    index, asking = materialize(build_index(embeddings)), embeddings.where("vec_id % 10 = 0")
+    assert index.select("shard").distinct().count() == 1
+    assert recall(rows_of(search_index(index, asking)), vectors, range(0, 4_000, 10)) >= 0.9
+    assert recall(rows_of(search_index(index, asking, recall=1)), vectors, range(0, 4_000, 10)) == 1
+
+
+def test_the_beam_widens_until_it_reaches_the_wanted_recall():
     vectors = np.random.default_rng(3).normal(size=(2_000, 32))
     rows = pa.table({"dimensions": [32] * 2_000, "shard": [0] * 2_000, "vec_id": range(2_000), "vector": list(vectors)})
-    shard = neighbours._build_shard(rows, degree=12, width=24, alpha=1.2)
-    scores = vectors[:50] @ vectors.T
+    shard = neighbours._Shard.of(neighbours._build_shard(rows, degree=8, width=24, alpha=1.2))
+    scores = vectors[:500] @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     best = {(query, other) for query, others in enumerate(np.argsort(-scores)[:, :10]) for other in others}
 
-    def share_found():
-        found = neighbours._search_shard(shard, rows[:50], k=10, width=11)
-        return len(best & set(rows_of(found.select(["query_id", "vec_id"])))) / len(best)
+    def share_found(wanted):
+        found = shard.best_rows(np.arange(500), vectors[:500], k=10, recall=wanted)
+        return len(best & set(rows_of(pa.table(found).select(["query_id", "vec_id"])))) / len(best)
+
+    assert share_found(0.1) < 0.8 < 0.9 <= share_found(0.93) and share_found(0.999) >= 0.99
+
 
-    at_the_given_width = share_found()
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 20)
-    assert at_the_given_width < 0.9 <= share_found()
+def test_each_shard_has_a_task_and_the_index_is_never_copied(spark):
+    embeddings = table(spark, enumerate(np.random.default_rng(5).normal(size=(1_100, 4))), EMBEDDINGS)
+    index = materialize(build_index(embeddings, shard_bytes=16_000).withColumn("task", F.spark_partition_id()))
+    sizes = rows_of(index.groupBy("shard", "task").count())
+    assert sorted(row[:2] for row in sizes) == [(shard, shard) for shard in range(11)]
+    assert all(70 <= count <= 130 for *_, count in sizes)
+    plan = plan_of(search_index(index.drop("task"), embeddings, block_rows=1))
+    assert plan.count("edges:array") == 1 and not any("edges" in line for line in plan.split("\n") if "Generate" in line)
 
 
-def test_odd_rows_and_ties(spark):
+@pytest.mark.parametrize("wanted", [0.96, 1])
+def test_odd_rows_and_ties(spark, wanted):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(number, [1.0, 0.0]) for number in range(40)] + [(50, [3.0, 1.0]), (50, [3.0, 1.0]), (None, [9.0, 9.0])]
     rows += [(60, [1.0, 1.0, 1e150]), (61, [-1.0, 0.0, 0.0]), (70, [5.0]), *enumerate(unusable, 80)]
     embeddings = with_clashes(table(spark, rows, EMBEDDINGS))
-    index = materialize(build_index(embeddings, shard_rows=15))
+    index = materialize(build_index(embeddings, shard_bytes=15 * (8 * 2 + 4 * 32)))
     expected = [(1, 1, 50, 3.0), (1, 2, 0, 1.0), (1, 3, 2, 1.0), (50, 1, 0, 3.0), (50, 2, 1, 3.0), (50, 3, 2, 3.0)]
     expected += [(60, 1, 61, -1.0), (61, 1, 60, -1.0)]
-    assert_rows(search_index(index, embeddings.where("vec_id = 1 OR vec_id >= 50 OR vec_id IS NULL"), k=3), expected)
+    asking = embeddings.where("vec_id = 1 OR vec_id >= 50 OR vec_id IS NULL")
+    assert_rows(search_index(index, asking, k=3, recall=wanted), expected)
 
 
 def test_an_empty_table(spark):

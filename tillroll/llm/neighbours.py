@@ -1,8 +1,11 @@
 """Approximate search for the largest inner products, on robust-pruned graphs.
 
-Vectors are dealt to shards by a hash of their id, which keeps shards even however the vectors cluster. Each shard's
-graph is built by one task and stored as rows of a table. Queries visit every shard in blocks, a beam search proposes
-candidates there, and those are scored exactly and merged.
+Vectors are dealt to shards by a hash of their id, which keeps shards even however the vectors cluster. Each shard has
+a task of its own, which builds its graph and stores it as rows of a table. To search, a task loads its shard's graph
+once and the queries stream past it in blocks. A beam search proposes candidates, which are scored exactly and merged.
+
+How wide a beam must be depends on the vectors as much as on their number. So it is measured: some queries of each block
+are also answered exactly, and the beam widens until it finds enough of what they should.
 
 Pruning needs a distance, which an inner product is not. So graphs are built on the vectors' inverses, x / |x|^2, which
 makes neighbours of the long vectors that win most searches, and are then searched by inner product (Zhou and others,
@@ -10,24 +13,33 @@ makes neighbours of the long vectors that win most searches, and are then search
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.arrays import places_in_runs, ranges, starts_of
+from tillroll.llm.arrays import Batches, lists_of, places_in_runs, ranges, runs, starts_of
 from tillroll.llm.pruned_graph import ENTRY_POINTS, NO_NODE, beam_search, build_graph
 from tillroll.operators.ranking import top_per_group
-from tillroll.operators.sizes import shuffle_width
 from tillroll.operators.skew import join_skewed
 from tillroll.sources.folders import materialize
 
-SHARD_ROWS = 2**13
+# The vectors and edges of one shard. A task needs about five times as much while it builds or searches it.
+SHARD_BYTES = 2**26
+# Shards are made smaller to give every core one, but not below this, as every query visits every shard.
+MIN_SHARD_ROWS = 2**11
 QUERY_BLOCK_ROWS = 2**13
-_SCORED_AT_ONCE = 64
+# How many queries of a block measure the beam's recall, and by what factor it widens while that is too low.
+PROBES, _WIDENING = 128, 1.5
+_CELLS_AT_ONCE = 2**21
+# More than the error of a rough score, which is the inner product of two vectors no longer than 1.
+_ROUNDING = 1e-8
 
 _INDEX = pa.schema(
     {
@@ -44,22 +56,33 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 
 def build_index(
-    embeddings: DataFrame, degree: int = 32, width: int = 48, alpha: float = 1.2, shard_rows: int = SHARD_ROWS
+    embeddings: DataFrame, degree: int = 32, width: int = 48, alpha: float = 1.2, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """The graphs over all rows of `vec_id` and `embedding`, as a table that can be stored and searched later.
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or a number that isn't finite.
     Repeated rows count once, and the equal vectors of a shard share a node. Vectors of each length get their own
-    shards of about `shard_rows` rows; larger shards take longer to build and make searching cheaper.
+    shards of up to about `shard_bytes`; larger shards take longer to build and make searching cheaper.
     """
-    vectors, _ = _dealt(embeddings, shard_rows)
-    build = partial(_build_shard, degree=degree, width=width, alpha=alpha)
-    shards = _spread(vectors.withColumnRenamed("part", "shard"), "dimensions", "shard")
-    return shards.applyInArrow(lambda shard: build(shard), from_arrow_schema(_INDEX))
+    vectors, rows = _usable(embeddings), F.col("count")
+    for_memory = F.ceil(rows * (8 * F.col("dimensions") + 4 * degree) / shard_bytes)
+    for_cores = F.least(F.floor(rows / MIN_SHARD_ROWS), F.lit(embeddings.sparkSession.sparkContext.defaultParallelism))
+    # This window sees one row for each length of vector.
+    first = F.sum("shards").over(Window.orderBy("dimensions")) - F.col("shards")
+    counts = vectors.groupBy("dimensions").count().select("dimensions", F.greatest(for_memory, for_cores).alias("shards"))
+    layout = materialize(counts.withColumn("first", first))
+    shard = F.col("first") + F.pmod(F.xxhash64("vec_id", "vector"), "shards")
+    dealt = join_skewed(vectors, layout, "dimensions").select(*vectors.columns, shard.alias("shard"))
+
+    def build(batches: Batches) -> Batches:
+        for _, parts in _sections(batches, "shard"):
+            yield from _build_shard(pa.Table.from_batches(parts), degree, width, alpha).to_batches()
+
+    return _a_task_each(dealt, layout).sortWithinPartitions("shard").mapInArrow(build, from_arrow_schema(_INDEX))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, width: int = 128, block_rows: int = QUERY_BLOCK_ROWS
+    index: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.96, block_rows: int = QUERY_BLOCK_ROWS
 ) -> DataFrame:
     """For each query row, the `k` best rows found that have another id: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -67,49 +90,46 @@ def search_index(
     meets only vectors of its own length, and gets all of them if they are fewer than `k`. Queries are subject to the
     rules of `build_index`; several with one id share a ranking. Empty tables give no rows.
 
-    A wider beam finds more. `width` is that for graphs of up to `SHARD_ROWS` nodes; in a larger one it grows with the
-    square root of the size, or recall would fall. The index is read twice, so store or materialize it first.
+    In every shard and for every `block_rows` queries, the beam widens without limit until `PROBES` of them find this
+    share of their best nodes. A `recall` of 1 asks for exact search, which scores every node. The index is shuffled
+    once however many queries there are, and each query once per shard. Store or materialize the index first.
     """
-    blocks, block_counts = _dealt(queries, block_rows)
-    shard_counts = materialize(index.groupBy("dimensions").agg((F.max("shard") + 1).alias("parts")))
-
-    def for_each(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
-        numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        return join_skewed(rows, counts, "dimensions").withColumn(name, numbers).drop("parts")
-
-    keys = ["dimensions", "shard", "part"]
-    meetings = _spread(for_each(index, block_counts, "part"), *keys).cogroup(
-        _spread(for_each(blocks, shard_counts, "shard"), *keys)
-    )
-    search = partial(_search_shard, k=k, width=max(width, k + 1))
-    found = meetings.applyInArrow(lambda shard, block: search(shard, block), from_arrow_schema(_FOUND))
+    if not 0 < recall <= 1 or min(k, block_rows) < 1:
+        raise ValueError("recall must be above 0 and at most 1, and k and a block need a row")
+    first, shards = F.min("shard").alias("first"), (F.max("shard") - F.min("shard") + 1).alias("shards")
+    layout = materialize(index.groupBy("dimensions").agg(first, shards))
+    visited = F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1)).alias("shard")
+    visits = join_skewed(_usable(queries), layout, "dimensions").select(visited, "vec_id", "vector")
+    # Nodes come before queries. The order of those is fixed, so that a task that runs again forms the same blocks.
+    meeting = _a_task_each(index.drop("dimensions").unionByName(visits, allowMissingColumns=True), layout)
+    meeting = meeting.withColumn("section", 2 * F.col("shard") + F.isnull("node").cast("int"))
+    ordered = meeting.sortWithinPartitions("section", "node", F.xxhash64("vec_id", "vector"))
+    found = ordered.mapInArrow(partial(_search, k=k, recall=recall, block_rows=block_rows), from_arrow_schema(_FOUND))
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, place="rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(embeddings: DataFrame, part_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The usable vectors, each with its `part`, and the number of `parts` for each number of `dimensions`."""
+def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = embeddings.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
     usable = usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), F.size(vector).alias("dimensions"))
-    usable = materialize(usable.distinct())
-    counts = materialize(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / part_rows).alias("parts")))
-    part = F.pmod(F.xxhash64("vec_id", "vector"), "parts")
-    return join_skewed(usable, counts, "dimensions").withColumn("part", part).drop("parts"), counts
+    return materialize(usable.distinct())
 
 
-def _spread(rows: DataFrame, *keys: str) -> GroupedData:
-    """Groups that aren't merged into a few tasks for being small, as their work is large."""
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
+def _a_task_each(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """Each shard in the partition of its own number. Hashing would give some tasks several and others none."""
+    return rows.repartitionById(layout.agg(F.sum("shards")).first()[0] or 1, F.col("shard").cast("int"))
 
 
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+def _sections(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of a column by which the rows are sorted, with the parts of the batches that have it."""
+    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch[column].to_numpy())))
+    return groupby(parts, lambda part: part[column][0].as_py())
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(starts_of(lengths), len(values)), values)
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _shrunk(vectors: np.ndarray) -> np.ndarray:
@@ -132,40 +152,92 @@ def _build_shard(shard: pa.Table, degree: int, width: int, alpha: float) -> pa.T
         shard["dimensions"][: len(nodes)],
         shard["shard"][: len(nodes)],
         nodes,
-        _lists(shard["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")], np.bincount(node_of)),
-        _lists(vectors.ravel(), np.full(len(nodes), vectors.shape[1])),
-        _lists(edges.ravel(), np.full(len(nodes), degree)),
+        lists_of(shard["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")], np.bincount(node_of)),
+        lists_of(vectors.ravel(), np.full(len(nodes), vectors.shape[1])),
+        lists_of(edges.ravel(), np.full(len(nodes), degree)),
         np.isin(nodes, np.append(entries, longest)),
     ]
     return pa.table(columns, schema=_INDEX)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, width: int) -> pa.Table:
-    if not shard.num_rows or not block.num_rows:
-        return _FOUND.empty_table()
-    shard = shard.sort_by("node")
-    vectors, queries, query_ids = _matrix(shard["vector"]), _matrix(block["vector"]), block["vec_id"].to_numpy()
-    directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    entries = np.flatnonzero(shard["is_entry"])
-    width = round(width * math.sqrt(max(len(vectors) / SHARD_ROWS, 1)))
-    beams = beam_search(_shrunk(vectors), _matrix(shard["edges"]), entries, directions, width)
-
-    members = shard["vec_ids"].combine_chunks()
-    member_counts = members.value_lengths().to_numpy()
-    first_member, member_ids, found = starts_of(member_counts), members.flatten().to_numpy(), []
-    for start in range(0, len(queries), _SCORED_AT_ONCE):
-        askers, places = np.nonzero(beams[start : start + _SCORED_AT_ONCE] != NO_NODE)
-        askers += start
-        nodes = beams[askers, places]
-        # Added up from left to right, so that equal vectors score exactly alike in every shard.
-        scores = np.cumsum(queries[askers] * vectors[nodes], axis=1)[:, -1]
+def _search(batches: Batches, k: int, recall: float, block_rows: int) -> Batches:
+    for section, parts in _sections(batches, "section"):
+        if section % 2 == 0:
+            shard = _Shard.of(pa.Table.from_batches(parts))
+            continue
+        for part in parts:
+            for start in range(0, len(part), block_rows):
+                block = pa.table(part.slice(start, block_rows))
+                yield shard.best_rows(block["vec_id"].to_numpy(), _matrix(block["vector"]), k, recall)
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A graph in memory: each node's vector, that vector `shrunk`, its edges, and the ids of its `members`."""
+
+    vectors: np.ndarray
+    shrunk: np.ndarray
+    edges: np.ndarray
+    entries: np.ndarray
+    members: pa.ListArray
+
+    @classmethod
+    def of(cls, nodes: pa.Table) -> "_Shard":
+        vectors, entries = _matrix(nodes["vector"]), np.flatnonzero(nodes["is_entry"])
+        return cls(vectors, _shrunk(vectors), _matrix(nodes["edges"]), entries, nodes["vec_ids"].combine_chunks())
+
+    def best_rows(self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> pa.RecordBatch:
+        """Up to `k` rows for each query. One more node is looked for, as the best may be the query's own."""
+        directions = queries / np.abs(queries).max(axis=1, keepdims=True)
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        if recall == 1:
+            askers, nodes = self.exact_nodes(directions, k + 1)
+        else:
+            askers, nodes = self.beam_nodes(directions, k + 1, self.width_for(directions[:PROBES], k + 1, recall))
+
+        member_counts, step = self.members.value_lengths().to_numpy(), _CELLS_AT_ONCE // queries.shape[1] + 1
+        scores = np.empty(len(nodes))
+        for part in (slice(start, start + step) for start in range(0, len(nodes), step)):
+            # Added up from left to right, so that equal vectors score exactly alike in every shard.
+            scores[part] = np.cumsum(queries[askers[part]] * self.vectors[nodes[part]], axis=1)[:, -1]
         # Of the rows that share a node, only those with the smallest ids can win.
         copies = np.minimum(member_counts[nodes], k + 1)
         askers, scores = np.repeat(askers, copies), np.repeat(scores, copies)
-        ids = member_ids[ranges(first_member[nodes], copies)]
+        ids = self.members.flatten().to_numpy()[ranges(starts_of(member_counts)[nodes], copies)]
         order = np.lexsort([ids, -scores, askers])
         order = order[ids[order] != query_ids[askers[order]]]
         best = order[places_in_runs(askers[order]) < k]
-        found.append(pa.record_batch([query_ids[askers[best]], ids[best], scores[best]], schema=_FOUND))
-    return pa.Table.from_batches(found)
+        return pa.record_batch([query_ids[askers[best]], ids[best], scores[best]], schema=_FOUND)
+
+    def width_for(self, probes: np.ndarray, count: int, recall: float) -> int:
+        """The first width at which the beam finds enough of the probes' `count` best nodes. All nodes are enough."""
+        askers, nodes = self.exact_nodes(probes, count)
+        wanted, width = askers * len(self.vectors) + nodes, 2 * count
+        while width < len(self.vectors):
+            askers, nodes = self.beam_nodes(probes, count, width)
+            hits = np.bincount(askers[np.isin(askers * len(self.vectors) + nodes, wanted)], minlength=len(probes))
+            if np.minimum(hits, count).mean() >= recall * count:
+                break
+            width = math.ceil(width * _WIDENING)
+        return width
+
+    def exact_nodes(self, directions: np.ndarray, count: int) -> np.ndarray:
+        """The numbers of the queries and of their `count` best nodes among all."""
+        step = _CELLS_AT_ONCE // len(self.vectors) + 1
+        starts = range(0, len(directions), step)
+        return np.hstack([_leading(directions[at : at + step] @ self.shrunk.T, count) + [[at], [0]] for at in starts])
+
+    def beam_nodes(self, directions: np.ndarray, count: int, width: int) -> np.ndarray:
+        """The same among the nodes that a beam of this width ends with."""
+        found, step = [], _CELLS_AT_ONCE // width + 1
+        for at in range(0, len(directions), step):
+            beams, scores = beam_search(self.shrunk, self.edges, self.entries, directions[at : at + step], width)
+            askers, places = _leading(scores, count)
+            found.append(np.stack([askers + at, beams[askers, places]])[:, beams[askers, places] != NO_NODE])
+        return np.hstack(found)
+
+
+def _leading(scores: np.ndarray, count: int) -> np.ndarray:
+    """The rows and columns of each row's `count` highest scores, and of those that rounding may have put behind."""
+    place = max(scores.shape[1] - count, 0)
+    return np.stack(np.nonzero(scores >= np.partition(scores, place, axis=1)[:, [place]] - _ROUNDING))

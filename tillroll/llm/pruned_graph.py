@@ -28,7 +28,7 @@ def build_graph(points: np.ndarray, degree: int, width: int, alpha: float) -> tu
     done = 1
     while done < len(points):
         nodes = np.arange(done, min(done + min(done, _POINTS_AT_ONCE), len(points)))
-        _, expanded = _search(stored[:done], edges, np.arange(min(done, ENTRY_POINTS)), asked[nodes], width)
+        *_, expanded = _search(stored[:done], edges, np.arange(min(done, ENTRY_POINTS)), asked[nodes], width)
         edges[nodes, :degree] = robust_prune(points, nodes, expanded, degree, alpha)
         _link_back(points, edges, nodes, degree, alpha)
         done += len(nodes)
@@ -39,11 +39,12 @@ def build_graph(points: np.ndarray, degree: int, width: int, alpha: float) -> tu
 
 def beam_search(
     vectors: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
-) -> np.ndarray:
-    """For each query, the `width` nodes found with the largest inner products. No length may exceed 1."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the `width` best nodes found and roughly their inner products. No length may exceed 1."""
     stored, asked = (np.column_stack([side, np.ones(len(side))]) for side in (vectors, -queries))
     blocks = (asked[start : start + _POINTS_AT_ONCE] for start in range(0, len(queries), _POINTS_AT_ONCE))
-    return np.concatenate([_search(stored, edges, entries, block, width)[0] for block in blocks])
+    nodes, distances = zip(*(_search(stored, edges, entries, block, width)[:2] for block in blocks))
+    return np.concatenate(nodes), 1 - np.concatenate(distances)
 
 
 def robust_prune(
@@ -82,8 +83,8 @@ def robust_prune(
 
 def _search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's final beam and all nodes expanded for it. In each step every query expands its best open node.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's final beam, its distances, and all nodes expanded. A step expands every query's best open node.
 
     A node's distance is its product with the query. A beam entry is that number's bit pattern, with the lowest bits
     replaced by the node and by a flag that is set once it is expanded. Sorting entries keeps all three together.
@@ -110,7 +111,8 @@ def _search(
         expanded.append(np.full(len(queries), NO_NODE))
         expanded[-1][active] = (beams[active, best] & low_bits) >> 1
         offered = edges[expanded[-1][active]]
-    return np.where(beams == empty, NO_NODE, (beams & low_bits) >> 1), np.stack(expanded, axis=1)
+    nodes = np.where(beams == empty, NO_NODE, (beams & low_bits) >> 1)
+    return nodes, np.where(beams == empty, np.inf, beams.view(np.float64)), np.stack(expanded, axis=1)
 
 
 def _link_back(points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, degree: int, alpha: float) -> None:
