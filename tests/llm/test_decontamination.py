@@ -1,11 +1,14 @@
 import random
 import re
+import tracemalloc
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import prose, stored_rows, table, with_clashes, words
 from tests.support import assert_rows, rows_of
-from tillroll.llm import queries
+from tillroll.llm import decontamination, queries
 from tillroll.llm.decontamination import drop_contaminated, find_contamination
 
 ITEMS = "item_id bigint, text string"
@@ -46,6 +49,41 @@ def test_edited_and_cut_items_are_found_exactly_when_enough_is_left(spark, perce
     assert_rows(found, expected)
 
 
+def searched(texts, items):
+    """What a task finds, without Spark."""
+    listed = pa.record_batch(list(map(list, zip(*items))), ["item_id", "text"])
+    sketches = pa.Table.from_batches(decontamination._sketch_items([listed], 5, Fraction(4, 5)))
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    return [row for found in decontamination._ItemIndex.of(sketches).search([batch]) for row in rows_of(found)]
+
+
+@pytest.mark.parametrize("piece_chars", [1, 40, 333])
+def test_items_that_span_pieces_or_lie_scattered_over_them_are_found(monkeypatch, piece_chars):
+    chance = random.Random(3)
+    items = [(number, prose(chance, length, "abcßΣ\u0345")) for number, length in enumerate([2, 5, 12, 60, 200])]
+    halves = [" ".join(items[4][1].split()[half]) for half in (slice(100), slice(100, None))]
+    passages = [text for _, text in items[:4]] + halves
+    texts = [", ".join(f"{prose(chance, 30)} {part.upper()}" for part in chance.sample(passages, 4)) for _ in range(12)]
+    expected = [row[:4] for row in brute_force(list(enumerate(texts)), items)]
+    assert {row[1] for row in expected} == set(range(5))
+    monkeypatch.setattr(decontamination, "PIECE_CHARS", piece_chars)
+    assert_rows(searched(texts, items), expected)
+
+
+def test_working_memory_does_not_grow_with_the_text():
+    item, filler = (prose(random.Random(seed), count) for seed, count in ((1, 20), (2, 50_000)))
+
+    def peak_bytes(repeats):
+        text = f"{filler} " * repeats + item
+        tracemalloc.start()
+        assert searched([text], [(1, item)]) == [(0, 1, 16, 16)]
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak - len(text)
+
+    assert peak_bytes(8) < 1.2 * peak_bytes(2)
+
+
 def test_odd_rows(spark):
     chance = random.Random(2)
     question = "Which straße leads to the 2nd café, and why so?"

@@ -14,7 +14,7 @@ The corpus is never shuffled: the sketches go to it, in blocks of bounded size.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -38,7 +38,12 @@ _ITEM_OVERHEAD_BYTES = 64
 # Sketch hashes beyond those that an item may lack, so that one stock phrase doesn't make a candidate.
 _SPARE_HASHES = 3
 
+# A longer text is searched in pieces of about this many characters.
+PIECE_CHARS = 2**18
+
 _WORD = re.compile(r"[^\W_]+")
+# U+0345 is no letter, but becomes one when case is folded.
+_BETWEEN_WORDS = re.compile(r"[^\w\u0345]")
 _SKETCHES = pa.schema(
     dict.fromkeys(["item_id", "width", "size_class", "shingles", "needed"], pa.int64())
     | {"text": pa.string(), "sketch": pa.list_(pa.int64())}
@@ -59,6 +64,7 @@ def find_contamination(
     and digits, in any case. An item shorter than a shingle must occur whole. Null texts and texts without words
     match nothing, and an empty table gives no rows. Null ids are reported as they are. Repeated items count once;
     repeated documents are reported each time. The corpus is scanned once per `block_bytes` of benchmark text.
+    A very long text is read in pieces that overlap by a shingle, which gives the same findings in bounded memory.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -100,6 +106,16 @@ def _shingles(words: Sequence[str], width: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[shift:] for shift in range(width))))
 
 
+def _pieces(text: str, width: int) -> Iterator[str]:
+    """The text cut between words. Each piece repeats the last words of the one before, so no shingle is lost."""
+    start, overlap = 0, ""
+    while cut := _BETWEEN_WORDS.search(text, start + PIECE_CHARS):
+        piece = overlap + text[start : cut.start()]
+        yield piece
+        start, overlap = cut.start(), " ".join(_words(piece)[-width:])
+    yield overlap + text[start:]
+
+
 def _hashed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each of the texts' `_words`, and the number of its text."""
     points, text_starts = code_points([text.casefold() for text in texts])
@@ -151,15 +167,17 @@ class _Partition:
         items = np.repeat(members, sketches.value_lengths())
         return cls(table["needed"].to_numpy()[members].min(), hashes[order], items[order], occupied)
 
-    def hits(self, hashes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each text that is large enough: the items whose sketches it touches, and in how many hashes."""
+    def shared(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Of some shingles' hashes and texts, those that are in a sketch: a row of text and hash for each."""
         sketch = np.flatnonzero((hashes <= self.hashes[-1]) & self.occupied[hashes & (len(self.occupied) - 1)])
-        shared = sketch[self.hashes[np.searchsorted(self.hashes, hashes[sketch])] == hashes[sketch]]
-        text_sizes = np.bincount(owners)
-        for start, count in zip(*runs(owners[shared])):
-            text = owners[shared[start]]
-            if text_sizes[text] >= self.fewest_needed:
-                _, entries = matches(self.hashes, np.unique(hashes[shared[start : start + count]]))
+        found = sketch[self.hashes[np.searchsorted(self.hashes, hashes[sketch])] == hashes[sketch]]
+        return np.column_stack([owners[found], hashes[found]])
+
+    def hits(self, shared: np.ndarray, text_sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """From distinct and sorted such rows, for each text that is large enough: the items touched, and how often."""
+        for start, count in zip(*runs(shared[:, 0])):
+            if text_sizes[text := shared[start, 0]] >= self.fewest_needed:
+                _, entries = matches(self.hashes, shared[start : start + count, 1])
                 yield text, *np.unique(self.items[entries], return_counts=True)
 
 
@@ -185,28 +203,40 @@ class _ItemIndex:
     def search(self, batches: Batches) -> Batches:
         for batch in batches:
             found = []
-            for rows in text_chunks(batch["text"]):
+            for rows in text_chunks(batch["text"], PIECE_CHARS):
                 ids, texts = batch["doc_id"][rows].to_pylist(), batch["text"][rows].to_pylist()
-                for (text, width), items in self._candidates(texts).items():
+                parts = [texts] if len(texts) > 1 else zip(_pieces(texts[0], max(self.partitions, default=1)))
+                for (text, width), items in self._candidates(parts, len(texts)).items():
                     found += [(ids[text], *match) for match in self._verified(texts[text], width, items)]
             if found:
                 yield pa.record_batch([list(column) for column in zip(*found)], schema=_FINDINGS)
 
-    def _candidates(self, texts: Sequence[str]) -> dict[tuple[int, int], list[int]]:
-        """The items that may be in each text, by the text's number and the shingle width."""
-        words = _hashed_words(texts)
+    def _candidates(self, parts: Iterable[Sequence[str]], count: int) -> dict[tuple[int, int], list[int]]:
+        """The items that may be in each text, by the text's number and the shingle width. A part has a piece of each."""
+        shared: dict[tuple[int, int], np.ndarray] = {}
+        text_sizes = np.zeros(count, np.int64)
+        for hashes, owners in map(_hashed_words, parts):
+            text_sizes += np.bincount(owners, minlength=count)
+            for width, partitions in self.partitions.items():
+                shingles = _hashed_shingles(hashes, owners, width)
+                for number, partition in enumerate(partitions):
+                    if len(more := partition.shared(*shingles)):
+                        shared[width, number] = np.unique(np.vstack([shared.get((width, number), more), more]), axis=0)
         candidates: dict[tuple[int, int], list[int]] = {}
-        for width, partitions in self.partitions.items():
-            shingles = _hashed_shingles(*words, width)
-            for partition in partitions:
-                for text, items, hits in partition.hits(*shingles):
-                    if likely := items[hits >= self.hits_needed[items]].tolist():
-                        candidates.setdefault((text, width), []).extend(likely)
+        for (width, number), found in shared.items():
+            for text, items, hits in self.partitions[width][number].hits(found, text_sizes):
+                if likely := items[hits >= self.hits_needed[items]].tolist():
+                    candidates.setdefault((text, width), []).extend(likely)
         return candidates
 
     def _verified(self, text: str, width: int, items: list[int]) -> Iterator[tuple[int | None, int, int]]:
-        present = _shingles(_words(text), width)
-        for item in self.table.take(items).to_pylist():
-            shared = len(_shingles(_words(item["text"]), width) & present)
-            if shared >= item["needed"]:
-                yield item["item_id"], shared, item["shingles"]
+        """Only the shingles of a few items, and of one piece of the text, are held at a time."""
+        candidates = self.table.take(items)
+        for rows in text_chunks(candidates["text"], PIECE_CHARS):
+            some = [(item, _shingles(_words(item["text"]), width)) for item in candidates[rows].to_pylist()]
+            absent = set().union(*(shingles for _, shingles in some))
+            for piece in _pieces(text, width):
+                absent -= _shingles(_words(piece), width)
+            for item, shingles in some:
+                if (shared := len(shingles - absent)) >= item["needed"]:
+                    yield item["item_id"], shared, item["shingles"]
