@@ -4,6 +4,8 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +14,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import prose, stored_rows, table, with_clashes
+from tests.llm.written_cases import KEPT_ASIDE, WORKED_ON, cases
 from tests.support import assert_rows, rows_of
-from tillroll.llm import queries
+from tillroll.llm import pii, queries
+from tillroll.llm.message_passing import Beliefs, Edges, softmax
 from tillroll.llm.pii import BASE_RULES, find_pii, fit_pii_model
 from tillroll.llm.pii_examples import self_supervised_examples
-from tillroll.llm.skip_chain import FREE, Graph, RandomField
+from tillroll.llm.skip_chain import FREE, SPOKE_TYPES, Graph, RandomField
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 FRAGMENTS = ["a", "b" * 20, "@", "@x.y", ".", "-", " ", "+", "+1", "(", "1", "256", "007", ".2", "1.2.3", "é", "😀", "٣"]
@@ -55,8 +59,8 @@ def model(corpus):
     return fit_pii_model(self_supervised_examples(corpus))
 
 
-def found_in(spark, model, texts):
-    found = sorted(rows_of(find_pii(with_clashes(table(spark, enumerate(texts))), model)))
+def found_in(spark, model, texts, **options):
+    found = sorted(rows_of(find_pii(with_clashes(table(spark, enumerate(texts))), model, **options)))
     return [[(span["kind"], texts[row][span["start"] : span["end"]]) for span in spans] for row, spans in found]
 
 
@@ -67,32 +71,65 @@ def test_patterns_equal_plain_matching(text):
     assert found == plain_spans(text)
 
 
+def enumerated(nodes, edge_sets):
+    """The exact marginals, from the weight of every labelling."""
+    labellings = np.array(list(itertools.product(range(len(nodes)), repeat=nodes.shape[1]))).T
+    scores = sum(potentials[labels] for potentials, labels in zip(nodes.T, labellings))
+    for edges in edge_sets:
+        for edge, (first, second) in enumerate(edges.ends.T):
+            scores = scores + edges.potentials[labellings[first], labellings[second], edge]
+    weights = np.exp(scores - scores.max())
+    return np.array([(labellings == label) @ weights for label in range(len(nodes))]) / weights.sum()
+
+
+def edges_of(ends, potential):
+    return Edges(np.array(ends), np.repeat(np.array(potential)[..., None], len(ends[0]), axis=2))
+
+
 @pytest.mark.parametrize(("skips", "tolerance"), [([[0], [4]], 1e-4), ([[0, 1], [3, 4]], 0.02)])
 def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop(skips, tolerance):
     chance = np.random.default_rng(1)
-    edges = [np.array([[0, 1, 3], [1, 2, 4]]), np.array(skips)]
-    graph = Graph(np.arange(5, dtype=np.uint64)[None], np.array([FREE, FREE, 1, FREE, FREE]), edges)
-    field = RandomField(graph.features[0], chance.normal(size=(3, 6)), chance.normal(size=(2, 3, 3)))
-
-    exact = np.zeros((3, 5))
-    for labels in map(np.array, itertools.product(range(3), range(3), [1], range(3), range(3))):
-        paired = sum(field.potentials[kind][labels[a], labels[b]].sum() for kind, (a, b) in enumerate(edges))
-        exact[labels, range(5)] += np.exp(field.weights[labels, range(5)].sum() + paired)
-    assert np.abs(field.marginals(graph) - exact / exact.sum(axis=0)).max() < tolerance
+    nodes, potentials = chance.normal(size=(3, 6))[:, :5], chance.normal(size=(2, 3, 3))
+    nodes[:, 2] = [-40, 0, -40]
+    edges = [edges_of([[0, 1, 3], [1, 2, 4]], potentials[0]), edges_of(skips, potentials[1])]
+    assert np.abs(Beliefs(nodes, edges).marginals() - enumerated(nodes, edges)).max() < tolerance
+
+
+@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize(("chain", "tolerance"), [([[0, 4], [1, 5]], 1e-4), ([range(6), range(1, 7)], 0.02)])
+def test_hubs_give_the_marginals_of_their_field(seed, chain, tolerance):
+    """Two families of four and two mentions, and a lone word. The short chain closes no loop through the hubs."""
+    chance, words = np.random.default_rng(seed), np.arange(7, dtype=np.uint64)
+    families, spellings = np.array([[1, 2, 1, 1, 1, 3, 2], [1, 2, 1, 4, 1, 3, 2]], np.uint64)
+    types = np.arange(len(chain[0])) % 2
+    graph = Graph(words[None], np.full(7, FREE), families, spellings, chance.integers(0, 4, 7), np.array(chain), types)
+    shapes = [(3, 8), (3, 3, 2), (3, 3, SPOKE_TYPES), (3, 1)]
+    model = RandomField(words, *(chance.normal(size=shape) for shape in shapes))
+    field = model.potentials(graph)
+    assert field.nodes.shape == (3, 9) and field.spokes.ends.tolist() == [[7, 8, 7, 7, 7, 8], [0, 1, 2, 3, 4, 6]]
+    exact = enumerated(field.nodes, [field.chain, field.spokes])[:, :7]
+    assert np.abs(softmax(model.beliefs(graph)) - exact).max() < tolerance
+
+
+@pytest.mark.parametrize("text", ["Mr. Zabrowski met Zabrowskis and Zabrowski, Zabrowska", "Hi Odo, saw Odo, Odo"])
+def test_the_fitted_field_is_close_to_enumeration_too(model, text):
+    graph = pii._Reading.of([text], [], model.lexicon).graph
+    field = model.field.potentials(graph)
+    assert len(graph.known) == len(text.split()) == field.nodes.shape[1] - 1
+    exact = enumerated(field.nodes, [field.chain, field.spokes])[:, :-1]
+    assert np.abs(softmax(model.field.beliefs(graph)) - exact).max() < 0.02
 
 
 def test_messages_are_passed_until_they_converge():
-    nodes = np.arange(200)
-    graph = Graph(np.zeros((1, 200), np.uint64), np.where(nodes == 0, 0, FREE), [np.stack([nodes[:-1], nodes[1:]])])
-    field = RandomField(np.zeros(0, np.uint64), np.zeros((2, 1)), np.log([[[0.999, 0.001], [0.001, 0.999]]]))
-    assert np.abs(field.marginals(graph)[0] - (1 + 0.998**nodes) / 2).max() < 0.005
+    places, nodes = np.arange(200), np.zeros((2, 200))
+    nodes[1, 0] = -40
+    chain = edges_of([places[:-1], places[1:]], np.log([[0.999, 0.001], [0.001, 0.999]]))
+    assert np.abs(Beliefs(nodes, [chain]).marginals()[0] - (1 + 0.998**places) / 2).max() < 0.005
 
 
 def test_message_passing_ends_where_no_labels_satisfy_all_edges():
-    edges = np.array(list(itertools.combinations(range(7), 2))).T
-    graph = Graph(np.arange(7, dtype=np.uint64)[None], np.full(7, FREE), [edges])
-    field = RandomField(graph.features[0], np.random.default_rng(1).normal(size=(3, 8)), -20 * np.eye(3)[None])
-    assert np.allclose(field.marginals(graph).sum(axis=0), 1)
+    edges = edges_of(np.array(list(itertools.combinations(range(7), 2))).T, -20 * np.eye(3))
+    assert np.allclose(Beliefs(np.random.default_rng(1).normal(size=(3, 7)), [edges]).marginals().sum(axis=0), 1)
 
 
 @pytest.mark.parametrize(("name", "count"), [("Quillfeather", 129), ("Quillfeather", 1_000), ("Li", 2), ("Wu", 300)])
@@ -152,8 +189,51 @@ def test_held_out_accuracy_rests_on_the_skip_edges(spark, corpus, model):
 
     precision, recall = precision_and_recall(model)
     assert precision > 0.95 and recall > 0.85
-    without_skips = RandomField(model.vocabulary, model.weights, model.potentials * np.array([1, 1, 0])[:, None, None])
-    assert min(precision_and_recall(without_skips)) < 0.7
+    assert min(precision_and_recall(replace(model, field=model.field.without_skips()))) < 0.7
+
+
+@pytest.mark.parametrize(("written", "least"), [(WORKED_ON, 0.85), (KEPT_ASIDE, 0.75)], ids=["worked on", "kept aside"])
+def test_accuracy_on_texts_written_by_hand(spark, model, written, least):
+    texts, marked = zip(*cases(written))
+    truth = {(row, *span) for row, spans in enumerate(marked) for span in spans}
+    found = rows_of(find_pii(table(spark, enumerate(texts)), model))
+    added = {(row, *span.values())[:4] for row, spans in found for span in spans if not span["by_pattern"]}
+    print(f"{len(added & truth)} right of {len(added)} found and {len(truth)} marked")
+    assert len(added & truth) >= least * max(len(added), len(truth))
+
+
+def test_words_of_any_shape_can_be_names(spark, model):
+    names = ["john smith", "SMITH", "O'Brien", "van der Berg"]
+    texts = [f"my name is {names[0]}", *(f"we asked Mr. {name} about it" for name in names[1:])]
+    assert found_in(spark, model, texts) == [[("name", name)] for name in names]
+
+
+def test_a_label_reaches_similar_spellings(spark, model):
+    others = "we saw the Zabrowskis, then Zabrowska, ZABROWSKI and Żabrowski, but not Zabrov or Dabrowskin there"
+    names = ["Zabrowski", "Zabrowskis", "Zabrowska", "ZABROWSKI", "Żabrowski"]
+    found = found_in(spark, model, [f"we asked Mr. Zabrowski about it, and {others}", others])
+    assert found == [[("name", name) for name in names], []]
+
+
+def test_pieces_of_a_text_give_the_findings_of_the_whole(spark, model):
+    chance = random.Random(1)
+    mentions = ["Quillfeather", "Ottoline Quillfeather", "a.b@mail.example", "202 555 0143", "Tumblewick", "10.0.0.1"]
+    bare = "".join(f"{prose(chance, 4, 'bcfghjkqvwxyz')} {chance.choice(mentions)} " for _ in range(600))
+    text = f"ring +1 202 555 0143 today {bare}and we asked Mrs. Ottoline Quillfeather about it"
+    whole = found_in(spark, model, [text])
+    assert len(whole[0]) > 450 and found_in(spark, model, [text], piece_chars=700) == whole
+
+
+def test_working_memory_does_not_grow_with_the_text(model):
+    def peak_bytes(words):
+        batch = pa.record_batch({"doc_id": [1], "text": [prose(random.Random(1), words)]})
+        tracemalloc.start()
+        list(pii._find([batch], model, 0.85, piece_chars=2**15))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak - batch.nbytes
+
+    assert peak_bytes(100_000) < 1.2 * peak_bytes(20_000)
 
 
 def test_odd_rows(spark, model):

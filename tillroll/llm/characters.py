@@ -1,5 +1,6 @@
 """Many texts as one array of code points, so that their words are found and hashed without a Python loop."""
 
+import unicodedata
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -20,6 +21,21 @@ def character_table(test: Callable[[np.ndarray], np.ndarray], points: np.ndarray
     return test(np.arange(points.max() + 1, dtype=np.uint32).view("U1"))
 
 
+def translated(points: np.ndarray, change: Callable[[str], str]) -> np.ndarray:
+    """Each code point as the first of what `change`, such as `str.lower`, makes of it, so that positions stay."""
+    table = np.zeros(points.max() + 1, np.uint32)
+    table[points] = 1
+    present = np.flatnonzero(table)
+    table[present] = [ord(change(chr(point))[0]) for point in present.tolist()]
+    return table.take(points)
+
+
+def unaccented(character: str) -> str:
+    """A letter without the accents that it carries."""
+    base, *rest = unicodedata.normalize("NFD", character)
+    return base if all(map(unicodedata.combining, rest)) else character
+
+
 def word_bounds(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the exclusive end of every run of letters and digits."""
     in_word = character_table(np.strings.isalnum, points).take(points)

@@ -1,28 +1,28 @@
 """Finding personal data with a skip-chain conditional random field.
 
-Checked patterns find e-mail addresses, IP addresses, card numbers and international phone numbers. The field takes
-those tokens as known and labels the others that could be personal: capitalised words and words with digits. Chain
-edges join such tokens where they follow one another, and skip edges join the mentions of a token, in any case,
-throughout a document. So a name that is introduced once, or is part of an e-mail address, is also found where it
-stands alone, and so are the digits of a phone number that is repeated without its prefix.
+Checked patterns find e-mail addresses, IP addresses, card numbers and international phone numbers. The field (see
+`skip_chain`) then labels every word as part of a name, part of a phone number, or neither. Its skip edges join the
+mentions of a word throughout a document, in any case and with other endings. So a name that is introduced once, or is
+part of an e-mail address, is also found where it stands alone, and so is a phone number without its prefix.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.arrays import Batches, ranges, runs, text_chunks
-from tillroll.llm.characters import character_table, code_points, combined_hash, span_hasher, word_bounds
+from tillroll.llm.arrays import Batches, runs, text_chunks
 from tillroll.llm.documents import bounded_sample, doc_id, whole_text
+from tillroll.llm.lexicon import Lexicon
+from tillroll.llm.message_passing import softmax
 from tillroll.llm.patterns import Rule
-from tillroll.llm.skip_chain import FREE, Graph, RandomField
+from tillroll.llm.skip_chain import FREE, Graph, Mentions, RandomField
+from tillroll.llm.word_features import CHAIN_TYPES, PARTED, Span, Words
 
 
 def _digits(text: str) -> list[int]:
@@ -50,194 +50,158 @@ BASE_RULES = (
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", check=_is_phone_number),
 )
 KINDS = (*(rule.kind for rule in BASE_RULES), "name")
-# A token's label is the position of its kind, or this.
-_NOT_PERSONAL = len(KINDS)
+_EMAIL, _PHONE, _NAME = map(KINDS.index, ("email", "phone", "name"))
+# The field's labels: the positions of these kinds here, and then one for words that are neither.
+_LEARNED = (_NAME, _PHONE)
+_NOT_PERSONAL = len(_LEARNED)
 
-_LOWER, _CAPITALISED, _UPPER, _NUMBER, _MIXED = range(5)
-_MAX_SHORT_LENGTH = 2
-_MAX_CHAIN_GAP = 2
+# A longer text is labelled in pieces of this many characters, each of which sees a margin of its neighbours.
+PIECE_CHARS, _MARGIN_CHARS = 2**18, 2**10
+_TRAINING_BATCH_BYTES = 2**16
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
 
-# The number of a text, a label, and a start and an end in that text.
-Span = tuple[int, int, int, int]
+
+@dataclass(frozen=True)
+class PiiModel:
+    """A fitted field and the lexicon that its features come from. Create it with `fit_pii_model`."""
+
+    field: RandomField
+    lexicon: Lexicon
 
 
-def fit_pii_model(examples: DataFrame, max_examples: int = 1_000, max_chars: int = 4_000) -> RandomField:
+def fit_pii_model(
+    examples: DataFrame, max_examples: int = 1_000, max_chars: int = 4_000, lexicon: Lexicon | None = None
+) -> PiiModel:
     """Learn from rows of `text` and its `spans` (`kind`, `start`, `end`); what patterns find needn't be marked.
 
     The model is fitted on a seeded sample of up to `max_examples` rows of up to `max_chars` characters. Null texts
-    are empty, and null spans or those of other kinds mark nothing. Without examples, the model adds no spans.
+    are empty, and spans that are null or neither names nor phones mark nothing. Without examples, it adds no spans.
     """
     rows = examples.select(whole_text(), "spans").where(F.length("text") <= max_chars)
-    sample = bounded_sample(rows, max_examples).toArrow()
-    marked = [
-        (row, KINDS.index(span["kind"]), span["start"], span["end"])
-        for row, spans in enumerate(sample["spans"].to_pylist())
-        for span in spans or []
-        if span and span["kind"] in KINDS and None not in (span["start"], span["end"])
-    ]
-    tokens = _Tokens.of(sample["text"].combine_chunks())
-    labels = _labels_of(marked + tokens.by_pattern, tokens.starts, tokens.ends, tokens.text_starts)
-    return RandomField.fit(tokens.graph, np.where(labels == FREE, _NOT_PERSONAL, labels), len(KINDS) + 1)
-
-
-def find_pii(documents: DataFrame, model: RandomField, confidence: float = 0.85) -> DataFrame:
+    return _fit(bounded_sample(rows, max_examples).toArrow(), lexicon or Lexicon.load())
+
+
+def find_pii(
+    documents: DataFrame, model: PiiModel, confidence: float = 0.85, piece_chars: int = PIECE_CHARS
+) -> DataFrame:
     """Each row's `doc_id` and the `spans` of personal data in its whole text: `kind`, `start`, `end`, `by_pattern`.
 
     Spans count code points and are ordered as `KINDS`, then by start. Those of patterns always stay, also where kinds
-    overlap; the model adds runs of other tokens whose label has at least this mean probability. Null and empty texts
+    overlap; the model adds runs of other words whose label has at least this mean probability. Null and empty texts
     have no spans. Every row gives one row, whatever its id, and an empty table gives none. Nothing is shuffled.
+
+    A text beyond `piece_chars` is read twice in overlapping pieces, so working memory doesn't grow with it. The first
+    reading finds each entity's most telling mention, which in the second joins the entity's hub in every other piece.
     """
-    find = partial(_find, model=model, confidence=confidence)
+    find = partial(_find, model=model, confidence=confidence, piece_chars=piece_chars)
     return documents.select(doc_id(), whole_text()).mapInArrow(find, from_arrow_schema(_RESULT))
 
 
-def _find(batches: Batches, model: RandomField, confidence: float) -> Batches:
+def _fit(sample: pa.Table, lexicon: Lexicon) -> PiiModel:
+    texts, batches = sample["text"].combine_chunks(), []
+    for rows in text_chunks(texts, _TRAINING_BATCH_BYTES):
+        marked = [
+            (row, _LEARNED.index(KINDS.index(span["kind"])), span["start"], span["end"])
+            for row, spans in enumerate(sample["spans"][rows].to_pylist())
+            for span in spans or []
+            if span and span["kind"] in ("name", "phone") and None not in (span["start"], span["end"])
+        ]
+        reading = _Reading.of(texts[rows].to_pylist(), _by_pattern(texts[rows]), lexicon)
+        batches.append((reading.graph, reading.true_labels(marked)))
+    return PiiModel(RandomField.fit(batches, len(_LEARNED) + 1, len(CHAIN_TYPES)), lexicon)
+
+
+def _by_pattern(texts: pa.Array) -> list[Span]:
+    return [(row, kind, *span) for kind, rule in enumerate(BASE_RULES) for row, *span in rule.find(texts)]
+
+
+def _find(batches: Batches, model: PiiModel, confidence: float, piece_chars: int) -> Batches:
     for batch in batches:
         spans: list[list[tuple]] = [[] for _ in range(batch.num_rows)]
-        for rows in text_chunks(batch["text"]):
-            tokens = _Tokens.of(batch["text"][rows])
-            inferred = tokens.spans(model.marginals(tokens.graph), confidence)
-            found = [(*span, True) for span in tokens.by_pattern] + [(*span, False) for span in inferred]
-            for row, label, *rest in sorted(found):
-                spans[rows.start + row].append((KINDS[label], *rest))
+        for rows in text_chunks(batch["text"], piece_chars):
+            by_pattern, texts = _by_pattern(batch["text"][rows]), batch["text"][rows].to_pylist()
+            if len(texts[0]) > piece_chars:
+                inferred = _spans_by_pieces(texts[0], by_pattern, model, confidence, piece_chars)
+            else:
+                reading = _Reading.of(texts, by_pattern, model.lexicon)
+                inferred = reading.spans(model.field.beliefs(reading.graph), confidence)
+            found = [(*span, True) for span in by_pattern] + [(*span, False) for span in inferred]
+            for row, kind, *rest in sorted(found):
+                spans[rows.start + row].append((KINDS[kind], *rest))
         yield pa.record_batch([batch["doc_id"], spans], schema=_RESULT)
 
 
+def _spans_by_pieces(
+    text: str, by_pattern: Sequence[Span], model: PiiModel, confidence: float, piece_chars: int
+) -> Iterator[Span]:
+    """The spans that the model adds to one long text. A piece reports those that begin in it, not in its margins."""
+    patterns = np.array(by_pattern, np.int64).reshape(-1, 4)
+
+    def pieces() -> Iterator[tuple[range, int, _Reading]]:
+        for start in range(0, len(text), piece_chars):
+            first, last = max(start - _MARGIN_CHARS, 0), start + piece_chars + _MARGIN_CHARS
+            inside = patterns[(patterns[:, 3] > first) & (patterns[:, 2] < last)]
+            inside[:, 2:] = inside[:, 2:].clip(first, last) - first
+            reading = _Reading.of([text[first:last]], inside.tolist(), model.lexicon)
+            yield range(start, start + piece_chars), first, reading
+
+    leads, places = None, np.zeros(0, np.int64)
+    for own, first, reading in pieces():
+        beliefs, at = model.field.beliefs(reading.graph), first + reading.words.starts - reading.words.text_starts[0]
+        personal = (beliefs.argmax(axis=0) != _NOT_PERSONAL) & (own.start <= at) & (at < own.stop)
+        found = reading.graph.mentions(beliefs)[personal]
+        leads, places = leads + found if leads else found, np.append(places, at[personal])
+        _, _, best = leads.grouped()
+        leads, places = leads[best], places[best]
+    for own, first, reading in pieces():
+        unseen = (places < first) | (places >= own.stop + _MARGIN_CHARS)
+        elsewhere: Mentions = leads[unseen & np.isin(leads.families, reading.graph.families)]
+        for row, kind, start, end in reading.spans(model.field.beliefs(reading.graph, elsewhere), confidence):
+            if first + start in own:
+                yield row, kind, first + start, first + end
+
+
 @dataclass(frozen=True)
-class _Tokens:
-    """The tokens of some texts that could be personal, as the nodes of a graph. The others are only their context."""
-
-    by_pattern: list[Span]
-    text_starts: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    follows: np.ndarray
+class _Reading:
+    """The words of some texts, the kind of the pattern that covers each or `FREE`, and the graph that they make."""
+
+    words: Words
+    covered: np.ndarray
     graph: Graph
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "_Tokens":
-        by_pattern = [(row, label, *span) for label, rule in enumerate(BASE_RULES) for row, *span in rule.find(texts)]
-        points, text_starts = code_points(texts.to_pylist())
-        starts, ends = word_bounds(points)
-        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text_starts), append=len(starts)))
-        shapes, known = _shapes(points, starts, ends), _labels_of(by_pattern, starts, ends, text_starts)
-        # Arrow lower-cases code point by code point, so positions stay as they are.
-        hash_of = span_hasher(code_points(pc.utf8_lower(texts).to_pylist())[0])
-        words = _Words(owners, starts, ends, shapes, hash_of(starts, ends), hash_of(np.roll(ends, 1), starts))
-
-        nodes = np.flatnonzero((shapes != _LOWER) | (known != FREE))
-        chained = words.chained(nodes, points)
-        spaced = points[starts[nodes] - 1] == ord(" ")
-        chains = [np.flatnonzero(chained & kind) - np.array([[1], [0]]) for kind in (spaced, ~spaced)]
-        repeated, skips = words.repeats(nodes)
-        graph = Graph(words.features(nodes, repeated, known == FREE), known[nodes], chains, skips)
+    def of(cls, texts: Sequence[str], by_pattern: Sequence[Span], lexicon: Lexicon) -> "_Reading":
+        """The labels of words that patterns cover are known, but for those before the @ of an address."""
+        words = Words.of(texts)
+        covered = words.labels(by_pattern)
+        emails = [span for span in by_pattern if span[1] == _EMAIL]
+        mailboxes = [(row, kind, start, texts[row].find("@", start, end)) for row, kind, start, end in emails]
+        in_mailbox = words.labels(mailboxes) != FREE
+        is_free, is_phone = (covered == FREE) | in_mailbox, covered == _PHONE
+        known = np.select([is_free, is_phone], [FREE, _LEARNED.index(_PHONE)], _NOT_PERSONAL)
+        return cls(words, covered, words.graph(lexicon, known, in_mailbox))
+
+    def true_labels(self, marked: Sequence[Span]) -> np.ndarray:
+        """Each word's label by the marked spans. In an address, a word is a name if it is marked as one elsewhere."""
+        labels, name = self.words.labels(marked), _LEARNED.index(_NAME)
+        labels[(self.covered == _EMAIL) & np.isin(self.graph.families, self.graph.families[labels == name])] = name
+        return np.select([self.graph.known != FREE, labels != FREE], [self.graph.known, labels], _NOT_PERSONAL)
+
+    def spans(self, beliefs: np.ndarray, confidence: float) -> list[Span]:
+        """The runs of words outside patterns that no mark parts and that have one label with enough probability."""
+        words, joined = self.words, np.zeros(len(self.covered), bool)
+        joined[self.graph.chain[1]] = self.graph.chain_types != PARTED
+        personal = np.flatnonzero((beliefs[:-1].max(axis=0) > beliefs[-1]) & (self.covered == FREE))
+        marginals = softmax(beliefs[:, personal])
+        labels = marginals.argmax(axis=0)
+        continues = joined[personal] & (personal == np.roll(personal, 1) + 1) & (labels == np.roll(labels, 1))
+        opening, length = runs(np.cumsum(~continues))
+        sure = np.add.reduceat(marginals.max(axis=0), opening) >= confidence * length
+        first, last = personal[opening[sure]], personal[(opening + length - 1)[sure]]
         # An area code in brackets begins with its bracket.
-        bracketed = (points[starts[nodes] - 1] == ord("(")) & (points[ends[nodes]] == ord(")")) & np.roll(chained, -1)
-        return cls(by_pattern, text_starts, starts[nodes] - bracketed, ends[nodes], chained, graph)
-
-    def spans(self, marginals: np.ndarray, confidence: float) -> list[Span]:
-        """The runs of chained tokens that patterns left free and that have one label with enough probability."""
-        labels = np.where(self.graph.known == FREE, marginals.argmax(axis=0), _NOT_PERSONAL)
-        first, length = runs(np.cumsum(~self.follows | (labels != np.roll(labels, 1))))
-        sure = np.add.reduceat(marginals.max(axis=0), first) >= confidence * length
-        personal = sure & (labels[first] != _NOT_PERSONAL)
-        first, last = first[personal], (first + length - 1)[personal]
-        rows = np.searchsorted(self.text_starts, self.starts[first], "right") - 1
-        bounds = np.stack([self.starts[first], self.ends[last]]) - self.text_starts[rows]
-        return list(zip(rows.tolist(), labels[first].tolist(), *bounds.tolist()))
-
-
-@dataclass(frozen=True)
-class _Words:
-    """All words of some texts: whose they are, where, their shapes, and hashes of them and of the gaps before them."""
-
-    owners: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    shapes: np.ndarray
-    hashes: np.ndarray
-    gaps: np.ndarray
-
-    def signs_of_prose(self, nodes: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each node's text also has it as a `free` word in lower case, and how often it stands in a row."""
-        in_text = self.hashes + self.owners.astype(np.uint64)
-        also_lower = pc.is_in(in_text[nodes], pa.array(in_text[(self.shapes == _LOWER) & free]))
-        _, run_lengths = runs(in_text)
-        return np.asarray(also_lower), np.repeat(run_lengths, run_lengths)[nodes]
-
-    def chained(self, nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Whether each node comes right after the one before it, on the same line and in the same clause."""
-        previous = np.roll(nodes, 1)
-        gap, after_previous = self.starts[nodes] - self.ends[previous], points[self.ends[previous]]
-        parted = (gap > 1) & np.isin(after_previous, list(b".,;:!?\n")) | (points[self.starts[nodes] - 1] == ord("\n"))
-        return (previous == nodes - 1) & (gap <= _MAX_CHAIN_GAP) & ~parted
-
-    def repeats(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each node's word is mentioned more than once in its text, and the skip edges.
-
-        All mentions of a word in a text are joined to one hub. That takes one edge per mention instead of one per
-        pair, and evidence reaches any number of mentions in one pass.
-        """
-        keys = combined_hash(self.owners[nodes], self.hashes[nodes])
-        _, hubs, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-        repeated, order = sizes[hubs] > 1, np.argsort(hubs, kind="stable")
-        linked = order[repeated[order]]
-        return repeated, np.stack([hubs[linked], linked])
-
-    def features(self, nodes: np.ndarray, repeated: np.ndarray, free: np.ndarray) -> np.ndarray:
-        """What the model knows of each node, always paired with its shape."""
-
-        def near(values: np.ndarray, shift: int) -> np.ndarray:
-            at = np.clip(nodes + shift, 0, len(values) - 1)
-            return np.where((at == nodes + shift) & (self.owners[at] == self.owners[nodes]), values[at], 0)
-
-        word_before, word_after = near(self.hashes, -1), near(self.hashes, 1)
-        gap_before, gap_after = np.where(word_before != 0, self.gaps[nodes], 0), near(self.gaps, 1)
-        lengths = np.minimum(self.ends - self.starts, 20)
-        # The same words again, as in a repeated line, are no new mention.
-        in_context = combined_hash(self.owners[nodes], self.hashes[nodes], word_after, near(self.hashes, 2))
-        _, phrases, echoes = np.unique(in_context, return_inverse=True, return_counts=True)
-        also_lower, in_a_row = self.signs_of_prose(nodes, free)
-        templates = [
-            (),
-            (self.hashes[nodes],),
-            (repeated, lengths[nodes] <= _MAX_SHORT_LENGTH),
-            (echoes[phrases] > 1, near(self.shapes, 1)),
-            (gap_before, near(self.shapes, -1)),
-            (gap_after, near(self.shapes, 1)),
-            (gap_before, np.where(self.shapes[nodes] == _NUMBER, lengths[nodes], 0), gap_after),
-            (word_before, gap_before),
-            (near(self.hashes, -2), word_before),
-            (near(self.hashes, -2), near(self.shapes, -1), gap_before),
-            (gap_after, word_after),
-            # A lower-case twin explains a capital at the start of a sentence, but hardly one after a title.
-            (also_lower, gap_before, near(self.shapes, -1)),
-            (np.searchsorted([1, 2, 4], in_a_row),),
-        ]
-        return np.stack([combined_hash(number, self.shapes[nodes], *parts) for number, parts in enumerate(templates)])
-
-
-def _shapes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Each word's shape, told by its first and last character."""
-    is_upper, is_digit = (character_table(test, points) for test in (np.strings.isupper, np.strings.isdigit))
-    first, last = points[starts], points[ends - 1]
-    conditions = {
-        _NUMBER: is_digit[first] & is_digit[last],
-        _MIXED: is_digit[first] | is_digit[last],
-        _UPPER: is_upper[first] & is_upper[last],
-        _CAPITALISED: is_upper[first],
-    }
-    return np.select(list(conditions.values()), list(conditions), _LOWER)
-
-
-def _labels_of(spans: Sequence[Span], starts: np.ndarray, ends: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """For each token, the label of the last span that overlaps it, or `FREE`."""
-    rows, span_labels, span_starts, span_ends = np.array(spans, np.int64).reshape(-1, 4).T
-    first = np.searchsorted(ends, text_starts[rows] + span_starts, "right")
-    count = np.maximum(np.searchsorted(starts, text_starts[rows] + span_ends) - first, 0)
-    labels = np.full(len(starts), FREE)
-    labels[ranges(first, count)] = np.repeat(span_labels, count)
-    return labels
+        bracketed = (words.points[words.starts[first] - 1] == ord("(")) & (words.points[words.ends[first]] == ord(")"))
+        rows = words.owners[first]
+        bounds = np.stack([words.starts[first] - (bracketed & (last > first)), words.ends[last]]) - words.text_starts[rows]
+        return list(zip(rows.tolist(), np.take(_LEARNED, labels[opening[sure]]).tolist(), *bounds.tolist()))

@@ -1,45 +1,97 @@
 """Self-supervision for the personal-data model, for corpora that nobody has annotated.
 
-Invented people are written into passages of the corpus, so the model learns the corpus's own prose as background.
-Each gets one mention that gives it away and several that don't. Invented things that aren't personal get the same bare
-mentions, so only the skip edges can tell the two apart, and that is how their potentials are learned. Some names of
-both sorts double as ordinary words, so the model learns how little that weighs against a cue.
+Invented people and phone numbers are written into passages of the corpus, so the model learns the corpus's own prose as
+background. Phrases are drawn from a small grammar over the classes of a `Lexicon`, and most have a twin in which the
+same words stand around something that isn't personal. So the model learns classes and their combinations, not phrases.
+
+An entity gets one mention that gives it away and several that don't, some in another case or with another ending.
+Invented things get the same bare mentions, so only the skip edges can tell the two apart, and that is how their
+potentials are learned.
 """
 
 import random
 import re
 import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import cycle, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import bounded_sample, doc_id, whole_text
-
-# Phrases that introduce a name or a phone number in English, German, French and Spanish.
-NAME_CUES = (
-    *("Mr. {}", "Mr {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "my name is {}", "Name: {}"),
-    *("Dear Mr. {},", "Dear Ms. {},"),
-    *("Herr {}", "Frau {}", "mein Name ist {}"),
-    *("Monsieur {}", "Madame {}", "je m'appelle {}"),
-    *("señor {}", "señora {}", "me llamo {}"),
+from tillroll.llm.lexicon import Lexicon
+
+# In a phrase, {} is the entity, <a|b> is a choice, # is a digit, and [class] is a word of a class of the lexicon, an
+# ordinary [word] or an invented [thing]. A class that is written with a capital gives a word with one.
+
+# What follows these is a name, even if it is also an ordinary word.
+NAMING_PHRASES = (
+    *["[Title]<.|.|> {}"] * 4,
+    "\n[Greeting] [Title]<.|> {}<,|,\n|:\n>",
+    "[title]<.|> {}",
+    "<my|My|her|his|their|whose> name <is|is|was> {}",
+    "<mein Name ist|ich heiße|je m'appelle|me llamo> {}",
+    "\n<|Full |First |Last |Family |[Role] ><Name|name>: {}\n",
+)
+# What stands in these is a name, unless it is made of ordinary words.
+TELLING_PHRASES = (
+    *["<\n|[word]. >[Greeting] {}<,|,\n|!|:\n>"] * 2,
+    "\n<|Best |Kind |Many |[Word] >[farewell],< |\n|\n\n>{}\n",
+    "<\n|[word]. >[Farewell],< |\n|\n\n>{}\n",
+    "\n[Field]: {}<\n|\n|,| [act]>",
+    "\n[Role]: {}\n",
+    "<|[determiner] ><[role]|[Role]> {}",
+    "[determiner] [role], {},",
 )
-PHONE_CUES = ("phone: {}", "phone {}", "call {}", "Tel. {}", "Tel: {}", "Telefon: {}", "téléphone {}", "teléfono {}")
-# Each # is a random digit. Only their context tells whether ambiguous numbers are phone numbers.
-AMBIGUOUS_FORMATS = ("###-####", "### ### ####", "0### ######")
-PHONE_FORMATS = ("(###) ###-####", "###-###-####", *AMBIGUOUS_FORMATS)
-OTHER_NUMBER_FORMATS = ("#", "##", "###", "####", "#.#", "####-##-##", "######", "#" * 16, "#.#.###", "###-###")
-# Where a name stands in lower case and is no mention of anyone.
-LOWER_CASE_USES = ("{}", "{}", "{},", "/users/{}")
+# What stands in these is a name if it also looks like one.
+HINTING_PHRASES = ("{} [act]", "<|[word], >[act] {}", "<[act]|[Act]> <by|with|to> {}", "{}, ##,", "{}, [determiner] [role]")
+BARE_PHRASES = ("{}", "{}", "{}", "[function] {} [word]", "{},", "{}.", "[word]. {}", "\n{}", "{}'s", "({})", "{} [act]")
+# The same words with nobody in them.
+EMPTY_PHRASES = (
+    "\n[Greeting] <[Role]|[Word]|[Word] [Role]|[Word] [Word]|[word]|[Determiner]|Sir or Madam|Sir><,|,\n|!>",
+    "\n<[Farewell]|[Word] [farewell]>,< |\n><[Determiner] [Word] [Word]|[Role] [Word]|[function] [word]|[word]>",
+    "\n[Word] <Name|name>: <[Word]|[Thing]|[word]|[thing]|[Word] [Word]>\n",
+    "\n<[Field]|[Word]>: <[Word]|[word] [word]|[Word] [Word]|[Calendar]>\n",
+    "\n[Word]: <[Thing]|[Thing] [Thing]|[Thing] [Word]>\n",
+    "<[determiner]|[Determiner]> <[role]|[Role]|[Word]|[Thing]|[word]> [act] <[function]|[word]|[determiner]>",
+    "<[Role]|[role]> <[Word]|[word]|[Word] [Word]>",
+    "<[Thing]|[Family]|[Word]|[Given]|[Thing] [Thing]|[Given] [Family]|[Thing] [Word]> [Place]",
+    "<in|at|near|from|to|of|on|the> <[Thing]|[Thing] [Thing]|[Word] [Thing]|[Thing] [Word]>",
+    "\n[Word] [Word]<| [Word]| [function] [Word]| [Function] [Word] [Word]>\n",
+    "<[WORD] [WORD]|[THING]|[WORD]|[Calendar]|[act] [Calendar]|[Word] [initial]. [Word]>",
+    "<[title]|[greeting]|[field]|[dialling]|[particle]|[farewell]> <[function]|[determiner]|[word]|[thing]>",
+    "[thing] <[title]|[title]|[particle]|[family]> [thing]",
+    "[word]. <[initial]. |[initial]. [initial]. ||[Particle] ><[Thing]|[Word]>",
+    "[THING] [THING]<,|!|.|> [THING]<| [FUNCTION]| [PARTICLE]| [initial]> [THING]<|, [THING] [THING], [THING]>",
+    "[thing] <[given]|[family]> [thing]",
+    "[determiner] name <is|was> <[function]|[determiner]|[word]>",
+    "<#|##|###> ms<.|.|> <[Word]|[Thing]|[Determiner]|[Function]|[function]>",
+    "[word]. <[Function]|[Determiner]|[Word]|[Role]> <[act]|[word]>",
+    # Many family names are also words.
+    "[word]<. |.\n>[Family] [word]",
+    "<I|[function] I|A> <[act]|[word]>",
+)
+DIALLING_PHRASES = (
+    "<[dialling]|[Dialling]><:|:|.|.:||> {}",
+    "<[dialling]|[Dialling]> <me|us|him|her|them|back> <at|on> {}",
+    "<[dialling]|[Dialling]> <number|no.><:|| is> {}",
+    "[determiner] [dialling] is {}",
+)
+# Only their context tells whether ambiguous numbers are phone numbers.
+AMBIGUOUS_NUMBERS = ("###-####", "### ### ####", "0### ######", "0#### ######", "0## #### ####", "0## #######", "#" * 10)
+PHONE_NUMBERS = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", *AMBIGUOUS_NUMBERS)
+OTHER_NUMBERS = ("#", "##", "###", "####", "#.#", "####-##-##", "######", "#" * 16, "#.#.###", "###-###", "##/##/####")
+FAMILY_NAMES = ("<O'|Mc|D'>[Thing]", "<van|von|de|van der|de la|[particle]> [Thing]", "[Thing]-<[Thing]|[Family]>")
 
 _EXAMPLES = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
-# A phrase with {} for the entity, the entity, and its kind if it is personal.
+# A phrase, the entity in it, and the entity's kind if it is personal.
 Mention = tuple[str, str, str | None]
 
 
 def self_supervised_examples(
-    documents: DataFrame, count: int = 800, max_chars: int = 2_000, seed: int = 42
+    documents: DataFrame, count: int = 800, max_chars: int = 2_000, seed: int = 42, lexicon: Lexicon | None = None
 ) -> DataFrame:
     """`count` rows of `text` and `spans` for `fit_pii_model`, from a seeded sample of texts of up to `max_chars`.
 
@@ -47,79 +99,134 @@ def self_supervised_examples(
     """
     texts = documents.select(doc_id(), whole_text()).where(F.length("text").between(1, max_chars))
     passages = [row.text for row in bounded_sample(texts, count).collect()] or [""]
-    chance = random.Random(seed)
-    examples = [_written_into(text, _mentions(text, chance), chance) for text in islice(cycle(passages), count)]
-    return documents.sparkSession.createDataFrame(examples, _EXAMPLES)
-
-
-def _mentions(passage: str, chance: random.Random) -> list[Mention]:
-    # Where the passage itself capitalises a word, nobody could say whether it means the invented person.
-    own = re.findall(r"\w+", passage)
-    ordinary = sorted({found for found in own if re.fullmatch("[a-z]{3,}", found) and found.capitalize() not in own})
-
-    def word() -> str:
-        syllables = (chance.choice("bdfgklmnprstvz") + chance.choice("aeiou") for _ in range(chance.randint(2, 4)))
-        return "".join(syllables).capitalize()
-
-    def name() -> str:
-        if chance.random() < 0.1:
-            return "".join(chance.choices(string.ascii_lowercase, k=2)).capitalize()
-        borrowed = ordinary and chance.random() < 0.15
-        return ordinary.pop(chance.randrange(len(ordinary))).capitalize() if borrowed else word()
-
-    def twins(entity: str, kind: str | None) -> list[Mention]:
-        uses = [(chance.choice(LOWER_CASE_USES), entity.lower(), None), ("{}", " ".join([entity] * 3), kind)]
-        return [use for use in uses if chance.random() < 0.1]
-
-    def number(formats: tuple[str, ...]) -> str:
-        return re.sub("#", lambda _: chance.choice(string.digits), chance.choice(formats))
-
-    def bare(forms: list[str], kind: str | None) -> list[Mention]:
+    writer = _Writer(lexicon or Lexicon.load(), random.Random(seed))
+    return documents.sparkSession.createDataFrame(list(map(writer.example, islice(cycle(passages), count))), _EXAMPLES)
+
+
+@dataclass(frozen=True)
+class _Writer:
+    lexicon: Lexicon
+    chance: random.Random
+
+    def example(self, passage: str) -> tuple[str, list[tuple]]:
+        """The passage with each mention before a word of its own, and the spans of those that are personal."""
+        mentions = [*self._person(), *self._person(), *self._strangers(), *self._numbers()]
+        mentions += self._things(re.findall(r"\w+", passage))
+        words = re.findall(r"\S+\s*", f"{passage} ")
+        words += [self._drawn("<[function]|[determiner]|[word]> ") for _ in range(2 * len(mentions) - len(words))]
+        placed = dict(zip(self.chance.sample(range(len(words)), len(mentions)), mentions))
+        text, spans = "", []
+        for place, word in enumerate(words):
+            if place in placed:
+                phrase, entity, kind = placed[place]
+                before, _, after = self._drawn(phrase).partition("{}")
+                start = len(text) + len(before)
+                spans += [(kind, start, start + len(entity))] if kind else []
+                text += re.sub(r"(?<!\n)\Z", " ", before + entity + after)
+                word = word.capitalize() if text.endswith((". ", "! ", "\n")) else word.lower()
+            text += word
+        return text, spans
+
+    def _person(self) -> list[Mention]:
+        """Someone who is introduced once, by a phrase or by an address, and then mentioned barely."""
+        given, family = self._drawn("<[Given]|[Thing]>"), self._family_name()
+        names = self.chance.choice([[f"{given} {family}", family, family, given], [family]])
+        introduction = (self.chance.choice(NAMING_PHRASES), names[0], "name")
+        if self.chance.random() < 0.25:
+            family = self._drawn("<[Family]|[Thing]|[Thing]>")
+            names = [f"{given} {family}", family]
+            address = self._drawn(f"{given}<.|.|_>{family}@[thing].example").lower()
+            introduction = ("{}", address, "email") if address.isascii() else (NAMING_PHRASES[0], names[0], "name")
+        if len(family) > 4:
+            names += [self._drawn(f"<{family}s|{family.rstrip('aeio')}<a|i|es>|{family.upper()}>")]
+        return [introduction, *self._bare(names, "name"), *self._twins(family.split()[-1], "name")]
+
+    def _strangers(self) -> list[Mention]:
+        """People who are named only once, so that their phrases and names have to be enough by themselves."""
+        familiar = "[Given] <||||[initial]. |[Given] ><[Family]|[Family]|[Thing]|[Thing]|" + self._family_name() + ">"
+        uncommon = "<[Given]|[Given]|[Thing]|[Thing] [Thing]|[Thing] [Family]|[initial]. [Thing]>"
+        options = [
+            (NAMING_PHRASES, self._family_name()),
+            (NAMING_PHRASES, self.chance.choice([familiar, uncommon])),
+            (TELLING_PHRASES, familiar),
+            (TELLING_PHRASES, uncommon),
+            (TELLING_PHRASES, "[Thing]"),
+            (NAMING_PHRASES, "<[Thing]|[Thing]|[Word]>"),
+            (HINTING_PHRASES, f"<{familiar}|[Given]|[Family]|[Thing] [Thing]>"),
+            (BARE_PHRASES, familiar),
+        ]
+        mentions = []
+        for phrases, name in options:
+            cases = [str, str.upper, str.lower if phrases is NAMING_PHRASES and name == familiar else str]
+            (case,) = self.chance.choices(cases, [12, 1, 2])
+            mentions.append((self.chance.choice(phrases), case(self._drawn(name)), "name"))
+        return [*mentions, *self._sometimes(0.15, ("{}", self._drawn("[given] [family]"), "name"))]
+
+    def _numbers(self) -> list[Mention]:
+        phone, prefix = self._drawn(*PHONE_NUMBERS), self._drawn("#", "##")
+        dialled = (self.chance.choice(DIALLING_PHRASES), phone, "phone")
+        if len(phone) > 9 and self.chance.random() < 0.3:
+            dialled = ("{}", f"+{prefix} {phone}", "phone")
+        grouped = self.chance.choice(".,- /").join(["<#|#|##|###|####>"] * self.chance.randint(2, 5))
+        others = [self._drawn(*AMBIGUOUS_NUMBERS), self._drawn(*OTHER_NUMBERS, prefix, *[grouped] * 8)]
+        counted = ("<[word]|[Word]><| number| no.| [function]><:|| is| [function]> {}", self._drawn(*AMBIGUOUS_NUMBERS), None)
+        return [
+            *(dialled, *self._bare([phone], "phone"), counted),
+            *(mention for number in others for mention in self._bare([number], None)),
+            (self.chance.choice(DIALLING_PHRASES), self._drawn(*AMBIGUOUS_NUMBERS), "phone"),
+            *self._sometimes(0.2, (DIALLING_PHRASES[0], self._drawn(*OTHER_NUMBERS[:6]), None)),
+        ]
+
+    def _things(self, own_words: Sequence[str]) -> list[Mention]:
+        """What could be taken for people: things with names, empty phrases, mailboxes and a word that got stuck."""
+        first, second = self._drawn("<[Thing]|[Word]>"), self._drawn("<[Thing]|[Thing]|[Word]>")
+        own = self.chance.choice(own_words or ["and"]).lower()
+        mailbox, domain = self._drawn("[word]", own if own.isascii() else "[word]"), self._drawn("[thing]")
+        address = [("{}", self._drawn(f"{mailbox}<|.##>@{domain}.example"), "email")]
+        return [
+            *self._bare(self.chance.choice([[f"{first} {second}", second], [second, second, f"{second}s"]]), None),
+            *self._bare([self._drawn("[Thing]", "[Thing] [Thing]", "<[Thing]|[Thing]|[Family]|[Family]|[Given]>")], None),
+            *self._bare([self._drawn("[Thing]")], None),
+            *self._twins(second, None),
+            *((phrase, "", None) for phrase in self.chance.choices(EMPTY_PHRASES, k=10)),
+            *self._sometimes(0.3, *address, *self._bare([mailbox.capitalize(), domain.capitalize()], None)),
+            *self._sometimes(0.3, ("{}", " ".join([own.capitalize()] * self.chance.randint(2, 12)), None)),
+        ]
+
+    def _family_name(self) -> str:
+        usual = self._drawn("[Thing]", "[Thing]", "[Thing]", "[Family]", "[Family]", "[Word]")
+        return self._drawn(*FAMILY_NAMES) if self.chance.random() < 0.2 else usual
+
+    def _bare(self, forms: Sequence[str], kind: str | None) -> list[Mention]:
         # A thing has one more in place of an introduction, so that being repeated is no evidence.
-        phrases = chance.choices(["{}", "{}", "{},", "{}."], k=chance.choice([0, 1, 1, 2, 3, 6]) + (kind is None))
-        return [(phrase, chance.choice(forms), kind) for phrase in phrases]
-
-    given, family, stranger, phone = name(), name(), name(), number(PHONE_FORMATS)
-    names = [f"{given} {family}", family]
-    introduction = (chance.choice(NAME_CUES), chance.choice(names), "name")
-    if chance.random() < 0.2:
-        introduction = ("{}", f"{given}.{family}@{word()}.example".lower(), "email")
-    elif introduction[1] == family:
-        names = [family]
-    dialled = (chance.choice(PHONE_CUES), phone, "phone")
-    if len(phone) > 9 and chance.random() < 0.3:
-        dialled = ("{}", f"+{chance.randint(1, 99)} {phone}", "phone")
-    things = [name(), name()]
-    stuck = chance.choice(own or [word()]).capitalize()
-    stutters = stuck not in (given, family, stranger) and chance.random() < 0.3
-    return [
-        introduction,
-        *bare(names, "name"),
-        # Someone who is named only once, so that a cue has to be enough by itself.
-        (chance.choice(NAME_CUES), stranger, "name"),
-        dialled,
-        *bare([phone], "phone"),
-        *bare(chance.choice([[" ".join(things), things[1]], things[1:]]), None),
-        *bare([number(AMBIGUOUS_FORMATS)], None),
-        *bare([number(OTHER_NUMBER_FORMATS)], None),
-        *twins(family, "name"),
-        *twins(things[1], None),
-        *[("{}", " ".join([stuck] * chance.randint(3, 12)), None)] * stutters,
-    ]
-
-
-def _written_into(passage: str, mentions: list[Mention], chance: random.Random) -> tuple[str, list[tuple]]:
-    """The passage with each mention before a word of its own, and the spans of those that are personal."""
-    words = re.findall(r"\S+\s*", f"{passage} ")
-    words += ["and "] * (3 * len(mentions) - len(words))
-    placed = dict(zip(chance.sample(range(len(words)), len(mentions)), mentions))
-    text, spans = "", []
-    for place, word in enumerate(words):
-        if place in placed:
-            phrase, entity, kind = placed[place]
-            start = len(text) + phrase.index("{}")
-            spans += [(kind, start, start + len(entity))] if kind else []
-            text += f"{phrase.format(entity)} "
-            word = word.capitalize() if phrase.endswith(".") else word.lower()
-        text += word
-    return text, spans
+        phrases = self.chance.choices(BARE_PHRASES, k=self.chance.choice([0, 1, 2, 3, 4, 6]) + (kind is None))
+        return [(phrase, self.chance.choice(forms), kind) for phrase in phrases]
+
+    def _twins(self, entity: str, kind: str | None) -> list[Mention]:
+        """A name where it stands in lower case and means nobody, and where it stutters."""
+        in_lower_case = self._sometimes(0.15, ("<||[determiner] |/users/>{}", entity.lower(), None))
+        return [*in_lower_case, *self._sometimes(0.05, ("{}", " ".join([entity] * 3), kind))]
+
+    def _sometimes(self, probability: float, *mentions: Mention) -> Sequence[Mention]:
+        return mentions if self.chance.random() < probability else ()
+
+    def _drawn(self, *phrases: str) -> str:
+        """One of the phrases, with all its choices made."""
+        phrase, choices = self.chance.choice(phrases), True
+        while choices:
+            phrase, choices = re.subn(r"<([^<>]*)>", lambda found: self.chance.choice(found[1].split("|")), phrase)
+        phrase = re.sub("#", lambda _: self.chance.choice(string.digits), phrase)
+        return re.sub(r"\[(\w+)\]", lambda found: self._word(found[1]), phrase)
+
+    def _word(self, name: str) -> str:
+        if name == "initial":
+            return self.chance.choice(string.ascii_uppercase)
+        if name.lower() == "word":
+            # Common words are drawn more often, as in real text.
+            word = self.lexicon.ordinary[int(len(self.lexicon.ordinary) * self.chance.uniform(0.1, 1) ** 2) - 1]
+        elif name.lower() == "thing":
+            syllables = self.chance.choice([1, 2, 2, 3, 3, 3, 4, 4])
+            word = self._drawn("<b|d|f|g|k|l|m|n|p|r|s|t|v|w|z><a|e|i|o|u>" * syllables + "<|||k|l|n|r>")
+        else:
+            word = self.chance.choice(self.lexicon.classes[name.lower()])
+        return word.upper() if name.isupper() else word.capitalize() if name.istitle() else word

@@ -1,204 +1,225 @@
-"""A conditional random field over tokens whose edges may form loops.
+"""A skip-chain conditional random field, in which distant mentions of a word inform one another's labels.
 
 After Sutton and McCallum, 'Collective Segmentation and Labeling of Distant Entities in Information Extraction', 2004.
-All edges of a type share one potential. Marginals come from loopy sum-product message passing, and training follows
-the likelihood's gradient under those marginals. Arrays have one row per label and one column per node or edge.
-
-Nodes that belong together meet in a hub. It tells each of them the best odds that any of the others has for each label
-against the last one, which stands for no entity. A sum in place of that maximum would let many nodes that know nothing
-outvote the one that does.
+Every word is a node, and chain edges join it to its neighbours. The words of a family, those of one document that are
+spelled alike or nearly so, each have a spoke to a hub, which is a node with a label of its own. That takes one edge per
+mention instead of one per pair. All edges of a type share one potential, and marginals come from `message_passing`.
+
+Mentions aren't independent witnesses, so a family gets one vote however large it is. A spoke's potential is divided by
+what its mention would tell the hub, but for the mention's share of that vote, which goes by its squared odds of being an
+entity. A chain edge's potential is scaled down by the size of its words' hubs. So one telling mention outweighs a
+thousand bare ones, and no phrase becomes an entity merely by being repeated. The last label stands for no entity.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillroll.llm.arrays import runs
+from tillroll.llm.message_passing import TOLERANCE, Beliefs, Edges, softmax
 
 FREE = -1
-# A message has converged when a pass would change its logarithm by less than this. Gradients need less precision.
-_TOLERANCE, _GRADIENT_TOLERANCE = 1e-4, 1e-2
-# A message's steps shrink by this factor whenever it turns around. Without that, labels can chase one another around a
-# loop. With it, every message comes to rest, since its potential bounds how far it can go in one direction.
-_DAMPING = 0.9
+# The bits of a word's sort: whether it has a capital, and whether it is a word in common use.
+CAPITAL, COMMON = 1, 2
+# By a mention's sort, whether its family's most telling mention has a capital, and whether the two are spelled alike.
+SPOKE_TYPES = 16
+
+# The potential of a label that a node is known not to have.
+_RULED_OUT = -30.0
 _MIN_FEATURE_COUNT = 10
-# The log-potential of a label that a node is known not to have.
-_RULED_OUT = -40.0
+_GRADIENT_TOLERANCE = 1e-2
+_FIRST_AGREEMENT = 7.0
+_WEIGHT_STEP, _EDGE_STEP, _FIRST_RATE = 1.5, 0.5, 0.04
+
+
+@dataclass(frozen=True)
+class Mentions:
+    """Words as their hubs see them: hashes of their `families` and `spellings`, their `sorts`, and `scores`."""
+
+    families: np.ndarray
+    spellings: np.ndarray
+    sorts: np.ndarray
+    scores: np.ndarray
+
+    def __add__(self, more: "Mentions") -> "Mentions":
+        return Mentions(*(np.concatenate(both, axis=-1) for both in zip(vars(self).values(), vars(more).values())))
+
+    def __getitem__(self, chosen: np.ndarray) -> "Mentions":
+        return Mentions(*(values[..., chosen] for values in vars(self).values()))
+
+    def grouped(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each mention's family from 0 and its share of that family's vote, and each family's most telling mention."""
+        coded = pa.array(self.families).dictionary_encode()
+        family, odds = coded.indices.to_numpy(), self.scores[:-1].max(axis=0) - self.scores[-1]
+        best, leads = np.full(len(coded.dictionary), -np.inf, odds.dtype), np.zeros(len(coded.dictionary), np.int64)
+        np.maximum.at(best, family, odds)
+        behind = odds - best[family]
+        leading = np.flatnonzero(behind == 0)
+        leads[family[leading]] = leading
+        weights = np.exp(np.maximum(2 * behind, _RULED_OUT))
+        return family, weights / np.bincount(family, weights).astype(odds.dtype)[family], leads
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with a hashed value for each feature and a `known` label or `FREE`, and the two ends of edges by type.
+    """Words with a hashed value for each of their `features`, a `known` label or `FREE`, and what `Mentions` have.
 
-    `spokes` are one more type of edge, the last: hubs in order, each numbered like a node, and their nodes.
-    A hub has two nodes or more.
+    `chain` holds the two ends of each chain edge, and `chain_types` its type.
     """
 
     features: np.ndarray
     known: np.ndarray
-    edges: Sequence[np.ndarray]
-    spokes: np.ndarray | None = None
+    families: np.ndarray
+    spellings: np.ndarray
+    sorts: np.ndarray
+    chain: np.ndarray
+    chain_types: np.ndarray
+
+    def mentions(self, scores: np.ndarray) -> Mentions:
+        """All words, with these scores."""
+        return Mentions(self.families, self.spellings, self.sorts, scores)
+
+
+@dataclass(frozen=True)
+class Potentials:
+    """The field that a model makes of a graph: `nodes`, first the mentions and then the hubs, and two sets of edges.
+
+    The rest tells how those came from the model's parameters.
+    """
+
+    nodes: np.ndarray
+    chain: Edges
+    spokes: Edges
+    chain_scales: np.ndarray
+    spoke_types: np.ndarray
+    spoke_shares: np.ndarray
 
 
 @dataclass(frozen=True)
 class RandomField:
-    """A column of `weights` for each sorted feature of `vocabulary` and one of zeros, and log-potentials by type."""
+    """A column of `weights` for each feature of `vocabulary` and one of zeros, and the potentials of edges and hubs."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
-    potentials: np.ndarray
+    chain: np.ndarray
+    spokes: np.ndarray
+    hub: np.ndarray
+
+    def beliefs(self, graph: Graph, elsewhere: Mentions | None = None, tolerance: float = TOLERANCE) -> np.ndarray:
+        """The logarithms of each word's marginals, up to a constant. Mentions from `elsewhere` join their hubs too."""
+        field = self.potentials(graph, elsewhere)
+        return Beliefs(field.nodes, [field.chain, field.spokes], tolerance).values[:, : len(graph.known)]
+
+    def potentials(self, graph: Graph, elsewhere: Mentions | None = None) -> Potentials:
+        """Everything that decides the probability of a labelling. It depends on the words, never on labels."""
+        mentions = graph.mentions(self._scores(self._columns(graph), graph.known))
+        return self._potentials(graph, mentions + elsewhere if elsewhere else mentions)
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """The probability of each label at each node."""
-        beliefs, _ = self._propagate(graph, self._columns(graph), _TOLERANCE)
-        return _softmax(beliefs)
+    def without_skips(self) -> "RandomField":
+        """The same model with spokes that say nothing, for measuring what they add."""
+        return replace(self, spokes=np.zeros_like(self.spokes))
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, label_count: int, steps: int = 60, penalty: float = 0.05
+        cls,
+        batches: Sequence[tuple[Graph, np.ndarray]],
+        label_count: int,
+        chain_types: int,
+        epochs: int = 20,
+        penalty: float = 0.1,
     ) -> "RandomField":
-        """Maximise the likelihood of the labels less a ridge `penalty`, by Adam. Rare features are left out."""
-        values, counts = np.unique(graph.features, return_counts=True)
-        vocabulary = values[counts >= _MIN_FEATURE_COUNT]
-        weights = np.zeros((label_count, len(vocabulary) + 1), np.float32)
-        edge_types = len(graph.edges) + (graph.spokes is not None)
-        field = cls(vocabulary, weights, np.zeros((edge_types, label_count, label_count), np.float32))
-        columns, truth = field._columns(graph), np.eye(label_count, dtype=np.float32)[:, labels]
-
-        parameters = (field.weights, field.potentials)
-        moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-        for step in range(1, steps + 1):
-            rate = 0.4 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.9**step) / (1 - 0.7**step)
-            for values, gradient, (mean, square) in zip(parameters, field._gradients(graph, columns, truth), moments):
-                gradient = gradient - penalty * values
-                mean += 0.3 * (gradient - mean)
-                square += 0.1 * (gradient**2 - square)
-                values += rate * mean / (np.sqrt(square) + 1e-3)
-        return field
+        """Maximise the likelihood of each graph's labels less a ridge `penalty`, by AdaGrad and in two pieces.
+
+        The weights come first, so that a mention's odds are what it shows by itself. The potentials of the edges and
+        hubs then learn what is left, under the marginals of the whole field. Rare features are left out.
+        """
+        features = np.concatenate([np.zeros(0, np.uint64), *(graph.features.ravel() for graph, _ in batches)])
+        counted = pa.array(features).value_counts()
+        vocabulary = counted.field("values").to_numpy()[counted.field("counts").to_numpy() >= _MIN_FEATURE_COUNT]
+        shapes = [(len(vocabulary) + 1,), (label_count, chain_types), (label_count, SPOKE_TYPES), (1,)]
+        model = cls(vocabulary, *(np.zeros((label_count, *shape), np.float32) for shape in shapes))
+        model.spokes[range(label_count), range(label_count)] = _FIRST_AGREEMENT
+        lessons = [(graph, model._columns(graph), labels) for graph, labels in batches]
+
+        pieces = [(model._weight_gradients, [model.weights], epochs, _WEIGHT_STEP, penalty)]
+        pieces += [(model._edge_gradients, [model.chain, model.spokes, model.hub], epochs // 5, _EDGE_STEP, 0)]
+        for gradients, parameters, passes, step, ridge in pieces:
+            # Starting high keeps rare features from taking steps as long as those of common ones.
+            squares = [np.full_like(values, (step / _FIRST_RATE) ** 2) for values in parameters]
+            for lesson in lessons * passes:
+                for values, square, gradient in zip(parameters, squares, gradients(*lesson)):
+                    gradient = gradient - ridge / len(lessons) * values
+                    square += gradient**2
+                    values += step * gradient / np.sqrt(square)
+        return model
 
     def _columns(self, graph: Graph) -> np.ndarray:
         """Each feature's column of `weights`."""
-        columns = np.searchsorted(self.vocabulary, graph.features)
-        learned = np.append(self.vocabulary, np.uint64(0))[columns] == graph.features
-        return np.where(learned, columns, len(self.vocabulary))
-
-    def _propagate(
-        self, graph: Graph, columns: np.ndarray, tolerance: float
-    ) -> tuple[np.ndarray, list["_Edges | _Spokes"]]:
-        """Log-beliefs once all messages have converged, and those messages by type of edge."""
-        beliefs = sum(self.weights.take(feature, axis=1) for feature in columns)
-        known = np.flatnonzero(graph.known != FREE)
-        beliefs[:, known] = _RULED_OUT
-        beliefs[graph.known[known], known] = 0
-
-        transitions = np.exp(self.potentials)
-        links = [_Edges(ends, transition, tolerance) for ends, transition in zip(graph.edges, transitions)]
-        if graph.spokes is not None:
-            links.append(_Spokes(graph.spokes, transitions[-1], tolerance))
-        moved = np.ones(beliefs.shape[1], bool)
-        while moved.any():
-            changes = [change for link in links for change in link.send(beliefs, moved)]
-            moved = np.zeros_like(moved)
-            for nodes, amounts in changes:
-                moved[nodes] = True
-                for row, amount in zip(beliefs, amounts):
-                    np.add.at(row, nodes, amount)
-        return beliefs, links
-
-    def _gradients(self, graph: Graph, columns: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected counts, for the weights and for the potentials."""
-        beliefs, links = self._propagate(graph, columns, _GRADIENT_TOLERANCE)
-        error = truth - _softmax(beliefs)
-        for_weights = _sum_by(columns.ravel(), np.tile(error, len(columns)), self.weights.shape[1])
-        for_weights[:, -1] = 0
-        for_potentials = np.zeros_like(self.potentials)
-        for edge_type, (link, potential) in enumerate(zip(links, np.exp(self.potentials))):
-            at_first, at_second = link.cavities(beliefs)
-            total = (at_first * (potential @ at_second)).sum(axis=0)
-            expected = potential * ((at_first / total) @ at_second.T)
-            true_first, true_second = link.cavities(beliefs + (1 - truth) * _RULED_OUT)
-            for_potentials[edge_type] = true_first @ true_second.T - expected
-            # Agreement earns nothing by itself, or a word could become an entity merely by being repeated often.
-            np.fill_diagonal(for_potentials[edge_type], 0)
-        return for_weights, for_potentials
-
-
-class _Messages:
-    """The log-messages that edges of one type carry in one direction, to `nodes`."""
-
-    def __init__(self, nodes: np.ndarray, transition: np.ndarray, tolerance: float):
-        self.nodes, self.transition, self.tolerance = nodes, transition, tolerance
-        self.values, self.last_changes = np.zeros((2, len(transition), len(nodes)), np.float32)
-        self.rates = np.ones(len(nodes), np.float32)
-
-    def left_out_of(self, beliefs: np.ndarray, edges: np.ndarray | None = None) -> np.ndarray:
-        """The log-beliefs of the receivers without what these edges, or all, told them."""
-        edges = np.arange(len(self.nodes)) if edges is None else edges
-        return beliefs.take(self.nodes[edges], axis=1) - self.values.take(edges, axis=1)
-
-    def update(self, edges: np.ndarray, senders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow the log-beliefs of these edges' `senders`. Gives the nodes whose message changed, and the changes."""
-        rates = self.rates[edges]
-        changes = rates * (np.log(self.transition @ _softmax(senders)) - self.values.take(edges, axis=1))
-        moving = np.flatnonzero(np.abs(changes).max(axis=0) >= self.tolerance)
-        edges, changes = edges[moving], changes.take(moving, axis=1)
-        self.rates[edges[(changes * self.last_changes.take(edges, axis=1)).sum(axis=0) < 0]] *= _DAMPING
-        self.values[:, edges] = self.values.take(edges, axis=1) + changes
-        self.last_changes[:, edges] = changes
-        return self.nodes[edges], changes
-
-
-class _Edges:
-    """The messages both ways along the edges of one type."""
-
-    def __init__(self, ends: np.ndarray, transition: np.ndarray, tolerance: float):
-        self.ends = (_Messages(ends[0], transition, tolerance), _Messages(ends[1], transition.T, tolerance))
-
-    def send(self, beliefs: np.ndarray, moved: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Update the messages from the nodes whose beliefs have `moved`."""
-        edges = [np.flatnonzero(moved[end.nodes]) for end in self.ends]
-        senders = [end.left_out_of(beliefs, due) for end, due in zip(self.ends, edges)]
-        return [end.update(*sent) for end, *sent in zip(self.ends[::-1], edges, senders)]
-
-    def cavities(self, beliefs: np.ndarray) -> list[np.ndarray]:
-        """The distribution at each end without that edge's own message."""
-        return [_softmax(end.left_out_of(beliefs)) for end in self.ends]
-
-
-class _Spokes:
-    """Like `_Edges`, with a hub at each first end."""
-
-    def __init__(self, spokes: np.ndarray, transition: np.ndarray, tolerance: float):
-        self.hubs, self.told = spokes[0], _Messages(spokes[1], transition.T, tolerance)
-
-    def send(self, beliefs: np.ndarray, moved: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        due = np.zeros_like(moved)
-        due[self.hubs[moved[self.told.nodes]]] = True
-        edges = np.flatnonzero(due[self.hubs])
-        return [self.told.update(edges, _best_odds_of_others(self.hubs[edges], self.told.left_out_of(beliefs, edges)))]
-
-    def cavities(self, beliefs: np.ndarray) -> list[np.ndarray]:
-        own = self.told.left_out_of(beliefs)
-        return [_softmax(_best_odds_of_others(self.hubs, own)), _softmax(own)]
-
-
-def _best_odds_of_others(hubs: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """For each spoke and label, the highest log-odds against the last label among the other spokes of its hub."""
-    odds, (starts, sizes) = scores - scores[-1], runs(hubs)
-
-    def of_hub(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return np.repeat(reduction.reduceat(values, starts, axis=1), sizes, axis=1)
-
-    best = of_hub(np.maximum, odds)
-    leads_alone = (odds == best) & (of_hub(np.add, odds == best) == 1)
-    return np.where(leads_alone, of_hub(np.maximum, np.where(leads_alone, -np.inf, odds)), best)
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scaled = np.exp(np.maximum(scores - scores.max(axis=0), _RULED_OUT))
-    return scaled / scaled.sum(axis=0)
-
-
-def _sum_by(columns: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-    return np.array([np.bincount(columns, row, width) for row in values], np.float32)
+        found = pc.index_in(graph.features.ravel(), pa.array(self.vocabulary)).fill_null(len(self.vocabulary))
+        return found.to_numpy().astype(np.intp).reshape(graph.features.shape)
+
+    def _scores(self, columns: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The potentials of the words. That of the last label is always 0, as only differences count."""
+        scores = np.zeros((len(self.weights), len(known)), self.weights.dtype)
+        for score, weights in zip(scores[:-1], self.weights):
+            weights.take(columns).sum(axis=0, out=score)
+        settled = np.flatnonzero(known != FREE)
+        scores[:, settled] = _RULED_OUT
+        scores[known[settled], settled] = 0
+        return scores
+
+    def _potentials(self, graph: Graph, mentions: Mentions) -> Potentials:
+        family, shares, leads = mentions.grouped()
+        sizes = np.bincount(family)
+        members = np.flatnonzero(sizes[family] > 1)
+        hubs, lead = len(family) + np.cumsum(sizes > 1)[family[members]] - 1, leads[family[members]]
+        only_similar = mentions.spellings[members] != mentions.spellings[lead]
+        types = 8 * only_similar + 4 * (mentions.sorts[lead] & CAPITAL) + mentions.sorts[members]
+        spokes = self.spokes.take(types, axis=2)
+        votes = np.log(np.einsum("hme,me->he", np.exp(spokes), softmax(mentions.scores.take(members, axis=1))))
+        spokes -= ((1 - shares[members]) * votes)[:, None]
+
+        scales = 1 / sizes[family][graph.chain].max(axis=0).astype(self.chain.dtype)
+        chain = Edges(graph.chain, self.chain.take(graph.chain_types, axis=2) * scales)
+        nodes = np.hstack([mentions.scores, np.repeat(self.hub, np.count_nonzero(sizes > 1), axis=1)])
+        return Potentials(nodes, chain, Edges(np.stack([hubs, members]), spokes), scales, types, shares[members])
+
+    def _weight_gradients(self, graph: Graph, columns: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """Observed less expected counts of the features, with every word by itself."""
+        errors, gradients = self._sure(labels) - softmax(self._scores(columns, graph.known)), np.zeros_like(self.weights)
+        for gradient, error in zip(gradients[:-1], errors):
+            gradient[:-1] = np.bincount(columns.ravel(), np.tile(error, len(columns)), len(gradient))[:-1]
+        return [gradients]
+
+    def _edge_gradients(self, graph: Graph, columns: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """The same for the chain, the spokes and the hubs. A hub is taken to be an entity if any of its mentions is."""
+        field = self._potentials(graph, graph.mentions(self._scores(columns, graph.known)))
+        beliefs = Beliefs(field.nodes, [field.chain, field.spokes], _GRADIENT_TOLERANCE)
+        hubs, members = field.spokes.ends
+        all_labels = np.append(labels, np.full(field.nodes.shape[1] - len(labels), len(self.hub) - 1))
+        np.minimum.at(all_labels, hubs, labels[members])
+        truth = self._sure(all_labels)
+        node_errors = truth - beliefs.marginals()
+        chain_errors = (_pairs(truth, graph.chain) - beliefs.pair_marginals(0)) * field.chain_scales
+        # A spoke's potential also changes through the vote by which it is divided.
+        given_hub = np.exp(field.spokes.potentials) * softmax(field.nodes.take(members, axis=1))
+        through_vote = ((1 - field.spoke_shares) * node_errors.take(hubs, axis=1) / given_hub.sum(axis=1))[:, None]
+        spoke_errors = _pairs(truth, field.spokes.ends) - beliefs.pair_marginals(1) - through_vote * given_hub
+        return [
+            _sum_by_type(chain_errors, graph.chain_types, self.chain.shape[2]),
+            _sum_by_type(spoke_errors, field.spoke_types, SPOKE_TYPES),
+            node_errors[:, len(labels) :].sum(axis=1, keepdims=True),
+        ]
+
+    def _sure(self, labels: np.ndarray) -> np.ndarray:
+        return np.eye(len(self.hub), dtype=np.float32).take(labels, axis=1)
+
+
+def _pairs(probabilities: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return probabilities.take(ends[0], axis=1)[:, None] * probabilities.take(ends[1], axis=1)
+
+
+def _sum_by_type(values: np.ndarray, types: np.ndarray, count: int) -> np.ndarray:
+    return values @ (types[:, None] == np.arange(count)).astype(values.dtype)
