@@ -17,7 +17,8 @@ class Rule:
 
     A match fails if its `group` is shorter than `min_length` or if `check` rejects its text; no other match is tried
     in its place. The pattern must suit both RE2 and Python, and only ASCII has classes and case. Where it fails, what
-    `skip` matches is passed over, so that a long run isn't tried again from each of its characters.
+    `skip` matches is passed over, so that a long run isn't tried again from each of its characters. Raise the
+    `revision` when `check` comes to mean something else, so that findings that were stored aren't used again.
     """
 
     kind: str
@@ -26,6 +27,7 @@ class Rule:
     min_length: int = 1
     check: Callable[[str], bool] | None = None
     skip: str = "(?!)"
+    revision: int = 1
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """The row, start and exclusive end, in code points, of each span in non-null texts."""

@@ -4,6 +4,9 @@ A text's SHA-256 is its address as a *blob*. A ledger records which versions of
 with, and what they found, also if that was nothing. A run scans only the pairs that the ledger lacks and then joins
 the findings back to every path and version. So copies, renames and unchanged files cost one hash, and editing a rule
 reruns that rule alone. The ledger holds positions, never the secrets.
+
+Each run adds a folder to the ledger. When there are many, they are merged to begin a new generation, so a run reads only
+a few however long the history is. Earlier generations are no longer used and may be removed.
 """
 
 import hashlib
@@ -45,13 +48,16 @@ FORMAT_RULES = (
 )
 RULES = BASE_RULES + FORMAT_RULES
 
+MAX_RUNS_PER_GENERATION = 32
+_MERGED_RUN = "scan-merged"
+
 _FINDING = pa.struct({"rule": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _LEDGER = pa.schema({"blob": pa.binary(), "rules": pa.list_(pa.string()), "findings": pa.list_(_FINDING)})
 
 
 def rule_version(rule: Rule) -> str:
-    """A name that changes with whatever decides a rule's findings. Of a `check`, only its name counts."""
-    definition = (rule.pattern, rule.group, rule.min_length, rule.check and rule.check.__qualname__)
+    """A name that changes with every part of a rule. A `check` counts by its name and the `revision`."""
+    definition = vars(rule) | {"check": rule.check and rule.check.__qualname__}
     return f"{rule.kind}-{hashlib.sha256(repr(definition).encode()).hexdigest()[:12]}"
 
 
@@ -72,19 +78,45 @@ def scan_secrets(
     addresses = folders.materialize(versions.select(key.alias("key"), F.xxhash64(key).alias("spread"), blob))
 
     spark = versions.sparkSession
-    pending = folders.materialize(_unseen_pairs(addresses, read_ledger(spark, ledger), list(by_version)))
+    generation = _open_generation(spark, ledger)
+    pending = folders.materialize(_unseen_pairs(addresses, _read_runs(spark, generation), list(by_version)))
     if pending.count():
         blobs = _one_text_each(versions.select(blob, whole_text()), pending)
         scanned = blobs.mapInArrow(partial(_scan, rules=by_version), from_arrow_schema(_LEDGER))
-        sinks.write_once(scanned, folders.child(ledger, folders.unique_name("scan")))
+        sinks.write_once(scanned, folders.child(generation, folders.unique_name("scan")))
 
-    found = folders.materialize(_spans_by_blob(read_ledger(spark, ledger), by_version))
+    found = folders.materialize(_spans_by_blob(_read_runs(spark, generation), by_version))
     return join_skewed(addresses, found, "blob", "left").select("key.*", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """One row per finished run and `blob` that it scanned: the versions of the `rules` used, and their `findings`."""
-    runs = [folders.child(ledger, name) for name in folders.matching(spark, ledger, "scan-*")]
+    return _read_runs(spark, _generation_folder(ledger, _last_generation(spark, ledger)))
+
+
+def _generation_folder(ledger: str, number: int) -> str:
+    return folders.child(ledger, f"generation-{number:08d}") if number else ledger
+
+
+def _last_generation(spark: SparkSession, ledger: str) -> int:
+    """A generation counts only once the merge that begins it has finished."""
+    number = int((folders.last_matching(spark, ledger, "generation-*") or "0").removeprefix("generation-"))
+    merged = folders.child(_generation_folder(ledger, number), _MERGED_RUN)
+    return number - 1 if number and not sinks.is_complete(spark, merged) else number
+
+
+def _open_generation(spark: SparkSession, ledger: str) -> str:
+    """The folder that this run reads and adds to, which is a new one if the last is full."""
+    number = _last_generation(spark, ledger)
+    last, following = _generation_folder(ledger, number), _generation_folder(ledger, number + 1)
+    if folders.count_matching(spark, last, "scan-*") < MAX_RUNS_PER_GENERATION:
+        return last
+    sinks.write_once(_read_runs(spark, last), folders.child(following, _MERGED_RUN))
+    return following
+
+
+def _read_runs(spark: SparkSession, generation: str) -> DataFrame:
+    runs = [folders.child(generation, name) for name in folders.matching(spark, generation, "scan-*")]
     finished = [run for run in runs if sinks.is_complete(spark, run)]
     schema = from_arrow_schema(_LEDGER)
     return spark.read.schema(schema).parquet(*finished) if finished else sinks.empty_table(spark, schema)
