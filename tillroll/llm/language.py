@@ -5,7 +5,7 @@ at both ends; n-grams that tie are in code point order. A text's distance from a
 of its profile is out of place in the language's, and a missing one costs the profile's full size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Batches, matches, places_in_runs, tally, text_chunks
 from tillroll.llm.characters import character_table, code_points
-from tillroll.llm.documents import doc_id, unused_name, whole_text
+from tillroll.llm.documents import doc_id, row_key, unused_name, whole_text
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.skew import join_skewed
+from tillroll.sources.folders import materialize
 
 UNDETERMINED = "und"
 # With the profile size, this bounds the model that is sent to the executors.
@@ -93,40 +95,44 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     return documents.select(doc_id(), profiles.nearest(whole_text()).alias("nearest")).select("doc_id", "nearest.*")
 
 
-def learn_min_scores(labelled: DataFrame, profiles: LanguageProfiles, share: float = 0.45) -> dict[str, float]:
-    """For each learned language, this `share` of the median score of all rows with that `lang` and with letters.
-
-    A text of another language in the same script reaches about a third of that median, through single letters and
-    chance. Each language has its own limit, because those with large alphabets score lower throughout.
-    """
-    texts = labelled.select(F.col("lang").cast("string"), whole_text())
-    learned = texts.where(F.col("lang").isin([str(language) for language in profiles.languages]))
-    scored = learned.select("lang", profiles.nearest(F.col("text")).alias("nearest")).select("lang", "nearest.*")
-    # Rounding leaves about a thousand distinct scores to count per language, however many rows it has.
-    medians = scored.where(F.col("lang_pred") != UNDETERMINED).groupBy("lang").agg(F.median(F.round("score", 3)))
-    return {language: share * median for language, median in medians.collect()}
-
-
-def keep_identified(
-    documents: DataFrame, profiles: LanguageProfiles, min_score: float | Mapping[str, float] = 0.1
-) -> DataFrame:
+def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1) -> DataFrame:
     """The whole rows whose text is in a learned language with at least this score.
 
-    The default rejects little but unknown scripts. To reject unknown languages too, give a score for each language to
-    keep, such as those of `learn_min_scores`. A text of very few words can still pass by chance.
+    The default rejects little but unknown scripts; `keep_typical` rejects unknown languages too.
     If no language was learned there is nothing to compare with, and only texts without letters go.
     """
     if not profiles.languages:
         return documents.where(whole_text().rlike(r"\p{L}"))
     name = unused_name(documents, "nearest")
-    predicted, limit = F.col(name)["lang_pred"], min_score
-    if isinstance(min_score, Mapping):
-        limits = F.create_map(*(F.lit(part) for entry in min_score.items() for part in entry))
-        limit = limits.cast("map<string, double>")[predicted]
-    accepted = (predicted != UNDETERMINED) & (F.col(name)["score"] >= limit)
+    accepted = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
     return documents.withColumn(name, profiles.nearest(whole_text())).where(accepted).drop(name)
 
 
+def keep_typical(documents: DataFrame, profiles: LanguageProfiles, share: float = 0.45) -> DataFrame:
+    """The whole rows whose text reaches this `share` of the median score of all rows labelled with its language.
+
+    A text of another language in the same script reaches about a third of that median, through single letters and
+    chance, though one of very few words can pass. Each language has its own limit, because those with large alphabets
+    score lower throughout. Texts without letters go, and they alone if no language was learned.
+
+    Each text is scored once, into a narrow table that gives both the medians and the rows that go. Texts stay where
+    they are while the keys of those fit a broadcast.
+    """
+    if not profiles.languages:
+        return keep_identified(documents, profiles)
+    key, nearest = row_key("text").alias("key"), profiles.nearest(whole_text()).alias("nearest")
+    scores = materialize(documents.select(key, F.col("lang").cast("string"), nearest).select("key", "lang", "nearest.*"))
+    learned = F.col("lang").isin([str(language) for language in profiles.languages])
+    # Rounding leaves about a thousand distinct scores to count per language, however many rows it has.
+    limit = (share * F.median(F.round("score", 3))).alias("limit")
+    has_letters = F.col("lang_pred") != UNDETERMINED
+    limits = materialize(scores.where(learned & has_letters).groupBy(F.col("lang").alias("lang_pred")).agg(limit))
+    accepted = F.coalesce(has_letters & (F.col("score") >= F.col("limit")), F.lit(False))
+    rejected = materialize(join_skewed(scores, limits, "lang_pred", "left").where(~accepted).select("key").distinct())
+    rows = documents.select(key, F.struct("*").alias("row"))
+    return join_skewed(rows, rejected, "key", "left_anti", sample_from=scores).select("row.*")
+
+
 def _count_by_language(batches: Batches) -> Batches:
     for batch in batches:
         for rows in text_chunks(batch["text"], _TRAINING_CHUNK_BYTES):

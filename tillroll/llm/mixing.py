@@ -104,9 +104,7 @@ def plan_mix(
     """
     if share < 0 or min(max_repeats, block_words, shard_blocks) < 1:
         raise ValueError("share can't be negative, and repeats, block size and shard size must be at least 1")
-    key = row_key("text", "source")
-    size = F.zeroifnull(F.regexp_count(F.col("text").cast("string"), F.lit(_WORD))).cast("bigint")
-    sized = materialize(documents.select(doc_id(), key.alias("key"), _tape(), size.alias("size")))
+    sized = materialize(measured(documents))
     shuffled = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
     tapes = materialize(with_running_total(shuffled, ["tape"], ["draw", "doc_id"], F.col("size"), "start").drop("draw"))
 
@@ -117,6 +115,12 @@ def plan_mix(
     return Mix(tapes, targets, materialize(apportion(targets, block_words, shard_blocks)), block_words, max_repeats)
 
 
+def measured(documents: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, a `key` that tells it from other rows, its `tape`, and its `size` in words."""
+    size = F.zeroifnull(F.regexp_count(F.col("text").cast("string"), F.lit(_WORD))).cast("bigint")
+    return documents.select(doc_id(), row_key("text", "source").alias("key"), _tape(), size.alias("size"))
+
+
 def cycling_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: the cycle's values in turn, over the sources in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
