@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import drop_contaminated
-from tillroll.llm.language import keep_identified, learn_min_scores, learn_profiles
+from tillroll.llm.language import keep_typical, learn_profiles
+from tillroll.llm.mixed_shards import write_shards
 from tillroll.llm.queries import load_corpus_table, stored_tokens, weighted_mix
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.session import build_session
@@ -18,29 +19,50 @@ from tillroll.sources.folders import materialize, new_work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or resemble none of the languages that `lang` names anywhere."""
-    profiles = learn_profiles(docs)
-    return keep_identified(docs, profiles, learn_min_scores(docs, profiles))
+    """Drop texts that are null, have no letters, or resemble none of the languages that `lang` names anywhere.
+
+    Every text is scored once and in full; the n-grams of a very long one are counted piece by piece.
+    """
+    return keep_typical(docs, learn_profiles(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near duplicates, and one of repeated rows."""
+    """Keep the row with the smallest id of each group of near duplicates, and one of repeated rows.
+
+    A fingerprint covers its whole text, however long. Null and wordless texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the `benchmark` table. Null and empty texts hold none."""
+    """Drop documents that hold an item of the `benchmark` table. Null and empty texts hold none.
+
+    A very long text is searched from end to end in overlapping pieces. Rows that share an id go together.
+    """
     return drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents to bring each source, null included, to its weight. Wordless texts go."""
+    """Leave out or repeat whole documents to bring each source, null included, to its weight. Wordless texts go.
+
+    A very long text is never cut: a copy of it stays if the mix takes at least half of it.
+    """
     return weighted_mix(docs).apply(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row's tokens, repeats included, under `tokens-*` in the shared folder, and list what is stored."""
-    return stored_tokens(docs, new_work_folder(spark, "tokens"))
+    """Store every row's tokens, repeats included, under `tokens-*` in the shared folder, and list what is stored.
+
+    A null text is stored as the end id alone, and a very long one as one frame. Beside the files lies which documents
+    each training shard takes, so that every shard keeps the mix; `mixed_shards.read_shard` reads one.
+    """
+    return _store(docs, new_work_folder(spark, "tokens"))
+
+
+def _store(docs: DataFrame, folder: str) -> DataFrame:
+    stored = stored_tokens(docs, folder)
+    write_shards(docs, folder)
+    return stored
 
 
 STAGES = [
@@ -72,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the token files")
     args = parser.parse_args(argv)
-    stored = stored_tokens(prepare(build_session("corpus-pipeline"), args.input), args.output)
+    stored = _store(prepare(build_session("corpus-pipeline"), args.input), args.output)
     stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
