@@ -1,12 +1,14 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+from pyspark.sql import Row
 
 from tests.llm.support import stored_rows, table, with_clashes
 from tests.support import assert_rows, large_data_plans, rows_of
-from tillroll.llm import queries
+from tillroll.llm import queries, sharding
 from tillroll.llm.sharding import assign_shards, copy_links
 
 SIZES, LINKS = "doc_id bigint, size bigint", "doc_id bigint, other_id bigint"
@@ -22,20 +24,84 @@ def loads_of(rows):
     return loads
 
 
-def test_propagation_cuts_fewer_links_and_keeps_the_balance(spark):
-    chance = random.Random(1)
-    ids = chance.sample(range(1_200), 1_200)
+def plain_moves(shard_of, sizes, neighbours, room, to_smaller):
+    """One turn of the propagation, document by document."""
+    wishes = {}
+    for node, others in neighbours.items():
+        votes = Counter(shard_of[other] for other in others)
+        _, smallest, target = min((-votes[shard_of[other]], other, shard_of[other]) for other in others)
+        if votes[target] > votes[shard_of[node]] and (smallest < node) == to_smaller:
+            wishes[node] = (votes[target] - votes[shard_of[node]], zlib.crc32(b"%d" % node), node, target)
+    clashes = [(a, b) for a in wishes for b in neighbours[a] & wishes.keys() if wishes[a][-1] == shard_of[b]]
+    flows = defaultdict(list)
+    for gain, _, node, target in map(wishes.get, wishes.keys() - {min(pair, key=wishes.get) for pair in clashes}):
+        flows[shard_of[node], target].append((sizes[node] / gain, node, sizes[node], gain))
+    demands = []
+    for (shard, target), queue in flows.items():
+        *_, amounts, gains = zip(*queue)
+        totals = {"size": sum(amounts), "least": min(amounts), "most": max(amounts), "gain": sum(gains)}
+        demands.append(Row(shard=shard, target=target, **totals))
+    moves = {}
+    for shard, target, quota in sharding._quotas(demands, room):
+        used = 0
+        for _, node, size, _ in sorted(flows[shard, target]):
+            if size <= quota and (used := used + size) <= quota:
+                moves[node] = target
+    return moves
+
+
+def plain_propagation(shard_of, sizes, links, shards, capacity):
+    """The shard of every document at the start and after each step."""
+    neighbours = defaultdict(set)
+    for a, b in (ends for link in links for ends in (link, link[::-1]) if link[0] != link[1]):
+        neighbours[a].add(b)
+    for step in count():
+        yield shard_of
+        loads = [sum(sizes[node] for node in sizes if shard_of[node] == shard) for shard in range(shards)]
+        room = [max(capacity - load, 0) for load in loads]
+        first, second = (plain_moves(shard_of, sizes, neighbours, room, step % 2 == turn) for turn in (0, 1))
+        if not first and not second:
+            return
+        shard_of = shard_of | (first or second)
+
+
+def communities(seed, nodes):
+    chance = random.Random(seed)
+    ids = chance.sample(range(nodes), nodes)
     links = [(node, chance.choice(ids[place // 30 * 30 :][:30])) for place, node in enumerate(ids) for _ in range(4)]
-    sizes = table(spark, [(node, chance.randint(1, 3)) for node in ids], SIZES)
+    return {node: chance.randint(1, 3) for node in ids}, links
 
-    def cut_after(steps):
-        rows = rows_of(assign_shards(sizes, table(spark, links, LINKS), shards=4, slack=0.02, max_steps=steps))
-        loads, shard_of = loads_of(row[1:] for row in rows), {row[0]: row[2] for row in rows}
-        assert len(shard_of) == len(rows) == 1_200
-        assert max(loads.values()) < loads.total() / 4 * 1.02 + 1
-        return sum(shard_of[a] != shard_of[b] for a, b in links)
 
-    assert cut_after(5) < 0.5 * cut_after(0)
+def cut(shard_of, links):
+    return sum(shard_of[a] != shard_of[b] for a, b in {tuple(sorted(link)) for link in links})
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_every_step_saves_a_link_and_overfills_no_shard(seed):
+    sizes, links = communities(seed, 300)
+    start, capacity = {node: node % 4 for node in sizes}, sum(sizes.values()) // 4 + 20
+    steps = list(plain_propagation(start, sizes, links, 4, capacity))
+    cuts = [cut(shard_of, links) for shard_of in steps]
+    assert cuts == sorted(set(cuts), reverse=True) and cuts[-1] < 0.5 * cuts[0]
+    loads = [[sum(sizes[n] for n in sizes if shard_of[n] == shard) for shard_of in steps] for shard in range(4)]
+    assert all(max(history) <= max(capacity, history[0]) for history in loads)
+
+
+def test_propagation_runs_to_its_end_as_a_plain_version_does_and_keeps_the_balance(spark, monkeypatch):
+    sizes, links = communities(1, 1_200)
+    propagate, steps = sharding._propagate, []
+
+    def alongside(placed, edges, shards, capacity):
+        start = dict(rows_of(placed.select("doc_id", "shard")))
+        steps.extend(plain_propagation(start, sizes, links, shards, capacity))
+        return propagate(placed, edges, shards, capacity)
+
+    monkeypatch.setattr(sharding, "_propagate", alongside)
+    rows = rows_of(assign_shards(table(spark, sizes.items(), SIZES), table(spark, links, LINKS), shards=4, slack=0.02))
+    loads, shard_of = loads_of(row[1:] for row in rows), {row[0]: row[2] for row in rows}
+    assert len(rows) == 1_200 and shard_of == steps[-1]
+    assert max(loads.values()) < loads.total() / 4 * 1.02 + 1
+    assert cut(shard_of, links) < 0.5 * cut(steps[0], links)
 
 
 def test_a_group_larger_than_a_shard_is_cut_and_small_ones_stay_whole(spark):
@@ -78,3 +144,10 @@ def test_the_query_evens_out_bytes_and_keeps_equal_texts_together(spark, sample_
     loads, largest = loads_of((row[1], row[4], row[5]) for row in found), max(row[1] for row in found)
     assert all(abs(loads[shard] - loads.total() / 16) <= largest for shard in range(16))
     assert len({(texts[row[0]], row[4]) for row in found}) == len(set(texts.values()))
+
+
+def test_the_query_groups_null_texts_with_empty_ones(spark, tmp_path):
+    texts = [None, ""] * 3 + [f"text number {number}" for number in range(200)] + [None]
+    with_clashes(table(spark, enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [row for row in rows_of(queries.balanced_shards(spark, str(tmp_path))) if not texts[row[0]]]
+    assert len(found) == 7 and len({row[1:5] for row in found}) == 1 and found[0][1:3] == (1, 0)

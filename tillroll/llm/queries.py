@@ -79,12 +79,15 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 16 shards of nearly equal bytes, with equal texts together as far as a shard holds them."""
+    """All documents in 16 shards of nearly equal bytes, with equal texts together as far as a shard holds them.
+
+    A null text is the empty text: its size is 1, its CRC-32 is 0, and it is grouped with all null and empty ones.
+    """
     measured = load_corpus_table(spark, data_dir, "documents").select(
         doc_id(),
         (F.octet_length(whole_text()) + 1).cast("bigint").alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
-        F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest"),
+        F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
     )
     measured = materialize(measured)
     assigned = sharding.assign_shards(measured.drop("digest"), sharding.copy_links(measured, "digest"))

@@ -5,11 +5,14 @@ out spread evenly, each beside its smallest neighbour. In every step, joins coun
 and it asks to move where it has the most. Each two shards get a quota of bytes, from what they can swap and from the
 target's spare room, and the requests that save the most cut links per byte are granted within it. Documents without
 links have no preference, so they come last and level the shards.
+
+A document never moves towards a neighbour that leaves in the same step. So every step that moves anything saves at
+least one cut link, and the steps end by themselves.
 """
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -32,13 +35,13 @@ def copy_links(documents: DataFrame, content: str) -> DataFrame:
 
 
 def assign_shards(
-    sizes: DataFrame, links: DataFrame, shards: int = 16, slack: float = 0.01, max_steps: int = 12, seed: int = 42
+    sizes: DataFrame, links: DataFrame, shards: int = 16, slack: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """The rows of `sizes` (`doc_id`, `size`), each with its `shard` and its `slot` there, from 0 in order of id.
 
     `links` (`doc_id`, `other_id`) have no direction and count once; null, unknown and equal ends are ignored. No move
-    takes a shard beyond the mean size plus `slack` of it, so a larger group is cut. Moves end when none is granted,
-    or after `max_steps`. A null or negative size is 0. Linked rows that share an id move as one, and rows without an
+    takes a shard beyond the mean size plus `slack` of it, so a larger group is cut. Moves go on until none is
+    granted. A null or negative size is 0. Linked rows that share an id move as one, and rows without an
     id are unlinked. Ties go to the smaller id. Other columns are carried along, so leave the texts out; any named
     `shard` or `slot` are replaced. An empty table gives no rows.
     """
@@ -54,7 +57,7 @@ def assign_shards(
     nodes = materialize(linked.groupBy("doc_id", "anchor").agg(F.sum("size").alias("size")))
     placed = materialize(_poured(nodes, "anchor", [0] * shards, seed).drop("anchor"))
     capacity = math.ceil(_total_size(rows) / shards * (1 + slack))
-    placed = _propagate(placed, edges, shards, capacity, max_steps)
+    placed = _propagate(placed, edges, shards, capacity)
 
     everyone = _poured(unlinked, "doc_id", _loads(placed, shards), seed)
     everyone = materialize(everyone.unionByName(join_skewed(linked, placed.drop("size"), "doc_id")))
@@ -88,26 +91,38 @@ def _poured(rows: DataFrame, together: str, loads: Sequence[int], seed: int) ->
     return laid_out.withColumn("shard", F.least(cuts_passed, F.lit(len(loads) - 1))).drop("draw", "before")
 
 
-def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: int, max_steps: int) -> DataFrame:
-    """Steps take turns between moves towards a smaller id and the others, or neighbours would just trade places."""
-    idle_steps = 0
-    for step in range(max_steps):
-        room = [max(capacity - load, 0) for load in _loads(placed, shards)]
+def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: int) -> DataFrame:
+    """Steps take turns between moves towards a smaller id and the others, so a group gathers in one place."""
+    for step in count():
         requests = materialize(_requests(placed, edges))
-        demands = _demands(requests)
-        turns = sorted({demand.to_smaller for demand in demands}, reverse=step % 2 == 0)
-        offers = [(turn, _quotas([demand for demand in demands if demand.to_smaller == turn], room)) for turn in turns]
-        offers = [(turn, quotas) for turn, quotas in offers if quotas]
-        if idle_steps >= len(offers):
-            break
-        turn, quotas = offers[0]
-        granted = materialize(_granted(requests.where(F.col("to_smaller") == turn), quotas))
-        if not granted.count():
-            idle_steps += 1
-            continue
+        asked = [row.to_smaller for row in requests.select("to_smaller").distinct().collect()]
+        room = [max(capacity - load, 0) for load in _loads(placed, shards)] if asked else []
+        for turn in sorted(asked, reverse=step % 2 == 0):
+            granted = _moves(requests.where(F.col("to_smaller") == turn), edges, room)
+            if granted is not None:
+                break
+        else:
+            return placed
         moved = placed.join(granted, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
-        placed, idle_steps = materialize(moved.drop("target")), 0
-    return placed
+        placed = materialize(moved.drop("target"))
+
+
+def _moves(requests: DataFrame, edges: DataFrame, room: Sequence[int]) -> DataFrame | None:
+    """The granted requests, or None. Where one wants to join a neighbour that wants to leave, the weaker waits."""
+
+    def as_end(key: str, name: str) -> DataFrame:
+        # Ties go by a hash, as on a path of rising ids everyone would otherwise wait for the first.
+        wish = F.struct("gain", F.crc32(F.col("doc_id").cast("string")).alias("draw"), "doc_id", "shard", "target")
+        return requests.select(F.col("doc_id").alias(key), wish.alias(name))
+
+    from_movers = join_skewed(edges, as_end("doc_id", "joining"), "doc_id")
+    between_movers = join_skewed(from_movers, as_end("other_id", "leaving"), "other_id", sample_from=edges)
+    clashes = between_movers.where(F.col("joining.target") == F.col("leaving.shard"))
+    waiting = clashes.select(F.least("joining", "leaving")["doc_id"].alias("doc_id")).distinct()
+    free = materialize(requests.join(waiting, "doc_id", "left_anti"))
+    # Every quota holds at least the first of the requests that fit it.
+    quotas = _quotas(_demands(free), room)
+    return materialize(_granted(free, quotas)) if quotas else None
 
 
 def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
@@ -131,8 +146,8 @@ def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _demands(requests: DataFrame) -> list[Row]:
-    """The requests summed up for each turn, shard and target."""
-    flows = requests.groupBy("to_smaller", "shard", "target").agg(
+    """The requests summed up for each shard and target."""
+    flows = requests.groupBy("shard", "target").agg(
         F.sum("size").alias("size"),
         F.min("size").alias("least"),
         F.max("size").alias("most"),
