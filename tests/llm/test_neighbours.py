@@ -40,7 +40,7 @@ def test_every_node_can_be_reached_even_with_few_edges():
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     edges, entries = build_graph(points, degree=2, width=8, alpha=1.2)
     assert edges.shape == (400, 2)
-    assert sorted(beam_search(points, edges, entries, points[:1], width=400)[0][0]) == list(range(400))
+    assert sorted(beam_search(points, edges, entries, points[:1], width=400)[0]) == list(range(400))
 
 
 @pytest.mark.parametrize("shape", ["uneven lengths", "a third in one clump"])
@@ -82,6 +82,15 @@ def test_the_beam_widens_until_it_reaches_the_wanted_recall():
     assert share_found(0.1) < 0.8 < 0.9 <= share_found(0.93) and share_found(0.999) >= 0.99
 
 
+def test_one_enormous_vector_does_not_blur_the_others():
+    vectors = np.random.default_rng(6).normal(size=(400, 8))
+    vectors[-1] *= 1e30
+    rows = pa.table({"dimensions": [8] * 400, "shard": [0] * 400, "vec_id": range(400), "vector": list(vectors)})
+    shard = neighbours._Shard.of(neighbours._build_shard(rows, degree=8, width=24, alpha=1.2))
+    found = rows_of(shard.best_rows(np.arange(50), vectors[:50], k=20, recall=0.96))
+    assert recall([(row[0], place % 20 + 1, *row[1:]) for place, row in enumerate(found)], vectors, range(50)) >= 0.9
+
+
 def test_each_shard_has_a_task_and_the_index_is_never_copied(spark):
     embeddings = table(spark, enumerate(np.random.default_rng(5).normal(size=(1_100, 4))), EMBEDDINGS)
     index = materialize(build_index(embeddings, shard_bytes=16_000).withColumn("task", F.spark_partition_id()))
@@ -89,7 +98,8 @@ def test_each_shard_has_a_task_and_the_index_is_never_copied(spark):
     assert sorted(row[:2] for row in sizes) == [(shard, shard) for shard in range(11)]
     assert all(70 <= count <= 130 for *_, count in sizes)
     plan = plan_of(search_index(index.drop("task"), embeddings, block_rows=1))
-    assert plan.count("edges:array") == 1 and not any("edges" in line for line in plan.split("\n") if "Generate" in line)
+    assert plan.count("edges:array") == 1
+    assert not any("edges" in line for line in plan.split("\n") if "Generate" in line)
 
 
 @pytest.mark.parametrize("wanted", [0.96, 1])

@@ -38,8 +38,8 @@ QUERY_BLOCK_ROWS = 2**13
 # How many queries of a block measure the beam's recall, and by what factor it widens while that is too low.
 PROBES, _WIDENING = 128, 1.5
 _CELLS_AT_ONCE = 2**21
-# More than the error of a rough score, which is the inner product of two vectors no longer than 1.
-_ROUNDING = 1e-8
+# More than rounding can move a vector's product with a direction, as a share of the sum of its magnitudes.
+_ROUNDING = 1e-12
 
 _INDEX = pa.schema(
     {
@@ -173,10 +173,11 @@ def _search(batches: Batches, k: int, recall: float, block_rows: int) -> Batches
 
 @dataclass(frozen=True)
 class _Shard:
-    """A graph in memory: each node's vector, that vector `shrunk`, its edges, and the ids of its `members`."""
+    """A graph in memory: each node's vector, also `shrunk`, the `errors` of its scores, edges and `members`' ids."""
 
     vectors: np.ndarray
     shrunk: np.ndarray
+    errors: np.ndarray
     edges: np.ndarray
     entries: np.ndarray
     members: pa.ListArray
@@ -184,7 +185,9 @@ class _Shard:
     @classmethod
     def of(cls, nodes: pa.Table) -> "_Shard":
         vectors, entries = _matrix(nodes["vector"]), np.flatnonzero(nodes["is_entry"])
-        return cls(vectors, _shrunk(vectors), _matrix(nodes["edges"]), entries, nodes["vec_ids"].combine_chunks())
+        shrunk = _shrunk(vectors)
+        errors = _ROUNDING * np.abs(shrunk).sum(axis=1)
+        return cls(vectors, shrunk, errors, _matrix(nodes["edges"]), entries, nodes["vec_ids"].combine_chunks())
 
     def best_rows(self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> pa.RecordBatch:
         """Up to `k` rows for each query. One more node is looked for, as the best may be the query's own."""
@@ -223,21 +226,24 @@ class _Shard:
 
     def exact_nodes(self, directions: np.ndarray, count: int) -> np.ndarray:
         """The numbers of the queries and of their `count` best nodes among all."""
-        step = _CELLS_AT_ONCE // len(self.vectors) + 1
-        starts = range(0, len(directions), step)
-        return np.hstack([_leading(directions[at : at + step] @ self.shrunk.T, count) + [[at], [0]] for at in starts])
+        found, step = [], _CELLS_AT_ONCE // len(self.vectors) + 1
+        for at in range(0, len(directions), step):
+            askers, nodes = _leading(directions[at : at + step] @ self.shrunk.T, self.errors, count)
+            found.append(np.stack([askers + at, nodes]))
+        return np.hstack(found)
 
     def beam_nodes(self, directions: np.ndarray, count: int, width: int) -> np.ndarray:
         """The same among the nodes that a beam of this width ends with."""
         found, step = [], _CELLS_AT_ONCE // width + 1
         for at in range(0, len(directions), step):
-            beams, scores = beam_search(self.shrunk, self.edges, self.entries, directions[at : at + step], width)
-            askers, places = _leading(scores, count)
-            found.append(np.stack([askers + at, beams[askers, places]])[:, beams[askers, places] != NO_NODE])
+            beams = beam_search(self.shrunk, self.edges, self.entries, directions[at : at + step], width)
+            scores = np.array([self.shrunk[beam] @ direction for beam, direction in zip(beams, directions[at:])])
+            askers, places = _leading(np.where(beams == NO_NODE, -np.inf, scores), self.errors[beams], count)
+            found.append(np.stack([askers + at, beams[askers, places]]))
         return np.hstack(found)
 
 
-def _leading(scores: np.ndarray, count: int) -> np.ndarray:
+def _leading(scores: np.ndarray, errors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of each row's `count` highest scores, and of those that rounding may have put behind."""
     place = max(scores.shape[1] - count, 0)
-    return np.stack(np.nonzero(scores >= np.partition(scores, place, axis=1)[:, [place]] - _ROUNDING))
+    return np.nonzero((scores + errors >= np.partition(scores - errors, place)[:, [place]]) & (scores > -np.inf))
