@@ -40,7 +40,7 @@ def written_model(path, scores, kind=MERGE_TYPE):
 
     entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     entries += [(piece, score, NORMAL) for piece, score in scores.items()]
-    listed = [field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, sort) for piece, score, sort in entries]
+    listed = [field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, use) for piece, score, use in entries]
     path.write_bytes(b"".join(field(1, entry) for entry in listed) + field(2, bytes([0x18, kind])) + field(3, b" \0"))
     return str(path)
 
@@ -91,6 +91,16 @@ def test_long_runs_without_a_cut_and_a_full_memory(model, library, monkeypatch):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("window", [1, 7, 100])
+def test_windows_of_a_long_text_give_the_ids_and_the_text_of_the_whole(model, library, monkeypatch, window):
+    monkeypatch.setattr(pieces, "_ENCODED_AT_ONCE", window)
+    monkeypatch.setattr(pieces, "_DECODED_AT_ONCE", window)
+    text = "".join(random.Random(1).choices([*FRAGMENTS, *[" the", " other"] * 5], k=600))
+    ids = model.encode(pa.array([text]), add_end=True)
+    assert len(list(model._windows(text))) > 10 and ids.to_pylist() == [library.encode(text, add_eos=True)]
+    assert model.decode(ids).to_pylist() == library.decode(ids.to_pylist())
+
+
 def test_a_model_with_tied_scores_and_no_byte_fallback(tmp_path):
     # The character c is no piece by itself.
     path = written_model(tmp_path / "small.model", dict.fromkeys(["aa", "ab", "bc", "▁a", "aab", *"▁ab0"], -1))

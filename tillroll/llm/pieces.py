@@ -7,6 +7,7 @@ at a time, and any difference fails the job.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from itertools import chain, pairwise
@@ -27,19 +28,22 @@ PIECE_FILE = "piece_bpe_32k.model"
 # How pieces write a space.
 SPACE_MARK = "▁"
 
-_CHUNK_BYTES = 2**22
+_ENCODED_AT_ONCE = 2**21
 _DECODED_AT_ONCE = 2**18
 _MAX_REMEMBERED_BYTES = 2**25
 _STRETCHES_PER_LINE = 32
 _UTF_32 = "utf-32-le"
+# Normalizing neither changes nor joins digits and these Latin, Cyrillic and Chinese letters.
+_PLAIN = "0-9a-zа-я一-龥"
+_BETWEEN_PLAIN = re.compile(f"(?<=[{_PLAIN}])(?= ?[{_PLAIN}])")
 
 
 def encode_pieces(documents: DataFrame, model: "PieceModel", add_end: bool = True) -> DataFrame:
     """Each row's `doc_id` and the `ids` of its whole text, exactly as the library gives them without sampling.
 
     Null is the empty text, which has only the end id, and bytes that aren't UTF-8 count as U+FFFD. Every row gives
-    one row, whatever its id, and an empty table gives none. Nothing is shuffled. A task works on 4 MB of text at a
-    time; a longer text stays whole and takes about 20 bytes for each of its characters.
+    one row, whatever its id, and an empty table gives none. Nothing is shuffled. A very long text is encoded in
+    windows that end where no merge can cross, so working memory grows only with the longest run without such a place.
     """
     encode = partial(_encode, model=model, add_end=add_end)
     return documents.select(doc_id(), whole_text()).mapInArrow(encode, "doc_id bigint, ids array<int>")
@@ -49,7 +53,7 @@ def decode_pieces(encoded: DataFrame, model: "PieceModel") -> DataFrame:
     """The rows with the `text` that their `ids` spell, in place of any column of that name.
 
     As in the library, control ids spell nothing and a byte that is part of no character is U+FFFD. A null list is the
-    empty text. An id that is null or not in the vocabulary fails the job.
+    empty text. An id that is null or not in the vocabulary fails the job. A very long list is decoded in windows.
     """
 
     def decode(ids: pa.Array) -> pa.Array:
@@ -62,7 +66,7 @@ def decode_pieces(encoded: DataFrame, model: "PieceModel") -> DataFrame:
 
 def _encode(batches: Batches, model: "PieceModel", add_end: bool) -> Batches:
     for batch in batches:
-        for rows in text_chunks(batch["text"], _CHUNK_BYTES):
+        for rows in text_chunks(batch["text"], _ENCODED_AT_ONCE):
             yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": model.encode(batch["text"][rows], add_end)})
 
 
@@ -118,15 +122,14 @@ class PieceModel:
 
     def encode(self, texts: pa.Array, add_end: bool = False) -> pa.ListArray:
         """The ids of each non-null text."""
-        stretches, first_stretches = self._cut(self._library.normalize(texts.to_pylist()))
-        coded = stretches.dictionary_encode()
-        by_stretch = self._remembered(coded.dictionary).take(coded.indices)
-        ids, bounds = by_stretch.values.to_numpy(), by_stretch.offsets.to_numpy()[first_stretches]
-        if self.byte_ids is None:
-            # Unknown characters in a row share one id.
-            unknown = ids == self._library.unk_id()
-            repeats = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, bounds)
-            ids, bounds = np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
+        if len(texts) == 1:
+            *opening, _ = self._library.encode(self.fence)
+            first, *others = [self._encoded([window])[0] for window in self._windows(texts[0].as_py())]
+            windows = [first, *(ids[len(opening) + 1 :] for ids in others)]
+            ids = np.concatenate([*(ids[:-1] for ids in windows[:-1]), windows[-1]])
+            bounds = np.array([0, len(ids)])
+        else:
+            ids, bounds = self._encoded(texts.to_pylist())
         if add_end:
             return lists_of(np.insert(ids, bounds[1:], self._library.eos_id()), np.diff(bounds) + 1)
         return lists_of(ids, np.diff(bounds))
@@ -136,6 +139,42 @@ class PieceModel:
         ids, lengths = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().to_numpy()
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.spellings):
             raise ValueError(f"ids must be from 0 to {len(self.spellings) - 1}")
+        if len(lists) > 1:
+            return pa.array(self._decoded(ids, lengths), pa.string())
+        # A window may end between two ids that each spell whole characters. A fence keeps the next one's first space.
+        whole = (pc.binary_length(self.spellings).to_numpy() > 1) | pc.starts_with(self.spellings, " ").to_numpy(False)
+        may_end = whole[ids[:-1]] & whole[ids[1:]]
+        cuts = {at + may_end[at:].argmax() for at in range(_DECODED_AT_ONCE, len(may_end), _DECODED_AT_ONCE)}
+        first, *others = np.split(ids, sorted(cut + 1 for cut in cuts if may_end[cut]))
+        fenced = (np.append(self._library.piece_to_id(self.fence), window) for window in others)
+        first, *others = (self._decoded(window, np.array([len(window)]))[0] for window in chain([first], fenced))
+        return pa.array([first + "".join(text[1:] for text in others)])
+
+    def _windows(self, text: str) -> Iterator[str]:
+        """The text in parts that encode as they do in the whole, with a fence at each end where it was cut."""
+        start, opening, wanted = 0, "", _ENCODED_AT_ONCE
+        while place := _BETWEEN_PLAIN.search(text, wanted):
+            cut, pair = place.start(), text[place.start() - 1 : place.start() + 1].replace(" ", SPACE_MARK)
+            wanted = cut + 1
+            if pair not in self.neighbours and self._library.piece_to_id(pair[0]) != self._library.unk_id():
+                yield opening + text[start:cut] + self.fence
+                start, opening, wanted = cut, self.fence, cut + _ENCODED_AT_ONCE
+        yield opening + text[start:]
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text begins and the last one ends."""
+        stretches, first_stretches = self._cut(self._library.normalize(texts))
+        coded = stretches.dictionary_encode()
+        by_stretch = self._remembered(coded.dictionary).take(coded.indices)
+        ids, bounds = by_stretch.values.to_numpy(), by_stretch.offsets.to_numpy()[first_stretches]
+        if self.byte_ids is None:
+            # Unknown characters in a row share one id.
+            unknown = ids == self._library.unk_id()
+            repeats = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, bounds)
+            ids, bounds = np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
+        return ids, bounds
+
+    def _decoded(self, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
         starts, forms, silent = starts_of(lengths), ids.astype(np.int64), self._is_silent[ids]
         spoken = np.append(np.flatnonzero(~silent), len(ids))
         forms[np.flatnonzero(silent[:-1]) + 1] += len(self.spellings)
@@ -147,7 +186,7 @@ class PieceModel:
             expected = self._library.decode([part.tolist() for part in np.split(ids, starts[1:])], num_threads=1)
             if texts != expected:
                 raise ValueError("the sentencepiece library decodes some ids otherwise")
-        return pa.array(texts, pa.string())
+        return texts
 
     def __getstate__(self) -> dict:
         """What is derived on first use isn't sent along."""
