@@ -98,7 +98,7 @@ def build_manifest(
     leaves = materialize(documents.select(doc_id(), tree, leaf_hash(fields).alias("hash")))
     forest = _Forest.over(leaves, ["doc_id", "hash"], fanout, block_levels)
 
-    subroots = forest.roots.select(F.lit(0).alias("tree"), F.col("tree").alias("subtree"), "hash")
+    subroots = materialize(forest.roots.select(F.lit(0).alias("tree"), F.col("tree").alias("subtree"), "hash"))
     top = _Forest.over(subroots, ["subtree"], fanout, block_levels)
     summit = top.roots.select("tree", F.col("hash").alias("root"), F.array().cast(PROOF).alias("proof"))
     crowns = top.with_proofs(top.leaves, summit).selectExpr("subtree AS tree", "hash AS subroot", "root", "proof")
@@ -137,14 +137,14 @@ class _Forest:
         return self.tiers[-1]
 
     def with_proofs(self, places: DataFrame, crowns: DataFrame, tier: int = 0) -> DataFrame:
-        """Rows that name a node of a tier, with the columns of its tree in `crowns` and the way up before that `proof`."""
+        """Rows that name nodes of a tier, with their trees' `crowns`, whose `proof` then begins at the node."""
         if tier == len(self.levels):
             return join_skewed(places, crowns, "tree", "left")
         span = self.fanout ** self.levels[tier]
         above = self.with_proofs(self.tiers[tier + 1].select("tree", "position"), crowns, tier + 1)
         # Blocks are far larger than Spark estimates from their nodes, so they must never be broadcast.
-        blocks = _blocks(self.tiers[tier], self.fanout, self.levels[tier]).select("tree", "block", "below").hint("merge")
-        blocks = blocks.join(above.withColumnRenamed("position", "block"), ["tree", "block"]).hint("merge")
+        blocks = _blocks(self.tiers[tier], self.fanout, self.levels[tier]).select("tree", "block", "below")
+        blocks = blocks.hint("merge").join(above.withColumnRenamed("position", "block"), ["tree", "block"]).hint("merge")
         found = join_salted(places.withColumn("block", _quotient("position", span)), blocks, ["tree", "block"], "left")
         in_block = F.get("below", (F.col("position") % span).cast("int"))
         return found.withColumn("proof", F.concat(in_block, "proof")).drop("block", "below")
