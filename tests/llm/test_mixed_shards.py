@@ -33,7 +33,8 @@ def test_a_stored_shard_holds_each_source_near_its_quota_and_weight(spark, tmp_p
 
 
 def test_odd_rows(spark, tmp_path):
-    rows = [(None, "one", None, None)] * 3 + [(1, None, None, "a"), (2, "", None, "b"), (3, "long " * 50_000, None, "b")]
+    rows = [(1, None, None, "a"), (2, "", None, "b"), (3, "long " * 50_000, None, "b")]
+    rows += [(None, "one", None, None)] * 3
     write_shards(table(spark, rows, DOCUMENTS), str(tmp_path), shard_blocks=100)
     listed = spark.read.parquet(str(tmp_path / "shards")).where("shard BETWEEN 0 AND 31").drop("shard")
     assert_rows(listed, [(None, None, 1)] * 3 + [(1, "a", 0), (2, "b", 0), (3, "b", 50_000)])

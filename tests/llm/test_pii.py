@@ -193,12 +193,12 @@ def test_held_out_accuracy_rests_on_the_skip_edges(spark, corpus, model):
 
 
 @pytest.mark.parametrize(("written", "least"), [(WORKED_ON, 0.85), (KEPT_ASIDE, 0.75)], ids=["worked on", "kept aside"])
-def test_accuracy_on_texts_written_by_hand(spark, model, written, least):
+def test_accuracy_on_texts_written_by_hand(spark, model, record_property, written, least):
     texts, marked = zip(*cases(written))
     truth = {(row, *span) for row, spans in enumerate(marked) for span in spans}
     found = rows_of(find_pii(table(spark, enumerate(texts)), model))
     added = {(row, *span.values())[:4] for row, spans in found for span in spans if not span["by_pattern"]}
-    print(f"{len(added & truth)} right of {len(added)} found and {len(truth)} marked")
+    record_property("right, found, marked", (len(added & truth), len(added), len(truth)))
     assert len(added & truth) >= least * max(len(added), len(truth))
 
 

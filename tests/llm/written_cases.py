@@ -1,4 +1,4 @@
-"""Texts written by hand, with [names] and {phone numbers} marked. All people and numbers are made up for the tests.
+"""Texts written by hand, with [names] and {phone numbers} marked. All are made up for the tests.
 
 `WORKED_ON` was looked at while the model was designed. `KEPT_ASIDE` is only for measuring: never change the model, its
 lexicon or its grammar to suit one of those texts.

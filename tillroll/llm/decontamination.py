@@ -212,7 +212,7 @@ class _ItemIndex:
                 yield pa.record_batch([list(column) for column in zip(*found)], schema=_FINDINGS)
 
     def _candidates(self, parts: Iterable[Sequence[str]], count: int) -> dict[tuple[int, int], list[int]]:
-        """The items that may be in each text, by the text's number and the shingle width. A part has a piece of each."""
+        """The items that may be in each text, by its number and the shingle width. A part has a piece of each."""
         shared: dict[tuple[int, int], np.ndarray] = {}
         text_sizes = np.zeros(count, np.int64)
         for hashes, owners in map(_hashed_words, parts):

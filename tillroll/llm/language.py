@@ -121,7 +121,8 @@ def keep_typical(documents: DataFrame, profiles: LanguageProfiles, share: float
     if not profiles.languages:
         return keep_identified(documents, profiles)
     key, nearest = row_key("text").alias("key"), profiles.nearest(whole_text()).alias("nearest")
-    scores = materialize(documents.select(key, F.col("lang").cast("string"), nearest).select("key", "lang", "nearest.*"))
+    scored = documents.select(key, F.col("lang").cast("string"), nearest)
+    scores = materialize(scored.select("key", "lang", "nearest.*"))
     learned = F.col("lang").isin([str(language) for language in profiles.languages])
     # Rounding leaves about a thousand distinct scores to count per language, however many rows it has.
     limit = (share * F.median(F.round("score", 3))).alias("limit")

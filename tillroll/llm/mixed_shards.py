@@ -20,7 +20,9 @@ from tillroll.sources.folders import child, materialize
 _QUOTAS_FOLDER, _SHARDS_FOLDER = "quotas", "shards"
 
 
-def write_shards(mixed: DataFrame, folder: str, block_words: int = 16, shard_blocks: int = 2**20, seed: int = 42) -> None:
+def write_shards(
+    mixed: DataFrame, folder: str, block_words: int = 16, shard_blocks: int = 2**20, seed: int = 42
+) -> None:
     """Deal every row of a mix, repeats included, to a shard of about `shard_blocks` blocks of words.
 
     Stores `quotas` (`shard`, `source`, `words`) and `shards` (`shard`, `doc_id`, `source`, `size`) in the folder. A

@@ -21,7 +21,7 @@ from tillroll.llm.documents import bounded_sample, doc_id, whole_text
 from tillroll.llm.lexicon import Lexicon
 from tillroll.llm.message_passing import softmax
 from tillroll.llm.patterns import Rule
-from tillroll.llm.skip_chain import FREE, Graph, Mentions, RandomField
+from tillroll.llm.skip_chain import FREE, Graph, RandomField
 from tillroll.llm.word_features import CHAIN_TYPES, PARTED, Span, Words
 
 
@@ -157,7 +157,7 @@ def _spans_by_pieces(
         leads, places = leads[best], places[best]
     for own, first, reading in pieces():
         unseen = (places < first) | (places >= own.stop + _MARGIN_CHARS)
-        elsewhere: Mentions = leads[unseen & np.isin(leads.families, reading.graph.families)]
+        elsewhere = leads[unseen & np.isin(leads.families, reading.graph.families)]
         for row, kind, start, end in reading.spans(model.field.beliefs(reading.graph, elsewhere), confidence):
             if first + start in own:
                 yield row, kind, first + start, first + end
@@ -202,6 +202,6 @@ class _Reading:
         first, last = personal[opening[sure]], personal[(opening + length - 1)[sure]]
         # An area code in brackets begins with its bracket.
         bracketed = (words.points[words.starts[first] - 1] == ord("(")) & (words.points[words.ends[first]] == ord(")"))
-        rows = words.owners[first]
-        bounds = np.stack([words.starts[first] - (bracketed & (last > first)), words.ends[last]]) - words.text_starts[rows]
+        rows, starts = words.owners[first], words.starts[first] - (bracketed & (last > first))
+        bounds = np.stack([starts, words.ends[last]]) - words.text_starts[rows]
         return list(zip(rows.tolist(), np.take(_LEARNED, labels[opening[sure]]).tolist(), *bounds.tolist()))

@@ -45,8 +45,14 @@ TELLING_PHRASES = (
     "[determiner] [role], {},",
 )
 # What stands in these is a name if it also looks like one.
-HINTING_PHRASES = ("{} [act]", "<|[word], >[act] {}", "<[act]|[Act]> <by|with|to> {}", "{}, ##,", "{}, [determiner] [role]")
-BARE_PHRASES = ("{}", "{}", "{}", "[function] {} [word]", "{},", "{}.", "[word]. {}", "\n{}", "{}'s", "({})", "{} [act]")
+HINTING_PHRASES = (
+    "{} [act]",
+    "<|[word], >[act] {}",
+    "<[act]|[Act]> <by|with|to> {}",
+    "{}, ##,",
+    "{}, [determiner] [role]",
+)
+BARE_PHRASES = (*["{}"] * 3, "[function] {} [word]", "{},", "{}.", "[word]. {}", "\n{}", "{}'s", "({})", "{} [act]")
 # The same words with nobody in them.
 EMPTY_PHRASES = (
     "\n[Greeting] <[Role]|[Word]|[Word] [Role]|[Word] [Word]|[word]|[Determiner]|Sir or Madam|Sir><,|,\n|!>",
@@ -78,11 +84,21 @@ DIALLING_PHRASES = (
     "<[dialling]|[Dialling]> <number|no.><:|| is> {}",
     "[determiner] [dialling] is {}",
 )
+COUNTING_PHRASE = "<[word]|[Word]><| number| no.| [function]><:|| is| [function]> {}"
 # Only their context tells whether ambiguous numbers are phone numbers.
-AMBIGUOUS_NUMBERS = ("###-####", "### ### ####", "0### ######", "0#### ######", "0## #### ####", "0## #######", "#" * 10)
+AMBIGUOUS_NUMBERS = (
+    "###-####",
+    "### ### ####",
+    "0### ######",
+    "0#### ######",
+    "0## #### ####",
+    "0## #######",
+    "#" * 10,
+)
 PHONE_NUMBERS = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", *AMBIGUOUS_NUMBERS)
 OTHER_NUMBERS = ("#", "##", "###", "####", "#.#", "####-##-##", "######", "#" * 16, "#.#.###", "###-###", "##/##/####")
 FAMILY_NAMES = ("<O'|Mc|D'>[Thing]", "<van|von|de|van der|de la|[particle]> [Thing]", "[Thing]-<[Thing]|[Family]>")
+NAMES_OF_THINGS = ("[Thing]", "[Thing] [Thing]", "<[Thing]|[Thing]|[Family]|[Family]|[Given]>")
 
 _EXAMPLES = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -169,7 +185,7 @@ class _Writer:
             dialled = ("{}", f"+{prefix} {phone}", "phone")
         grouped = self.chance.choice(".,- /").join(["<#|#|##|###|####>"] * self.chance.randint(2, 5))
         others = [self._drawn(*AMBIGUOUS_NUMBERS), self._drawn(*OTHER_NUMBERS, prefix, *[grouped] * 8)]
-        counted = ("<[word]|[Word]><| number| no.| [function]><:|| is| [function]> {}", self._drawn(*AMBIGUOUS_NUMBERS), None)
+        counted = (COUNTING_PHRASE, self._drawn(*AMBIGUOUS_NUMBERS), None)
         return [
             *(dialled, *self._bare([phone], "phone"), counted),
             *(mention for number in others for mention in self._bare([number], None)),
@@ -185,7 +201,7 @@ class _Writer:
         address = [("{}", self._drawn(f"{mailbox}<|.##>@{domain}.example"), "email")]
         return [
             *self._bare(self.chance.choice([[f"{first} {second}", second], [second, second, f"{second}s"]]), None),
-            *self._bare([self._drawn("[Thing]", "[Thing] [Thing]", "<[Thing]|[Thing]|[Family]|[Family]|[Given]>")], None),
+            *self._bare([self._drawn(*NAMES_OF_THINGS)], None),
             *self._bare([self._drawn("[Thing]")], None),
             *self._twins(second, None),
             *((phrase, "", None) for phrase in self.chance.choices(EMPTY_PHRASES, k=10)),

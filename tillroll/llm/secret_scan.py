@@ -5,8 +5,8 @@ with, and what they found, also if that was nothing. A run scans only the pairs
 the findings back to every path and version. So copies, renames and unchanged files cost one hash, and editing a rule
 reruns that rule alone. The ledger holds positions, never the secrets.
 
-Each run adds a folder to the ledger. When there are many, they are merged to begin a new generation, so a run reads only
-a few however long the history is. Earlier generations are no longer used and may be removed.
+Each run adds a folder to the ledger. When there are many, they are merged to begin a new generation, so a run reads
+only a few however long the history is. Earlier generations are no longer used and may be removed.
 """
 
 import hashlib

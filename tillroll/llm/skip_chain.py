@@ -5,10 +5,10 @@ Every word is a node, and chain edges join it to its neighbours. The words of a
 spelled alike or nearly so, each have a spoke to a hub, which is a node with a label of its own. That takes one edge per
 mention instead of one per pair. All edges of a type share one potential, and marginals come from `message_passing`.
 
-Mentions aren't independent witnesses, so a family gets one vote however large it is. A spoke's potential is divided by
-what its mention would tell the hub, but for the mention's share of that vote, which goes by its squared odds of being an
-entity. A chain edge's potential is scaled down by the size of its words' hubs. So one telling mention outweighs a
-thousand bare ones, and no phrase becomes an entity merely by being repeated. The last label stands for no entity.
+Mentions aren't independent witnesses, so a family gets one vote however large it is, shared by its mentions' squared
+odds of being an entity. A spoke's potential is divided by what its mention would tell the hub beyond that share, and a
+chain edge's potential is scaled down by the size of its words' hubs. So one telling mention outweighs a thousand bare
+ones, and no phrase becomes an entity merely by being repeated. The last label stands for no entity.
 """
 
 from collections.abc import Sequence
@@ -188,7 +188,8 @@ class RandomField:
 
     def _weight_gradients(self, graph: Graph, columns: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Observed less expected counts of the features, with every word by itself."""
-        errors, gradients = self._sure(labels) - softmax(self._scores(columns, graph.known)), np.zeros_like(self.weights)
+        errors = self._sure(labels) - softmax(self._scores(columns, graph.known))
+        gradients = np.zeros_like(self.weights)
         for gradient, error in zip(gradients[:-1], errors):
             gradient[:-1] = np.bincount(columns.ravel(), np.tile(error, len(columns)), len(gradient))[:-1]
         return [gradients]
