@@ -72,24 +72,27 @@ def ingredient_usage(
     dispatches = delivered(runner_orders).select("order_id").hint("merge")
     lines = customer_orders.select("order_id", "pizza_id", *CHANGE_LISTS)
     if hot := find_hot_keys(lines, ["order_id"]):
-        changes = _gathered_changes(lines.where(~hot.holds_row()), dispatches).unionByName(
+        changes = _gathered_changes(lines.where(~hot.holds_row()), dispatches, pizza_recipes).unionByName(
             _counted_changes(lines.where(hot.holds_row()), dispatches, toppings)
         )
     else:
-        changes = _gathered_changes(lines, dispatches)
+        changes = _gathered_changes(lines, dispatches, pizza_recipes)
     totals = changes.groupBy("pizza_id", "change").agg(*[F.sum(name).alias(name) for name in ("excluded", "added")])
     counted = F.when(F.col("change") == F.col("token"), F.col("added")).otherwise(F.col("excluded"))
     quantities = totals.join(toppings, "pizza_id").groupBy("topping_id").agg(F.sum(counted).alias("quantity"))
     return _most_used_first(quantities.where(F.col("quantity") > 0), pizza_toppings)
 
 
-def _gathered_changes(lines: DataFrame, dispatches: DataFrame) -> DataFrame:
+def _gathered_changes(lines: DataFrame, dispatches: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
     """For ordinary orders: each `pizza_id` and `change` token, with the lines for which it is `excluded` or `added`.
 
-    Lines are shuffled once, as they are, and their lists become rows only on the way into the final totals.
+    Lines are shuffled once, as they are, and their lists become rows only on the way into the final totals. Pizzas
+    without a recipe are left out, which bounds how often an order's tokens are repeated.
     """
     joined = [F.when(F.count(name) > 0, F.concat_ws(",", F.collect_list(name))).alias(name) for name in CHANGE_LISTS]
-    orders = lines.join(dispatches, "order_id").groupBy("order_id").agg(F.collect_list("pizza_id").alias("all"), *joined)
+    recipes = pizza_recipes.select("pizza_id", F.col("pizza_id").alias("recipe_id"))
+    kept = join_skewed(lines.join(dispatches, "order_id"), recipes, "pizza_id", "left", sample_from=lines)
+    orders = kept.groupBy("order_id").agg(F.collect_list("recipe_id").alias("all"), *joined)
     count = F.size("all") - F.size(F.array_remove("all", F.col("pizza_id")))
     items = F.posexplode(list_items(F.concat_ws(",", "exclusions", "extras"))).alias("position", "item")
     is_exclusion = F.col("position") < F.col("exclusion_count")
@@ -116,10 +119,11 @@ def _counted_changes(lines: DataFrame, dispatches: DataFrame, toppings: DataFram
     pizzas = known_pizzas.groupBy("order_id", "pizza_id").count().join(dispatches, "order_id")
     entries = _entries(lines, ["order_id"], *[F.coalesce(list_items(name), F.array()) for name in CHANGE_LISTS])
     recipe_tokens = toppings.select(F.col("token").alias("entry"), F.col("token").alias("change")).distinct()
+    role = F.col("role")
     tokens = (
         join_skewed(entries.withColumn("entry", F.trim("entry")), recipe_tokens, "entry", "left")
         .groupBy("order_id", "change")
-        .agg(F.count_if(F.col("role") == _EXCLUDED).alias("excluded"), F.count_if(F.col("role") == _ADDED).alias("added"))
+        .agg(F.count_if(role == _EXCLUDED).alias("excluded"), F.count_if(role == _ADDED).alias("added"))
     )
     weighted = [(F.col("count") * F.col(name)).alias(name) for name in ("excluded", "added")]
     return pizzas.join(tokens, "order_id").select("pizza_id", "change", *weighted)
