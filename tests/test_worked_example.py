@@ -244,7 +244,7 @@ def test_uplift_over_one_week_each_way(spark, worked_dir):
 
 
 def test_shifts_outlast_midnight_and_inner_rides_and_a_late_ride_joins_two(spark, tmp_path):
-    """The second ride lies within the first. The third starts exactly an hour after that ends, the fourth just later."""
+    """The second ride lies within the first. The third follows a break of an hour, the fourth one just longer."""
     rides = [
         (1, 7, at("01-01 23:00"), Decimal("10.0"), 120),
         (2, 7, at("01-01 23:10"), None, 10),

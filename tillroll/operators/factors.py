@@ -29,7 +29,7 @@ _PAIRS_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Stored `users` (`user`, `features`, the numbers of the items `had`) and `items` (`item`, `number`, `features`)."""
+    """Stored `users` (`user`, `features`, numbers of the items `had`) and `items` (`item`, `number`, `features`)."""
 
     users: DataFrame
     items: DataFrame
@@ -69,15 +69,16 @@ class FactorModel:
         return cls(materialize(users), materialize(items), rank)
 
     def best_new_items(self, places: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
-        """Each `user`'s best `item` by `place` from 1, among all that they haven't had. Items without features are last.
+        """Each `user`'s best `item` by `place` from 1, among all that they haven't had.
 
         Every item is scored for every user, by matrix products against one block of items at a time, but only the
-        best so far leave a task. Ties go to the lowest id.
+        best so far leave a task. Items without features come last, and ties go to the lowest id.
         """
-        best = self.users.withColumns({"items": F.array().cast("array<bigint>"), "scores": F.array().cast("array<double>")})
+        none_yet = {"items": F.array().cast("array<bigint>"), "scores": F.array().cast("array<double>")}
+        best = self.users.withColumns(none_yet)
         for first in range(0, self.items.count(), block_items):
-            block = self.items.where(F.col("number").between(first, first + block_items - 1)).toArrow().sort_by("number")
-            improve = partial(_improve, block=block, rank=self.rank, places=places)
+            block = self.items.where(F.col("number").between(first, first + block_items - 1)).toArrow()
+            improve = partial(_improve, block=block.sort_by("number"), rank=self.rank, places=places)
             best = (materialize(best) if first else best).mapInArrow(improve, best.schema.toNullable())
         placed = best.select("user", F.posexplode("items").alias("place", "item"))
         return placed.withColumn("place", F.col("place") + 1)

@@ -10,10 +10,10 @@ from tillroll.sources.folders import materialize
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's `median` of the non-null values, and its `highest` one. Of an even number, the middle two are averaged.
+    """Each key's `median` of the non-null values, and its `highest` one.
 
-    Equal values are counted before the shuffle, and the counts of a hot key are then added up in slices. Null is a
-    key like any other, and a key without values has no row. Decimals stay exact.
+    Equal values are counted before the shuffle, and the counts of a hot key are then added up in slices. Of an even
+    number, the middle two are averaged, exactly if they are decimals. Null is a key; one without values has no row.
     """
     counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count")))
     count, through, total = F.col("_count"), F.col("_through"), F.col("_total")

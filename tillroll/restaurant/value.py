@@ -51,7 +51,8 @@ def customer_value_forecast(purchases: DataFrame, menu: DataFrame, cutoff: date
     mean_bill = bills.first()[0] or 1.0
 
     first_quarter, as_of = F.col("history")[0]["quarter"], F.col("as_of")
-    earlier = customers.where(first_quarter < -1).withColumn("as_of", F.explode(F.sequence(first_quarter + 1, F.lit(-1))))
+    earlier = customers.where(first_quarter < -1)
+    earlier = earlier.withColumn("as_of", F.explode(F.sequence(first_quarter + 1, F.lit(-1))))
     spent = F.get(F.filter("history", lambda entry: entry["quarter"] == as_of), 0)["amount"]
     snapshots = _habits(earlier, cutoff, mean_bill).groupBy("regularity", "absence").agg(
         F.sum(F.pow(DECAY, -1 - as_of) * F.col("pace")).alias("pace"),
@@ -88,5 +89,6 @@ def _habits(customers: DataFrame, cutoff: date, mean_bill: float) -> DataFrame:
     bill = (faded("amount") + PRIOR_VISITS * mean_bill) / (faded("visits") + PRIOR_VISITS)
     visits = F.aggregate(known, F.lit(0.0), lambda total, entry: total + entry["visits"])
     weeks_away = F.datediff(start, F.element_at(known, -1)["last_visit"]) / 7
-    habits = {"pace": visit_rate * bill, "regularity": F.floor(F.log2(visits)), "absence": F.floor(F.log2(1 + weeks_away))}
-    return customers.withColumn("known", F.filter("history", lambda entry: entry["quarter"] < as_of)).withColumns(habits)
+    return customers.withColumn("known", F.filter("history", lambda entry: entry["quarter"] < as_of)).withColumns(
+        {"pace": visit_rate * bill, "regularity": F.floor(F.log2(visits)), "absence": F.floor(F.log2(1 + weeks_away))}
+    )

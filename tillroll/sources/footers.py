@@ -24,6 +24,8 @@ from tillroll.sources import folders
 from tillroll.sources.files import open_file
 
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+# Where Spark notes the value of a column in files that were written before the column was added.
+_DEFAULT_KEY = "EXISTS_DEFAULT"
 # For each type, a value that lies beyond those of real rows, so that a file's statistics rule it out.
 _OUTLANDISH_VALUES = {
     "byte": "-113",
@@ -88,7 +90,10 @@ def _footer_digest(path: str, names: Collection[str]) -> str | None:
 
 
 def _of_another_type(spark: SparkSession, table: str, fields: Sequence[StructField]) -> Iterator[str]:
-    """The files that hold a field in another type. One job clears the table; only if it doesn't are they halved."""
+    """The files that hold a field in another type. One job clears the table; only if it doesn't are they halved.
+
+    Files that disagree on the type of an undeclared column can't be merged either, and are halved until they are apart.
+    """
 
     def halve(files: Sequence[str]) -> Iterator[str]:
         if len(files) == 1:
@@ -123,7 +128,7 @@ def _lacking_a_column(spark: SparkSession, table: str, fields: Sequence[StructFi
         field.name: f"CAST('{_OUTLANDISH_VALUES[field.dataType.typeName()]}' AS {field.dataType.simpleString()})"
         for field in fields
     }
-    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": defaults[field.name]}) for field in fields]
+    marked = [StructField(field.name, field.dataType, True, {_DEFAULT_KEY: defaults[field.name]}) for field in fields]
     rows = spark.read.schema(StructType(marked)).option("recursiveFileLookup", True).parquet(table)
     times = [field.name for field in fields if isinstance(field.dataType, TimestampNTZType)]
     probes = [

@@ -9,7 +9,7 @@ from tillroll.subscriptions.journeys import complete_changes
 
 
 def time_to_plan(subscriptions: DataFrame) -> DataFrame:
-    """For each plan and each number of days since signing up on which somebody first took it: the share who had by then.
+    """For each plan and each day since signing up on which somebody first took it: the share who had by then.
 
     A customer signs up with their earliest change and is followed, also after leaving, until anyone's latest. The
     Kaplan-Meier estimate counts recent sign-ups only for as long as they were followed, where a plain share would take

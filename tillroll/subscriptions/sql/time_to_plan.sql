@@ -5,7 +5,8 @@ WITH changes AS (
     SELECT plan_name, taken IS NOT NULL AS took, coalesce(taken, (SELECT max(day) FROM changes)) - signup AS days
     FROM (SELECT customer_id, min(day) AS signup FROM changes GROUP BY ALL)
     CROSS JOIN (SELECT DISTINCT plan_name FROM changes)
-    LEFT JOIN (SELECT customer_id, plan_name, min(day) AS taken FROM changes GROUP BY ALL) USING (customer_id, plan_name)
+    LEFT JOIN (SELECT customer_id, plan_name, min(day) AS taken FROM changes GROUP BY ALL)
+        USING (customer_id, plan_name)
 ), daily AS (
     SELECT plan_name, days, count(*) FILTER (took) AS reached,
            sum(count(*)) OVER (PARTITION BY plan_name ORDER BY days DESC)::BIGINT AS at_risk
