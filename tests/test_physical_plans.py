@@ -56,11 +56,13 @@ def test_number_of_shuffles(spark, sample_dir, name, shuffles):
     assert len(re.findall(r"Exchange \w+[pP]artitioning", plan)) == shuffles
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("ingredient_usage", 2), ("ingredient_lists", 2)])
-def test_ingredients_take_one_scan_and_few_shuffles_of_orders(spark, sample_dir, name, shuffles):
+@pytest.mark.parametrize(("name", "scans", "shuffles"), [("ingredient_usage", 2, 3), ("ingredient_lists", 1, 2)])
+def test_ingredients_read_only_the_key_twice_and_take_few_shuffles_of_orders(spark, sample_dir, name, scans, shuffles):
     with overridden(spark, ONLY_LOOKUPS_BROADCAST | FULL_PLAN_TEXT):
         plan = plan_of(QUERIES[name](spark, sample_dir))
-    assert plan.count("/customer_orders.parquet") == 1
+    schemas = re.findall(r"/customer_orders.parquet.*ReadSchema: (.*)", plan)
+    columns = re.findall(r"\b(?!order_id)(\w+):", " ".join(schemas))
+    assert len(schemas) == scans and len(columns) == len(set(columns))
     assert len(re.findall(r"Exchange \w+partitioning\(order_id", plan)) == shuffles
 
 

@@ -72,34 +72,32 @@ def ingredient_usage(
     dispatches = delivered(runner_orders).select("order_id").hint("merge")
     lines = customer_orders.select("order_id", "pizza_id", *CHANGE_LISTS)
     if hot := find_hot_keys(lines, ["order_id"]):
-        changes = _gathered_changes(lines.where(~hot.holds_row()), dispatches, pizza_recipes).unionByName(
+        changes = _listed_changes(lines.where(~hot.holds_row()), dispatches, pizza_recipes).unionByName(
             _counted_changes(lines.where(hot.holds_row()), dispatches, toppings)
         )
     else:
-        changes = _gathered_changes(lines, dispatches, pizza_recipes)
+        changes = _listed_changes(lines, dispatches, pizza_recipes)
     totals = changes.groupBy("pizza_id", "change").agg(*[F.sum(name).alias(name) for name in ("excluded", "added")])
     counted = F.when(F.col("change") == F.col("token"), F.col("added")).otherwise(F.col("excluded"))
     quantities = totals.join(toppings, "pizza_id").groupBy("topping_id").agg(F.sum(counted).alias("quantity"))
     return _most_used_first(quantities.where(F.col("quantity") > 0), pizza_toppings)
 
 
-def _gathered_changes(lines: DataFrame, dispatches: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
+def _listed_changes(lines: DataFrame, dispatches: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
     """For ordinary orders: each `pizza_id` and `change` token, with the lines for which it is `excluded` or `added`.
 
-    Lines are shuffled once, as they are, and their lists become rows only on the way into the final totals. Pizzas
-    without a recipe are left out, which bounds how often an order's tokens are repeated.
+    Each column of the lines is shuffled once, as it is, and counting pizzas then needs no shuffle of its own. Lists
+    become rows only on the way into the totals. Pizzas without a recipe go first, which bounds how often they do.
     """
-    joined = [F.when(F.count(name) > 0, F.concat_ws(",", F.collect_list(name))).alias(name) for name in CHANGE_LISTS]
-    recipes = pizza_recipes.select("pizza_id", F.col("pizza_id").alias("recipe_id"))
-    kept = join_skewed(lines.join(dispatches, "order_id"), recipes, "pizza_id", "left", sample_from=lines)
-    orders = kept.groupBy("order_id").agg(F.collect_list("recipe_id").alias("all"), *joined)
-    count = F.size("all") - F.size(F.array_remove("all", F.col("pizza_id")))
+    pizzas = lines.join(dispatches, "order_id").groupBy("order_id", "pizza_id").agg(F.count("*").alias("lines"))
+    pizzas = join_skewed(pizzas, pizza_recipes.select("pizza_id"), "pizza_id", sample_from=lines)
+    changed = lines.where(not_null("exclusions") | (F.col("extras") != "")).drop("pizza_id")
     items = F.posexplode(list_items(F.concat_ws(",", "exclusions", "extras"))).alias("position", "item")
     is_exclusion = F.col("position") < F.col("exclusion_count")
     return (
-        orders.where(F.col("exclusions").isNotNull() | (F.col("extras") != ""))
-        .withColumn("pizza_id", F.explode(F.array_distinct("all")))
-        .withColumns({"lines": count.cast("bigint"), "exclusion_count": item_count("exclusions")})
+        changed.withColumn("exclusion_count", item_count("exclusions"))
+        .hint("merge")
+        .join(pizzas.hint("merge"), "order_id")
         .select("pizza_id", "lines", "exclusion_count", items)
         .select(
             "pizza_id",
