@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import prose, stored_rows, table, with_clashes
 from tests.support import assert_rows, rows_of
-from tillroll.llm import alignment, queries
+from tillroll.llm import alignment, fragments, queries
 from tillroll.llm.alignment import TokenizerPair, align, count_pairs, score_links, token_groups
-from tillroll.llm.fragments import NOTHING, Fragment
+from tillroll.llm.fragments import NOTHING, Fragment, decimal_ids
 from tillroll.llm.pieces import PIECE_FILE
 from tillroll.llm.tokenizing import default_tokenizer_file
 
@@ -89,7 +89,7 @@ def test_a_fragment_is_an_open_prefix_closed_groups_and_an_open_suffix():
     uncut = Fragment.of(np.full(254, 5), np.arange(8, 262), np.array([14]), np.array([262]))
     last = Fragment.of(np.array([6]), np.array([263]), np.array([15]), np.array([263]))
     whole = sum((Fragment.unpacked(part.packed()) for part in (first, uncut, last)), NOTHING)
-    assert whole.written() == f"1,2|11;3|12,13;4,{'5,' * 254}6|14,15"
+    assert whole.written(decimal_ids(16)).decode() == f"1,2|11;3|12,13;4,{'5,' * 254}6|14,15"
 
 
 def test_texts_cut_into_many_ranges_give_the_groups_of_whole_texts(spark, pair, monkeypatch):
@@ -118,7 +118,8 @@ def test_pairs_that_are_not_sent_to_the_tasks_are_joined(spark, pair):
     assert_rows(score_links(aligned, counts, pair, max_sent_pairs=20).drop("row"), expected)
 
 
-def test_odd_rows(spark, tmp_path):
+def test_odd_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fragments, "GROUPS_AT_ONCE", 1_000)
     long = prose(random.Random(3), 40_000)
     rows = [(1, None), (2, ""), (3, " "), (4, "a▁b"), (None, "twice"), (None, "twice"), (5, long), (5, long)]
     with_clashes(table(spark, rows)).selectExpr("*", "1 AS row").write.parquet(str(tmp_path / "documents.parquet"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.arrays import Batches, lists_of, text_chunks
+from tillroll.llm.arrays import Batches, lists_of, tally, text_chunks
 from tillroll.llm.documents import doc_id, whole_text
 from tillroll.llm.fragments import NOTHING, Fragment
 from tillroll.llm.pieces import SPACE_MARK, PieceModel
@@ -182,7 +182,7 @@ def _ending_within(
 
 
 def _cut(batches: Batches, chunk_bytes: int) -> Batches:
-    """Each range with the `text` around it, from one fresh start to another, which tokenizes as it does in the whole."""
+    """Each range with the `text` around it, between two fresh starts, which tokenizes as it does in the whole."""
     reach = chunk_bytes // 2
     for batch in batches:
         for row, document, text in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
@@ -254,7 +254,8 @@ def _ids_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _linked_pairs(fragment: Fragment, lengths: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """A text's distinct pairs, each as one number, and how many links each has."""
-    return np.unique(_as_pairs(*fragment.links(*lengths)), return_counts=True)
+    counted = (np.unique(_as_pairs(*part.links(*lengths)), return_counts=True) for part in fragment.parts())
+    return reduce(lambda *both: tally(*map(np.concatenate, zip(*both))), counted)
 
 
 def _score(batches: Batches, sent: pa.Table, lengths: tuple[np.ndarray, np.ndarray]) -> Batches:

@@ -6,14 +6,15 @@ with the prefix of the other. That is associative and has an identity, so fragme
 """
 
 import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tillroll.llm.arrays import lists_of
 
+GROUPS_AT_ONCE = 2**18
 # For each of a fragment's arrays: the bytes of one number, and how many numbers there are.
 _HEADER = "<" + "BI" * 4
 
@@ -51,11 +52,25 @@ class Fragment:
         sides = ((self.a_ids, self.a_sizes), (self.b_ids, self.b_sizes))
         return tuple(lists_of(ids.astype(np.int32), sizes[:-1]) for ids, sizes in sides)
 
-    def written(self) -> str:
-        """The groups of a whole text in the form `a1,a2|b1;a3|b2,b3`."""
-        sides = [pc.binary_join(ids.cast(pa.list_(pa.string())), ",") for ids in self.groups()]
-        groups = pc.binary_join_element_wise(*sides, "|")
-        return pc.binary_join(lists_of(groups, np.array([len(groups)])), ";")[0].as_py()
+    def parts(self) -> Iterator["Fragment"]:
+        """A whole text as shorter whole texts, so that work on it needs no more memory however long it is."""
+        a_at = b_at = 0
+        for first in range(0, max(len(self.a_sizes) - 1, 1), GROUPS_AT_ONCE):
+            some = slice(first, first + GROUPS_AT_ONCE)
+            a_sizes, b_sizes = (np.append(sizes[:-1][some], 0) for sizes in (self.a_sizes, self.b_sizes))
+            a_end, b_end = a_at + a_sizes.sum(), b_at + b_sizes.sum()
+            yield Fragment(self.a_ids[a_at:a_end], self.b_ids[b_at:b_end], a_sizes, b_sizes)
+            a_at, b_at = a_end, b_end
+
+    def written(self, decimals: np.ndarray) -> bytes:
+        """The groups of a whole text in the form `a1,a2|b1;a3|b2,b3`, given the `decimal_ids` of both vocabularies."""
+        sizes = np.column_stack([self.a_sizes[:-1], self.b_sizes[:-1]]).ravel().astype(np.int64)
+        from_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
+        cells = np.empty(len(from_b), decimals.dtype)
+        cells[~from_b], cells[from_b] = decimals.take(self.a_ids), decimals.take(self.b_ids)
+        separators, lasts = cells.view("S1")[decimals.itemsize - 1 :: decimals.itemsize], np.cumsum(sizes) - 1
+        separators[:], separators[lasts[::2]], separators[lasts[1::2]] = b",", b"|", b";"
+        return cells.tobytes().translate(None, b"\0")[:-1]
 
     def links(self, a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of every A and B token of a whole text that overlap, given each id's length in bytes."""
@@ -86,6 +101,11 @@ class Fragment:
 NOTHING = Fragment(*np.zeros((2, 0), np.uint8), *np.zeros((2, 1), np.uint8))
 
 
+def decimal_ids(count: int) -> np.ndarray:
+    """So many ids from 0, up to ten million, each as its digits in eight bytes of which the last ones are zero."""
+    return np.arange(count).astype("S8").view(np.uint64)
+
+
 def _sizes(cuts: np.ndarray, count: int) -> np.ndarray:
     bounds = np.concatenate([[0], cuts, [count]])
     return bounds[1:] - bounds[:-1]

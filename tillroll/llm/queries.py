@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import alignment, language, mixing, neighbours, pii, secret_scan, sharding, simhash, token_store
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.documents import doc_id, whole_text
-from tillroll.llm.fragments import Fragment
+from tillroll.llm.fragments import Fragment, decimal_ids
 from tillroll.llm.patterns import Rule, kind_counts, spans_text
 from tillroll.llm.pieces import PIECE_FILE, PieceModel, decode_pieces, encode_pieces
 from tillroll.llm.pii_examples import self_supervised_examples
@@ -105,7 +105,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = alignment.TokenizerPair.load(default_tokenizer_file(), default_tokenizer_file(PIECE_FILE))
     aligned = alignment.align(load_corpus_table(spark, data_dir, "documents"), pair)
     scores = alignment.score_links(aligned, alignment.count_pairs(aligned, pair), pair).drop("doc_id")
-    digest = F.when(F.col("n_groups") > 0, F.arrow_udf(_groups_digests, "string")("groups")).otherwise("")
+    digest = F.when(F.col("n_groups") > 0, _groups_digest(F.col("groups"), pair)).otherwise("")
     digested = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     return digested.join(scores, "row").select(*columns)
@@ -146,6 +146,17 @@ def _span_report(found: DataFrame, base: Column, base_rules: Sequence[Rule]) ->
     )
 
 
-def _groups_digests(packed: pa.Array) -> pa.Array:
-    written = (Fragment.unpacked(groups.as_py()).written() for groups in packed)
-    return pa.array([hashlib.sha256(text.encode()).hexdigest() for text in written], pa.string())
+def _groups_digest(groups: Column, pair: alignment.TokenizerPair) -> Column:
+    """The SHA-256 of packed groups as they are `Fragment.written`."""
+    decimals = decimal_ids(max(map(len, pair.lengths())))
+
+    def digest(packed: bytes) -> str:
+        hashed = hashlib.sha256()
+        for number, part in enumerate(Fragment.unpacked(packed).parts()):
+            hashed.update((b";" if number else b"") + part.written(decimals))
+        return hashed.hexdigest()
+
+    def digests(column: pa.Array) -> pa.Array:
+        return pa.array([digest(packed.as_py()) for packed in column], pa.string())
+
+    return F.arrow_udf(digests, "string")(groups)
