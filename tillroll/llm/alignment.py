@@ -33,7 +33,7 @@ CHUNK_BYTES = 2**16
 # At 17 bytes each, this bounds the counts that are sent to the executors.
 MAX_SENT_PAIRS = 2**20
 
-_BYTES_AT_ONCE = 2**22
+_TEXT_BYTES_AT_ONCE, _PACKED_BYTES_AT_ONCE = 2**20, 2**22
 # A task takes a moment to set its tokenizers up, so it should have at least this many ranges to align.
 _CHUNKS_PER_TASK = 16
 # Both tokenizers begin afresh at a space after a visible ASCII character, or after one of U+00C0 to U+07FF and U+4000
@@ -204,7 +204,7 @@ def _cut(batches: Batches, chunk_bytes: int) -> Batches:
 def _aligned(chunks: DataFrame, pair: TokenizerPair) -> DataFrame:
     def align_ranges(batches: Batches) -> Batches:
         for batch in batches:
-            for rows in text_chunks(batch["text"], _BYTES_AT_ONCE):
+            for rows in text_chunks(batch["text"], _TEXT_BYTES_AT_ONCE):
                 part = batch[rows]
                 fragments = pair.fragments(part["text"], part["begin"].to_pylist(), part["end"].to_pylist())
                 columns = map(list, zip(*map(_summary, fragments)))
@@ -240,7 +240,7 @@ def _reduced(fragments: DataFrame, longest: int, fan_in: int) -> Iterator[DataFr
 def _unpacked(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[Fragment]]]:
     """A few rows at a time, without their `groups`, and those unpacked."""
     for batch in batches:
-        for rows in text_chunks(batch["groups"], _BYTES_AT_ONCE):
+        for rows in text_chunks(batch["groups"], _PACKED_BYTES_AT_ONCE):
             yield batch[rows].drop_columns("groups"), list(map(Fragment.unpacked, batch["groups"][rows].to_pylist()))
 
 
