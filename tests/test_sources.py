@@ -3,6 +3,7 @@
 import os
 import uuid
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -210,3 +211,25 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     rows = folders.materialize(spark.range(5))
     assert all(folders.shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
     assert_rows(rows, zip(range(5)))
+
+
+def folder_of(stored):
+    return Path(stored.inputFiles()[0].removeprefix("file:")).parent
+
+
+def test_a_chain_of_steps_removes_its_own_earlier_tables_and_no_others(spark):
+    steps, given = folders.StepChain(), folders.materialize(spark.range(5))
+    first = steps.advance(given)
+    of_another_chain = folders.StepChain().advance(first)
+    second = steps.advance(first.where("id > 2"))
+    assert [folder_of(rows).exists() for rows in (given, first, of_another_chain, second)] == [True, False, True, True]
+    assert_rows(second, [(3,), (4,)])
+
+
+def test_a_step_that_fails_leaves_the_one_before_to_try_again(spark):
+    steps = folders.StepChain()
+    first = steps.advance(spark.range(5))
+    with pytest.raises(Exception, match="made-up failure"):
+        steps.advance(first.selectExpr("if(id = 3, raise_error('made-up failure'), id) AS id"))
+    assert_rows(steps.advance(first), zip(range(5)))
+    assert not folder_of(first).exists()

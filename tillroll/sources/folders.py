@@ -1,6 +1,7 @@
 """Folders on whichever file system a path names, and the cluster's shared working folder.
 
-Nothing here deletes. A folder that is in the way is set aside and stays available for a rollback.
+A folder that is in the way is set aside and stays available for a rollback. Nothing here deletes, but for a
+`StepChain`, which removes tables that it wrote itself.
 """
 
 import hashlib
@@ -150,6 +151,29 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     Like a checkpoint, this cuts the lineage. Unlike one, the table is columnar and Spark knows its real
     size, so later joins broadcast it exactly when it is small. The `compression` is by default the session's.
     """
-    path = new_work_folder(rows.sparkSession, "step")
+    return _stored_at(new_work_folder(rows.sparkSession, "step"), rows, compression)
+
+
+class StepChain:
+    """Materializes tables that each replace the one before, so that a job of many steps stores two at a time."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, and then remove the table that the last call returned. Nothing may read that one again.
+
+        If storing fails, the last table stays, and the step can be tried again.
+        """
+        path = new_work_folder(rows.sparkSession, "step")
+        stored = _stored_at(path, rows)
+        replaced, self._latest = self._latest, path
+        if replaced is not None:
+            file_system, hadoop_path = _resolve(rows.sparkSession, replaced)
+            file_system.delete(hadoop_path, True)
+        return stored
+
+
+def _stored_at(path: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
     rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
