@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.datasets import at
 from tests.support import assert_rows, plan_of, rows_of
-from tillroll.operators import constants, lists, markov
+from tillroll.operators import constants, frequent, lists, markov
 from tillroll.operators.effects import StagewiseEffects
 from tillroll.operators.frequent import frequent_sets, frequent_values
 from tillroll.operators.grouping import collapse, common_members, count_distinct_integers
@@ -129,6 +129,16 @@ def test_frequent_sets_match_counting_every_subset(spark):
     assert_rows(found, [(list(subset), count, count / 100) for subset, count in counts.items() if count >= 7])
 
 
+def test_larger_sets_do_not_repeat_the_work_of_smaller_ones(spark, monkeypatch, either_plans):
+    plans, materialize = [], frequent.materialize
+    monkeypatch.setattr(frequent, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    baskets = [[4, 3, 2, 1, 10 + number] for number in range(30)] + [[], None]
+    found = frequent_sets(spark.createDataFrame(zip(baskets), "items array<int>"), "items", Fraction(1, 2))
+    subsets = [subset for size in range(1, 5) for subset in itertools.combinations([1, 2, 3, 4], size)]
+    assert_rows(found, [(list(subset), 30, 1.0) for subset in subsets])
+    assert [plan.count("posexplode") for plan in plans] == [1] * 5
+
+
 def test_too_few_baskets_have_no_frequent_sets_however_long_they_are(spark):
     baskets = spark.createDataFrame([(list(range(40)),)], "basket array<int>")
     assert frequent_sets(baskets, "basket", Fraction(1, 100), min_count=10).isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import join_skewed
-from tillroll.sources.folders import materialize
+from tillroll.sources.folders import StepChain, materialize
 
 # Enough that rare values seldom fill a bucket together, down to shares of about one in a thousand.
 BUCKETS = 8_192
@@ -33,17 +33,18 @@ def frequent_sets(baskets: DataFrame, column: str, min_share: Fraction, min_coun
     """The sets contained in at least `min_share` of the baskets and in at least `min_count` of them.
 
     `column` holds arrays without repeats, and an empty one is no basket. Columns: the sorted `items`, `baskets`
-    and `support`. Equal baskets are folded into one weighted row. Sets are then counted size by size: a basket
-    extends each frequent set that it contains by each of its later items. Only partial counts are shuffled, so
-    an item that is in every basket loads all tasks alike.
+    and `support`. Sets are counted size by size: a basket extends each frequent set that it contains by each of its
+    later items. Baskets that contain the same set and go on alike are folded into one weighted row, and those rows
+    are stored, so no size repeats the work of a smaller one. Only partial counts and folded rows are shuffled, so an
+    item that is in every basket loads all tasks alike.
     """
-    filled = baskets.where(F.size(column) > 0)
-    folded = materialize(filled.groupBy(F.sort_array(column).alias("rest")).agg(F.count("*").alias("weight")))
-    total = folded.agg(F.sum("weight")).first()[0] or 0
+    filled = baskets.where(F.size(column) > 0).select(F.sort_array(column).alias("rest"), F.lit(1).alias("weight"))
+    steps, levels = StepChain(), []
+    contained = steps.advance(_folded(filled.withColumn("items", F.slice("rest", 1, 0))))
+    total = contained.agg(F.sum("weight")).first()[0] or 0
     needed = max(math.ceil(total * min_share), min_count, 1)
 
-    contained, levels = folded.withColumn("items", F.slice("rest", 1, 0)), []
-    while not levels or levels[-1].count():
+    while True:
         extended = contained.select("*", F.posexplode("rest").alias("place", "item")).select(
             F.array_append("items", F.col("item")).alias("items"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
@@ -51,5 +52,11 @@ def frequent_sets(baskets: DataFrame, column: str, min_share: Fraction, min_coun
         )
         counts = extended.groupBy("items").agg(F.sum("weight").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= needed)))
-        contained = join_skewed(extended, levels[-1].select("items"), "items", "left_semi")
-    return reduce(DataFrame.union, levels).withColumn("support", F.col("baskets") / total)
+        if levels[-1].isEmpty():
+            return reduce(DataFrame.union, levels).withColumn("support", F.col("baskets") / total)
+        unfinished = extended.where(F.size("rest") > 0)
+        contained = steps.advance(_folded(join_skewed(unfinished, levels[-1].select("items"), "items", "left_semi")))
+
+
+def _folded(baskets: DataFrame) -> DataFrame:
+    return baskets.groupBy("items", "rest").agg(F.sum("weight").alias("weight"))
