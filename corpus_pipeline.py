@@ -15,7 +15,7 @@ from tillroll.llm.mixed_shards import write_shards
 from tillroll.llm.queries import load_corpus_table, stored_tokens, weighted_mix
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.session import build_session
-from tillroll.sources.folders import materialize, new_work_folder
+from tillroll.sources.folders import StepChain, materialize, new_work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +75,13 @@ STAGES = [
 
 
 def prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages but the last to `documents`, storing each result as Parquet in the shared folder."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages but the last to `documents`, storing each result as Parquet in the shared folder.
+
+    A stage's result is removed once the next one is stored, so only the last stays.
+    """
+    docs, steps = load_corpus_table(spark, sf_dir, "documents"), StepChain()
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = steps.advance(stage(spark, docs, sf_dir))
     return docs
 
 
