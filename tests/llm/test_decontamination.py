@@ -3,11 +3,12 @@ import re
 import tracemalloc
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import prose, stored_rows, table, with_clashes, words
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, large_data_plans, rows_of
 from tillroll.llm import decontamination, queries
 from tillroll.llm.decontamination import drop_contaminated, find_contamination
 
@@ -49,6 +50,41 @@ def test_edited_and_cut_items_are_found_exactly_when_enough_is_left(spark, perce
     assert_rows(found, expected)
 
 
+def test_a_benchmark_of_many_blocks_takes_two_scans_of_the_corpus(spark):
+    chance, scanned = random.Random(4), spark.sparkContext.accumulator(0)
+    items = [(number, prose(chance, 30)) for number in range(200)]
+    documents = [(number, f"{prose(chance, 40)} {items[number][1] * (number % 2)}") for number in range(60)]
+    documents.append((60, " ".join(text for _, text in items)))
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    corpus = table(spark, documents)
+    found = find_contamination(corpus.mapInArrow(counted, corpus.schema), table(spark, items, ITEMS), block_bytes=1_000)
+    assert_rows(found, brute_force(documents, items))
+    assert scanned.value == 2 * len(documents)
+
+
+def test_a_hot_text_and_a_phrase_in_every_item_lose_nothing_in_the_joins(spark):
+    chance = random.Random(5)
+    phrase = prose(chance, 8)
+    items = [(number, f"{phrase} {prose(chance, 12)}") for number in range(30)]
+    documents = [(number, f"{prose(chance, 20)} {phrase}") for number in range(80)]
+    documents += [(number, f"see {items[3][1]}") for number in range(80, 120)]
+    with large_data_plans(spark):
+        found = find_contamination(table(spark, documents), table(spark, items, ITEMS), block_bytes=500)
+    assert_rows(found, [(number, 3, 16, 16, 1.0) for number in range(80, 120)])
+
+
+def test_the_filter_passes_every_sketched_hash_and_few_others(spark):
+    sketched, others = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, (2, 2_000))
+    entries = table(spark, [(5, value) for value in sketched.tolist()], "width bigint, hash bigint")
+    screen = decontamination._SketchFilter.of(entries, 8_000)
+    assert screen.may_hold(sketched).all() and screen.may_hold(others).mean() < 0.02
+
+
 def searched(texts, items):
     """What a task finds, without Spark."""
     listed = pa.record_batch(list(map(list, zip(*items))), ["item_id", "text"])
@@ -84,7 +120,8 @@ def test_working_memory_does_not_grow_with_the_text():
     assert peak_bytes(8) < 1.2 * peak_bytes(2)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 100])
+def test_odd_rows(spark, block_bytes):
     chance = random.Random(2)
     question = "Which straße leads to the 2nd café, and why so?"
     items = [(1, question), (1, question), (None, "a b c d e f g h i"), (3, None), (4, " ?! "), (5, "two words")]
@@ -99,12 +136,14 @@ def test_odd_rows(spark):
         (7, None),
         (8, ""),
     ]
-    found = find_contamination(with_clashes(table(spark, documents)), with_clashes(table(spark, items, ITEMS)))
+    documents, items = with_clashes(table(spark, documents)), with_clashes(table(spark, items, ITEMS))
+    found = find_contamination(documents, items, block_bytes=block_bytes)
     assert_rows(found, [(1, 1, 6, 6, 1.0), (2, None, 4, 5, 0.8), (2, None, 4, 5, 0.8), (None, 5, 1, 1, 1.0)])
 
 
 def test_empty_tables(spark):
     assert rows_of(find_contamination(table(spark, []), table(spark, [(1, "a b")], ITEMS))) == []
+    assert rows_of(find_contamination(table(spark, []), table(spark, [(1, "a b")], ITEMS), block_bytes=1)) == []
     assert_rows(drop_contaminated(table(spark, [(1, "a b")]), table(spark, [], ITEMS)), [(1, "a b")])
 
 

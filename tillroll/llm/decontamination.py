@@ -9,7 +9,9 @@ range, and the share of an item's sketch found there estimates their containment
 of shingles that an item may lack, so the estimate rules out no true match. What it lets through is verified on the
 words themselves.
 
-The corpus is never shuffled: the sketches go to it, in blocks of bounded size.
+A benchmark that fits one block of bounded size is sent to the corpus, which is scanned once and not shuffled. Of a
+larger one only a Bloom filter of the sketches is sent, and the hashes that pass it are joined to them. Either way the
+findings are the same, and the number of scans doesn't grow with the benchmark.
 """
 
 import math
@@ -17,11 +19,11 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,9 +31,10 @@ from tillroll.llm.arrays import Batches, matches, runs, text_chunks
 from tillroll.llm.characters import code_points, combined_hash, span_hasher, word_bounds
 from tillroll.llm.documents import doc_id, whole_text
 from tillroll.operators.sequences import with_running_total
+from tillroll.operators.skew import join_salted, join_skewed
 from tillroll.sources.folders import materialize
 
-# The most benchmark text, but for one item, that is sent to the executors for one scan of the corpus.
+# The most benchmark text that is sent to every executor, and the size of the filter that stands in for more.
 BLOCK_BYTES = 16 * 2**20
 # What an item costs in a block apart from its text.
 _ITEM_OVERHEAD_BYTES = 64
@@ -63,7 +66,7 @@ def find_contamination(
     Returns `doc_id`, `item_id`, `shared_shingles`, `item_shingles` and `containment`. Words are runs of letters
     and digits, in any case. An item shorter than a shingle must occur whole. Null texts and texts without words
     match nothing, and an empty table gives no rows. Null ids are reported as they are. Repeated items count once;
-    repeated documents are reported each time. The corpus is scanned once per `block_bytes` of benchmark text.
+    repeated documents are reported each time. `block_bytes` changes only how the work is spread.
     A very long text is read in pieces that overlap by a shingle, which gives the same findings in bounded memory.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
@@ -72,11 +75,11 @@ def find_contamination(
     sketch = partial(_sketch_items, shingle_words=shingle_words, threshold=Fraction(str(threshold)))
     sketches = materialize(items.mapInArrow(sketch, from_arrow_schema(_SKETCHES)))
     texts = documents.select(doc_id(), whole_text())
-    found = [
-        materialize(texts.mapInArrow(_ItemIndex.of(block.toArrow()).search, from_arrow_schema(_FINDINGS)))
-        for block in _blocks(sketches, block_bytes)
-    ]
-    return reduce(DataFrame.union, found).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    if sketches.agg(F.zeroifnull(F.sum(_item_bytes()))).first()[0] <= block_bytes:
+        found = texts.mapInArrow(_ItemIndex.of(sketches.toArrow()).search, from_arrow_schema(_FINDINGS))
+    else:
+        found = _search_by_joins(texts, sketches, block_bytes)
+    return materialize(found).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -88,14 +91,64 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: flo
     return documents.join(found, documents["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
-def _blocks(sketches: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The items in order of size, cut into at least one block."""
-    cost = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
-    if sketches.agg(F.zeroifnull(F.sum(cost))).first()[0] <= block_bytes:
-        return [sketches]
-    laid_out = with_running_total(sketches, [], ["shingles", "item_id"], cost, "offset")
-    numbered = materialize(laid_out.withColumn("block", F.floor(F.col("offset") / block_bytes)))
-    return [numbered.where(F.col("block") == row.block) for row in numbered.select("block").distinct().collect()]
+def _item_bytes() -> Column:
+    return F.octet_length("text") + _ITEM_OVERHEAD_BYTES
+
+
+def _search_by_joins(texts: DataFrame, sketches: DataFrame, block_bytes: int) -> DataFrame:
+    """The findings for a benchmark of any size. A text meets its candidate items one block at a time.
+
+    Items go by their `offset` in bytes. Texts go by a hash of their `content`, so copies share their candidates; texts
+    whose hashes collide only get more of them to verify.
+    """
+    items = materialize(with_running_total(sketches, [], ["shingles", "item_id"], _item_bytes(), "offset"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    candidates = materialize(_joined_candidates(texts, items, block_bytes))
+    suspects = join_skewed(texts, materialize(candidates.select("content").distinct()), "content", "left_semi")
+    lots = (
+        join_skewed(candidates, items.drop("sketch"), "offset")
+        .groupBy("content", "width", F.floor(F.col("offset") / block_bytes).alias("block"))
+        .agg(F.collect_list(F.struct("item_id", "shingles", "needed", "text")).alias("items"))
+    )
+    # Lots repeat their items' texts, and are far larger than Spark estimates, so they must never be broadcast.
+    paired = join_salted(materialize(suspects), lots.hint("merge"), "content")
+    return paired.select("doc_id", "text", "width", "items").mapInArrow(_verify_lots, from_arrow_schema(_FINDINGS))
+
+
+def _joined_candidates(texts: DataFrame, items: DataFrame, filter_bytes: int) -> DataFrame:
+    """The `content` and `offset` of each text and item, where the text has enough of the item's sketch."""
+    hits_needed = (F.size("sketch") - F.col("shingles") + F.col("needed")).alias("hits_needed")
+    entries = materialize(items.select("offset", "width", hits_needed, F.explode("sketch").alias("hash")))
+    screen = _SketchFilter.of(entries, filter_bytes)
+    passed = texts.select("content", "text").mapInArrow(screen.passing, "content bigint, hash bigint")
+    hits = join_skewed(materialize(passed.distinct()), entries, "hash").groupBy("content", "offset", "hits_needed")
+    return hits.count().where(F.col("count") >= F.col("hits_needed")).select("content", "offset")
+
+
+def _verify_lots(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from _findings(
+            (document.as_py(), *match)
+            for document, text, width, items in zip(*batch.columns)
+            for match in _verified(text.as_py(), width.as_py(), pa.Table.from_struct_array(items.values))
+        )
+
+
+def _verified(text: str, width: int, candidates: pa.Table) -> Iterator[tuple[int | None, int, int]]:
+    """Only the shingles of a few items, and of one piece of the text, are held at a time."""
+    for rows in text_chunks(candidates["text"], PIECE_CHARS):
+        some = [(item, _shingles(_words(item["text"]), width)) for item in candidates[rows].to_pylist()]
+        absent = set().union(*(shingles for _, shingles in some))
+        for piece in _pieces(text, width):
+            absent -= _shingles(_words(piece), width)
+        for item, shingles in some:
+            if (shared := len(shingles - absent)) >= item["needed"]:
+                yield item["item_id"], shared, item["shingles"]
+
+
+def _findings(rows: Iterable[tuple]) -> Batches:
+    if columns := [list(column) for column in zip(*rows)]:
+        yield pa.record_batch(columns, schema=_FINDINGS)
 
 
 def _words(text: str) -> list[str]:
@@ -116,6 +169,11 @@ def _pieces(text: str, width: int) -> Iterator[str]:
     yield overlap + text[start:]
 
 
+def _parts(texts: Sequence[str], width: int) -> Iterable[Sequence[str]]:
+    """Several short texts together, or one that may be long piece by piece."""
+    return [texts] if len(texts) > 1 else zip(_pieces(texts[0], width))
+
+
 def _hashed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each of the texts' `_words`, and the number of its text."""
     points, text_starts = code_points([text.casefold() for text in texts])
@@ -148,6 +206,37 @@ def _sketch_items(batches: Batches, shingle_words: int, threshold: Fraction) ->
         yield pa.RecordBatch.from_pylist(sketched, _SKETCHES)
 
 
+@dataclass(frozen=True)
+class _SketchFilter:
+    """A Bloom filter in which each sketched hash sets two bits of one of the `cells`, and the items' `widths`."""
+
+    cells: np.ndarray
+    widths: Sequence[int]
+
+    @classmethod
+    def of(cls, entries: DataFrame, size_bytes: int) -> "_SketchFilter":
+        cells = np.zeros(max(size_bytes // 8, 1), np.int64)
+        cell = F.pmod(F.shiftright("hash", 12), F.lit(len(cells))).alias("cell")
+        bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))")
+        filled = entries.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
+        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(cells, entries.agg(F.collect_set("width")).first()[0])
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63)
+        return self.cells[(hashes >> 12) % len(self.cells)] & bits == bits
+
+    def passing(self, batches: Batches) -> Batches:
+        """For each shingle that may be in a sketch: its text's `content` and its `hash`."""
+        for batch in batches:
+            for rows in text_chunks(batch["text"], PIECE_CHARS):
+                contents = batch["content"][rows].to_numpy()
+                for words in map(_hashed_words, _parts(batch["text"][rows].to_pylist(), max(self.widths))):
+                    for hashes, owners in (_hashed_shingles(*words, width) for width in self.widths):
+                        passes = self.may_hold(hashes)
+                        yield pa.record_batch({"content": contents[owners[passes]], "hash": hashes[passes]})
+
+
 @dataclass(frozen=True)
 class _Partition:
     """The sketches of items of about one size: sorted hashes, their items, and which low bits occur at all."""
@@ -205,11 +294,10 @@ class _ItemIndex:
             found = []
             for rows in text_chunks(batch["text"], PIECE_CHARS):
                 ids, texts = batch["doc_id"][rows].to_pylist(), batch["text"][rows].to_pylist()
-                parts = [texts] if len(texts) > 1 else zip(_pieces(texts[0], max(self.partitions, default=1)))
+                parts = _parts(texts, max(self.partitions, default=1))
                 for (text, width), items in self._candidates(parts, len(texts)).items():
-                    found += [(ids[text], *match) for match in self._verified(texts[text], width, items)]
-            if found:
-                yield pa.record_batch([list(column) for column in zip(*found)], schema=_FINDINGS)
+                    found += [(ids[text], *match) for match in _verified(texts[text], width, self.table.take(items))]
+            yield from _findings(found)
 
     def _candidates(self, parts: Iterable[Sequence[str]], count: int) -> dict[tuple[int, int], list[int]]:
         """The items that may be in each text, by its number and the shingle width. A part has a piece of each."""
@@ -228,15 +316,3 @@ class _ItemIndex:
                 if likely := items[hits >= self.hits_needed[items]].tolist():
                     candidates.setdefault((text, width), []).extend(likely)
         return candidates
-
-    def _verified(self, text: str, width: int, items: list[int]) -> Iterator[tuple[int | None, int, int]]:
-        """Only the shingles of a few items, and of one piece of the text, are held at a time."""
-        candidates = self.table.take(items)
-        for rows in text_chunks(candidates["text"], PIECE_CHARS):
-            some = [(item, _shingles(_words(item["text"]), width)) for item in candidates[rows].to_pylist()]
-            absent = set().union(*(shingles for _, shingles in some))
-            for piece in _pieces(text, width):
-                absent -= _shingles(_words(piece), width)
-            for item, shingles in some:
-                if (shared := len(shingles - absent)) >= item["needed"]:
-                    yield item["item_id"], shared, item["shingles"]
