@@ -1,8 +1,15 @@
 """Sizes of tables and of the cluster, for choosing between plans that give the same result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A task of a join between large tables stands for at most about this much of their stored bytes.
+BYTES_PER_JOIN_TASK = 64 * 2**20
+# What the optimizer reports for a source that it can't measure, such as an RDD.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle in this session can keep busy."""
@@ -38,6 +45,19 @@ def use_idle_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
 
 
+def dealt_for_join(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
+    """Deal out the sides of a join that have one row per key, so that larger tables mean more tasks, not larger ones.
+
+    Spark would merge their partitions by compressed size, and never add any. A side that was just grouped by the key
+    is shuffled again only if the session has too few partitions. Small or unmeasurable tables are left as they are.
+    """
+    source_bytes = sum(_estimates(side)[1] for side in sides)
+    if not BYTES_PER_JOIN_TASK < source_bytes < _UNKNOWN_BYTES:
+        return list(sides)
+    tasks = max(source_bytes // BYTES_PER_JOIN_TASK + 1, shuffle_width(sides[0].sparkSession))
+    return [side.repartition(tasks, key) for side in sides]
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

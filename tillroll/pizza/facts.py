@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import filled_item_count, is_blank, item_count, minutes_between, not_null
 from tillroll.operators.grouping import collapse
 from tillroll.operators.pruning import prune_for_join
+from tillroll.operators.sizes import dealt_for_join
 from tillroll.operators.skew import join_skewed
 from tillroll.sources import sinks
 
@@ -52,8 +53,9 @@ def order_summary(customer_orders: DataFrame, runner_orders: DataFrame, how: str
             F.sum(filled_item_count("extras")).alias("filled_extras"),
         ],
     )
+    orders, dispatches = dealt_for_join([orders, runner_orders], "order_id")
     # Both sides have a row per order and grow together, so broadcasting either of them never pays.
-    return orders.join(runner_orders.hint("merge"), "order_id", how)
+    return orders.join(dispatches.hint("merge"), "order_id", how)
 
 
 def fulfilled(orders: DataFrame) -> DataFrame:

@@ -1,46 +1,78 @@
 """How many orders are open at once, for sizing the kitchen and the courier fleet."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import hour_start
 from tillroll.operators.sequences import with_running_total
+from tillroll.operators.skew import find_hot_keys
 from tillroll.sources.folders import materialize
 
+# A task sorts the steps of about this many orders, whatever the session's number of shuffle partitions.
+ORDERS_PER_TASK = 1_000_000
+
 
 def peak_open_orders(deliveries: DataFrame) -> DataFrame:
     """For each clock hour in which a wait or a ride starts: the most orders waiting at once, and the most riding.
 
     `deliveries` is the result of `facts.order_facts`. A span includes its start but not its end, and counts only if
     it has a positive length. Spans become a step up and a step down, whose running total is the number open, so a
-    span of days costs no more than one of minutes.
+    span of days costs no more than one of minutes. Steps are added up within stretches of time, and then across them.
     """
-    pickup = F.col("pickup_time")
-    arrival = pickup + F.make_dt_interval(mins=F.col("duration"))
-    both = F.array(_span(False, F.col("order_time"), pickup), _span(True, pickup, arrival))
-    riding, start, end = F.col("riding"), F.col("start"), F.col("end")
-    spans = deliveries.select(F.inline(both)).where(start < end)
-
-    # Steps of 0 read both numbers off at the start of each reported hour.
-    readings = [_step(F.lit(kind), hour_start(start), 0) for kind in (False, True)]
-    steps = (
-        spans.select(F.inline(F.array(_step(riding, start, 1), _step(riding, end, -1), *readings)))
-        .groupBy("riding", "time")
-        .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") == 0).alias("reported"))
-    )
-    levels = with_running_total(materialize(steps), ["riding"], ["time"], F.col("change"), "before")
-    level = F.col("before") + F.col("change")
-    hours = levels.groupBy(hour_start("time").alias("hour_start")).agg(
-        F.max(F.when(~riding, level)).alias("peak_waiting"),
-        F.max(F.when(riding, level)).alias("peak_riding"),
-        F.bool_or("reported").alias("reported"),
+    times = materialize(deliveries.select("order_time", "pickup_time", "duration"))
+    tasks = max(times.count() // ORDERS_PER_TASK + 1, times.sparkSession.sparkContext.defaultParallelism)
+    stretches = _summarized(_with_stretches(_steps(times)).repartition(tasks, "stretch"))
+    levels = with_running_total(materialize(stretches), ["riding"], ["stretch"], F.col("change"), "before")
+    riding, peak = F.col("riding"), F.col("before") + F.col("rise")
+    hours = levels.groupBy(hour_start("stretch").alias("hour_start")).agg(
+        F.max(F.when(~riding, peak)).alias("peak_waiting"),
+        F.max(F.when(riding, peak)).alias("peak_riding"),
+        F.bool_or("opens").alias("reported"),
     )
     return hours.where("reported").drop("reported")
 
 
-def _span(riding: bool, start: Column, end: Column) -> Column:
-    return F.struct(F.lit(riding).alias("riding"), start.alias("start"), end.alias("end"))
+def _steps(times: DataFrame) -> DataFrame:
+    """Each `time` at which an order changes the number of open `waits` or `rides`, and whether it `opens` a span."""
+    ordered, pickup = F.col("order_time"), F.col("pickup_time")
+    arrival = pickup + F.make_dt_interval(mins=F.col("duration"))
+    wait, ride = F.when(ordered < pickup, 1).otherwise(0), F.when(pickup < arrival, 1).otherwise(0)
+    moves = F.array(_step(ordered, wait, F.lit(0)), _step(pickup, -wait, ride), _step(arrival, F.lit(0), -ride))
+    waits, rides = F.col("waits"), F.col("rides")
+    steps = times.select(F.inline(moves)).where((waits != 0) | (rides != 0))
+    return steps.withColumn("opens", (waits > 0) | (rides > 0))
+
+
+def _step(time: Column, waits: Column, rides: Column) -> Column:
+    return F.struct(time.alias("time"), waits.alias("waits"), rides.alias("rides"))
+
+
+def _with_stretches(steps: DataFrame) -> DataFrame:
+    """Add the start of each step's `stretch`: its hour, or its own instant if the hour is too busy for one task."""
+    steps = steps.withColumn("stretch", hour_start("time"))
+    hot = find_hot_keys(steps, ["stretch"])
+    if not hot:
+        return steps
+    instants = (
+        steps.where(hot.holds_row())
+        .groupBy("time")
+        .agg(F.sum("waits").alias("waits"), F.sum("rides").alias("rides"), F.bool_or("opens").alias("opens"))
+    )
+    return steps.where(~hot.holds_row()).unionByName(instants.withColumn("stretch", F.col("time")))
+
+
+def _summarized(steps: DataFrame) -> DataFrame:
+    """Per stretch and kind of span, the net `change` in the number open, and its highest `rise` on the way."""
+    # A range frame takes all steps of an instant together.
+    so_far = Window.partitionBy("stretch").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rises = steps.withColumns({f"{kind}_rise": F.sum(kind).over(so_far) for kind in ("waits", "rides")})
+    # What was open before the first step counts for this hour, unless that step falls on the hour itself.
+    before_first_step = F.when(F.min("time") > hour_start("stretch"), 0)
 
+    def summary(kind: str) -> Column:
+        rise = F.greatest(F.max(f"{kind}_rise"), before_first_step)
+        return F.struct(F.lit(kind == "rides").alias("riding"), F.sum(kind).alias("change"), rise.alias("rise"))
 
-def _step(riding: Column, time: Column, change: int) -> Column:
-    return F.struct(riding.alias("riding"), time.alias("time"), F.lit(change).alias("change"))
+    kinds = F.array(summary("waits"), summary("rides"))
+    stretches = rises.groupBy("stretch").agg(F.bool_or("opens").alias("opens"), kinds.alias("kinds"))
+    return stretches.select("stretch", "opens", F.inline("kinds"))
