@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import WORKED_EXAMPLE, add_file, write_tables
-from tests.support import assert_matches_sql, assert_rows, files_under, rows_of, sql_result
+from tests.support import assert_matches_sql, assert_rows, files_under, jobs_run_by, rows_of, sql_result
 from tillroll import cli
 from tillroll.catalog import QUERIES
 from tillroll.pizza import stock
 from tillroll.plans.loyalty import run_loyalty_reports
 from tillroll.plans.pizza import run_pizza_reports
+from tillroll.plans.runner import ReportFolder, run_steps
 from tillroll.plans.subscriptions import run_subscription_reports
 from tillroll.ratings.drawn import create_ratings_table
 from tillroll.ratings.submissions import RATINGS_SCHEMA
@@ -127,6 +128,27 @@ def test_pizza_reports_keep_their_ratings_across_a_stop(spark, awkward_dir, tmp_
         assert row_count == sql_result(name, awkward_dir).num_rows
 
 
+def test_a_new_report_is_counted_by_the_job_that_writes_it(spark, tmp_path):
+    (store,) = ReportFolder(spark, str(tmp_path), "v1").storing({"ids": lambda: spark.range(7)}).values()
+    row_counts = []
+    assert jobs_run_by(spark, lambda: row_counts.append(store())) == 1
+    assert row_counts == [7]
+
+
+def test_null_repeated_sorted_and_missing_rows_are_counted_as_stored(spark, tmp_path):
+    rows = spark.createDataFrame([(2,), (None,), (1,), (2,), (None,)], "id bigint")
+    reports = {
+        "sorted": lambda: rows.orderBy("id"),
+        "best": lambda: rows.orderBy("id").limit(1),
+        "none_planned": lambda: rows.limit(0),
+        "none_found": lambda: rows.join(rows.where("id > 2"), "id").orderBy("id"),
+    }
+    steps = ReportFolder(spark, str(tmp_path), "v1").storing(reports)
+    written, kept = run_steps(spark, steps), run_steps(spark, steps)
+    assert written == kept == {"sorted": 5, "best": 1, "none_planned": 0, "none_found": 0}
+    assert pq.read_table(tmp_path / "sorted")["id"].to_pylist() == [None, None, 1, 2, 2]
+
+
 def test_empty_reports_are_stored_and_listed(spark, empty_dir):
     assert [count for _, count in rows_of(QUERIES["loyalty_report_run"](spark, empty_dir))] == [0] * 10
     row_counts = dict(rows_of(QUERIES["pizza_report_run"](spark, empty_dir)))

@@ -21,7 +21,7 @@ def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refre
     output = ReportFolder(spark, output_dir, tables_version(spark, data_dir, *INPUTS), refresh)
     lines, dispatches, runners, names, pizza_recipes, toppings = load(spark, data_dir, *INPUTS)
 
-    rate_orders = output.storing({"order_ratings": lambda: drawn.order_ratings(lines)}, drawn.complete_ratings_table)
+    rate_orders = output.storing({"order_ratings": lambda: drawn.order_ratings(lines)}, _complete_ratings)
     # The longest steps come first, so that short ones fill the gaps at the end.
     from_inputs = {
         _ORDER_SUMMARY: lambda: facts.order_summary(lines, dispatches),
@@ -62,3 +62,8 @@ def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refre
         "net_revenue": lambda: pricing.net_revenue(per_order),
     }
     return summary(spark, row_counts | run_steps(spark, output.storing(from_stored)))
+
+
+def _complete_ratings(ratings: DataFrame, path: str) -> int:
+    """The table also holds the ratings of earlier runs, so it is counted as stored."""
+    return drawn.complete_ratings_table(ratings, path).count()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import folders, sinks
@@ -14,8 +14,17 @@ from tillroll.sources import folders, sinks
 # Most reports end in a stage of few tasks. Running several at once keeps the cluster busy meanwhile.
 CONCURRENT_REPORTS = 8
 
-Step = Callable[[], DataFrame]
-Write = Callable[[DataFrame, str], object]
+Build = Callable[[], DataFrame]
+# Both return the number of rows that the report's folder then holds.
+Write = Callable[[DataFrame, str], int]
+Step = Callable[[], int]
+
+
+def replace_report(report: DataFrame, path: str) -> int:
+    """Store the report as the folder's new contents, counting its rows as they are written."""
+    written = Observation()
+    sinks.replace_table(report.observe(written, F.count("*").alias("rows")), path)
+    return written.get["rows"]
 
 
 @dataclass(frozen=True)
@@ -36,31 +45,30 @@ class ReportFolder:
         """The folder of the named report."""
         return folders.child(self.output_dir, name)
 
-    def store(self, name: str, build: Step, write: Write) -> DataFrame:
-        """Build and store one report unless it is up to date, and return its stored rows."""
+    def store(self, name: str, build: Build, write: Write) -> int:
+        """Build and store one report unless it is up to date, and return the number of its stored rows."""
         path = self.path(name)
         marker = folders.child(path, f"_inputs-{self.inputs_version}")
         if not self.refresh and sinks.is_complete(self.spark, path) and folders.exists(self.spark, marker):
-            return self.spark.read.parquet(path)
-        report = build()
-        write(report, path)
+            return self.spark.read.parquet(path).count()
+        row_count = write(build(), path)
         folders.mark(self.spark, marker)
-        return sinks.read_back(self.spark, path, report.schema)
+        return row_count
 
-    def storing(self, reports: Mapping[str, Step], write: Write = sinks.replace_table) -> dict[str, Step]:
+    def storing(self, reports: Mapping[str, Build], write: Write = replace_report) -> dict[str, Step]:
         """For each function that builds a report, the step that stores it."""
         return {name: partial(self.store, name, build, write) for name, build in reports.items()}
 
 
 def run_steps(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, int]:
-    """Run independent steps side by side and count the rows that each one stored.
+    """Run independent steps side by side and return the number of rows that each one stored.
 
     If a step fails, the others still finish before its error is raised, which leaves a rerun less to do.
     """
 
     def run(name: str) -> int:
         spark.sparkContext.setJobDescription(name)
-        return steps[name]().count()
+        return steps[name]()
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in steps}
