@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import WORKED_EXAMPLE, add_file, write_tables
-from tests.support import assert_matches_sql, assert_rows, files_under, jobs_run_by, rows_of, sql_result
+from tests.support import assert_matches_sql, assert_rows, files_under, jobs_run_by, large_data_plans, rows_of, sql_result
 from tillroll import cli
 from tillroll.catalog import QUERIES
 from tillroll.pizza import stock
@@ -128,6 +128,23 @@ def test_pizza_reports_keep_their_ratings_across_a_stop(spark, awkward_dir, tmp_
         assert row_count == sql_result(name, awkward_dir).num_rows
 
 
+def test_pizza_reports_share_one_search_for_hot_orders(spark, awkward_dir, tmp_path, monkeypatch):
+    frame_class = type(spark.range(0))
+    sample, sampled = frame_class.sample, []
+
+    def recording_sample(rows, *args):
+        sampled.append(rows.columns)
+        return sample(rows, *args)
+
+    monkeypatch.setattr(frame_class, "sample", recording_sample)
+    with large_data_plans(spark):
+        for _ in ("first run", "rerun with nothing to do"):
+            run_pizza_reports(spark, awkward_dir, str(tmp_path))
+            assert sampled.count(["order_id"]) == 1
+    for name in ("items_by_type", "customisation_counts", "ingredient_lists", "ingredient_usage"):
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), name, awkward_dir)
+
+
 def test_a_new_report_is_counted_by_the_job_that_writes_it(spark, tmp_path):
     (store,) = ReportFolder(spark, str(tmp_path), "v1").storing({"ids": lambda: spark.range(7)}).values()
     row_counts = []

@@ -86,16 +86,18 @@ def join_skewed(
     how: LookupJoin = "inner",
     *,
     sample_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)` for facts in which one key, or null, may hold much of the table.
 
     A lookup that proves small enough is broadcast. Otherwise the hot keys, if there are any, are salted.
     Use it where facts can't be aggregated to one row per key before the join. If the facts are costly to
-    compute, `sample_from` names a cheaper table with the same keys in which to look for hot ones.
+    compute, `sample_from` names a cheaper table with the same keys in which to look for hot ones. If they
+    have been found already, `hot` saves looking again.
     """
     if how in get_args(LookupJoin) and fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on if isinstance(on, str) else list(on), how)
-    return join_salted(facts, lookup, on, how, sample_from=sample_from)
+    return join_salted(facts, lookup, on, how, sample_from=sample_from, hot=hot)
 
 
 def join_salted(
@@ -105,11 +107,14 @@ def join_salted(
     how: LookupJoin = "inner",
     *,
     sample_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """As `join_skewed`, for a lookup that is known to grow with the facts, so its size isn't worth checking."""
     if how not in get_args(LookupJoin):
         raise ValueError(f"a salted {how!r} join would repeat lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
-    if hot := find_hot_keys(facts if sample_from is None else sample_from, keys):
+    if hot is None:
+        hot = find_hot_keys(facts if sample_from is None else sample_from, keys)
+    if hot:
         return hot.salted(facts).join(hot.copied(lookup), [*keys, SALT], how).drop(SALT)
     return facts.join(lookup, keys, how)

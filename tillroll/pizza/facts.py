@@ -10,7 +10,7 @@ from tillroll.functions import filled_item_count, is_blank, item_count, minutes_
 from tillroll.operators.grouping import collapse
 from tillroll.operators.pruning import prune_for_join
 from tillroll.operators.sizes import dealt_for_join
-from tillroll.operators.skew import join_skewed
+from tillroll.operators.skew import HotKeys, find_hot_keys, join_skewed
 from tillroll.sources import sinks
 
 MEAT_PIZZA_ID = 1
@@ -27,9 +27,14 @@ def delivered(runner_orders: DataFrame) -> DataFrame:
     return runner_orders.where(is_delivered())
 
 
-def delivered_lines(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
+def hot_orders(lines: DataFrame) -> HotKeys:
+    """The orders with too many lines for one task. Analyses that take them as `hot` otherwise each scan for them."""
+    return find_hot_keys(lines, ["order_id"])
+
+
+def delivered_lines(lines: DataFrame, runner_orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The lines of delivered orders. Where sums per order will do, aggregate first and join instead."""
-    return join_skewed(lines, delivered(runner_orders).select("order_id"), "order_id", "left_semi")
+    return join_skewed(lines, delivered(runner_orders).select("order_id"), "order_id", "left_semi", hot=hot)
 
 
 def order_summary(customer_orders: DataFrame, runner_orders: DataFrame, how: str = "full") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import hour_label, is_blank, month_index, month_start, not_null, weekday_label
 from tillroll.operators.grouping import count_distinct_integers
-from tillroll.operators.skew import join_skewed
+from tillroll.operators.skew import HotKeys, join_skewed
 from tillroll.pizza.facts import delivered, delivered_lines, fulfilled, is_delivered
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
@@ -55,11 +55,11 @@ def approx_unique_customers(customer_orders: DataFrame, precision: int = SKETCH_
     )
 
 
-def items_by_type(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+def items_by_type(customer_orders: DataFrame, runner_orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Pizzas ordered and pizzas delivered, per `pizza_id`."""
     flags = delivered(runner_orders).select("order_id", F.lit(True).alias("delivered"))
     return (
-        join_skewed(customer_orders.select("order_id", "pizza_id"), flags, "order_id", "left")
+        join_skewed(customer_orders.select("order_id", "pizza_id"), flags, "order_id", "left", hot=hot)
         .groupBy("pizza_id")
         .agg(
             F.count("pizza_id").alias("total_pizza"),
@@ -83,7 +83,7 @@ def largest_order(orders: DataFrame) -> DataFrame:
     return largest.where(not_null("total_pizza"))
 
 
-def customisation_counts(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+def customisation_counts(customer_orders: DataFrame, runner_orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each customer's delivered lines, split into changed and unchanged.
 
     As asked, a line is changed if it has exclusions or extras. The house rule is inverted: a line is
@@ -97,7 +97,7 @@ def customisation_counts(customer_orders: DataFrame, runner_orders: DataFrame) -
         (no_exclusions & no_extras).alias("both_blank"),
     )
     return (
-        delivered_lines(lines, runner_orders)
+        delivered_lines(lines, runner_orders, hot)
         .groupBy("customer_id")
         .agg(
             F.count_if("either_blank").alias("is_change"),

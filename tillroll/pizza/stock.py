@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import item_count, list_items, listed_ids, not_null
-from tillroll.operators.skew import find_hot_keys, join_skewed
+from tillroll.operators.skew import HotKeys, join_skewed
 from tillroll.pizza.changes import CHANGE_LISTS
-from tillroll.pizza.facts import delivered, delivered_lines
+from tillroll.pizza.facts import delivered, delivered_lines, hot_orders
 from tillroll.pizza.recipes import recipe_toppings
 
 _EXCLUDED, _ORDERED, _ADDED = range(3)
@@ -59,7 +59,11 @@ def daily_ingredient_demand(
 
 
 def ingredient_usage(
-    customer_orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame
+    customer_orders: DataFrame,
+    runner_orders: DataFrame,
+    pizza_recipes: DataFrame,
+    pizza_toppings: DataFrame,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Topping totals over delivered orders under the house rule, largest first.
 
@@ -71,7 +75,9 @@ def ingredient_usage(
     # Both sides grow together, so a broadcast never pays. An order has one dispatch, so an inner join repeats nothing.
     dispatches = delivered(runner_orders).select("order_id").hint("merge")
     lines = customer_orders.select("order_id", "pizza_id", *CHANGE_LISTS)
-    if hot := find_hot_keys(lines, ["order_id"]):
+    if hot is None:
+        hot = hot_orders(lines)
+    if hot:
         changes = _listed_changes(lines.where(~hot.holds_row()), dispatches, pizza_recipes).unionByName(
             _counted_changes(lines.where(hot.holds_row()), dispatches, toppings)
         )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import list_items, listed_ids, ordered_list
 from tillroll.operators.lists import constant_map, lookup_arrays
 from tillroll.operators.sizes import use_idle_cores
-from tillroll.operators.skew import find_hot_keys, join_skewed
-from tillroll.pizza.facts import MEAT_PIZZA_ID
+from tillroll.operators.skew import HotKeys, join_skewed
+from tillroll.pizza.facts import MEAT_PIZZA_ID, hot_orders
 from tillroll.pizza.recipes import recipe_toppings
 
 # The four fixed labels of the house rule, in alphabetical order.
@@ -65,7 +65,9 @@ def order_item_labels_as_asked(
     return lines.select(*customer_orders.columns, label.alias("order_item"))
 
 
-def ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+def ingredient_lists(
+    customer_orders: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """One ingredient string per order, customer and type of pizza, sorted by these, under the house rule.
 
     Each line lists every topping of its recipe. A topping that the order's lines exclude k times, spelled as
@@ -77,7 +79,9 @@ def ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame, pizza
     """
     toppings = recipe_toppings(pizza_recipes, pizza_toppings)
     counts = _line_and_exclusion_counts(customer_orders, toppings)
-    if hot := find_hot_keys(customer_orders, ["order_id"]):
+    if hot is None:
+        hot = hot_orders(customer_orders)
+    if hot:
         in_hot_orders = _line_and_exclusion_counts(customer_orders.where(hot.holds_row()), toppings)
         groups = _sorted_groups_of_hot_orders(counts, hot.holds_row(), in_hot_orders)
     else:

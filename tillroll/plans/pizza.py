@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.pizza import changes, couriers, deliveries, facts, orders, pricing, recipes, stock, tickets
-from tillroll.plans.runner import ReportFolder, run_steps, summary
+from tillroll.plans.runner import ReportFolder, run_steps, shared, summary
 from tillroll.ratings import drawn
 from tillroll.sources.tables import load, tables_version
 
@@ -20,18 +20,19 @@ def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refre
     """
     output = ReportFolder(spark, output_dir, tables_version(spark, data_dir, *INPUTS), refresh)
     lines, dispatches, runners, names, pizza_recipes, toppings = load(spark, data_dir, *INPUTS)
+    hot = shared(lambda: facts.hot_orders(lines))
 
     rate_orders = output.storing({"order_ratings": lambda: drawn.order_ratings(lines)}, _complete_ratings)
     # The longest steps come first, so that short ones fill the gaps at the end.
     from_inputs = {
         _ORDER_SUMMARY: lambda: facts.order_summary(lines, dispatches),
-        "ingredient_lists": lambda: tickets.ingredient_lists(lines, pizza_recipes, toppings),
-        "ingredient_usage": lambda: stock.ingredient_usage(lines, dispatches, pizza_recipes, toppings),
+        "ingredient_lists": lambda: tickets.ingredient_lists(lines, pizza_recipes, toppings, hot()),
+        "ingredient_usage": lambda: stock.ingredient_usage(lines, dispatches, pizza_recipes, toppings, hot()),
         "order_item_labels": lambda: tickets.order_item_labels(lines),
         "unique_customers": lambda: orders.unique_customers(lines),
-        "items_by_type": lambda: orders.items_by_type(lines, dispatches),
+        "items_by_type": lambda: orders.items_by_type(lines, dispatches, hot()),
         "customer_item_mix": lambda: orders.customer_item_mix(lines, names),
-        "customisation_counts": lambda: orders.customisation_counts(lines, dispatches),
+        "customisation_counts": lambda: orders.customisation_counts(lines, dispatches, hot()),
         "weekday_volume": lambda: orders.weekday_volume(lines),
         "hourly_volume": lambda: orders.hourly_volume(lines),
         "items_ordered": lambda: orders.items_ordered(lines),

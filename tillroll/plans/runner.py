@@ -3,7 +3,9 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from threading import Lock
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +16,7 @@ from tillroll.sources import folders, sinks
 # Most reports end in a stage of few tasks. Running several at once keeps the cluster busy meanwhile.
 CONCURRENT_REPORTS = 8
 
+T = TypeVar("T")
 Build = Callable[[], DataFrame]
 # Both return the number of rows that the report's folder then holds.
 Write = Callable[[DataFrame, str], int]
@@ -60,6 +63,17 @@ class ReportFolder:
         return {name: partial(self.store, name, build, write) for name, build in reports.items()}
 
 
+def shared(compute: Callable[[], T]) -> Callable[[], T]:
+    """A value for steps that run side by side. The first to ask computes it, so a rerun that skips them all doesn't."""
+    lock, remembered = Lock(), cache(compute)
+
+    def value() -> T:
+        with lock:
+            return remembered()
+
+    return value
+
+
 def run_steps(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, int]:
     """Run independent steps side by side and return the number of rows that each one stored.
 
