@@ -95,6 +95,24 @@ WORKED_EXAMPLE: Tables = {
     ],
 }
 
+# The worked example with broken promises: dispatches with null or repeated ids, beside orders that lack one side.
+BROKEN_ORDER_KEYS: Tables = WORKED_EXAMPLE | {
+    "customer_orders": [
+        *WORKED_EXAMPLE["customer_orders"],
+        (8, None, 2, None, "1", at("01-04 09:00")),
+        (5, 30, None, None, None, None),
+    ],
+    "runner_orders": [
+        *WORKED_EXAMPLE["runner_orders"],
+        WORKED_EXAMPLE["runner_orders"][0],
+        (3, 1, at("01-03 12:20"), Decimal("2.5"), 5),
+        (None, 3, at("01-04 09:10"), Decimal("1.0"), 5),
+        (5, None, at("01-05 09:00"), None, None),
+        (6, 3, at("01-05 09:10"), Decimal("4.0"), 5),
+        (7, 3, None, Decimal("8.0"), None),
+    ],
+}
+
 MAX_INT, MAX_LONG = 2**31 - 1, 2**63 - 1
 ODD_TOKENS = [
     *["", " ", "null", "04", "0", "77", "4x", "3;5", "1 6", "+4", "-4", "4.0", "4e0", "\t4", "4\n", "4 "],

@@ -7,8 +7,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.datasets import WORKED_EXAMPLE, add_file, write_tables
-from tests.support import assert_matches_sql, assert_rows, files_under, jobs_run_by, large_data_plans, rows_of, sql_result
+from tests.datasets import BROKEN_ORDER_KEYS, WORKED_EXAMPLE, add_file, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    files_under,
+    jobs_run_by,
+    large_data_plans,
+    rows_of,
+    sql_result,
+)
 from tillroll import cli
 from tillroll.catalog import QUERIES
 from tillroll.pizza import stock
@@ -18,6 +26,7 @@ from tillroll.plans.runner import ReportFolder, run_steps
 from tillroll.plans.subscriptions import run_subscription_reports
 from tillroll.ratings.drawn import create_ratings_table
 from tillroll.ratings.submissions import RATINGS_SCHEMA
+from tillroll.sources import sinks
 from tillroll.sources.schemas import SchemaMismatch
 
 
@@ -145,6 +154,25 @@ def test_pizza_reports_share_one_search_for_hot_orders(spark, awkward_dir, tmp_p
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), name, awkward_dir)
 
 
+@pytest.mark.parametrize("tables", [BROKEN_ORDER_KEYS, {}], ids=["broken keys", "empty"])
+def test_pizza_totals_read_no_orders_and_equal_their_own_queries(spark, tmp_path, monkeypatch, tables):
+    data_dir, output = write_tables(tmp_path / "in", tables), tmp_path / "out"
+    replace_table, read_by = sinks.replace_table, {}
+
+    def recording_replace(rows, path):
+        read_by[Path(path).name] = {Path(file).parent.name for file in rows.inputFiles()}
+        replace_table(rows, path)
+
+    monkeypatch.setattr(sinks, "replace_table", recording_replace)
+    run_pizza_reports(spark, data_dir, str(output))
+    volumes = ("items_ordered", "delivered_orders", "largest_order", "fully_customised_items", "prep_time_by_size")
+    for name in (*volumes, "revenue", "revenue_with_extras", "net_revenue"):
+        assert read_by[name] in ({"order_totals"}, {"hourly_volume"})
+        stored, alone = spark.read.parquet(str(output / name)), QUERIES[name](spark, data_dir)
+        assert stored.dtypes == alone.dtypes
+        assert_rows(stored, rows_of(alone))
+
+
 def test_a_new_report_is_counted_by_the_job_that_writes_it(spark, tmp_path):
     (store,) = ReportFolder(spark, str(tmp_path), "v1").storing({"ids": lambda: spark.range(7)}).values()
     row_counts = []

@@ -37,9 +37,10 @@ def _signups(runners: DataFrame, week: Column) -> DataFrame:
     return runners.groupBy(week.alias("weeks")).agg(F.count("*").alias("total_runners"))
 
 
-def delivered_orders(runner_orders: DataFrame) -> DataFrame:
-    """How many orders were delivered in all."""
-    return delivered(runner_orders).agg(F.count("*").alias("total_successful_order"))
+def delivered_orders(runner_orders: DataFrame, counted_in: str | None = None) -> DataFrame:
+    """How many orders were delivered in all. For grouped dispatches, name the column they are `counted_in`."""
+    orders = F.zeroifnull(F.sum(counted_in)) if counted_in else F.count("*")
+    return delivered(runner_orders).agg(orders.alias("total_successful_order"))
 
 
 def delivered_orders_as_asked(runner_orders: DataFrame) -> DataFrame:

@@ -63,6 +63,21 @@ def order_summary(customer_orders: DataFrame, runner_orders: DataFrame, how: str
     return orders.join(dispatches.hint("merge"), "order_id", how)
 
 
+def order_totals(orders: DataFrame) -> DataFrame:
+    """An `order_summary` added up per `total_pizza`, in one row for the delivered orders and one for the others.
+
+    A row has the number of its `orders`, the sums of their counts and distances, their mean `delay_minutes` and their
+    latest `pickup_time`. Reports that tell orders apart by nothing else can read these few rows instead.
+    """
+    counts = ("lines", "meat_lines", "both_lists_present", "both_lists_filled", "listed_extras", "filled_extras")
+    return orders.groupBy("total_pizza", is_delivered().alias("delivered")).agg(
+        F.count("*").alias("orders"),
+        *[F.sum(name).alias(name) for name in (*counts, "distance")],
+        F.avg(minutes_between("order_time", "pickup_time")).alias("delay_minutes"),
+        F.max("pickup_time").alias("pickup_time"),
+    )
+
+
 def fulfilled(orders: DataFrame) -> DataFrame:
     """The rows of an `order_summary` that have lines and were delivered."""
     return orders.where(not_null("lines") & is_delivered())

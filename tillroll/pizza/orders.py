@@ -15,9 +15,10 @@ from tillroll.pizza.facts import delivered, delivered_lines, fulfilled, is_deliv
 SKETCH_PRECISION = 14
 
 
-def items_ordered(customer_orders: DataFrame) -> DataFrame:
-    """How many pizzas were ordered, delivered or not."""
-    return customer_orders.agg(F.count("pizza_id").alias("total_pizza"))
+def items_ordered(customer_orders: DataFrame, counted_in: str | None = None) -> DataFrame:
+    """How many pizzas were ordered, delivered or not. For grouped lines, name the column they are `counted_in`."""
+    pizzas = F.zeroifnull(F.sum(counted_in)) if counted_in else F.count("pizza_id")
+    return customer_orders.agg(pizzas.alias("total_pizza"))
 
 
 def unique_customers(customer_orders: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from tillroll.ratings import drawn
 from tillroll.sources.tables import load, tables_version
 
 INPUTS = ("customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes", "pizza_toppings")
-# Not a report: ten reports read this table instead of each grouping the lines and joining the dispatches.
-_ORDER_SUMMARY = "_work/order_summary"
+# Not reports: the summary saves each report grouping the lines and joining the dispatches, and its totals save
+# those that only add up orders a scan of it.
+_ORDER_SUMMARY, _ORDER_TOTALS = "_work/order_summary", "_work/order_totals"
 
 
 def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refresh: bool = False) -> DataFrame:
@@ -35,13 +36,11 @@ def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refre
         "customisation_counts": lambda: orders.customisation_counts(lines, dispatches, hot()),
         "weekday_volume": lambda: orders.weekday_volume(lines),
         "hourly_volume": lambda: orders.hourly_volume(lines),
-        "items_ordered": lambda: orders.items_ordered(lines),
         "top_extra": lambda: changes.top_extra(lines, toppings),
         "top_exclusion": lambda: changes.top_exclusion(lines, toppings),
         "standard_ingredients": lambda: recipes.standard_ingredients(pizza_recipes, toppings),
         "courier_speed": lambda: couriers.courier_speed(dispatches),
         "delivery_success_rate": lambda: couriers.delivery_success_rate(dispatches),
-        "delivered_orders": lambda: couriers.delivered_orders(dispatches),
         "weekly_signups": lambda: couriers.weekly_signups(runners),
     }
     row_counts = run_steps(spark, rate_orders | output.storing(from_inputs))
@@ -52,17 +51,27 @@ def run_pizza_reports(spark: SparkSession, data_dir: str, output_dir: str, refre
     delivered = facts.facts_of(per_order)
     from_stored = {
         "delivery_report": lambda: deliveries.delivery_report(delivered, ratings),
+        _ORDER_TOTALS: lambda: facts.order_totals(per_order),
         "customer_distance": lambda: deliveries.customer_distance(delivered),
         "pickup_delay": lambda: deliveries.pickup_delay(delivered),
-        "prep_time_by_size": lambda: deliveries.prep_time_by_size(delivered),
         "delay_spread": lambda: deliveries.delay_spread(delivered),
-        "largest_order": lambda: orders.largest_order(per_order),
-        "fully_customised_items": lambda: orders.fully_customised_items(per_order),
-        "revenue": lambda: pricing.revenue(per_order),
-        "revenue_with_extras": lambda: pricing.revenue_with_extras(per_order),
-        "net_revenue": lambda: pricing.net_revenue(per_order),
     }
-    return summary(spark, row_counts | run_steps(spark, output.storing(from_stored)))
+    row_counts |= run_steps(spark, output.storing(from_stored))
+    del row_counts[_ORDER_TOTALS]
+
+    totals = spark.read.parquet(output.path(_ORDER_TOTALS))
+    by_hour = spark.read.parquet(output.path("hourly_volume"))
+    from_totals = {
+        "items_ordered": lambda: orders.items_ordered(by_hour, counted_in="total_pizza"),
+        "delivered_orders": lambda: couriers.delivered_orders(totals, counted_in="orders"),
+        "prep_time_by_size": lambda: deliveries.prep_time_by_size(facts.fulfilled(totals)),
+        "largest_order": lambda: orders.largest_order(totals),
+        "fully_customised_items": lambda: orders.fully_customised_items(totals),
+        "revenue": lambda: pricing.revenue(totals),
+        "revenue_with_extras": lambda: pricing.revenue_with_extras(totals),
+        "net_revenue": lambda: pricing.net_revenue(totals),
+    }
+    return summary(spark, row_counts | run_steps(spark, output.storing(from_totals)))
 
 
 def _complete_ratings(ratings: DataFrame, path: str) -> int:
