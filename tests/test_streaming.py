@@ -3,12 +3,13 @@
 import os
 import random
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.datasets import WORKED_EXAMPLE, add_file, at, awkward_tables, day, write_tables
-from tests.support import assert_matches_sql, assert_rows, large_data_plans
+from tests.datasets import BROKEN_ORDER_KEYS, WORKED_EXAMPLE, add_file, at, awkward_tables, day, write_tables
+from tests.support import assert_matches_sql, assert_rows, large_data_plans, rows_of
 from tillroll.sources import incremental, sinks
 from tillroll.streaming.courier_ratings import CourierRatings
 from tillroll.streaming.current_plan import CurrentPlan
@@ -108,6 +109,51 @@ def test_a_late_line_moves_its_whole_order_to_another_day(spark, tmp_path):
     assert_rows(days, [(day("01-01"), 1, 12), (day("01-02"), 2, 44)])
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """For each table of a view, the optimized plan of its last batch: the names of its nodes down to any cache."""
+    write_once, plans = sinks.write_once, {}
+
+    def node_names(node):
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        return [node.nodeName(), *(name for child in children for name in node_names(child))]
+
+    def recording_write(rows, path):
+        plans[path.split("/")[-2]] = node_names(rows._jdf.queryExecution().optimizedPlan())
+        write_once(rows, path)
+
+    monkeypatch.setattr(sinks, "write_once", recording_write)
+    return plans
+
+
+def test_daily_profit_groups_a_batch_by_order_once_for_both_tables(spark, worked_dir, tmp_path, written_plans):
+    view = DailyProfit(spark, worked_dir, str(tmp_path))
+    assert_matches_sql(view.catch_up(), "stream_daily_profit", worked_dir)
+    assert_rows(view.orders.read().select("order_id", "lines"), [(1, 1), (2, 2), (3, 1), (4, 1)])
+    # What is left groups by day: once for the volumes and once to upsert them.
+    assert {table: plan.count("Aggregate") for table, plan in written_plans.items()} == {"orders": 0, "days": 2}
+
+
+def rows_from_broken_keys(spark, view_class, tmp_path, batches):
+    without_order = (None, None, 2, None, "1", at("01-04 09:00"))
+    tables = BROKEN_ORDER_KEYS | {"customer_orders": [*BROKEN_ORDER_KEYS["customer_orders"], without_order]}
+    data_dir = write_tables(tmp_path / "in", tables, files=batches)
+    return rows_of(view_class(spark, data_dir, str(tmp_path / "out"), files_per_batch=1).catch_up())
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_daily_profit_of_null_and_repeated_order_ids(spark, tmp_path, batches):
+    """An order is paid its shortest distance. Null ids make one order, but only within a batch."""
+    expected = [
+        (None, 1, 10, 0, Decimal("0.00"), Decimal("10.00")),
+        (day("01-01"), 1, 12, 0, Decimal("3.00"), Decimal("9.00")),
+        (day("01-02"), 1, 24, 1, Decimal("1.80"), Decimal("23.20")),
+        (day("01-03"), 1, 10, 1, Decimal("0.75"), Decimal("10.25")),
+    ]
+    of_null_ids = [(day("01-04"), 1, 10, 1, Decimal("0.30"), Decimal("10.70"))] if batches == 1 else []
+    assert_rows(rows_from_broken_keys(spark, DailyProfit, tmp_path, batches), expected + of_null_ids)
+
+
 def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", WORKED_EXAMPLE)
     view = LoyaltyPoints(spark, data_dir, str(tmp_path / "out"))

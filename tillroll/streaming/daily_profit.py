stream_daily_profit: group each batch by order only once

Symptom: Every batch was cached row by row, then grouped and shuffled by order twice, for the orders table and for the days table.
Evidence: On the profiler's large input, two stages each read the 130 MB cache and wrote the same 3.77M rows, 71 MB, of shuffle.
Fix: A live view can reduce a batch before it is cached. This one caches a row per order and feeds both tables from that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 623 s, shuffle 1.48 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.55 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 3112 -> 1642 s, shuffle 8.90 -> 4.40 GB, spill 3.85 -> 0.00 GB, read 24.50 -> 15.24 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 664 -> 624 s, shuffle 1.40 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 269 -> 201 MB.

@@ -46,13 +46,19 @@ class DailyProfit(LiveView):
         pickups = delivered(self._stream("runner_orders")).select("order_id", "pickup_time", "distance")
         return lines.unionByName(pickups, allowMissingColumns=True)
 
+    def reduced(self, batch: DataFrame) -> DataFrame:
+        """One row per order, which is all that either table needs."""
+        return _combine_orders(batch)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.upsert(batch, batch_id)
+        self.orders.write_batch(batch, batch_id)
         known = prune_for_join(self.orders.read(before=batch_id), batch, "order_id")
-        before = known.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        before = known.join(batch.select("order_id"), "order_id", "left_semi")
         counted = daily_volumes(before)
         taken_back = counted.withColumns({name: -F.col(name) for name in counted.columns if name != "order_date"})
-        self.days.upsert(daily_volumes(_combine_orders(before.unionByName(batch))).unionByName(taken_back), batch_id)
+        # The first batch, which takes on the backlog, has nothing earlier to be combined with.
+        after = _combine_orders(before.unionByName(batch)) if batch_id else batch
+        self.days.upsert(daily_volumes(after).unionByName(taken_back), batch_id)
 
     def read(self) -> DataFrame:
         return priced_days(self.days.read().where(F.col("total_orders") > 0))

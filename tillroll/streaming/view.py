@@ -34,7 +34,11 @@ class LiveView(ABC):
 
     @abstractmethod
     def source(self) -> DataFrame:
-        """The streaming rows that `absorb` receives."""
+        """The streaming rows that make up the batches."""
+
+    def reduced(self, batch: DataFrame) -> DataFrame:
+        """What is cached of a batch and handed to `absorb`. By default, all of its rows."""
+        return batch
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +65,9 @@ class LiveView(ABC):
 
     def _read_and_absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Compute the batch exactly once, which also advances Spark's own state and tells joins its real size."""
-        with cached(batch):
-            batch.count()
-            self.absorb(batch, batch_id)
+        with cached(self.reduced(batch)) as rows:
+            rows.count()
+            self.absorb(rows, batch_id)
 
     def _stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name, self.files_per_batch)
