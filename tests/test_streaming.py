@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.datasets import BROKEN_ORDER_KEYS, WORKED_EXAMPLE, add_file, at, awkward_tables, day, write_tables
 from tests.support import assert_matches_sql, assert_rows, large_data_plans, rows_of
 from tillroll.sources import incremental, sinks
+from tillroll.streaming import pickup_matching
 from tillroll.streaming.courier_ratings import CourierRatings
 from tillroll.streaming.current_plan import CurrentPlan
 from tillroll.streaming.daily_profit import DailyProfit
@@ -154,6 +155,32 @@ def test_daily_profit_of_null_and_repeated_order_ids(spark, tmp_path, batches):
     assert_rows(rows_from_broken_keys(spark, DailyProfit, tmp_path, batches), expected + of_null_ids)
 
 
+def test_new_pickups_are_matched_without_being_read_back(spark, tmp_path, monkeypatch):
+    join_skewed, folders_read = pickup_matching.join_skewed, set()
+
+    def recording_join(lines, pickups, *args):
+        folders_read.update(file.split("/")[-2] for file in pickups.inputFiles())
+        return join_skewed(lines, pickups, *args)
+
+    monkeypatch.setattr(pickup_matching, "join_skewed", recording_join)
+    data_dir = write_tables(tmp_path / "in", WORKED_EXAMPLE, files=2)
+    with large_data_plans(spark):
+        matches = PickupMatching(spark, data_dir, str(tmp_path / "out"), files_per_batch=1).catch_up()
+    assert_matches_sql(matches, "stream_pickup_matching", data_dir)
+    assert folders_read == {"batch-0000000000"}
+
+
+def test_pickup_matching_of_null_and_repeated_order_ids(spark, tmp_path, either_plans):
+    """Null ids and times never match, and a line counts once for each of its order's dispatches."""
+    expected = [
+        (1, 1, at("01-01 10:00:50"), at("01-01 10:12:10"), 11, 2),
+        (2, 1, at("01-02 23:50"), at("01-03 00:10"), 20, 2),
+        (3, 1, at("01-03 12:00"), at("01-03 12:20"), 20, 1),
+        (3, 2, at("01-03 12:00"), at("01-03 12:15"), 15, 1),
+    ]
+    assert_rows(rows_from_broken_keys(spark, PickupMatching, tmp_path, batches=1), expected)
+
+
 def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", WORKED_EXAMPLE)
     view = LoyaltyPoints(spark, data_dir, str(tmp_path / "out"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import minutes_between, not_null
 from tillroll.operators.pruning import prune_for_join
+from tillroll.operators.sizes import fits_broadcast
 from tillroll.operators.skew import LookupJoin, join_skewed
 from tillroll.pizza.facts import delivered, is_delivered
 from tillroll.session import cached
@@ -54,7 +55,10 @@ class PickupMatching(LiveView):
         new_lines = batch.where(~is_delivered()).select(*self.early_lines.schema.names)
         self.pickups.write_batch(new_pickups, batch_id)
 
+        # Only their stored size shows that the pickups can be broadcast. Otherwise the new ones needn't be read back.
         pickups = self.pickups.read(before=batch_id + 1)
+        if not fits_broadcast(pickups):
+            pickups = self.pickups.read(before=batch_id).unionByName(new_pickups)
 
         def with_pickups(lines: DataFrame, how: LookupJoin) -> DataFrame:
             return join_skewed(lines, prune_for_join(pickups, lines, "order_id"), "order_id", how)
